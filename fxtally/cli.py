@@ -1,0 +1,96 @@
+"""The command line: ``python -m fxtally``, or ``spark-submit`` with the package's ``__main__.py``."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from fxtally.functions.periods import as_date
+from fxtally.jobs.batch import run_etl
+from fxtally.jobs.deliveries import merge_delivery
+from fxtally.jobs.warehouse import FINAL_TABLE, MONTHLY_REPORT, RATE_REPORT, Warehouse
+from fxtally.plans.catalog import PLANS
+from fxtally.schemas import TRANSACTION_FILE
+from fxtally.session import local_session_builder, session_builder
+from fxtally.sources.csv_files import read_csv
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("fxtally").setLevel(logging.INFO)
+    arguments.command(arguments)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fxtally", description="Transaction and exchange-rate analytics.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    commands = parser.add_subparsers(required=True)
+
+    etl = commands.add_parser("etl", help="run the batch job on a folder of CSV files")
+    etl.add_argument("--input", required=True, help="holds customer.csv, transaction.csv, exchange_rate.csv")
+    etl.add_argument("--output", required=True, help="the warehouse folder")
+    etl.add_argument("--start-date", required=True, type=as_date, help="first day of the rate report")
+    etl.add_argument("--resume", action="store_true", help="skip the stages that are already finished")
+    etl.set_defaults(command=_etl)
+
+    merge = commands.add_parser("merge", help="merge a CSV delivery of transactions into a warehouse")
+    merge.add_argument("--input", required=True, help="the delivered file or folder")
+    merge.add_argument("--output", required=True, help="the warehouse folder")
+    merge.add_argument("--run", required=True, type=int, help="number recorded on the rows it changes")
+    merge.set_defaults(command=_merge)
+
+    plan = commands.add_parser("plan", help="run a plan on a folder of raw Parquet tables")
+    plan.add_argument("name", choices=PLANS, metavar="NAME")
+    plan.add_argument("--data", required=True, help="holds the tables as <name>.parquet")
+    plan.add_argument("--set", action="append", default=[], type=_setting, metavar="PARAMETER=VALUE")
+    plan.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
+    plan.set_defaults(command=_plan)
+
+    commands.add_parser("plans", help="list the plans").set_defaults(command=_list_plans)
+    return parser
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """A value is read as JSON if it can be, and as plain text otherwise."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return (local_session_builder(arguments.local) if arguments.local else session_builder()).getOrCreate()
+
+
+def _etl(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    warehouse = run_etl(spark, arguments.input, arguments.output, arguments.start_date, arguments.resume)
+    for name in (FINAL_TABLE, MONTHLY_REPORT, RATE_REPORT):
+        print(name)
+        warehouse[name].read().show()
+
+
+def _merge(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    delivery = read_csv(spark, arguments.input, TRANSACTION_FILE)
+    merge_delivery(Warehouse(spark, arguments.output), delivery, arguments.run)
+
+
+def _plan(arguments: argparse.Namespace) -> None:
+    result = PLANS[arguments.name](_session(arguments), arguments.data, **dict(arguments.set))
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show()
+
+
+def _list_plans(arguments: argparse.Namespace) -> None:
+    for name, plan in PLANS.items():
+        parameters = list(inspect.signature(plan).parameters.values())[2:]
+        defaults = ", ".join(f"{each.name}={each.default}" for each in parameters)
+        print(f"{name}({defaults})\n    {inspect.getdoc(plan).splitlines()[0]}")

@@ -1,35 +1,33 @@
-"""Reading the top-level members of a JSON object without coercing their types."""
+"""Reading the top-level members of a JSON object strictly.
 
-from collections.abc import Sequence
+``from_json`` has two habits that would let bad messages through. It reads a number or an object as
+text where a string is declared, and it stops after the first value and overlooks what trails it.
+Both are closed off with one trick: every string in the text, member names included, gets a mark
+before parsing. A value was a string exactly if it has the mark. And an unmarked member, which the
+text cannot contain, is placed behind it and is reached only if nothing else stands between.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_MARK = "@"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end"
 
 
-def object_members(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the named members as variants; null unless ``text`` is exactly one JSON object.
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse ``text`` once, into a value from which ``member`` takes the fields of ``schema``."""
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    fields = [T.StructField(_MARK + field.name, field.dataType) for field in schema]
+    element = T.StructType([*fields, T.StructField("end", T.BooleanType())])
+    pair = F.concat(F.lit("["), marked, F.lit(',{"end":true}]'))
+    return F.from_json(pair, T.ArrayType(element), _STANDARD_JSON)
 
-    ``from_json`` stops after the first value and overlooks what trails it. So the text is parsed
-    as the first element of an array whose second element holds the text's own hash: that element
-    is reached only if nothing else stands between.
-    """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), seal.cast("string"), F.lit("}]"))
-    members = T.StructType([T.StructField(name, T.VariantType()) for name in [*names, _END]])
 
-    def first_if_sealed(elements: Column) -> Column:
-        sealed = F.get(elements, 1)[_END].try_cast("bigint") == seal
-        return F.when(sealed, F.get(elements, 0))
-
-    parsed = F.from_json(wrapped, T.ArrayType(members), _STANDARD_JSON)
-    return F.transform(F.array(parsed), first_if_sealed)[0]
-
-
-def member_as(member: Column, data_type: T.DataType) -> Column:
-    """A variant's value if JSON gave it this very type, else null: ``"7"`` is no integer."""
-    has_type = F.schema_of_variant(member) == data_type.simpleString().upper()
-    return F.when(has_type, member.try_cast(data_type))
+def member(parsed: Column, field: T.StructField) -> Column:
+    """A string or integer member; null if it has another type or the text was not one object."""
+    value = F.when(F.get(parsed, 1)["end"], F.get(parsed, 0)[_MARK + field.name])
+    if field.dataType != T.StringType():
+        return value
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))

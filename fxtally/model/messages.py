@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxtally import schemas
-from fxtally.functions.json_text import member_as, object_members
+from fxtally.functions.json_text import member, parse_object
 from fxtally.model.cleaning import type_transactions
 
 ARRIVAL_ORDER = ["received_at", "msg_partition", "msg_offset"]
@@ -19,10 +19,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A member that is missing or has another JSON type than the declared one is null.
     """
     payload = schemas.TRANSACTION_FILE
-    members = object_members(F.col("msg_value"), payload.names)
+    body = parse_object(F.col("msg_value"), payload)
     # Filters are not pushed through a generator, so the text is parsed once and not once per use.
-    parsed = messages.select("*", F.explode(F.array(members)).alias("_members"))
-    values = [member_as(F.col("_members")[f.name], f.dataType).alias(f.name) for f in payload]
+    parsed = messages.select("*", F.explode(F.array(body)).alias("_body"))
+    values = [member(F.col("_body"), field).alias(field.name) for field in payload]
     return type_transactions(parsed.select(*messages.columns, *values))
 
 

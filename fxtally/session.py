@@ -1,14 +1,32 @@
-"""Session settings that suit the jobs. The master and the cluster's size are left to the caller."""
+"""Session settings that suit the jobs. None of them changes a result."""
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # Micro-batches and iterations run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine files open and list quickly, and small inputs should still use every core.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def session_builder(app_name: str = "fxtally") -> SparkSession.Builder:
+    """A builder that leaves the master and the cluster's size to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def local_session_builder(cores: int, app_name: str = "fxtally") -> SparkSession.Builder:
+    builder = session_builder(app_name).master(f"local[{cores}]").config(map=LOCAL_SETTINGS)
+    return builder.config("spark.sql.shuffle.partitions", cores)

@@ -4,14 +4,19 @@ import math
 import os
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fxtally.sinks.table import Snapshot, Table
+
 # Nothing may be broadcast and nearly every key counts as heavy, as on a very large input.
 LARGE_INPUT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,8 +65,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names, types and rows; doubles may differ by rounding error."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Same column names, types and rows, doubles up to rounding error. Returns the number of rows."""
     with duckdb_over(data_dir) as connection:
         expected = pa.table(connection.sql(sql))
     actual = result.toArrow()
@@ -70,6 +75,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_close, got.values(), wanted.values())), (got, wanted)
+    return actual.num_rows
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
@@ -81,3 +87,23 @@ def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-11)
     return got == wanted
+
+
+class PowerCut(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def dying_at_commit(table_name: str, after: bool = False, skip: int = 0):
+    """Raise ``PowerCut`` once, before or after a commit to the named table, and expect it to surface."""
+    commit, seen = Table.commit, count()
+
+    def interrupted(table: Table, staged: Snapshot) -> Snapshot:
+        if not table.path.endswith(f"/{table_name}") or next(seen) != skip:
+            return commit(table, staged)
+        if after:
+            commit(table, staged)
+        raise PowerCut("power cut")
+
+    with patch.object(Table, "commit", interrupted), pytest.raises(Exception, match="power cut"):
+        yield
