@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark itself is configured to reach."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -10,9 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(path)
-        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def create(self) -> None:
         self._system.mkdirs(self._root)
@@ -26,9 +25,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._root)]
 
-    def uri(self) -> str:
-        """The absolute location, in the form in which Spark reports the files it has read."""
-        return self._system.makeQualified(self._root).toUri().toString()
+    def depth(self) -> int:
+        """How many levels the folder lies below the root of its file system."""
+        return self._system.makeQualified(self._root).depth()
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -52,6 +51,18 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _root(self):
+        return self._hadoop_path(self.path)
+
+    @cached_property
+    def _system(self):
+        return self._root.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
 
 class OwnFolder(Folder):
     """A new folder under a random name. Nobody else knows it, so its maker may remove it."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from fxtally.schemas import MONEY, NUMBER
+from fxtally.schemas import MONEY, NUMBER, quoted
 
 BASE_CURRENCY = "GBP"
 REPORTING_CURRENCY = "EUR"
@@ -20,18 +20,19 @@ _MOST_RATE_DECIMALS = 12
 
 
 def rounded_quotient(top: Column, bottom: Column, decimals: int = RATE_DECIMALS) -> Column:
-    """``top / bottom`` of two parsed numbers, rounded half away from zero; null if ``bottom`` is 0.
+    """``top / bottom`` of two delivered numbers, rounded half away from zero; null if ``bottom`` is 0.
 
-    Decimal division rounds by itself, and rounding twice can push a value over a tie. So the
-    quotient is first cut off exactly, one digit after the last one wanted.
+    Decimal division rounds by itself, and rounding twice can push a value over a tie. So this is a
+    long division of integers, which stops one digit after the last one wanted.
     """
     if not 0 <= decimals <= _MOST_RATE_DECIMALS:
         raise ValueError(f"decimals must be between 0 and {_MOST_RATE_DECIMALS}, not {decimals}")
-    digits = NUMBER.precision + decimals
-    scaled = top * F.lit(Decimal(10 ** (decimals + 1)))
-    cut = F.try_divide(scaled - F.try_mod(scaled, bottom), bottom).cast(DecimalType(digits + 1, 0))
-    quotient = cut * F.lit(Decimal(1).scaleb(-decimals - 1))
-    return F.round(quotient, decimals).cast(DecimalType(digits, decimals))
+    places = decimals + 1
+    dividend, divisor = _millionths(top), F.nullifzero(_millionths(bottom))
+    whole = F.call_function("div", dividend, divisor).cast(f"decimal({NUMBER.precision},0)")
+    digits = F.call_function("div", dividend % divisor * F.lit(Decimal(10**places)), divisor)
+    fraction = digits.cast(f"decimal({places},0)") * F.lit(Decimal(1).scaleb(-places))
+    return (whole + F.round(fraction, decimals)).cast(f"decimal({NUMBER.precision + decimals},{decimals})")
 
 
 def converted(amount: Column, rate: Column) -> Column:
@@ -40,9 +41,9 @@ def converted(amount: Column, rate: Column) -> Column:
     The full product can have 39 digits, one more than Spark holds. The amount's whole part needs
     no rounding, so it is multiplied on its own.
     """
-    whole = amount.cast("bigint").cast(DecimalType(NUMBER.precision - NUMBER.scale, 0))
-    fraction = (amount - whole).cast(DecimalType(NUMBER.scale, NUMBER.scale))
-    return (whole * rate + F.round(fraction * rate, MONEY.scale)).cast(MONEY)
+    whole = amount.cast("bigint").cast(f"decimal({NUMBER.precision - NUMBER.scale},0)")
+    fraction = (amount - whole).cast(f"decimal({NUMBER.scale + 1},{NUMBER.scale})")
+    return (whole * rate + F.round(fraction * rate, MONEY.scale)).cast(MONEY.simpleString())
 
 
 def is_outgoing() -> Column:
@@ -68,4 +69,8 @@ def percent_change(before: Column, after: Column) -> Column:
 def with_doubles(rows: DataFrame) -> DataFrame:
     """Turn every decimal column into a double, for consumers that expect floating point."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return rows.withColumns({name: F.expr(f"double({quoted(name)})") for name in decimals})
+
+
+def _millionths(number: Column) -> Column:
+    return (number.cast(NUMBER.simpleString()) * 10**NUMBER.scale).cast("bigint")

@@ -11,10 +11,10 @@ from fxtally.jobs import warehouse as tables
 from fxtally.jobs.history_repair import merge_into_history
 from fxtally.jobs.warehouse import Warehouse
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions
-from fxtally.model.enrichment import enrich, same_day_rates, with_converted_amount
+from fxtally.model.enrichment import enrich, with_converted_amount
 from fxtally.reports.monthly import monthly_report_of
 from fxtally.schemas import TRANSACTIONS
-from fxtally.sinks.table import UNDATED, Table
+from fxtally.sinks.table import UNDATED, Snapshot
 from fxtally.sinks.upsert import Changes, find_changes, sorts_earlier, stage_changes
 from fxtally.workspace import Scratch, run_together
 
@@ -37,32 +37,39 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, run: int) -> None:
         lake.replace(incoming)
         return
 
-    final, report = warehouse[tables.FINAL_TABLE], warehouse[tables.MONTHLY_REPORT]
-
-    def rates_if_needed() -> DataFrame | None:
-        needed = final.exists() or report.exists()
-        return same_day_rates(warehouse[tables.EXCHANGE_RATES].read()) if needed else None
-
     with Scratch(warehouse.spark) as scratch:
         earlier = sorts_earlier(*TRANSACTION_VALUES)
-        compare = partial(find_changes, lake, incoming, ["transaction_id"], earlier, scratch)
-        changes, rates = run_together(warehouse.spark, compare, rates_if_needed)
+        changes = find_changes(lake, incoming, ["transaction_id"], earlier, scratch)
         log.info("delivery run %d changes the months %s", run, changes.partitions)
         if not changes.partitions:
             return
-        staged = stage_changes(lake, _keeping_inserted_run(changes))
-        if final.exists():
-            changed = changes.rows.select(*TRANSACTIONS.names)
-            enriched = enrich(changed, warehouse[tables.CUSTOMERS].read(), rates)
-            replaced = changes.rows.where(F.col("replaced").isNotNull()).select("replaced.*")
-            merge_into_history(final, enriched, scratch, replaced)
-        if report.exists():
-            converted = with_converted_amount(lake.read(changes.partitions, staged), rates)
-            restated = monthly_report_of(converted, warehouse[tables.CUSTOMERS].read())
-            _replace_months(report, restated, changes.partitions)
+        staged, _ = run_together(
+            warehouse.spark,
+            partial(_stage_lake_and_restate_report, warehouse, changes),
+            partial(_repair_final_table, warehouse, changes, scratch),
+        )
         lake.commit(staged)
 
 
+def _repair_final_table(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> None:
+    final = warehouse[tables.FINAL_TABLE]
+    if final.exists():
+        changed = changes.rows.select(*TRANSACTIONS.names)
+        enriched = enrich(changed, warehouse[tables.CUSTOMERS].read(), warehouse.eur_rates())
+        merge_into_history(final, enriched, scratch, changes.replaced_rows())
+
+
+def _stage_lake_and_restate_report(warehouse: Warehouse, changes: Changes) -> Snapshot:
+    lake, report = warehouse[tables.TRANSACTIONS], warehouse[tables.MONTHLY_REPORT]
+    staged = stage_changes(lake, _keeping_inserted_run(changes))
+    if report.exists():
+        converted = with_converted_amount(lake.read(changes.partitions, staged), warehouse.eur_rates())
+        restated = monthly_report_of(converted, warehouse[tables.CUSTOMERS].read())
+        untouched = report.read().where(~F.coalesce("month", F.lit(UNDATED)).isin(changes.partitions))
+        report.replace(untouched.unionByName(restated))
+    return staged
+
+
 def _keeping_inserted_run(changes: Changes) -> Changes:
     replaced = F.col("replaced")
     recorded = "inserted_run" in changes.rows.schema["replaced"].dataType.names
@@ -70,8 +77,3 @@ def _keeping_inserted_run(changes: Changes) -> Changes:
         replaced["inserted_run"] if recorded else None
     )
     return replace(changes, rows=changes.rows.withColumn("inserted_run", first_run))
-
-
-def _replace_months(report: Table, restated: DataFrame, months: list[str]) -> None:
-    untouched = report.read().where(~F.coalesce("month", F.lit(UNDATED)).isin(months))
-    report.replace(untouched.unionByName(restated))

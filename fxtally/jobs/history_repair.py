@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fxtally.model.history import FACT_COLUMNS, HISTORY_COLUMNS, historize
 from fxtally.operators.lookup import join_null_safe, lookup
-from fxtally.operators.skew import heavy_keys
+from fxtally.operators.skew import heavy_keys, heavy_rows
 from fxtally.schemas import FINAL_TABLE
 from fxtally.sinks.table import Snapshot, Table
 from fxtally.workspace import Scratch
@@ -39,10 +39,12 @@ def merge_into_history(
         _surrounding_days(table.read(), touched),
         read=F.collect_set(table.partition_of()),
         rewritten=F.collect_set(F.when(repair, table.partition_of())),
+        rows=F.sum("rows"),
     )
     if not months["rewritten"]:
         return
-    heavy_customers = heavy_keys(days, ["customer_id"], weight="rows")
+    is_large = months["rows"] > heavy_rows(table.spark)
+    heavy_customers = heavy_keys(days, ["customer_id"], weight="rows") if is_large else {}
     heavy_days = heavy_keys(days, ["_day"], weight="rows") if heavy_customers else {}
 
     stored = table.read(months["read"])
@@ -52,7 +54,7 @@ def merge_into_history(
     rows = lookup(rows, days.select("_day", repair), ["_day"], heavy=heavy_days).drop("_day")
 
     nearby = rows.where(repair.isNotNull()).drop(*HISTORY_COLUMNS)
-    repaired = historize(nearby, heavy_customers).where(repair)
+    repaired = historize(nearby, heavy_customers, scratch=scratch).where(repair)
     others = rows.where(~repair.eqNullSafe(True))
     table.replace(repaired.unionByName(others).select(*FINAL_TABLE.names), months["rewritten"])
 

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxtally.functions.periods import month_label, quarter_label
-from fxtally.operators.keys import dangling_keys, repeated_keys, with_surrogate_key
+from fxtally.operators.keys import key_violations, with_surrogate_key
 from fxtally.operators.lookup import lookup
-from fxtally.operators.unions import union_labelled
 from fxtally.sinks.table import Snapshot, Table
-from fxtally.workspace import Scratch, run_together
+from fxtally.workspace import run_together
 
 # The member that stands for a null or unmatched reference. All its attributes are null.
 UNKNOWN_KEY = -1
@@ -31,22 +30,16 @@ class StarSchema:
         }
 
     def load(self, transactions: DataFrame, customers: DataFrame) -> None:
-        """Write all four tables from cleaned rows. None is published unless all keys hold."""
-        with Scratch(self.spark) as scratch:
-            transactions, customer = run_together(
-                self.spark,
-                partial(scratch.keep, transactions),
-                partial(self._stage_members, "customer_key", customers, "customer_id"),
-            )
-            currencies = transactions.select("currency").distinct()
-            currency, date = run_together(
-                self.spark,
-                partial(self._stage_members, "currency_key", currencies, "currency"),
-                partial(self._stage_dates, transactions),
-            )
-            staged = {"date_key": date, "customer_key": customer, "currency_key": currency}
-            members = {key: self.dimensions[key].read(snapshot=staged[key]) for key in staged}
-            facts = self.facts.stage(_fact_rows(transactions, members))
+        """Write all four tables from stored, cleaned rows. None is published unless all keys hold."""
+        currencies = transactions.select("currency").distinct()
+        steps = {
+            "date_key": partial(self._stage_dates, transactions),
+            "customer_key": partial(self._stage_members, "customer_key", customers, "customer_id"),
+            "currency_key": partial(self._stage_members, "currency_key", currencies, "currency"),
+        }
+        staged = dict(zip(steps, run_together(self.spark, *steps.values())))
+        members = {key: self.dimensions[key].read(snapshot=staged[key]) for key in staged}
+        facts = self.facts.stage(_fact_rows(transactions, members))
         _check_keys(self.facts.read(snapshot=facts), members)
         for key, dimension in self.dimensions.items():
             dimension.commit(staged[key])
@@ -117,11 +110,8 @@ def _fact_rows(transactions: DataFrame, members: dict[str, DataFrame]) -> DataFr
 
 
 def _check_keys(facts: DataFrame, members: dict[str, DataFrame]) -> None:
-    findings = {"repeated transaction_id": repeated_keys(facts.select("transaction_id"), "transaction_id")}
-    for key, dimension in members.items():
-        findings[f"repeated {key}"] = repeated_keys(dimension.select(key), key)
-        findings[f"dangling {key}"] = dangling_keys(facts, dimension, key)
-    found = union_labelled({name: rows.select() for name, rows in findings.items()}, "finding")
-    broken = dict(found.groupBy("finding").count().collect())
-    if broken:
-        raise IntegrityError(f"nothing was published: {broken}")
+    violations = key_violations(members | {"transaction_id": facts}, dict.fromkeys(members, facts))
+    findings = violations.groupBy("problem", "key").count().collect()
+    if findings:
+        listed = ", ".join(f"{count} {problem} {key}" for problem, key, count in findings)
+        raise IntegrityError(f"nothing was published: {listed}")

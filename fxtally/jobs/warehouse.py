@@ -1,6 +1,7 @@
 """The stored tables of the batch job, and how the cleaned ones are loaded."""
 
 import logging
+import threading
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxtally.model.cleaning import clean_customers, clean_rates, clean_transactions
+from fxtally.model.enrichment import same_day_rates
+from fxtally.model.history import final_table, heavy_customers
 from fxtally.sinks.table import Snapshot, Table, by_month
 from fxtally.workspace import run_together
 
@@ -18,6 +21,7 @@ log = logging.getLogger(__name__)
 CUSTOMERS = "customers"
 EXCHANGE_RATES = "exchange_rates"
 TRANSACTIONS = "transactions"
+EUR_RATES = "eur_rates"
 FINAL_TABLE = "customer_transactions"
 MONTHLY_REPORT = "monthly_country_report"
 RATE_REPORT = "exchange_rate_change_report"
@@ -28,6 +32,7 @@ _LAYOUTS = {
     CUSTOMERS: None,
     EXCHANGE_RATES: None,
     TRANSACTIONS: by_month("transaction_date"),
+    EUR_RATES: None,
     FINAL_TABLE: by_month("transaction_date"),
     MONTHLY_REPORT: None,
     RATE_REPORT: None,
@@ -48,6 +53,7 @@ class Warehouse:
         self.spark = spark
         self.path = path
         self._tables = {name: Table(spark, f"{path}/{name}", how) for name, how in _LAYOUTS.items()}
+        self._deriving_rates = threading.Lock()
 
     def __getitem__(self, name: str) -> Table:
         return self._tables[name]
@@ -64,11 +70,27 @@ class Warehouse:
             counts[name] = RowCounts(rows_in, staged.written_rows)
         return counts
 
+    def eur_rates(self) -> DataFrame:
+        """The stored cross rates to EUR, derived anew if the quotes have changed since."""
+        quotes, rates = self[EXCHANGE_RATES], self[EUR_RATES]
+        with self._deriving_rates:
+            current = quotes.snapshot()
+            if rates.snapshot().notes.get("quotes_version") != current.version:
+                rates.replace(same_day_rates(quotes.read(snapshot=current)), quotes_version=current.version)
+            return rates.read()
+
+    def final_rows(self) -> DataFrame:
+        """The final table as it follows from the lake tables."""
+        transactions = self[TRANSACTIONS].read()
+        customers, rates, heavy = run_together(
+            self.spark, self[CUSTOMERS].read, self.eur_rates, partial(heavy_customers, transactions)
+        )
+        return final_table(transactions, customers, rates, heavy)
+
     def expose(self) -> None:
         """Register every table written so far as a view of its name."""
-        for name, table in self._tables.items():
-            if table.exists():
-                table.expose(name)
+        written = {name: table for name, table in self._tables.items() if table.exists()}
+        run_together(self.spark, *[partial(table.expose, name) for name, table in written.items()])
 
     def _stage(self, name: str, raw: DataFrame) -> tuple[Snapshot, int]:
         started = time.monotonic()

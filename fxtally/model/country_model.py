@@ -47,7 +47,8 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 def _examples(transactions: DataFrame, customers: DataFrame, country_currencies: DataFrame) -> DataFrame:
     usage = (
-        transactions.where(is_outgoing() & F.col("currency").isNotNull())
+        transactions.where(is_outgoing())
+        .where("customer_id IS NOT NULL AND currency IS NOT NULL")
         .groupBy("customer_id", "currency")
         .agg((-F.count("*")).alias("rarity"))
     )

@@ -12,7 +12,7 @@ from fxtally import schemas
 from fxtally.functions.parsing import comparison_form
 from fxtally.operators.dedup import keep_first, keep_last
 from fxtally.operators.lookup import lookup
-from fxtally.operators.sequence import Ordering, time_blocks, with_neighbours
+from fxtally.operators.sequence import Ordering, second_block, with_neighbours
 from fxtally.operators.skew import heavy_keys
 from fxtally.workspace import materialize
 
@@ -44,29 +44,28 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
     open no version, and a deletion closes the current one and leaves a gap.
     """
     heavy = heavy_keys(updates, ["customer_id"])
-    ordering = Ordering("customer_id", ["changed_at"], time_blocks("changed_at"))
-    state = F.col("state")
+    ordering = Ordering("customer_id", ["changed_at"], second_block("changed_at"))
+    is_present = F.isnotnull("state")
+
+    def in_order(rows: DataFrame, value: str) -> DataFrame:
+        rows = materialize(rows) if heavy else rows
+        return with_neighbours(rows, ordering, value, counted=is_present, heavy=heavy)
+
     states = keep_last(_all_states(customers, updates), ["customer_id", "changed_at"], CHANGE_ORDER)
     states = states.select(
         "customer_id", "changed_at", F.when(~F.col("deleted"), F.struct(*ATTRIBUTES)).alias("state")
     )
-    turns = (
-        with_neighbours(states, ordering, ["state"], heavy=heavy)
-        .where(~state.eqNullSafe(F.col("previous.state")))
-        .select(*states.columns)
-    )
-    if heavy:
-        turns = materialize(turns)
+    turns = in_order(states, "state").where("state IS DISTINCT FROM previous").select(*states.columns)
     return (
-        with_neighbours(turns, ordering, ["changed_at"], counted=state.isNotNull(), heavy=heavy)
-        .where(state.isNotNull())
-        .select(
+        in_order(turns, "changed_at")
+        .where(is_present)
+        .selectExpr(
             "customer_id",
-            F.col("position").cast("int").alias("version_no"),
+            "int(position) AS version_no",
             "state.*",
-            F.col("changed_at").alias("valid_from"),
-            F.col("following.changed_at").alias("valid_to"),
-            F.col("following").isNull().alias("is_current"),
+            "changed_at AS valid_from",
+            "following AS valid_to",
+            "following IS NULL AS is_current",
         )
     )
 

@@ -12,8 +12,13 @@ from fxtally.workspace import materialize
 CURRENCY_DAY = ["currency", "transaction_date"]
 
 
-def with_country(rows: DataFrame, customers: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
-    """Add the ``country`` of the cleaned customer row, null for a null or unlisted customer."""
+def with_country(
+    rows: DataFrame, customers: DataFrame, heavy: HeavyKeys | DataFrame | None = None
+) -> DataFrame:
+    """Add the ``country`` of the cleaned customer row, null for a null or unlisted customer.
+
+    ``heavy`` are the heavy customers, or a table to count them in, such as the raw transactions.
+    """
     return lookup(rows, customers.select("customer_id", "country"), ["customer_id"], heavy=heavy)
 
 
@@ -23,13 +28,12 @@ def totals_with_country(totals: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def same_day_rates(quotes: DataFrame, target: str = REPORTING_CURRENCY) -> DataFrame:
-    """Cross rates to ``target``, stored and keyed for ``with_converted_amount``."""
-    return materialize(
-        cross_rates(quotes, target).select(
-            F.col("from_currency").alias("currency"),
-            F.col("effective_date").alias("transaction_date"),
-            "rate",
-        )
+    """Cross rates to ``target``, keyed for ``with_converted_amount``.
+
+    Store them before using them: only then is their size known, and they can be broadcast.
+    """
+    return cross_rates(quotes, target).selectExpr(
+        "from_currency AS currency", "effective_date AS transaction_date", "rate"
     )
 
 
@@ -45,9 +49,12 @@ def with_converted_amount(
 
 
 def enrich(
-    transactions: DataFrame, customers: DataFrame, rates: DataFrame, heavy: HeavyKeys | None = None
+    transactions: DataFrame,
+    customers: DataFrame,
+    rates: DataFrame,
+    heavy: HeavyKeys | DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``country``, ``rate`` and ``amount_in_eur``. ``heavy`` are the heavy customers."""
+    """Add ``country``, ``rate`` and ``amount_in_eur``. For ``heavy`` see ``with_country``."""
     return with_converted_amount(with_country(transactions, customers, heavy), rates)
 
 
@@ -71,12 +78,9 @@ def with_last_known_rate(transactions: DataFrame, daily: DataFrame) -> DataFrame
     )
 
 
-def with_home_currency(
-    transactions: DataFrame, customers: DataFrame, country_currencies: DataFrame
-) -> DataFrame:
-    """Add the customer's ``country`` and that country's ``home_currency``."""
-    homes = country_currencies.select("country", F.col("currency").alias("home_currency"))
-    return lookup(with_country(transactions, customers), homes, ["country"])
+def with_home_currency(located: DataFrame, country_currencies: DataFrame) -> DataFrame:
+    """Add the ``home_currency`` that the maintained list gives for each row's ``country``."""
+    return lookup(located, country_currencies.selectExpr("country", "currency AS home_currency"), ["country"])
 
 
 def with_home_amount(transactions: DataFrame, daily: DataFrame) -> DataFrame:

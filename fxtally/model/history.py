@@ -1,15 +1,16 @@
 """Each customer's transactions as a chain of validity periods."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fxtally.model.enrichment import enrich
-from fxtally.operators.sequence import Ordering, id_blocks, with_neighbours
+from fxtally.model.enrichment import with_converted_amount
+from fxtally.operators.sequence import Ordering, day_and_id_block, with_neighbours
 from fxtally.operators.skew import HeavyKeys, heavy_keys
 from fxtally.schemas import FINAL_TABLE
+from fxtally.workspace import Scratch
 
 HISTORY_COLUMNS = ["valid_from", "valid_to", "last_transaction"]
 FACT_COLUMNS = [name for name in FINAL_TABLE.names if name not in HISTORY_COLUMNS]
+_HISTORY_ORDER = ["transaction_date", "transaction_id", "amount_in_eur"]
 
 
 def heavy_customers(transactions: DataFrame) -> HeavyKeys:
@@ -20,25 +21,37 @@ def heavy_customers(transactions: DataFrame) -> HeavyKeys:
 def final_table(
     transactions: DataFrame, customers: DataFrame, rates: DataFrame, heavy: HeavyKeys | None = None
 ) -> DataFrame:
-    """Every cleaned transaction with its country, its signed EUR amount and its history columns."""
-    heavy = heavy_customers(transactions) if heavy is None else heavy
-    return historize(enrich(transactions, customers, rates, heavy).select(*FACT_COLUMNS), heavy)
+    """Every cleaned transaction with its country, its signed EUR amount and its history columns.
+
+    One shuffle by customer serves both the history and the lookup of the country.
+    """
+    converted = with_converted_amount(transactions, rates).select("customer_id", *_HISTORY_ORDER)
+    countries = customers.select("customer_id", "country")
+    return historize(converted, heavy, countries).select(*FINAL_TABLE.names)
 
 
-def historize(enriched: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
-    """Chain each customer's rows by date, id and amount, and add the three history columns.
+def historize(
+    converted: DataFrame,
+    heavy: HeavyKeys | None = None,
+    customers: DataFrame | None = None,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Chain each customer's rows by date, id and EUR amount, and add the three history columns.
 
     ``valid_to`` is the next row's date. ``valid_from`` is where the previous row ended: null on the
     first row and the row's own date after that. ``last_transaction`` marks a null ``valid_to``.
-    Undated rows come first, and the rows without a customer form one history.
+    Undated rows come first, and the rows without a customer form one history. The columns of
+    ``customers``, if given, are added on the way.
     """
-    ordering = _by_customer("transaction_date", "transaction_id", "amount_in_eur")
-    valid_to = F.col("following.transaction_date")
-    return with_neighbours(enriched, ordering, ["transaction_date"], heavy=heavy).select(
-        *enriched.columns,
-        F.when(F.col("previous").isNotNull(), F.col("transaction_date")).alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("last_transaction"),
+    ordering = _by_customer(*_HISTORY_ORDER)
+    chained = with_neighbours(
+        converted, ordering, "transaction_date", attributes=customers, heavy=heavy, scratch=scratch
+    )
+    return chained.selectExpr(
+        "* EXCEPT (position, previous, following)",
+        "CASE WHEN position > 1 THEN transaction_date END AS valid_from",
+        "following AS valid_to",
+        "following IS NULL AS last_transaction",
     )
 
 
@@ -50,20 +63,20 @@ def validity_intervals(transactions: DataFrame, heavy: HeavyKeys | None = None)
     """
     ordering = _by_customer("transaction_date", "transaction_id")
     known = with_customer_and_date(transactions).select("customer_id", *ordering.columns)
-    return with_neighbours(known, ordering, ["transaction_date"], heavy=heavy).select(
+    return with_neighbours(known, ordering, "transaction_date", heavy=heavy).selectExpr(
         "transaction_id",
         "customer_id",
-        F.col("position").alias("sequence_no"),
-        F.col("transaction_date").alias("valid_from"),
-        F.col("following.transaction_date").alias("valid_to"),
-        F.col("following").isNull().alias("is_current"),
+        "position AS sequence_no",
+        "transaction_date AS valid_from",
+        "following AS valid_to",
+        "following IS NULL AS is_current",
     )
 
 
 def with_customer_and_date(transactions: DataFrame) -> DataFrame:
     """Only the rows that can be placed in a customer's timeline."""
-    return transactions.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    return transactions.where("customer_id IS NOT NULL AND transaction_date IS NOT NULL")
 
 
 def _by_customer(*columns: str) -> Ordering:
-    return Ordering("customer_id", columns, [F.col("transaction_date"), *id_blocks("transaction_id")])
+    return Ordering("customer_id", columns, day_and_id_block("transaction_date", "transaction_id"))

@@ -1,10 +1,12 @@
 """One row per key, chosen the same way however the input is ordered or partitioned."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxtally.schemas import quoted
+
 
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), count_as: str | None = None
@@ -17,30 +19,26 @@ def keep_first(
     This is an aggregate, so each input partition is reduced before the shuffle: a key that holds a
     third of the table sends one row per partition.
     """
-    return _keep(F.min, rows, keys, order_by, count_as)
+    return _keep("min", rows, keys, order_by, count_as)
 
 
 def keep_last(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), count_as: str | None = None
 ) -> DataFrame:
     """Keep each key's last row in the order that ``keep_first`` uses."""
-    return _keep(F.max, rows, keys, order_by, count_as)
+    return _keep("max", rows, keys, order_by, count_as)
 
 
 def _keep(
-    pick: Callable[[Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    count_as: str | None,
+    pick: str, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str | None
 ) -> DataFrame:
-    if not keys:
-        raise ValueError("at least one key column is needed")
-    ranking = [name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in keys]
-    winners = rows.groupBy(*keys).agg(
-        pick(F.struct(*ranking)).alias("_winner"), F.count("*").alias("_rows")
+    if not keys or isinstance(keys, str) or isinstance(order_by, str):
+        raise ValueError("keys and order_by are lists of column names, with at least one key")
+    ranking = [quoted(name) for name in dict.fromkeys([*order_by, *rows.columns]) if name not in keys]
+    winners = rows.groupBy(*map(quoted, keys)).agg(
+        F.expr(f"{pick}(struct({', '.join(ranking)})) AS _winner"), F.expr("count(*) AS _rows")
     )
-    return winners.select(
-        *[name if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns],
-        *([F.col("_rows").alias(count_as)] if count_as else []),
+    return winners.selectExpr(
+        *[quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns],
+        *([f"_rows AS {quoted(count_as)}"] if count_as else []),
     )

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxtally.operators.sizing import fits_broadcast
 from fxtally.operators.skew import HeavyKeys, fingerprint, heavy_keys, heavy_rows
 
 
@@ -16,33 +17,27 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    heavy: HeavyKeys | None = None,
+    heavy: HeavyKeys | DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to the ``facts`` with equal, non-null ``keys``.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast and the facts stay where
-    they are. A larger one is joined by a shuffle in which each heavy key of the facts is salted;
-    those keys are counted here unless the caller already knows them.
-
-    Spark's size estimate holds for rows selected from files. Materialize a table that comes out of
-    a join or an explode first, so that its size is measured and not guessed.
+    they are. A larger one is joined by a shuffle in which each heavy key of the facts is salted.
+    Those keys are counted in the facts, unless ``heavy`` names them or is a table with about the
+    same keys that is cheaper to read.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how}")
     columns = facts.columns + [name for name in table.columns if name not in keys]
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how).select(*columns)
-    heavy = heavy_keys(facts, keys) if heavy is None else heavy
+    if not isinstance(heavy, dict):
+        heavy = heavy_keys(facts if heavy is None else heavy, keys)
     if heavy:
         return _salted_join(facts, table, keys, how, heavy).select(*columns)
     return facts.join(table, list(keys), how).select(*columns)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null matching null, and keep the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

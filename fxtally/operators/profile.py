@@ -1,10 +1,25 @@
 """Column-by-column statistics of a table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fxtally.functions.parsing import is_blank
 from fxtally.operators.unions import union_labelled
+from fxtally.schemas import quoted
+
+_PROFILE_SQL = """
+SELECT * EXCEPT (commonest), commonest.text AS commonest_value, -commonest.rarity AS commonest_count
+FROM (
+    SELECT coalesce(sum(frequency), 0) AS row_count,
+        coalesce(sum(frequency) FILTER (WHERE text IS NULL), 0) AS null_count,
+        coalesce(sum(frequency) FILTER (WHERE trim(text) = ''), 0) AS blank_count,
+        count(text) AS distinct_count,
+        max(length(text)) AS max_length,
+        min(struct(-frequency AS rarity, text)) FILTER (WHERE text IS NOT NULL) AS commonest
+    FROM (
+        SELECT string(value) AS text, count(*) AS frequency
+        FROM (SELECT IDENTIFIER(:column) AS value FROM {rows})
+        GROUP BY value
+    )
+)"""
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -13,24 +28,6 @@ def profile(rows: DataFrame) -> DataFrame:
     Values are measured as text; of equally common ones the lowest is reported. Each column is
     counted on its own and in its own type, so a columnar input is still read only once in all.
     """
-    return union_labelled({name: _profile_of(rows, name) for name in rows.columns}, "column_name")
-
-
-def _profile_of(rows: DataFrame, name: str) -> DataFrame:
-    frequencies = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("frequency"))
-    text, frequency = F.col("value").cast("string"), F.col("frequency")
-
-    def rows_where(condition):
-        return F.coalesce(F.sum(F.when(condition, frequency)), F.lit(0))
-
-    ranked = F.struct((-frequency).alias("rarity"), text.alias("text"))
-    commonest = F.min(F.when(text.isNotNull(), ranked))
-    return frequencies.agg(
-        rows_where(F.lit(True)).alias("row_count"),
-        rows_where(text.isNull()).alias("null_count"),
-        rows_where(is_blank(text)).alias("blank_count"),
-        F.count("value").alias("distinct_count"),
-        F.max(F.length(text)).alias("max_length"),
-        commonest["text"].alias("commonest_value"),
-        (-commonest["rarity"]).alias("commonest_count"),
-    )
+    spark = rows.sparkSession
+    profiles = {name: spark.sql(_PROFILE_SQL, {"column": quoted(name)}, rows=rows) for name in rows.columns}
+    return union_labelled(profiles, "column_name")

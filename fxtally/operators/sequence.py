@@ -1,10 +1,10 @@
 """Row numbers and neighbouring values per key, for keys of any size.
 
 A window puts all rows of a key into one task, and adaptive execution cannot split it. Here the
-rows of a heavy key are cut into nested blocks that follow the sort order, such as days and, within
-a day, ranges of ids. Windows run inside a block only. One summary row per block (its size, its
-first and its last values) is then ordered inside the enclosing block, and so on outwards, which
-tells each block what lies before and after it.
+rows of a heavy key are cut into blocks that follow the sort order, and the window runs inside a
+block only. One summary per block (its size, its first and its last value) is then put in order,
+which tells each block what lies before and after it. Any other key is a single block, so all rows
+go through one shuffle together.
 """
 
 from collections.abc import Sequence
@@ -14,93 +14,149 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxtally.functions.periods import epoch_seconds
-from fxtally.operators.skew import HeavyKeys, fingerprint, heavy_keys
+from fxtally.operators.skew import HeavyKeys, heavy_keys, heavy_rows, is_heavy
+from fxtally.workspace import Scratch
+
+# A block has at most 2^22 members, about four million.
+_BLOCK_BITS = 22
+_FIRST_BLOCK = -(2**63)
+# None of these is ever null, so the window and the join after it share their shuffle and sort.
+_GROUP = ["_key", "_keyless", "_block"]
 
 
 @dataclass(frozen=True)
 class Ordering:
     """How the rows of each ``key`` are sorted: by ``columns``, ascending with nulls first.
 
-    ``blocks`` go from coarse to fine. Sorting by them must never contradict ``columns``.
+    ``block`` is a non-null bigint that never decreases along that order.
     """
 
     key: str
     columns: Sequence[str]
-    blocks: Sequence[Column]
+    block: Column
+
 
+def day_and_id_block(day: str, row_id: str) -> Column:
+    """Blocks for an order by a date with a four-digit year, then by a 64-bit id.
 
-def id_blocks(name: str) -> list[Column]:
-    """Blocks of a 64-bit id. None has more than 2^22 members, however the ids are distributed."""
-    return [F.shiftright(name, 42), F.shiftright(name, 21)]
+    The upper bits count days and the lower ones ranges of ids, so even one busy day is split.
+    """
+    range_bits = 64 - _BLOCK_BITS
+    days = f"bigint(coalesce(unix_date({day}), -1000000) - 1000000)"
+    id_range = f"coalesce(shiftright({row_id}, {_BLOCK_BITS}), {-(2 ** (range_bits - 1))})"
+    return F.expr(f"shiftleft({days}, {range_bits}) + {id_range}")
 
 
-def time_blocks(name: str) -> list[Column]:
-    """Blocks of a timestamp: its day, then its second, which has a million distinct values."""
-    return [F.to_date(name), F.floor(epoch_seconds(F.col(name)))]
+def second_block(moment: str) -> Column:
+    """Blocks for an order by a timestamp: its second, which has a million distinct values."""
+    return F.coalesce(F.floor(epoch_seconds(F.col(moment))).cast("bigint"), F.lit(_FIRST_BLOCK))
 
 
 def with_neighbours(
     rows: DataFrame,
     ordering: Ordering,
-    carry: Sequence[str],
+    value: str,
     counted: Column | None = None,
+    attributes: DataFrame | None = None,
     heavy: HeavyKeys | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add ``position``, ``previous`` and ``following`` within each key.
 
     ``position`` is the number of rows up to and including this one, or of those among them for
-    which ``counted`` holds. ``previous`` and ``following`` are structs of the neighbours' ``carry``
-    columns, null at the ends. Columns that the caller does not use are not computed.
+    which ``counted`` holds. ``previous`` and ``following`` are the neighbours' ``value``, null at
+    the ends. The other columns of ``attributes``, a table with one row per key, are looked up in
+    the same shuffle; a null key matches nothing there.
+
+    If any key is heavy, ``rows`` are read a second time for the summaries, so they should come
+    from a stored table.
     """
     heavy = heavy_keys(rows, [ordering.key]) if heavy is None else heavy
-    values = F.struct(*carry)
     size = F.lit(1) if counted is None else F.when(counted, 1).otherwise(0)
-    members = rows.withColumns({"_first": values, "_last": values, "_size": size})
-    output = [*rows.columns, "position", "previous", "following"]
-    if not heavy:
-        return _place_within(members, ordering.key, ordering.columns).select(*output)
+    member = _Member(size, value, value)
+    placed = _place(rows, ordering, member, heavy, attributes, scratch or Scratch(rows.sparkSession))
+    added = [] if attributes is None else attributes.drop(ordering.key).columns
+    return placed.select(*rows.columns, *added, "position", "previous", "following")
 
-    is_heavy = fingerprint([ordering.key]).isin(*heavy)
-    light = _place_within(members.where(~is_heavy), ordering.key, ordering.columns)
-    blocks = {f"_level{depth}": block for depth, block in enumerate(ordering.blocks)}
-    cut = members.where(is_heavy).withColumns(blocks)
-    split = _place_across(cut, [ordering.key, *blocks], ordering.columns)
-    return light.select(*output).unionByName(split.select(*output))
 
+@dataclass(frozen=True)
+class _Member:
+    """What a row, or a whole block, adds to the position and shows its two neighbours."""
 
-def _place_within(members: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    window = Window.partitionBy(group).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return members.withColumns(
+    size: Column
+    first: str
+    last: str
+
+
+def _place(
+    rows: DataFrame,
+    ordering: Ordering,
+    member: _Member,
+    heavy: HeavyKeys,
+    attributes: DataFrame | None,
+    scratch: Scratch,
+) -> DataFrame:
+    key = ordering.key
+    if not heavy:
+        placed = _place_within(rows, [key], ordering.columns, member)
+        return placed if attributes is None else placed.join(attributes, key, "left")
+
+    split = is_heavy([key], heavy)
+    context = _surroundings(rows.where(split), ordering, member, scratch)
+    if attributes is not None:
+        whole_keys = attributes.where(~split).dropna(subset=key).withColumn("_block", F.lit(0))
+        context = context.join(attributes.where(split), key, "left")
+        context = context.unionByName(whole_keys, allowMissingColumns=True)
+
+    blocks = _grouped(rows.withColumn("_block", F.when(split, ordering.block).otherwise(0)), key)
+    placed = _place_within(blocks, _GROUP, ordering.columns, member)
+    return placed.join(_grouped(context, key).drop(key), _GROUP, "left").withColumns(
         {
-            "position": F.sum("_size").over(so_far),
-            "previous": F.lag("_last").over(window),
-            "following": F.lead("_first").over(window),
+            "position": F.expr("position + coalesce(_offset, 0)"),
+            "previous": F.expr("if(_has_previous, previous, _before)"),
+            "following": F.expr("if(_has_following, following, _after)"),
         }
     )
 
 
-def _place_across(members: DataFrame, levels: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # As one struct, the levels match null with null and give the window and the join one shuffle.
-    block = F.struct(*levels).alias("_block")
-    local = _place_within(members.select("*", block), "_block", order)
-    if len(levels) == 1:
-        return local
-
-    summaries = members.groupBy(*levels).agg(
-        F.sum("_size").alias("_size"),
-        F.min_by("_first", F.struct(*order)).alias("_first"),
-        F.max_by("_last", F.struct(*order)).alias("_last"),
+def _place_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], member: _Member
+) -> DataFrame:
+    window = Window.partitionBy(*group).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {
+            "position": F.sum(member.size).over(so_far),
+            "previous": F.lag(member.last).over(window),
+            "following": F.lead(member.first).over(window),
+            "_has_previous": F.lag(F.lit(True)).over(window),
+            "_has_following": F.lead(F.lit(True)).over(window),
+        }
     )
-    surroundings = _place_across(summaries, levels[:-1], levels[-1:]).select(
-        block,
-        (F.col("position") - F.col("_size")).alias("_offset"),
-        F.col("previous").alias("_before"),
-        F.col("following").alias("_after"),
+
+
+def _surroundings(rows: DataFrame, ordering: Ordering, member: _Member, scratch: Scratch) -> DataFrame:
+    """For each block, the size of the blocks before it and the nearest value on either side."""
+    key, order = ordering.key, F.struct(*ordering.columns)
+    summaries, measured = scratch.keep_measured(
+        rows.groupBy(key, ordering.block.alias("_number")).agg(
+            F.sum(member.size).alias("_size"),
+            F.min_by(member.first, order).alias("_first"),
+            F.max_by(member.last, order).alias("_last"),
+        ),
+        blocks=F.count("*"),
     )
-    return local.join(surroundings, "_block").select(
-        *members.columns,
-        (F.col("position") + F.col("_offset")).alias("position"),
-        F.coalesce("previous", "_before").alias("previous"),
-        F.coalesce("following", "_after").alias("following"),
+    # Scattered values give a key too many blocks for one task; then the blocks are split in turn.
+    too_many = measured["blocks"] > heavy_rows(rows.sparkSession)
+    counts = heavy_keys(summaries, [key]) if too_many else {}
+    crowded = {fingerprint: blocks for fingerprint, blocks in counts.items() if blocks > 1}
+    coarser = Ordering(key, ["_number"], F.expr(f"_number DIV {2**_BLOCK_BITS}"))
+    placed = _place(summaries, coarser, _Member(F.col("_size"), "_first", "_last"), crowded, None, scratch)
+    return placed.selectExpr(
+        key, "_number AS _block", "position - _size AS _offset", "previous AS _before", "following AS _after"
     )
+
+
+def _grouped(rows: DataFrame, key: str) -> DataFrame:
+    stand_in = F.lit(0).cast(rows.schema[key].dataType)
+    return rows.withColumns({"_key": F.coalesce(key, stand_in), "_keyless": F.isnull(key)})

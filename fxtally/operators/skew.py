@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxtally.schemas import quoted
+
 HEAVY_ROWS_SETTING = "spark.fxtally.heavyKeyRows"
 _DEFAULT_HEAVY_ROWS = 100_000
 MOST_HEAVY_KEYS = 10_000
@@ -18,6 +20,11 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def is_heavy(keys: Sequence[str], heavy: HeavyKeys) -> Column:
+    """Whether a row's key is among the ``heavy`` ones, of which there must be at least one."""
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(map(str, heavy))})")
+
+
 def heavy_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is spread over several tasks."""
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(_DEFAULT_HEAVY_ROWS)))

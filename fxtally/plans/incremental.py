@@ -1,7 +1,5 @@
 """A first load followed by incremental runs, as a schedule would have made them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +12,8 @@ from fxtally.jobs.history_repair import with_row_state
 from fxtally.jobs.rate_corrections import RateBook
 from fxtally.jobs.warehouse import Warehouse
 from fxtally.model.enrichment import with_converted_amount
-from fxtally.model.history import final_table
 from fxtally.plans.inputs import Inputs, output_folder
 from fxtally.reports.monthly import beside_earlier, monthly_report_of
-from fxtally.workspace import run_together
 
 LATER_DELIVERIES_FROM = "2023-06-01"
 
@@ -26,11 +22,9 @@ def merge_late_history(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: Day = LATER_DELIVERIES_FROM
 ) -> DataFrame:
     """Store the final table as of ``cutoff``, merge the later deliveries, and mark what changed."""
-    inputs = Inputs(spark, data_dir)
-    warehouse, later = _first_load(inputs, output, cutoff)
-    transactions, customers = warehouse[tables.TRANSACTIONS].read(), warehouse[tables.CUSTOMERS].read()
+    warehouse, later = _first_load(spark, data_dir, output, cutoff)
     final = warehouse[tables.FINAL_TABLE]
-    before = final.replace(final_table(transactions, customers, inputs.eur_rates))
+    before = final.replace(warehouse.final_rows())
     merge_delivery(warehouse, later, run=2)
     return with_doubles(with_row_state(final, before))
 
@@ -39,9 +33,8 @@ def refresh_monthly_report(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: Day = LATER_DELIVERIES_FROM
 ) -> DataFrame:
     """Store the monthly report as of ``cutoff``, refresh it, and show new and old figures."""
-    inputs = Inputs(spark, data_dir)
-    warehouse, later = _first_load(inputs, output, cutoff)
-    converted = with_converted_amount(warehouse[tables.TRANSACTIONS].read(), inputs.eur_rates)
+    warehouse, later = _first_load(spark, data_dir, output, cutoff)
+    converted = with_converted_amount(warehouse[tables.TRANSACTIONS].read(), warehouse.eur_rates())
     report = warehouse[tables.MONTHLY_REPORT]
     old = report.store(monthly_report_of(converted, warehouse[tables.CUSTOMERS].read()))
     merge_delivery(warehouse, later, run=2)
@@ -70,14 +63,17 @@ def restate_corrected_rates(spark: SparkSession, data_dir: str, output: str | No
     return with_doubles(book.restated.read())
 
 
-def _first_load(inputs: Inputs, output: str | None, cutoff: Day) -> tuple[Warehouse, DataFrame]:
+def _first_load(
+    spark: SparkSession, data_dir: str, output: str | None, cutoff: Day
+) -> tuple[Warehouse, DataFrame]:
     """Load the lake with what was delivered before ``cutoff``; also return the later rows."""
-    warehouse = Warehouse(inputs.spark, output_folder(inputs.spark, output))
+    raw, warehouse = Inputs(spark, data_dir).raw, Warehouse(spark, output_folder(spark, output))
     early = F.col("load_date") < as_date(cutoff)
-    first = {
-        tables.TRANSACTIONS: inputs.raw.transactions.where(early),
-        tables.CUSTOMERS: inputs.raw.customers,
-        tables.EXCHANGE_RATES: inputs.raw.exchange_rates,
-    }
-    run_together(inputs.spark, partial(warehouse.load, first), lambda: inputs.eur_rates)
-    return warehouse, inputs.raw.transactions.where(~early)
+    warehouse.load(
+        {
+            tables.TRANSACTIONS: raw.transactions.where(early),
+            tables.CUSTOMERS: raw.customers,
+            tables.EXCHANGE_RATES: raw.exchange_rates,
+        }
+    )
+    return warehouse, raw.transactions.where(~early)

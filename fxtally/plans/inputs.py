@@ -5,13 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.model.cleaning import clean_customers, clean_rates, clean_transactions
-from fxtally.model.enrichment import enrich, same_day_rates, with_converted_amount, with_country
+from fxtally.model.enrichment import same_day_rates, with_converted_amount, with_country
 from fxtally.model.history import final_table, heavy_customers
 from fxtally.model.rates import daily_rates
-from fxtally.sinks.table import Layout, Table
+from fxtally.operators.skew import HeavyKeys
+from fxtally.sinks.table import Table
 from fxtally.sources.csv_files import RawTables
-from fxtally.sources.parquet import read_table
-from fxtally.workspace import new_folder, run_together
+from fxtally.sources.parquet import read_table, spread
+from fxtally.workspace import materialize, new_folder, run_together
 
 REPORT_START = "2023-01-01"
 
@@ -29,9 +30,20 @@ class Inputs:
             self._opened[name] = read_table(self.spark, self._data_dir, name)
         return self._opened[name]
 
+    def for_parsing(self, name: str) -> DataFrame:
+        """A table on all cores, even if it is one small file."""
+        return spread(self[name])
+
     @cached_property
     def raw(self) -> RawTables:
-        return RawTables(self["raw_customers"], self["raw_transactions"], self["raw_exchange_rates"])
+        return RawTables(
+            *run_together(
+                self.spark,
+                lambda: self["raw_customers"],
+                lambda: self.for_parsing("raw_transactions"),
+                lambda: self["raw_exchange_rates"],
+            )
+        )
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -39,7 +51,12 @@ class Inputs:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return clean_transactions(self["raw_transactions"])
+        return clean_transactions(self.for_parsing("raw_transactions"))
+
+    @cached_property
+    def stored_transactions(self) -> DataFrame:
+        """The transactions cleaned once, for plans that read them several times."""
+        return materialize(self.transactions)
 
     @cached_property
     def quotes(self) -> DataFrame:
@@ -51,29 +68,37 @@ class Inputs:
 
     @cached_property
     def eur_rates(self) -> DataFrame:
-        return same_day_rates(self.quotes)
+        return materialize(same_day_rates(self.quotes))
 
     @cached_property
     def located(self) -> DataFrame:
         """Transactions with their country."""
-        return with_country(self.transactions, self.customers)
+        return with_country(self.transactions, self.customers, heavy=self["raw_transactions"])
 
     @cached_property
     def converted(self) -> DataFrame:
         """Transactions with their EUR amount."""
-        return with_converted_amount(self.transactions, self.eur_rates)
+        parts = run_together(self.spark, lambda: self.transactions, lambda: self.eur_rates)
+        return with_converted_amount(*parts)
 
     @cached_property
     def enriched(self) -> DataFrame:
         """Transactions with both."""
-        return enrich(self.transactions, self.customers, self.eur_rates)
+        parts = run_together(self.spark, lambda: self.located, lambda: self.eur_rates)
+        return with_converted_amount(*parts)
+
+    @cached_property
+    def histories(self) -> tuple[DataFrame, HeavyKeys]:
+        """The transactions ready to be ordered per customer, and the heavy customers among them."""
+        heavy = heavy_customers(self["raw_transactions"])
+        return (self.stored_transactions if heavy else self.transactions), heavy
 
     @cached_property
     def final_table(self) -> DataFrame:
-        rates, heavy = run_together(
-            self.spark, lambda: self.eur_rates, lambda: heavy_customers(self["raw_transactions"])
+        (transactions, heavy), customers, rates = run_together(
+            self.spark, lambda: self.histories, lambda: self.customers, lambda: self.eur_rates
         )
-        return final_table(self.transactions, self.customers, rates, heavy)
+        return final_table(transactions, customers, rates, heavy)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -81,7 +106,5 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output")
 
 
-def output_table(
-    spark: SparkSession, output: str | None, name: str, layout: Layout | None = None
-) -> Table:
-    return Table(spark, f"{output_folder(spark, output)}/{name}", layout)
+def output_table(spark: SparkSession, output: str | None, name: str) -> Table:
+    return Table(spark, f"{output_folder(spark, output)}/{name}")

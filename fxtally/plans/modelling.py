@@ -8,7 +8,7 @@ from fxtally.functions.money import with_doubles
 from fxtally.jobs.star_schema import StarSchema
 from fxtally.model.country_model import held_out_accuracy, predict_countries
 from fxtally.model.customers import customer_versions, standard_countries
-from fxtally.model.history import heavy_customers, validity_intervals
+from fxtally.model.history import validity_intervals
 from fxtally.plans.inputs import Inputs, output_folder, output_table
 
 log = logging.getLogger(__name__)
@@ -22,14 +22,13 @@ def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the fact table and its three dimensions, and return the facts with their attributes."""
     inputs, star = Inputs(spark, data_dir), StarSchema(spark, output_folder(spark, output))
-    star.load(inputs.transactions, inputs.customers)
+    star.load(inputs.stored_transactions, inputs.customers)
     return with_doubles(star.flat_view())
 
 
 def transaction_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each customer's transactions into gapless half-open intervals."""
-    inputs = Inputs(spark, data_dir)
-    return validity_intervals(inputs.transactions, heavy_customers(inputs["raw_transactions"]))
+    return validity_intervals(*Inputs(spark, data_dir).histories)
 
 
 def customer_dimension_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

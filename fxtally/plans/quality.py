@@ -49,7 +49,7 @@ def quarantine_transactions(spark: SparkSession, data_dir: str, output: str | No
     """Split raw transactions into accepted and quarantined ones; return the latter with reasons."""
     inputs = Inputs(spark, data_dir)
     intake = Intake(spark, f"{output_folder(spark, output)}/screened_transactions")
-    intake.screen_transactions(inputs["raw_transactions"], inputs["raw_exchange_rates"])
+    intake.screen_transactions(inputs.for_parsing("raw_transactions"), inputs["raw_exchange_rates"])
     return intake.quarantine.read()
 
 
@@ -100,8 +100,7 @@ def orphan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_currency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List outgoing payments that are not in the currency of the customer's country."""
     inputs = Inputs(spark, data_dir)
-    listed = inputs["country_currencies"]
-    return with_doubles(foreign_payments(inputs.transactions, inputs.customers, listed))
+    return with_doubles(foreign_payments(inputs.located, inputs["country_currencies"]))
 
 
 def country_currency_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +117,9 @@ def reconcile_ledger(spark: SparkSession, data_dir: str, ledger_start: Day = "20
 
 def resubmitted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List payments that look like another one submitted again under a new id."""
-    return with_doubles(resubmissions(Inputs(spark, data_dir).transactions))
+    return with_doubles(resubmissions(Inputs(spark, data_dir).stored_transactions))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str, deviations: float = 4.0) -> DataFrame:
     """List amounts that are implausibly large or small for their currency."""
-    return with_doubles(outlying_amounts(Inputs(spark, data_dir).transactions, deviations))
+    return with_doubles(outlying_amounts(Inputs(spark, data_dir).stored_transactions, deviations))

@@ -88,7 +88,7 @@ def convert_with_last_known_rate(spark: SparkSession, data_dir: str) -> DataFram
 def convert_to_home_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each transaction to the currency of its customer's country."""
     inputs = Inputs(spark, data_dir)
-    homed = with_home_currency(inputs.transactions, inputs.customers, inputs["country_currencies"])
+    homed = with_home_currency(inputs.located, inputs["country_currencies"])
     return with_doubles(
         with_home_amount(homed, inputs.daily_rates).select(
             "transaction_id", "customer_id", "currency", "home_currency", "rate", "amount_in_home"

@@ -117,5 +117,5 @@ def _static_tables(spark: SparkSession, data_dir: str) -> StaticTables:
 
 
 def _replay_topic(job: StreamJob, data_dir: str, deliveries: int, *others: Archive) -> DataFrame:
-    topic = in_order_of(Inputs(job.spark, data_dir)["transaction_messages"], "received_at")
+    topic = in_order_of(Inputs(job.spark, data_dir).for_parsing("transaction_messages"), "received_at")
     return with_doubles(replay(job, [topic, *others], deliveries))

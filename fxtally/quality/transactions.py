@@ -8,6 +8,8 @@ from fxtally.functions.periods import Day, as_date
 from fxtally.model.cleaning import TRANSACTION_VALUES
 from fxtally.model.enrichment import totals_with_country, with_home_currency
 from fxtally.operators.lookup import lookup
+from fxtally.operators.sizing import fits_broadcast
+from fxtally.operators.skew import heavy_keys
 from fxtally.workspace import materialize
 
 
@@ -31,13 +33,11 @@ def unlisted_customers(transactions: DataFrame, customers: DataFrame, updates: D
     )
 
 
-def foreign_payments(
-    transactions: DataFrame, customers: DataFrame, country_currencies: DataFrame
-) -> DataFrame:
-    """Outgoing transactions that are not in the currency listed for the customer's country."""
+def foreign_payments(located: DataFrame, country_currencies: DataFrame) -> DataFrame:
+    """Outgoing transactions that are not in the currency listed for their ``country``."""
     expected = F.col("home_currency")
     return (
-        with_home_currency(transactions.where(is_outgoing()), customers, country_currencies)
+        with_home_currency(located.where(is_outgoing()), country_currencies)
         .where(expected.isNotNull() & ~expected.eqNullSafe(F.col("currency")))
         .select(
             "transaction_id",
@@ -111,12 +111,14 @@ def resubmissions(transactions: DataFrame) -> DataFrame:
     """Complete transactions that equal one with a lower id in everything but the id.
 
     Each names its group's lowest id as ``original_id``, so the output is linear in the group size.
+    The transactions are read twice: to find the groups, and to pick out their members.
     """
     complete = transactions.dropna()
-    groups = (
+    groups = materialize(
         complete.groupBy(*TRANSACTION_VALUES)
         .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    members = lookup(complete, materialize(groups), TRANSACTION_VALUES, "inner")
+    heavy = {} if fits_broadcast(groups) else heavy_keys(groups, TRANSACTION_VALUES, weight="group_size")
+    members = lookup(complete, groups, TRANSACTION_VALUES, "inner", heavy)
     return members.where(F.col("transaction_id") != F.col("original_id"))

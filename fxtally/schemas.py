@@ -1,7 +1,6 @@
 """Declared schemas of the inputs and of the tables built from them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -108,6 +107,11 @@ MONTHLY_REPORT = schema_of(
 )
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, whatever characters it contains."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(found: list[str], schema: T.StructType, source: str) -> None:
     """Raise ``SchemaError`` unless every declared column is among ``found``."""
     missing = [name for name in schema.names if name not in found]
@@ -132,4 +136,6 @@ def conform(rows: DataFrame, schema: T.StructType, source: str) -> DataFrame:
             )
     if rows.schema == schema:
         return rows
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return rows.selectExpr(
+        *[f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema]
+    )

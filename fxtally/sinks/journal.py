@@ -16,12 +16,14 @@ class Journal:
 
     def version(self) -> int:
         """The current version, 0 while nothing has been written."""
-        if self._version is None:
+        version = self._version
+        if version is None:
             entries = [name for name in self._folder.names() if name.endswith(".json")]
-            self._version = max((int(name.removesuffix(".json")) for name in entries), default=0)
-        while self._folder.has(_file_name(self._version + 1)):
-            self._version += 1
-        return self._version
+            version = max((int(name.removesuffix(".json")) for name in entries), default=0)
+        while self._folder.has(_file_name(version + 1)):
+            version += 1
+        self._version = version
+        return version
 
     def read(self, version: int | None = None) -> dict:
         """The document at ``version``, by default the current one; empty at version 0."""

@@ -1,25 +1,24 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder in place shows readers a half-written table and loses the old one if
-the job fails. Here Spark writes every change into new folders, and a short list of the folders that
-make up the table is swapped afterwards::
+the job fails. Here Spark writes every change as a new, ordinary Parquet folder, and a short list
+of the folders that make up the table is swapped afterwards::
 
-    <table>/data/period=2023-01/write=<id>/part-*.parquet
+    <table>/data/write=<id>/period=2023-01/part-*.parquet
     <table>/versions/0000000007.json
 
 Nothing is ever deleted, and a table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fxtally.files import Folder
-from fxtally.functions.periods import month_label
 from fxtally.schemas import TEXT, schema_of
 from fxtally.sinks.journal import Journal
 
@@ -29,25 +28,29 @@ _WHOLE_TABLE = "all"
 
 @dataclass(frozen=True)
 class Layout:
-    """Splits a table into partitions ``name=<label>``, the label being a function of ``column``."""
+    """How a table is partitioned: by the month of ``column``, or by its hash into ``buckets``."""
 
-    name: str
     column: str
-    label: Callable[[Column], Column]
+    buckets: int | None = None
+
+    @property
+    def name(self) -> str:
+        return "bucket" if self.buckets else "period"
+
+    def label(self, value: str) -> Column:
+        if self.buckets:
+            return F.expr(f"string(pmod(xxhash64({value}), {self.buckets:d}))")
+        return F.expr(f"coalesce(date_format({value}, 'yyyy-MM'), '{UNDATED}')")
 
 
 def by_month(column: str) -> Layout:
     """One partition per calendar month, and one for rows without a date."""
-    return Layout("period", column, lambda day: F.coalesce(month_label(day), F.lit(UNDATED)))
+    return Layout(column)
 
 
 def by_hash(column: str, buckets: int) -> Layout:
     """A fixed number of partitions, each key always in the same one."""
-
-    def label(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
-
-    return Layout(f"bucket_of_{buckets}", column, label)
+    return Layout(column, buckets)
 
 
 @dataclass(frozen=True)
@@ -56,13 +59,18 @@ class Snapshot:
 
     version: int
     schema: StructType | None
+    layout: Layout | None
     writes: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     written_rows: int = 0
 
 
 class Table:
-    """A lake table at ``path``. With a ``schema``, it reads as empty until it is first written."""
+    """A lake table at ``path``.
+
+    ``layout`` applies when the table is first written; afterwards the stored one does. With a
+    ``schema``, the table reads as empty until then.
+    """
 
     def __init__(
         self,
@@ -73,41 +81,47 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self.layout = layout
-        self._declared_schema = schema
         self._journal = Journal(spark, f"{path}/versions")
+        self._latest = Snapshot(0, schema, layout)
 
     def exists(self) -> bool:
-        return self._journal.version() > 0
+        return self.snapshot().version > 0
 
     def snapshot(self) -> Snapshot:
         """The current version."""
         version = self._journal.version()
-        if not version:
-            return Snapshot(0, self._declared_schema)
-        entry = self._journal.read(version)
-        if entry["layout"] != self._layout_name:
-            raise ValueError(f"{self.path} is partitioned by {entry['layout']}")
-        return Snapshot(version, StructType.fromJson(entry["schema"]), entry["writes"], entry["notes"])
-
-    def partition_of(self, row: Column | None = None) -> Column:
-        """The label of the partition that holds the current row, or the given struct."""
-        if not self.layout:
+        if version != self._latest.version:
+            entry = self._journal.read(version)
+            schema, layout = StructType.fromJson(entry["schema"]), entry["layout"]
+            self._latest = Snapshot(
+                version, schema, layout and Layout(**layout), entry["writes"], entry["notes"]
+            )
+        return self._latest
+
+    @property
+    def layout(self) -> Layout | None:
+        return self.snapshot().layout
+
+    def partition_of(self, struct: str | None = None) -> Column:
+        """The label of the partition for the current row, or for the row held in column ``struct``."""
+        layout = self.layout
+        if not layout:
             return F.lit(_WHOLE_TABLE)
-        column = self.layout.column
-        return self.layout.label(F.col(column) if row is None else row[column])
+        return layout.label(f"{struct}.{layout.column}" if struct else layout.column)
 
     def read(
         self, partitions: Iterable[str] | None = None, snapshot: Snapshot | None = None
     ) -> DataFrame:
         """The rows of all or some partitions, now or in an earlier or staged ``snapshot``."""
         snapshot = snapshot or self.snapshot()
-        return self._scan(snapshot, partitions).select(*snapshot.schema.names)
+        rows = self._scan(snapshot, partitions)
+        return rows.drop(snapshot.layout.name) if snapshot.layout else rows
 
     def expose(self, name: str) -> DataFrame:
         """Register the current version as a view. Filters on its partition column skip folders."""
-        self._scan(self.snapshot(), None).createOrReplaceTempView(name)
-        return self.spark.table(name)
+        rows = self._scan(self.snapshot(), None)
+        rows.createOrReplaceTempView(name)
+        return rows
 
     def stage(self, rows: DataFrame, replacing: Iterable[str] | None = None, **notes) -> Snapshot:
         """Write ``rows`` without showing them to readers until the result is committed.
@@ -117,18 +131,13 @@ class Table:
         """
         current = self.snapshot()
         replaced = set(current.writes if replacing is None else replacing)
-        writes = {label: ids for label, ids in current.writes.items() if label not in replaced}
-        write_id = uuid.uuid4().hex
-        written = self._write(rows, write_id)
-        for label in written["partitions"]:
-            writes[label] = [*writes.get(label, []), write_id]
-        notes = current.notes | notes
-        return Snapshot(current.version + 1, rows.schema, writes, notes, written["rows"])
+        kept = {label: ids for label, ids in current.writes.items() if label not in replaced}
+        return self._stage_beside(kept, rows, current, notes)
 
     def commit(self, staged: Snapshot) -> Snapshot:
         """Make a staged version current. Fails if the table has changed since it was staged."""
         entry = {
-            "layout": self._layout_name,
+            "layout": staged.layout and asdict(staged.layout),
             "schema": staged.schema.jsonValue(),
             "writes": staged.writes,
             "notes": staged.notes,
@@ -150,46 +159,42 @@ class Table:
         """Replace the table by ``rows`` and read it back."""
         return self.read(snapshot=self.replace(rows))
 
-    def compact(self, most_writes: int = 1) -> None:
-        """Rewrite the partitions that appends have split into more than ``most_writes`` folders."""
-        split = [label for label, ids in self.snapshot().writes.items() if len(ids) > most_writes]
-        if split:
-            self.replace(self.read(split), split)
+    def compact(self, newest: int | None = None) -> None:
+        """Merge the folders that appends have left in each partition, or only the ``newest`` ones."""
+        current = self.snapshot()
+        tails = {label: ids[-newest:] if newest else ids for label, ids in current.writes.items()}
+        merged = {label: ids for label, ids in tails.items() if len(ids) > 1}
+        if not merged:
+            return
+        kept = {
+            label: [each for each in ids if each not in merged.get(label, [])]
+            for label, ids in current.writes.items()
+        }
+        rows = self.read(snapshot=Snapshot(current.version, current.schema, current.layout, merged))
+        self.commit(self._stage_beside(kept, rows.hint("rebalance"), current, {}))
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version, for a retention job to review."""
-        parents = [f"{self.path}/data"]
-        if self.layout:
-            parents = self._subfolders(parents[0], self.layout.name)
-        stored = {folder for parent in parents for folder in self._subfolders(parent, "write")}
-        return sorted(stored - set(self._folders(self.snapshot(), None)))
-
-    @property
-    def _layout_name(self) -> str | None:
-        return self.layout.name if self.layout else None
-
-    def _write(self, rows: DataFrame, write_id: str) -> dict:
-        partition = self.partition_of()
-        if self.layout:
-            # Rebalancing gathers each partition into few files and splits the oversized ones.
-            rows = rows.withColumn(self.layout.name, partition).hint("rebalance", self.layout.name)
-            partition = F.col(self.layout.name)
-        # Observed in the writing stage, where Spark counts each task once however often it runs.
-        written = Observation()
-        rows = rows.observe(
-            written, F.count("*").alias("rows"), F.collect_set(partition).alias("partitions")
+        current = self.snapshot()
+        stored = self._subfolders(f"{self.path}/data", "write")
+        if current.layout:
+            stored = [each for write in stored for each in self._subfolders(write, current.layout.name)]
+        return sorted(set(stored) - set(self._folders(current, None)))
+
+    def _stage_beside(
+        self, kept: dict[str, list[str]], rows: DataFrame, current: Snapshot, notes: dict
+    ) -> Snapshot:
+        write_id = uuid.uuid4().hex
+        written = _write(rows, f"{self.path}/data/write={write_id}", current.layout)
+        writes = kept | {label: [*kept.get(label, []), write_id] for label in written["partitions"]}
+        return Snapshot(
+            current.version + 1, rows.schema, current.layout, writes, current.notes | notes, written["rows"]
         )
-        if self.layout:
-            writer = rows.withColumn("write", F.lit(write_id)).write.mode("append")
-            writer.partitionBy(self.layout.name, "write").parquet(f"{self.path}/data")
-        else:
-            rows.write.parquet(self._folder(_WHOLE_TABLE, write_id))
-        return written.get
 
     def _scan(self, snapshot: Snapshot, partitions: Iterable[str] | None) -> DataFrame:
         if snapshot.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = schema_of(snapshot.schema, **({self.layout.name: TEXT} if self.layout else {}))
+        schema = schema_of(snapshot.schema, **({snapshot.layout.name: TEXT} if snapshot.layout else {}))
         folders = self._folders(snapshot, partitions)
         if not folders:
             nothing = [F.lit(None).cast(each.dataType).alias(each.name) for each in schema]
@@ -198,13 +203,26 @@ class Table:
         return reader.option("basePath", f"{self.path}/data").parquet(*folders).drop("write")
 
     def _folders(self, snapshot: Snapshot, partitions: Iterable[str] | None) -> list[str]:
-        labels = sorted(set(snapshot.writes if partitions is None else partitions))
-        return [self._folder(each, one) for each in labels for one in snapshot.writes.get(each, [])]
-
-    def _folder(self, label: str, write_id: str) -> str:
-        partition = f"{self.layout.name}={label}/" if self.layout else ""
-        return f"{self.path}/data/{partition}write={write_id}"
+        layout = snapshot.layout
+        return [
+            f"{self.path}/data/write={write_id}" + (f"/{layout.name}={label}" if layout else "")
+            for label in sorted(set(snapshot.writes if partitions is None else partitions))
+            for write_id in snapshot.writes.get(label, [])
+        ]
 
     def _subfolders(self, parent: str, column: str) -> list[str]:
         names = Folder(self.spark, parent).names()
         return [f"{parent}/{name}" for name in names if name.startswith(f"{column}=")]
+
+
+def _write(rows: DataFrame, folder: str, layout: Layout | None) -> dict:
+    """Write a new Parquet folder and return its number of ``rows`` and its ``partitions``."""
+    if layout:
+        # Rebalancing gathers each partition into few files and splits the oversized ones.
+        rows = rows.withColumn(layout.name, layout.label(layout.column)).hint("rebalance", layout.name)
+    label = layout.name if layout else f"'{_WHOLE_TABLE}'"
+    # Observed in the writing stage, where Spark counts each task once however often it runs.
+    written = Observation()
+    rows = rows.observe(written, F.expr("count(*) AS rows"), F.expr(f"collect_set({label}) AS partitions"))
+    rows.write.parquet(folder, partitionBy=layout and layout.name)
+    return written.get

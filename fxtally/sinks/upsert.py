@@ -37,6 +37,9 @@ class Changes:
     keys: Sequence[str]
     partitions: list[str]
 
+    def replaced_rows(self) -> DataFrame:
+        return self.rows.where("replaced IS NOT NULL").select("replaced.*")
+
 
 def upsert(table: Table, incoming: DataFrame, keys: Sequence[str], wins: Rule) -> None:
     """Add the incoming rows with new keys, and let the others replace stored rows if they win.
@@ -65,14 +68,14 @@ def find_changes(
     rows, touched = scratch.keep_measured(
         effective,
         entered=F.collect_set(table.partition_of()),
-        left=F.collect_set(F.when(replaced.isNotNull(), table.partition_of(replaced))),
+        left=F.collect_set(F.when(replaced.isNotNull(), table.partition_of("replaced"))),
     )
     return Changes(rows, keys, sorted({*touched["entered"], *touched["left"]}))
 
 
 def stage_changes(table: Table, changes: Changes) -> Snapshot:
     """Write the touched partitions anew, leaving it to the caller to commit them."""
-    outdated = changes.rows.where(F.col("replaced").isNotNull()).select(*changes.keys)
+    outdated = changes.replaced_rows().select(*changes.keys)
     kept = join_null_safe(table.read(changes.partitions), outdated, changes.keys, "left_anti")
     merged = changes.rows.drop("replaced").unionByName(kept, allowMissingColumns=True)
     return table.stage(merged, changes.partitions)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from fxtally import schemas
+from fxtally.operators.sizing import estimated_bytes
 from fxtally.workspace import run_together
 
 # RFC 4180 quoting, with the spaces around a value belonging to it.
@@ -14,6 +15,7 @@ DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
@@ -23,6 +25,10 @@ CUSTOMER_FILE = "customer.csv"
 TRANSACTION_FILE = "transaction.csv"
 EXCHANGE_RATE_FILE = "exchange_rate.csv"
 
+# A few files of this size gain nothing from being split.
+_SMALL_FILE_BYTES = 4 << 20
+_FEW_FILES = 32
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -39,13 +45,14 @@ def read_csv(
     """Read a file, or a folder of files with one header, against a declared schema.
 
     Columns are found by name and undeclared ones are ignored. A missing path or column fails at
-    once; a record that does not fit fails the job that reads it. An empty field is null and ``""``
-    is empty text.
+    once. A record with too few or too many fields fails the job, and so does a value of the wrong
+    type in a column that the job uses. An empty field is null and ``""`` is empty text.
 
-    Values may span lines, which means that one task reads each file. For very large files without
-    such values pass ``multiLine=False`` and Spark will split them. Any other option of Spark's
-    CSV reader can be passed the same way.
+    Quoted values may span lines. Large files are first searched for such values, and are split
+    among many tasks if they have none. Passing ``multiLine`` saves that search; any other option of
+    Spark's CSV reader can be passed too.
     """
+    options = _with_line_mode(spark, path, options)
     header = _reader(spark, separator, options).csv(path).columns
     schemas.require_columns(header, schema, path)
     in_file_order = [
@@ -59,6 +66,7 @@ def read_csv(
 
 def read_csv_inferred(spark: SparkSession, path: str, separator: str = ",", **options) -> DataFrame:
     """Read unfamiliar files and let Spark guess the types, at the price of a second pass."""
+    options = _with_line_mode(spark, path, options)
     return _reader(spark, separator, {"inferSchema": True} | options).csv(path)
 
 
@@ -78,5 +86,25 @@ def read_raw_tables(spark: SparkSession, folder: str, **options) -> RawTables:
     )
 
 
+def _with_line_mode(spark: SparkSession, path: str, options: dict) -> dict:
+    """Complete the options that say where a record ends."""
+    if "multiLine" not in options:
+        quote = options.get("quote", DIALECT["quote"])
+        options = options | {"multiLine": _may_span_lines(spark.read.text(path), quote)}
+    if options["multiLine"] and "lineSep" not in options:
+        # Left to guess the line ending, Spark would also rewrite the ones inside quoted values.
+        header = spark.read.text(path, lineSep="\n").select(F.endswith("value", F.lit("\r"))).first()
+        options = options | {"lineSep": "\r\n" if header and header[0] else "\n"}
+    return options
+
+
+def _may_span_lines(lines: DataFrame, quote: str) -> bool:
+    """Spark can split a file among tasks only if it is told that every line is a whole record."""
+    if estimated_bytes(lines) <= _SMALL_FILE_BYTES * min(len(lines.inputFiles()), _FEW_FILES):
+        return True
+    quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
+    return not lines.where(F.contains("value", F.lit(quote)) & (quotes % 2 == 1)).isEmpty()
+
+
 def _reader(spark: SparkSession, separator: str, options: dict) -> DataFrameReader:
-    return spark.read.options(**(DIALECT | {"sep": separator, "multiLine": True} | options))
+    return spark.read.options(**(DIALECT | {"sep": separator} | options))

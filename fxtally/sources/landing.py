@@ -15,7 +15,8 @@ def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     files are read in parallel splits, and it combines a split's start with the place inside it.
     """
     lines = spark.read.option("recursiveFileLookup", True).text(folder)
-    below_folder = F.substr(F.col("_metadata.file_path"), F.lit(len(Folder(spark, folder).uri()) + 2))
+    folder_uri = f"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{Folder(spark, folder).depth()}}}/"
+    below_folder = F.regexp_replace("_metadata.file_path", folder_uri, "")
     row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
     return lines.select(
         F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("file_name"),

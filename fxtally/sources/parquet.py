@@ -1,12 +1,32 @@
 """A folder of Parquet tables, each a file or a folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fxtally.operators.sizing import estimated_bytes
 from fxtally.schemas import INPUT_TABLES, conform
 
+# Below this a single task is done before a shuffle would have started.
+_WORTH_SPREADING_BYTES = 512 << 10
+# Spark gives a task about 4 MB or more, so less than this per core leaves half of them idle.
+_BUSY_CORE_BYTES = 2 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table and check it against its declared schema, if it has one."""
     path = f"{folder}/{name}.parquet"
     rows = spark.read.parquet(path)
     return conform(rows, INPUT_TABLES[name], path) if name in INPUT_TABLES else rows
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a few small Parquet files out to all cores, ahead of costly parsing.
+
+    Rows are dealt by their place in the file, which no key can skew and which a retried task
+    repeats exactly. An input that keeps the cores busy by itself is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = _WORTH_SPREADING_BYTES < estimated_bytes(scan) < cores * _BUSY_CORE_BYTES
+    if not is_small or 2 * len(scan.inputFiles()) > cores:
+        return scan
+    return scan.repartition(cores, F.expr("_metadata.row_index DIV 256"))

@@ -34,7 +34,7 @@ class StaticTables:
         self.customers, self.rates = run_together(
             customers.sparkSession,
             partial(materialize, customers.select("customer_id", "country")),
-            partial(same_day_rates, quotes),
+            partial(materialize, same_day_rates(quotes)),
         )
 
     def convert(self, transactions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fxtally.files import Folder
 from fxtally.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's main table as stored so far."""
 
+    def has_started(self) -> bool:
+        return Folder(self.spark, self.path).has("checkpoints")
+
     def finish(self, *streams: DataFrame) -> None:
         """Process the rest of streams that are known to have ended."""
         self.run(*streams)

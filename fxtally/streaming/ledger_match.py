@@ -20,9 +20,11 @@ class LedgerMatch(StreamJob):
 
     A message matches the entry with its id that was written at most ``hours`` before or after it
     arrived. Matches are appended at once. A message is ``unconfirmed`` when both streams have moved
-    past its time range, so the state holds little more than that range. Rows may be out of order
-    by ``disorder_hours`` within a stream. The messages of one id are spread over ``salts`` state
-    partitions, at the cost of holding each entry that many times.
+    past its time range, so the state holds little more than that range. Spark saves only the lower
+    of the two watermarks, so after a restart both streams must deliver before it moves again.
+
+    Rows may be out of order by ``disorder_hours`` within a stream. The messages of one id are spread
+    over ``salts`` state partitions, at the cost of holding each entry that many times.
     """
 
     def __init__(

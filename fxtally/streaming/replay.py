@@ -2,26 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxtally.functions.periods import epoch_seconds
 from fxtally.sources.topic import read_inbox
 from fxtally.streaming.job import StreamJob
+from fxtally.workspace import run_together
 
 
 @dataclass(frozen=True)
 class Archive:
-    """The rows of a past stream, and a non-null number that gives their order of arrival."""
+    """The rows of a past stream, and a non-null time or number that gives their order of arrival."""
 
     rows: DataFrame
     arrival: Column
 
 
 def in_order_of(rows: DataFrame, timestamp: str) -> Archive:
-    return Archive(rows, epoch_seconds(F.col(timestamp)))
+    return Archive(rows, F.col(timestamp))
 
 
 def in_any_order(rows: DataFrame) -> Archive:
@@ -34,15 +35,14 @@ def replay(job: StreamJob, archives: Sequence[Archive], deliveries: int = 2) ->
     They are cut into ``deliveries`` of about equal size. The job is started for each one and stops
     when it has caught up, which bounds the size of a batch and of the state it builds.
     """
-    inboxes = [f"{job.path}/inbox/{index}" for index in range(len(archives))]
+    if job.has_started():
+        raise ValueError(f"the job in {job.path} has consumed input already; replay into a new folder")
     for start, end in pairwise([None, *_cuts(archives[0], deliveries), None]):
-        streams = []
-        for archive, inbox in zip(archives, inboxes):
-            rows = archive.rows
-            rows = rows if start is None else rows.where(archive.arrival >= start)
-            rows = rows if end is None else rows.where(archive.arrival < end)
-            rows.write.mode("append").parquet(inbox)
-            streams.append(read_inbox(job.spark, inbox, rows.schema))
+        steps = [
+            partial(_deliver, archive, start, end, f"{job.path}/inbox/{index}")
+            for index, archive in enumerate(archives)
+        ]
+        streams = run_together(job.spark, *steps)
         if end is None:
             job.finish(*streams)
         else:
@@ -50,9 +50,20 @@ def replay(job: StreamJob, archives: Sequence[Archive], deliveries: int = 2) ->
     return job.read()
 
 
-def _cuts(archive: Archive, deliveries: int) -> list:
+def _deliver(archive: Archive, start: Column | None, end: Column | None, inbox: str) -> DataFrame:
+    rows = archive.rows
+    rows = rows if start is None else rows.where(archive.arrival >= start)
+    rows = rows if end is None else rows.where(archive.arrival < end)
+    rows.write.mode("append").parquet(inbox)
+    return read_inbox(rows.sparkSession, inbox, rows.schema)
+
+
+def _cuts(archive: Archive, deliveries: int) -> list[Column]:
+    """The arrivals at which a new delivery begins, as literals that reach the archive's scan."""
     if deliveries < 2:
         return []
     shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = archive.rows.agg(F.percentile_approx(archive.arrival, shares, 100 * deliveries)).first()[0]
-    return sorted(set(cuts or []))
+    found = archive.rows.agg(F.percentile_approx(archive.arrival, shares, 100 * deliveries).alias("cuts"))
+    # As text, times pass through Python without meeting a time zone.
+    texts = found.selectExpr("CAST(array_distinct(cuts) AS array<string>)").first()[0]
+    return [F.lit(text).cast(found.schema["cuts"].dataType.elementType) for text in texts or []]

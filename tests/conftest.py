@@ -4,12 +4,17 @@ from fxtally.session import local_session_builder
 from tests.odd_data import write_odd_tables, write_tables
 from tests.support import LARGE_INPUT_SETTINGS, settings
 
+# Tests run many short plans, for which the optimizing compiler never pays off.
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        local_session_builder(4, "fxtally-tests")
-        .config("spark.driver.memory", "4g")
+        local_session_builder(8, "fxtally-tests")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.sql.shuffle.partitions", 4)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

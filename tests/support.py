@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -11,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,6 +45,27 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def run_side_by_side(spark: SparkSession, runs: dict):
+    """Start each (plan, data folder, settings) in a session of its own and yield the futures.
+
+    On small tables a plan spends its time being planned, which leaves most cores idle.
+    """
+
+    def run(plan, data_dir: str, values: dict[str, str]) -> pa.Table:
+        session = spark.newSession()
+        with settings(session, values):
+            return plan(session, data_dir).toArrow()
+
+    # PySpark sets this up for the first ``foreachBatch``, which is not safe from two threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {key: pool.submit(run, *arguments) for key, arguments in runs.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(schema: StructType, rows: list[tuple]) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -65,11 +88,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> int:
     """Same column names, types and rows, doubles up to rounding error. Returns the number of rows."""
     with duckdb_over(data_dir) as connection:
         expected = pa.table(connection.sql(sql))
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from fxtally.operators.conversion import convert_columns
 from fxtally.operators.dedup import keep_first, keep_last
-from fxtally.operators.keys import with_surrogate_key
+from fxtally.operators.keys import key_violations, with_surrogate_key
 from fxtally.operators.lookup import lookup
-from fxtally.operators.sequence import Ordering, id_blocks, with_neighbours
+from fxtally.operators.sequence import Ordering, day_and_id_block, with_neighbours
 from fxtally.operators.skew import HEAVY_ROWS_SETTING, MOST_HEAVY_KEYS, heavy_keys
 from fxtally.schemas import CUSTOMERS
 from tests.support import LARGE_INPUT_SETTINGS, bag, frame, settings
@@ -22,6 +23,10 @@ SIXTEEN_TASKS = LARGE_INPUT_SETTINGS | {
 }
 
 
+def by_day_and_id() -> Ordering:
+    return Ordering("key", ["day", "id"], day_and_id_block("day", "id"))
+
+
 def skewed_rows(spark):
     """30,000 rows, a third of them under key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
@@ -60,6 +65,12 @@ def test_a_table_that_is_all_key(spark):
     assert bag(keep_first(frame(spark, "key int", [(1,), (1,)]), ["key"])) == bag([(1,)])
 
 
+def test_columns_may_have_any_name(spark):
+    rows = frame(spark, "a int, b int, c int", [(1, 2, 3), (1, 1, 4)]).toDF("the.key", "order", "a `b`")
+    first = keep_first(rows, ["the.key"], ["order"])
+    assert first.columns == rows.columns and bag(first) == bag([(1, 1, 4)])
+
+
 def test_conversion_is_lenient_unless_told_otherwise(spark):
     rows = frame(spark, "day string, size string, flag int, note string", [("2023-01-05", "big", 1, " x ")])
     types = {"day": "date", "size": "double", "flag": "boolean"}
@@ -92,30 +103,44 @@ def test_the_list_of_heavy_keys_is_bounded(spark):
 
 def test_neighbours_equal_those_in_a_sorted_list(spark, either_plan):
     generator = random.Random(1)
-    ids = {generator.randrange(-4, 4) << generator.choice([0, 20, 41, 60]) | n for n in range(200)}
-    groups = {1: [None, *sorted(ids)], None: sorted(ids)[::9], 2: [5], 3: [None, 1]}
+    scattered = {generator.randrange(-4, 4) << generator.choice([0, 20, 41, 60]) | n for n in range(200)}
+    ids = [None, *sorted({-(2**63), *scattered, 2**63 - 1})]
+    days = [None, dt.date.min, dt.date(1969, 12, 31), dt.date(1970, 1, 1), dt.date.max]
+    places = list(product(days, ids))
+    groups = {1: places, None: places[::9], 0: places[::50], 2: places[5:6], 3: places[:2]}
+    names = {1: "one", 2: "two", 0: "zero", 9: "unused"}
     expected = [
         (
             key,
-            value,
-            sum(1 for each in values[: place + 1] if each is not None and each % 2 == 0),
-            (values[place - 1],) if place else None,
-            (values[place + 1],) if place + 1 < len(values) else None,
+            *members[place],
+            names.get(key),
+            sum(1 for _, each in members[: place + 1] if each is not None and each % 2 == 0),
+            members[place - 1][1] if place else None,
+            members[place + 1][1] if place + 1 < len(members) else None,
         )
-        for key, values in groups.items()
-        for place, value in enumerate(values)
+        for key, members in groups.items()
+        for place in range(len(members))
     ]
-    rows = frame(spark, "key int, id bigint", [row[:2] for row in generator.sample(expected, len(expected))])
-    ordering = Ordering("key", ["id"], id_blocks("id"))
-    assert bag(with_neighbours(rows, ordering, ["id"], counted=F.col("id") % 2 == 0)) == bag(expected)
+    shuffled = generator.sample(expected, len(expected))
+    rows = frame(spark, "key int, day date, id bigint", [row[:3] for row in shuffled])
+    attributes = frame(spark, "key int, name string", [*names.items(), (None, "nobody")])
+    even = F.col("id") % 2 == 0
+    assert bag(with_neighbours(rows, by_day_and_id(), "id", even, attributes)) == bag(expected)
 
 
-def test_neighbours_spread_a_heavy_key(spark):
-    rows = skewed_rows(spark).withColumn("id", F.shiftleft("id", 15))
-    ordering = Ordering("key", ["id"], id_blocks("id"))
+def test_neighbours_spread_a_heavy_key_even_within_one_day(spark):
+    rows = skewed_rows(spark).withColumns({"id": F.shiftleft("id", 15), "day": F.lit(dt.date(2023, 1, 1))})
     with settings(spark, SIXTEEN_TASKS):
-        assert largest_partition(with_neighbours(rows, ordering, ["id"], heavy={})) > 10_000
-        assert largest_partition(with_neighbours(rows, ordering, ["id"])) < 3_000
+        assert largest_partition(with_neighbours(rows, by_day_and_id(), "id", heavy={})) > 10_000
+        assert largest_partition(with_neighbours(rows, by_day_and_id(), "id")) < 3_000
+
+
+def test_repeated_and_dangling_keys_are_found_together(spark):
+    facts = frame(spark, "id bigint, kind int", [(1, 7), (2, 7), (2, 8), (None, 9), (3, None)])
+    kinds = frame(spark, "kind int", [(7,), (8,), (8,), (10,)])
+    assert bag(key_violations({"id": facts, "kind": kinds}, {"kind": facts})) == bag(
+        [("id", 2, "repeated"), ("kind", 8, "repeated"), ("kind", 9, "dangling"), ("kind", None, "dangling")]
+    )
 
 
 def test_surrogate_keys_are_unique_and_repeatable(spark):

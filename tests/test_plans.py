@@ -1,17 +1,49 @@
-"""Every plan with a fixed result against its statement in SQL."""
+"""Every plan with a fixed result against its statement in SQL, on sample, odd and empty tables."""
 
 from importlib import import_module
 
 import pytest
 
 from fxtally.plans.catalog import PLANS
-from tests.support import LARGE_INPUT_SETTINGS, assert_matches_sql, sample_data, settings
+from tests.support import LARGE_INPUT_SETTINGS, assert_matches_sql, run_side_by_side, sample_data
 
 STATEMENTS = {
     name: getattr(import_module(f"{plan.__module__}_sql"), f"{name.upper()}_SQL", None)
     for name, plan in PLANS.items()
 }
 FIXED = [name for name, sql in STATEMENTS.items() if sql]
+CASES = [(tables, name) for tables in ("sample", "odd") for name in FIXED]
+CASES += [("empty", name) for name in PLANS]
+
+# The odd rows go through the plans for very large inputs, in a time zone far from UTC.
+SETTINGS = {"odd": LARGE_INPUT_SETTINGS | {"spark.sql.session.timeZone": "Pacific/Chatham"}}
+
+
+@pytest.fixture(scope="module")
+def folders(odd_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_data("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    selected = [item.callspec.params for item in request.session.items if item.function is test_plan]
+    runs = {
+        (tables, name): (PLANS[name], folders[tables], SETTINGS.get(tables, {}))
+        for tables, name in ((case["tables"], case["name"]) for case in selected)
+    }
+    with run_side_by_side(spark, runs) as running:
+        yield running
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_plan(results, folders, tables, name):
+    result = results[tables, name].result()
+    if name in FIXED:
+        assert_matches_sql(result, STATEMENTS[name], folders[tables])
+    else:
+        assert result.num_rows == 0
+    if tables == "odd":
+        assert result.num_rows > 0
 
 
 def test_only_iterative_estimated_and_open_results_lack_a_statement():
@@ -23,24 +55,3 @@ def test_only_iterative_estimated_and_open_results_lack_a_statement():
         "mergeable_user_counts",
         "star_schema_load",
     }
-
-
-@pytest.mark.parametrize("name", FIXED)
-def test_sample_data(spark, name):
-    data_dir = sample_data("sf0.001")
-    assert_matches_sql(PLANS[name](spark, data_dir), STATEMENTS[name], data_dir)
-
-
-@pytest.mark.parametrize("name", FIXED)
-def test_odd_rows_with_the_large_input_plan_in_a_distant_time_zone(spark, odd_dir, name):
-    with settings(spark, LARGE_INPUT_SETTINGS | {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert assert_matches_sql(PLANS[name](spark, odd_dir), STATEMENTS[name], odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_empty_tables(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
-    if name in FIXED:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
-    else:
-        assert result.isEmpty()

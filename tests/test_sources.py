@@ -12,7 +12,7 @@ from fxtally.sinks.csv_export import export_csv
 from fxtally.sources.csv_files import read_csv, read_csv_inferred
 from fxtally.sources.database import read_database_table
 from fxtally.sources.landing import read_landing_lines
-from fxtally.sources.parquet import read_table
+from fxtally.sources.parquet import read_table, spread
 from fxtally.sources.topic import from_kafka_records
 from tests.support import bag, frame, sample_data, settings
 
@@ -47,11 +47,36 @@ def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
 
 
 # The broken records are made up for the test.
-@pytest.mark.parametrize("record", ["one,a,x", "1", "1,a,b,x"])
-def test_an_unreadable_csv_record_fails_the_job(spark, tmp_path, record):
+@pytest.mark.parametrize(("record", "used"), [("one,a,x", "id"), ("1", "name"), ("1,a,b,x", "name")])
+def test_an_unreadable_csv_record_fails_the_job(spark, tmp_path, record, used):
     rows = read_csv(spark, csv_file(tmp_path, f"id,name,note\n{record}\n"), PAIR)
     with pytest.raises(Exception, match="(?i)malformed"):
-        rows.select("name").collect()
+        rows.select(used).collect()
+
+
+def test_line_breaks_in_values_survive_windows_line_endings(spark, tmp_path):
+    path = csv_file(tmp_path, 'id,"name"\r\n1,"a\r\nb\nc\r"\r\n2,d\r\n')
+    assert bag(read_csv(spark, path, PAIR)) == bag([(1, "a\r\nb\nc\r"), (2, "d")])
+
+
+@pytest.mark.parametrize(("last_name", "is_split"), [('say "x"', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_name, is_split):
+    names = [f"{n:60d}," for n in range(100_000)] + [last_name]
+    doubled = [name.replace('"', '""') for name in names]
+    records = "".join(f'{n},"{name}"\n' for n, name in enumerate(doubled))
+    rows = read_csv(spark, csv_file(tmp_path, f"id,name\n{records}"), PAIR)
+    found = rows.withColumn("task", F.spark_partition_id()).toArrow().sort_by("id")
+    assert found["name"].to_pylist() == names
+    assert (len(found["task"].unique()) > 1) == is_split
+
+
+def test_one_small_file_is_dealt_evenly_to_all_cores(spark, folder):
+    rows = spark.range(120_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, xxhash64(id)) AS value")
+    rows.write.parquet(f"{folder}/small.parquet")
+    dealt = spread(read_table(spark, folder, "small"))
+    sizes = bag(dealt.select(F.spark_partition_id()))
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes.values()) < 25_000
+    assert sizes.total() == 120_000 and dealt.exceptAll(rows).isEmpty()
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):

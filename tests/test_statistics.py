@@ -102,10 +102,20 @@ def test_outliers_in_the_sample(spark):
     assert bag(quality.amount_outliers(spark, data_dir)) == bag(clipped(data_dir, 4))
 
 
-def test_outliers_over_many_passes(spark, odd_dir, either_plan):
+def test_outliers_among_odd_rows(spark, odd_dir, either_plan):
     expected = clipped(odd_dir, 2.1)
-    assert max(row[3] for row in expected) > 2
-    assert bag(quality.amount_outliers(spark, odd_dir, 2.1)) == bag(expected)
+    assert expected and bag(quality.amount_outliers(spark, odd_dir, 2.1)) == bag(expected)
+
+
+def test_outliers_over_many_passes(spark, tmp_path, either_plan):
+    # Each of these logarithms is far enough out to hide the next one.
+    ladder = [12, -3, 0.75, -0.2, 0.05]
+    amounts = [f"{1000 * math.exp(step):.2f}" for step in ladder] + ["999", "1000", "1001"] * 20
+    rows = [(key, None, 1, "in", "EUR", amount, None) for key, amount in enumerate(amounts)]
+    data_dir = write_tables(tmp_path, raw_transactions=rows)
+    expected = clipped(data_dir, 4)
+    assert max(row[3] for row in expected) == len(ladder)
+    assert bag(quality.amount_outliers(spark, data_dir)) == bag(expected)
 
 
 def test_equal_amounts_and_those_exactly_at_the_limit_stay(spark, tmp_path):

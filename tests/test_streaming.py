@@ -138,7 +138,7 @@ def test_messages_wait_for_a_ledger_that_lags_behind(spark, folder):
     job.run(*deliver(job, messages(spark, (1, 1, 1), (2, 1, 1), (3, 20, 20)), entries()))
     assert job.read().isEmpty()
 
-    streams = deliver(job, messages(spark), entries((1, 2), (9, 10)))
+    streams = deliver(job, messages(spark, (4, 21, 21)), entries((1, 2), (9, 10)))
     job.run(*streams)
     assert bag(job.read().select("transaction_id", "outcome")) == bag([(1, "confirmed"), (2, "unconfirmed")])
     job.finish(*streams)

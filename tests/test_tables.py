@@ -31,7 +31,7 @@ def test_replacing_months_leaves_the_others_alone(spark, table):
     table.replace(dated(spark, [(7, JANUARY), (8, MARCH)]), ["2023-01", "2023-02"])
     assert bag(table.read()) == bag([(7, JANUARY), (3, MARCH), (None, None)])
     assert table.read(["2023-03"]).inputFiles() == march_files
-    assert [Path(path).parent.name for path in table.unused_folders()] == ["period=2023-01", "period=2023-02"]
+    assert [Path(path).name for path in table.unused_folders()] == ["period=2023-01", "period=2023-02"]
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -71,9 +71,11 @@ def test_the_view_has_the_partition_column(spark, table):
     assert bag(spark.sql("SELECT id FROM dated_rows WHERE period = '2023-02'")) == bag([(2,)])
 
 
-def test_a_table_must_be_opened_with_its_own_layout(spark, table):
-    with pytest.raises(ValueError, match="partitioned by period"):
-        Table(spark, table.path, by_hash("id", 4)).read()
+def test_a_table_keeps_the_layout_that_it_was_first_written_with(spark, table):
+    assert bag(Table(spark, table.path).read(["2023-01"])) == bag([(1, JANUARY)])
+    Table(spark, table.path, by_hash("id", 4)).append(dated(spark, [(4, JANUARY)]))
+    assert table.layout == by_month("day")
+    assert bag(table.read(["2023-01"])) == bag([(1, JANUARY), (4, JANUARY)])
 
 
 def test_an_unwritten_table_cannot_be_read(spark, folder):
