@@ -16,12 +16,25 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
+    def exists(self) -> bool:
+        return self._system.exists(self._root)
+
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._system.makeQualified(self._root).toString()
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder. The new path must be unused."""
+        target = self._hadoop_path(path)
+        if self._system.exists(target) or not self._system.rename(self._root, target):
+            raise OSError(f"could not move {self.path} to {path}")
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
-        if not self._system.exists(self._root):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._root)]
 

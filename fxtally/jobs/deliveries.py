@@ -12,6 +12,7 @@ from fxtally.jobs.history_repair import merge_into_history
 from fxtally.jobs.warehouse import Warehouse
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions
 from fxtally.model.enrichment import enrich, with_converted_amount
+from fxtally.operators.lookup import part_needed_by
 from fxtally.reports.monthly import monthly_report_of
 from fxtally.schemas import TRANSACTIONS
 from fxtally.sinks.table import UNDATED, Snapshot
@@ -55,7 +56,8 @@ def _repair_final_table(warehouse: Warehouse, changes: Changes, scratch: Scratch
     final = warehouse[tables.FINAL_TABLE]
     if final.exists():
         changed = changes.rows.select(*TRANSACTIONS.names)
-        enriched = enrich(changed, warehouse[tables.CUSTOMERS].read(), warehouse.eur_rates())
+        customers = part_needed_by(changed, warehouse[tables.CUSTOMERS].read(), ["customer_id"], scratch)
+        enriched = enrich(changed, customers, warehouse.eur_rates())
         merge_into_history(final, enriched, scratch, changes.replaced_rows())
 
 

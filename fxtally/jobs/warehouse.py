@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fxtally.model.cleaning import clean_customers, clean_rates, clean_transactions
 from fxtally.model.enrichment import same_day_rates
 from fxtally.model.history import final_table, heavy_customers
+from fxtally.sinks.metastore import publish
 from fxtally.sinks.table import Snapshot, Table, by_month
 from fxtally.workspace import run_together
 
@@ -38,6 +39,7 @@ _LAYOUTS = {
     RATE_REPORT: None,
     RATE_CONFLICTS: None,
 }
+TABLE_NAMES = list(_LAYOUTS)
 
 
 @dataclass(frozen=True)
@@ -88,9 +90,16 @@ class Warehouse:
         return final_table(transactions, customers, rates, heavy)
 
     def expose(self) -> None:
-        """Register every table written so far as a view of its name."""
-        written = {name: table for name, table in self._tables.items() if table.exists()}
-        run_together(self.spark, *[partial(table.expose, name) for name, table in written.items()])
+        """Register every table written so far as a view of its name in this session."""
+        run_together(self.spark, *[partial(table.expose, name) for name, table in self._written().items()])
+
+    def publish(self, database: str) -> None:
+        """Register them as permanent views in an existing database of the metastore."""
+        for name, table in self._written().items():
+            publish(table, database, name)
+
+    def _written(self) -> dict[str, Table]:
+        return {name: table for name, table in self._tables.items() if table.exists()}
 
     def _stage(self, name: str, raw: DataFrame) -> tuple[Snapshot, int]:
         started = time.monotonic()

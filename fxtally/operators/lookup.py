@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fxtally.operators.sizing import fits_broadcast
 from fxtally.operators.skew import HeavyKeys, fingerprint, heavy_keys, heavy_rows
+from fxtally.workspace import Scratch
 
 
 def lookup(
@@ -38,6 +39,29 @@ def lookup(
     return facts.join(table, list(keys), how).select(*columns)
 
 
+def members_of(groups: DataFrame, rows: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The ``rows`` that belong to some stored ``groups`` of theirs, with the groups' columns.
+
+    The groups' ``size`` column tells which of them are heavy, so the rows need not be counted.
+    """
+    heavy = {} if fits_broadcast(groups) else heavy_keys(groups, keys, weight=size)
+    return lookup(rows, groups, keys, "inner", heavy)
+
+
+def part_needed_by(facts: DataFrame, table: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """A stand-in for ``table`` in a lookup by ``facts``, for small increments against a large table.
+
+    If the facts' keys are few enough to broadcast, one scan picks out the rows that they match and
+    the table is never shuffled. Otherwise, or if it is small anyway, the table itself is returned.
+    """
+    if fits_broadcast(table):
+        return table
+    wanted = scratch.keep(facts.select(*keys).distinct())
+    if not fits_broadcast(wanted):
+        return table
+    return scratch.keep(table.join(F.broadcast(wanted), list(keys), "left_semi"))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null matching null, and keep the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -52,9 +76,9 @@ def _salted_join(
     spark = facts.sparkSession
     share = max(heavy_rows(spark), 1)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt_counts = [(key, min(ceil(size / share), partitions)) for key, size in heavy.items()]
+    counts = ", ".join(f"({key:d}L, {min(ceil(size / share), partitions)})" for key, size in heavy.items())
     # No more than MOST_HEAVY_KEYS rows of two numbers.
-    salts = F.broadcast(spark.createDataFrame(salt_counts, "_fingerprint bigint, _salts bigint"))
+    salts = F.broadcast(spark.sql(f"VALUES {counts} AS salts(_fingerprint, _salts)"))
     salt_count = F.coalesce("_salts", F.lit(1))
     is_heavy = fingerprint(keys) == F.col("_fingerprint")
 

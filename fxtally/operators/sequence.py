@@ -137,12 +137,10 @@ def _place_within(
 
 def _surroundings(rows: DataFrame, ordering: Ordering, member: _Member, scratch: Scratch) -> DataFrame:
     """For each block, the size of the blocks before it and the nearest value on either side."""
-    key, order = ordering.key, F.struct(*ordering.columns)
+    key, (first, last) = ordering.key, _ends(ordering, member)
     summaries, measured = scratch.keep_measured(
         rows.groupBy(key, ordering.block.alias("_number")).agg(
-            F.sum(member.size).alias("_size"),
-            F.min_by(member.first, order).alias("_first"),
-            F.max_by(member.last, order).alias("_last"),
+            F.sum(member.size).alias("_size"), first.alias("_first"), last.alias("_last")
         ),
         blocks=F.count("*"),
     )
@@ -157,6 +155,16 @@ def _surroundings(rows: DataFrame, ordering: Ordering, member: _Member, scratch:
     )
 
 
+def _ends(ordering: Ordering, member: _Member) -> tuple[Column, Column]:
+    """Aggregates for the first and the last value of a block."""
+    leading = ordering.columns[0]
+    if member.first == member.last == leading:
+        # Plain extremes are aggregated by hashing, whereas ordering by a struct needs a sort.
+        return F.when(F.every(F.isnotnull(leading)), F.min(leading)), F.max(leading)
+    order = F.struct(*ordering.columns)
+    return F.min_by(member.first, order), F.max_by(member.last, order)
+
+
 def _grouped(rows: DataFrame, key: str) -> DataFrame:
     stand_in = F.lit(0).cast(rows.schema[key].dataType)
     return rows.withColumns({"_key": F.coalesce(key, stand_in), "_keyless": F.isnull(key)})

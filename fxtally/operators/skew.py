@@ -10,6 +10,8 @@ from fxtally.schemas import quoted
 HEAVY_ROWS_SETTING = "spark.fxtally.heavyKeyRows"
 _DEFAULT_HEAVY_ROWS = 100_000
 MOST_HEAVY_KEYS = 10_000
+# A key at the threshold is seen about this often, so its size is known to within a few percent.
+_SIGHTINGS = 1000
 
 # Row counts by key fingerprint.
 HeavyKeys = dict[int, int]
@@ -31,17 +33,23 @@ def heavy_rows(spark: SparkSession) -> int:
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HeavyKeys:
-    """Count the rows (or sum the ``weight``) per key and return the heavy keys.
+    """Estimate the rows (or sum the ``weight``) per key and return the heavy keys.
 
     At most the 10,000 heaviest are returned, so any other key is light or holds less than a
     10,000th of the table. The answer only chooses between plans that give the same result. It may
-    therefore be taken from any table with about the same keys, such as the input before cleaning.
+    therefore be taken from any table with about the same keys, such as the input before cleaning,
+    and from a random part of it, which keeps the shuffle negligible.
     """
-    size = F.sum(weight) if weight else F.count("*")
+    threshold = heavy_rows(rows.sparkSession)
+    if weight:
+        size = F.sum(weight)
+    else:
+        one_in = max(threshold // _SIGHTINGS, 1)
+        rows, size = rows.select(*keys).sample(1 / one_in, seed=0), F.count("*") * one_in
     heaviest = (
         rows.groupBy(fingerprint(keys).alias("fingerprint"))
         .agg(size.alias("size"))
-        .where(F.col("size") > heavy_rows(rows.sparkSession))
+        .where(F.col("size") > threshold)
         .orderBy(F.desc("size"))
         .limit(MOST_HEAVY_KEYS)
     )

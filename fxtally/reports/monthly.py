@@ -54,23 +54,35 @@ def summed_totals() -> list[Column]:
 
 
 def period_rollup(converted: DataFrame, customers: DataFrame) -> DataFrame:
-    """The measures of dated rows per month, quarter, year and overall, by country and in total."""
+    """The measures of dated rows per month, quarter, year and overall, by country and in total.
+
+    A customer is counted for a period in their first active month within it. That makes unique users
+    additive, so only the small table of months and countries is rolled up.
+    """
+    month, before = F.col("month_start"), F.col("before")
     labels = {
-        "month": month_label("month_start"),
-        "quarter": quarter_label("month_start"),
-        "year": year_label("month_start"),
+        "month": month_label(month),
+        "quarter": quarter_label(month),
+        "year": year_label(month),
         "all": F.lit("all"),
     }
+
+    def share_of(level: str) -> Column:
+        is_first = before.isNull() if level == "all" else before.isNull() | (before < F.trunc(month, level))
+        users = F.count(F.when(is_first, F.col("customer_id"))).alias("unique_users")
+        return F.struct(F.lit(level).alias("period_level"), labels[level].alias("period_label"), users)
+
     period = ["period_level", "period_label"]
-    periods = F.create_map(*[part for level, label in labels.items() for part in (F.lit(level), label)])
+    measures = ["unique_users", "transaction_count", "total_amount_eur"]
     return (
         customer_months(converted.where(F.col("transaction_date").isNotNull()), customers)
-        .select("*", F.explode(periods).alias(*period))
-        .groupBy(*period, "country", "customer_id")
-        .agg(*summed_totals())
+        .withColumn("before", F.lag(month).over(Window.partitionBy("customer_id").orderBy(month)))
+        .groupBy(month, "country")
+        .agg(F.array(*map(share_of, labels)).alias("shares"), *summed_totals())
+        .select("*", F.inline("shares"))
         .groupingSets([[*period, "country"], period], *period, "country")
-        .agg((F.grouping("country") == 1).alias("all_countries"), _users(), *summed_totals())
-        .select(*period, "all_countries", "country", "unique_users", "transaction_count", "total_amount_eur")
+        .agg(F.grouping("country").alias("grouping"), *[F.sum(name).alias(name) for name in measures])
+        .select(*period, (F.col("grouping") == 1).alias("all_countries"), "country", *measures)
     )
 
 

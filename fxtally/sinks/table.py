@@ -12,7 +12,7 @@ Nothing is ever deleted, and a table has one writer at a time.
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,12 @@ from fxtally.schemas import TEXT, schema_of
 from fxtally.sinks.journal import Journal
 
 UNDATED = "undated"
+APPENDS_PER_MERGE = 16
 _WHOLE_TABLE = "all"
 
+# By partition, the ids of the writes that hold its rows, oldest first.
+Writes = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -60,7 +64,7 @@ class Snapshot:
     version: int
     schema: StructType | None
     layout: Layout | None
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    writes: Writes = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     written_rows: int = 0
 
@@ -130,9 +134,18 @@ class Table:
         stored with the version, so they change exactly when the rows do.
         """
         current = self.snapshot()
+        version, layout = current.version + 1, current.layout
         replaced = set(current.writes if replacing is None else replacing)
-        kept = {label: ids for label, ids in current.writes.items() if label not in replaced}
-        return self._stage_beside(kept, rows, current, notes)
+        writes = {label: ids for label, ids in current.writes.items() if label not in replaced}
+        if due := self._appends_to_merge(writes, version):
+            appended = self.read(snapshot=replace(current, writes=due))
+            rows = rows.unionByName(appended, allowMissingColumns=True).hint("rebalance")
+            writes |= {label: writes[label][: -len(ids)] for label, ids in due.items()}
+
+        write_id = uuid.uuid4().hex
+        written = _write(rows, f"{self.path}/data/write={write_id}", layout)
+        writes |= {label: [*writes.get(label, []), write_id] for label in written["partitions"]}
+        return Snapshot(version, rows.schema, layout, writes, current.notes | notes, written["rows"])
 
     def commit(self, staged: Snapshot) -> Snapshot:
         """Make a staged version current. Fails if the table has changed since it was staged."""
@@ -159,19 +172,11 @@ class Table:
         """Replace the table by ``rows`` and read it back."""
         return self.read(snapshot=self.replace(rows))
 
-    def compact(self, newest: int | None = None) -> None:
-        """Merge the folders that appends have left in each partition, or only the ``newest`` ones."""
-        current = self.snapshot()
-        tails = {label: ids[-newest:] if newest else ids for label, ids in current.writes.items()}
-        merged = {label: ids for label, ids in tails.items() if len(ids) > 1}
-        if not merged:
-            return
-        kept = {
-            label: [each for each in ids if each not in merged.get(label, [])]
-            for label, ids in current.writes.items()
-        }
-        rows = self.read(snapshot=Snapshot(current.version, current.schema, current.layout, merged))
-        self.commit(self._stage_beside(kept, rows.hint("rebalance"), current, {}))
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders."""
+        scattered = [label for label, ids in self.snapshot().writes.items() if len(ids) > 1]
+        if scattered:
+            self.replace(self.read(scattered).hint("rebalance"), scattered)
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version, for a retention job to review."""
@@ -181,15 +186,21 @@ class Table:
             stored = [each for write in stored for each in self._subfolders(write, current.layout.name)]
         return sorted(set(stored) - set(self._folders(current, None)))
 
-    def _stage_beside(
-        self, kept: dict[str, list[str]], rows: DataFrame, current: Snapshot, notes: dict
-    ) -> Snapshot:
-        write_id = uuid.uuid4().hex
-        written = _write(rows, f"{self.path}/data/write={write_id}", current.layout)
-        writes = kept | {label: [*kept.get(label, []), write_id] for label in written["partitions"]}
-        return Snapshot(
-            current.version + 1, rows.schema, current.layout, writes, current.notes | notes, written["rows"]
-        )
+    def _appends_to_merge(self, writes: Writes, version: int) -> Writes:
+        """The latest appended folders of each partition that ``version`` takes into its own.
+
+        A stream would otherwise leave a small folder per batch. Every 16th version takes up the
+        appends of the 15 before it, every 256th those of the 255 before it, and so on: a million
+        batches leave a few dozen folders and rewrite each row four times.
+        """
+        span = 1
+        while version % (span * APPENDS_PER_MERGE) == 0:
+            span *= APPENDS_PER_MERGE
+        if span == 1:
+            return {}
+        older = set().union(*self._journal.read(version - span).get("writes", {}).values())
+        recent = {label: [each for each in ids[1:] if each not in older] for label, ids in writes.items()}
+        return {label: ids for label, ids in recent.items() if ids}
 
     def _scan(self, snapshot: Snapshot, partitions: Iterable[str] | None) -> DataFrame:
         if snapshot.schema is None:

@@ -1,4 +1,4 @@
-"""Inserting and replacing rows by key, rewriting only the partitions in which something changes."""
+"""Inserting and replacing rows by key, rewriting only the partitions that lose a row."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ def differs(*columns: str) -> Rule:
 
 @dataclass(frozen=True)
 class Changes:
-    """Incoming rows that alter a table, and the partitions that they enter or leave.
+    """Incoming rows that alter a table, the partitions they touch, and those that lose a row.
 
     The extra column ``replaced`` holds the stored row that gives way, null for a new key.
     """
@@ -36,6 +36,7 @@ class Changes:
     rows: DataFrame
     keys: Sequence[str]
     partitions: list[str]
+    losing: list[str]
 
     def replaced_rows(self) -> DataFrame:
         return self.rows.where("replaced IS NOT NULL").select("replaced.*")
@@ -70,15 +71,15 @@ def find_changes(
         entered=F.collect_set(table.partition_of()),
         left=F.collect_set(F.when(replaced.isNotNull(), table.partition_of("replaced"))),
     )
-    return Changes(rows, keys, sorted({*touched["entered"], *touched["left"]}))
+    return Changes(rows, keys, sorted({*touched["entered"], *touched["left"]}), touched["left"])
 
 
 def stage_changes(table: Table, changes: Changes) -> Snapshot:
-    """Write the touched partitions anew, leaving it to the caller to commit them."""
+    """Rewrite the partitions that lose a row and append to the others. The caller commits."""
     outdated = changes.replaced_rows().select(*changes.keys)
-    kept = join_null_safe(table.read(changes.partitions), outdated, changes.keys, "left_anti")
+    kept = join_null_safe(table.read(changes.losing), outdated, changes.keys, "left_anti")
     merged = changes.rows.drop("replaced").unionByName(kept, allowMissingColumns=True)
-    return table.stage(merged, changes.partitions)
+    return table.stage(merged, changes.losing)
 
 
 def with_stored_matches(

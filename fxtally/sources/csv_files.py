@@ -92,7 +92,7 @@ def _with_line_mode(spark: SparkSession, path: str, options: dict) -> dict:
     if "multiLine" not in options:
         quote = options.get("quote", DIALECT["quote"])
         options = options | {"multiLine": _may_span_lines(spark.read.text(path), quote)}
-    if options["multiLine"] and "lineSep" not in options:
+    if str(options["multiLine"]).lower() == "true" and "lineSep" not in options:
         # Left to guess the line ending, Spark would also rewrite the ones inside quoted values.
         header = spark.read.text(path, lineSep="\n").select(F.endswith("value", F.lit("\r"))).first()
         options = options | {"lineSep": "\r\n" if header and header[0] else "\n"}

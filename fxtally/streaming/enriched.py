@@ -19,7 +19,8 @@ from fxtally.model.messages import (
     parse_messages,
     readable_messages,
 )
-from fxtally.operators.lookup import join_null_safe
+from fxtally.operators.lookup import join_null_safe, part_needed_by
+from fxtally.operators.sizing import fits_broadcast
 from fxtally.reports.monthly import customer_months, daily_report, summed_totals
 from fxtally.sinks.table import Table, by_month
 from fxtally.streaming.ingest import unseen_transactions
@@ -40,16 +41,27 @@ class StaticTables:
     def convert(self, transactions: DataFrame) -> DataFrame:
         return with_converted_amount(transactions, self.rates)
 
-    def enrich(self, transactions: DataFrame) -> DataFrame:
-        return enrich(transactions, self.customers, self.rates)
+    def customers_of(self, transactions: DataFrame, scratch: Scratch) -> DataFrame:
+        """Enough of the customers for one batch, so that no batch shuffles a large customer table."""
+        return part_needed_by(transactions, self.customers, ["customer_id"], scratch)
 
+    def enrich(self, transactions: DataFrame, scratch: Scratch) -> DataFrame:
+        return enrich(transactions, self.customers_of(transactions, scratch), self.rates)
 
-class LiveEnrichment(StreamJob):
-    """Appends every readable message with its country and signed EUR amount."""
+
+class EnrichingJob(StreamJob):
+    """A job that joins the topic to static customers and rates."""
 
     def __init__(self, spark: SparkSession, path: str, static: StaticTables):
         super().__init__(spark, path)
         self.static = static
+
+
+class LiveEnrichment(EnrichingJob):
+    """Appends every readable message with its country and signed EUR amount."""
+
+    def __init__(self, spark: SparkSession, path: str, static: StaticTables):
+        super().__init__(spark, path, static)
         self.table = Table(spark, f"{path}/enriched_messages")
 
     def flows(self, messages: DataFrame) -> list[Flow]:
@@ -59,16 +71,18 @@ class LiveEnrichment(StreamJob):
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = self.static.enrich(batch).select("msg_partition", "msg_offset", *FACT_COLUMNS)
-        append_once(self.table, enriched, batch_id)
+        with Scratch(self.spark) as scratch:
+            # Against a large customer table the batch is used twice, but should be parsed only once.
+            parsed = batch if fits_broadcast(self.static.customers) else scratch.keep(batch)
+            enriched = self.static.enrich(parsed, scratch)
+            append_once(self.table, enriched.select("msg_partition", "msg_offset", *FACT_COLUMNS), batch_id)
 
 
-class LiveHistory(StreamJob):
+class LiveHistory(EnrichingJob):
     """Keeps the final table current: a late transaction takes its place and mends its neighbours."""
 
     def __init__(self, spark: SparkSession, path: str, static: StaticTables):
-        super().__init__(spark, path)
-        self.static = static
+        super().__init__(spark, path, static)
         self.table = Table(spark, f"{path}/customer_transactions", by_month("transaction_date"))
 
     def flows(self, messages: DataFrame) -> list[Flow]:
@@ -80,10 +94,10 @@ class LiveHistory(StreamJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             fresh = unseen_transactions(batch, self.table, scratch)
-            merge_into_history(self.table, self.static.enrich(fresh), scratch)
+            merge_into_history(self.table, self.static.enrich(fresh, scratch), scratch)
 
 
-class LiveMonthlyReport(StreamJob):
+class LiveMonthlyReport(EnrichingJob):
     """Keeps the monthly report exact by adding each batch's new transactions and new users to it.
 
     Two side tables tell what is new: the ids counted so far, and the customers counted per month.
@@ -94,8 +108,7 @@ class LiveMonthlyReport(StreamJob):
     _MEMBER = ["month_start", "customer_id"]
 
     def __init__(self, spark: SparkSession, path: str, static: StaticTables):
-        super().__init__(spark, path)
-        self.static = static
+        super().__init__(spark, path, static)
         self.report = Table(spark, f"{path}/monthly_country_report", schema=schemas.MONTHLY_REPORT)
         self.counted_ids = Table(spark, f"{path}/counted_ids")
         self.counted_users = Table(
@@ -119,8 +132,8 @@ class LiveMonthlyReport(StreamJob):
             report, users, ids = run_together(
                 self.spark,
                 partial(self.report.stage, self._report_plus(totals), batch=batch_id),
-                partial(self.counted_users.stage, new_users, []),
-                partial(self.counted_ids.stage, fresh.select("transaction_id"), []),
+                partial(self.counted_users.stage, new_users, replacing=[]),
+                partial(self.counted_ids.stage, fresh.select("transaction_id"), replacing=[]),
             )
         if not has_batch(self.report, batch_id):
             self.report.commit(report)
@@ -130,7 +143,7 @@ class LiveMonthlyReport(StreamJob):
     def _customer_totals(self, fresh: DataFrame, scratch: Scratch) -> DataFrame:
         """Totals per customer and month; ``unique_users`` is 1 if the month has not seen them yet."""
         totals, touched = scratch.keep_measured(
-            customer_months(self.static.convert(fresh), self.static.customers),
+            customer_months(self.static.convert(fresh), self.static.customers_of(fresh, scratch)),
             months=F.collect_set(self.counted_users.partition_of()),
         )
         counted = self.counted_users.read(touched["months"]).withColumn("counted", F.lit(True))
@@ -148,7 +161,7 @@ class LiveMonthlyReport(StreamJob):
         )
 
 
-class DailyClose(StreamJob):
+class DailyClose(EnrichingJob):
     """Appends each day's totals per country once, when no message can be on time for it any more.
 
     A message is on time on the day of its transaction and the day after. The first such message of
@@ -157,8 +170,7 @@ class DailyClose(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, static: StaticTables):
-        super().__init__(spark, path)
-        self.static = static
+        super().__init__(spark, path, static)
         self.totals = Table(spark, f"{path}/daily_totals")
         self.set_aside = Table(spark, f"{path}/set_aside")
 
@@ -192,5 +204,5 @@ class DailyClose(StreamJob):
         with Scratch(self.spark) as scratch:
             closed, size = scratch.keep_measured(closed, rows=F.count("*"))
             if size["rows"] or not self.totals.exists():
-                totals = daily_report(self.static.convert(closed), self.static.customers)
+                totals = daily_report(self.static.convert(closed), self.static.customers_of(closed, scratch))
                 append_once(self.totals, totals, batch_id)

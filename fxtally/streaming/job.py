@@ -1,19 +1,24 @@
 """What all streaming jobs share: checkpointed queries whose batches are stored exactly once."""
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fxtally.files import Folder
+from fxtally.schemas import MESSAGES
 from fxtally.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
 _REPORT_EVERY_SECONDS = 5
+# PySpark prepares a process for its first ``foreachBatch`` in a way that two threads cannot share.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,8 @@ class Flow:
 class StreamJob(ABC):
     """A job whose tables and checkpoints live below ``path``; started again, it goes on from there."""
 
+    input_schemas: tuple[StructType, ...] = (MESSAGES,)
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -50,14 +57,16 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the queries. Without a trigger they process what is available and stop."""
-        return [
-            flow.rows.writeStream.outputMode(flow.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoints/{flow.name}")
-            .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(flow.store)
-            .start()
-            for flow in self.flows(*streams)
-        ]
+        flows = self.flows(*streams)
+        with _STARTING:
+            return [
+                flow.rows.writeStream.outputMode(flow.output_mode)
+                .option("checkpointLocation", f"{self.path}/checkpoints/{flow.name}")
+                .trigger(**(trigger or {"availableNow": True}))
+                .foreachBatch(flow.store)
+                .start()
+                for flow in flows
+            ]
 
     def run(self, *streams: DataFrame, **trigger) -> None:
         """Start the queries and log their batches until all have ended or one has failed."""

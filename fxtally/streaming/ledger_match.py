@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fxtally.files import Folder
 from fxtally.functions.periods import event_time, time_literal
 from fxtally.model.messages import readable_messages
+from fxtally.schemas import LEDGER_ENTRIES, MESSAGES
 from fxtally.sinks.table import Table
 from fxtally.streaming.job import Flow, StreamJob, append_once
 
@@ -27,6 +28,8 @@ class LedgerMatch(StreamJob):
     over ``salts`` state partitions, at the cost of holding each entry that many times.
     """
 
+    input_schemas = (MESSAGES, LEDGER_ENTRIES)
+
     def __init__(
         self, spark: SparkSession, path: str, hours: int = 24, disorder_hours: int = 1, salts: int = 4
     ):

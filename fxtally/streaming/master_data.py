@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxtally.jobs.customer_table import CustomerTable
 from fxtally.model.cleaning import RATE_VALUES, clean_rates
 from fxtally.reports.rates import quote_changes
-from fxtally.schemas import RATES
+from fxtally.schemas import CUSTOMER_UPDATES, RATES, RAW_RATES
 from fxtally.sinks.table import Table, by_hash
 from fxtally.sinks.upsert import find_changes, sorts_earlier, stage_changes
 from fxtally.streaming.job import Flow, StreamJob
@@ -15,6 +15,8 @@ from fxtally.workspace import Scratch
 class LiveCustomers(StreamJob):
     """Merges each batch of the change log into a ``CustomerTable``."""
 
+    input_schemas = (CUSTOMER_UPDATES,)
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         super().__init__(spark, path)
         self.customers = CustomerTable(spark, f"{path}/customers", buckets)
@@ -37,6 +39,8 @@ class LiveRateChanges(StreamJob):
     the partitions whose quotes it alters.
     """
 
+    input_schemas = (RAW_RATES,)
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
         super().__init__(spark, path)
         layout = by_hash("to_currency", buckets)

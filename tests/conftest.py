@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("databases")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

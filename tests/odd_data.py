@@ -83,7 +83,8 @@ class _Maker(random.Random):
 
     def customer(self) -> tuple:
         country = self.mostly(self.choice(list(HOMES)), *COUNTRIES, share=0.5)
-        return self.choice(CUSTOMER_IDS), country, self.choice([None, -1, 30]), self.choice([None, "", "other"])
+        customer_id, age = self.choice(CUSTOMER_IDS), self.choice([None, -1, 30])
+        return customer_id, country, age, self.choice([None, "", "other"])
 
     def payment(self, day: dt.date) -> tuple:
         return (
@@ -113,7 +114,8 @@ class _Maker(random.Random):
         return rows + self.sample(rows, 50)
 
     def correction(self) -> tuple:
-        return *self.quote(self.day(20), self.mostly("GBP", "gbp", None), self.choice(CURRENCIES)), self.moment(2)
+        quote = self.quote(self.day(20), self.mostly("GBP", "gbp", None), self.choice(CURRENCIES))
+        return *quote, self.moment(2)
 
     def update(self, change_id: int) -> tuple:
         customer_id = self.mostly(1, *CUSTOMER_IDS[:-1], 99, share=0.35)
@@ -136,12 +138,13 @@ class _Maker(random.Random):
     def ledger(self, transactions: list[tuple], messages: list[tuple]) -> list[tuple]:
         sent = {key: received for _, _, received, key, _ in messages}
         day, tick = dt.timedelta(days=1), dt.timedelta(microseconds=1)
-        entries = {}
+        shifts, entries = [tick, day, -day, day + tick, -day - tick], {}
         for transaction_id, _, customer_id, direction, currency, *_ in transactions[:300]:
             key = self.choice(TRANSACTION_IDS) if transaction_id is None else transaction_id
-            written = sent.get(str(key), self.moment(200)) + self.choice([tick, day, -day, day + tick, -day - tick])
+            written = sent.get(str(key), self.moment(200)) + self.choice(shifts)
             amount = self.mostly(Decimal("7.50"), None, Decimal("9999999999999999.99"))
-            entries[key] = (key, self.mostly(FIRST_DAY, None), customer_id, direction, currency, amount, written)
+            dated = self.mostly(FIRST_DAY, None)
+            entries[key] = (key, dated, customer_id, direction, currency, amount, written)
         return list(entries.values())
 
     def landing_lines(self) -> list[tuple]:

@@ -12,7 +12,6 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,8 +56,6 @@ def run_side_by_side(spark: SparkSession, runs: dict):
         with settings(session, values):
             return plan(session, data_dir).toArrow()
 
-    # PySpark sets this up for the first ``foreachBatch``, which is not safe from two threads at once.
-    ensure_callback_server_started(spark.sparkContext._gateway)
     pool = ThreadPoolExecutor(6)
     try:
         yield {key: pool.submit(run, *arguments) for key, arguments in runs.items()}

@@ -27,7 +27,8 @@ from tests.support import assert_matches_sql, bag, dying_at_commit, frame
 def test_deliveries_add_up_to_a_full_load_despite_failures_and_repeats(spark, odd_dir, folder):
     raw = Inputs(spark, odd_dir).raw
     share = F.pmod(F.hash(*raw.transactions.columns), F.lit(100))
-    first, second, third = (raw.transactions.where(share.between(*span)) for span in [(0, 59), (60, 94), (95, 99)])
+    spans = [(0, 59), (60, 94), (95, 99)]
+    first, second, third = (raw.transactions.where(share.between(*span)) for span in spans)
     job = BatchJob(spark, folder, "2023-01-01")
     job.run(RawTables(raw.customers, first, raw.exchange_rates))
     warehouse, lake = job.warehouse, job.warehouse[tables.TRANSACTIONS]
@@ -47,7 +48,8 @@ def test_deliveries_add_up_to_a_full_load_despite_failures_and_repeats(spark, od
         tables.FINAL_TABLE: CUSTOMER_TRANSACTIONS_SQL,
         tables.MONTHLY_REPORT: MONTHLY_COUNTRY_REPORT_SQL,
     }.items():
-        assert_matches_sql(with_doubles(warehouse[name].read().drop("inserted_run", "changed_run")), sql, odd_dir)
+        stored = warehouse[name].read().drop("inserted_run", "changed_run")
+        assert_matches_sql(with_doubles(stored), sql, odd_dir)
 
 
 def test_a_late_transaction_rewrites_only_the_months_of_its_neighbours(spark, folder):
@@ -59,9 +61,11 @@ def test_a_late_transaction_rewrites_only_the_months_of_its_neighbours(spark, fo
 
     table = Table(spark, folder, by_month("transaction_date"))
     before, after = merge(1, 2, 3, 7, 8, 9), merge(5)
-    assert {month for month in after if after[month] != before.get(month)} == {"2022-03", "2022-05", "2022-07"}
+    rewritten = {month for month in after if after[month] != before.get(month)}
+    assert rewritten == {"2022-03", "2022-05", "2022-07"}
     links = table.read().select("transaction_id", F.month("valid_from"), F.month("valid_to"))
-    assert bag(links) == bag([(1, None, 2), (2, 2, 3), (3, 3, 5), (5, 5, 7), (7, 7, 8), (8, 8, 9), (9, 9, None)])
+    chain = [(1, None, 2), (2, 2, 3), (3, 3, 5), (5, 5, 7), (7, 7, 8), (8, 8, 9), (9, 9, None)]
+    assert bag(links) == bag(chain)
 
 
 def test_ledger_extract_follows_cutoffs_and_amendments(spark, folder):
@@ -73,7 +77,8 @@ def test_ledger_extract_follows_cutoffs_and_amendments(spark, folder):
         return frame(spark, schemas.LEDGER_ENTRIES, rows)
 
     def stored():
-        return bag(LedgerExtract(spark, folder).table.read().select("transaction_id", "amount", "extract_run"))
+        rows = LedgerExtract(spark, folder).table.read()
+        return bag(rows.select("transaction_id", "amount", "extract_run"))
 
     LedgerExtract(spark, folder).run(ledger((1, 1), (2, 2)), "2023-02-01")
     assert stored() == bag([(1, 1, 1)])
@@ -105,7 +110,8 @@ def test_corrections_are_audited_exactly_once(spark, odd_dir, folder, interrupte
     assert_matches_sql(with_doubles(book.restated.read()), RESTATE_CORRECTED_RATES_SQL, odd_dir)
     rejected = bag(book.rejected.read())
     assert set(rejected.values()) == {1}
-    assert set(bag(inputs["rate_corrections"].where("from_currency = 'gbp' OR rate IS NULL"))) <= set(rejected)
+    unusable = inputs["rate_corrections"].where("from_currency = 'gbp' OR rate IS NULL")
+    assert set(bag(unusable)) <= set(rejected)
 
 
 def test_sources_can_be_landed_in_any_order_and_twice(spark, odd_dir, folder):

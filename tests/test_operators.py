@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from fxtally.operators.conversion import convert_columns
 from fxtally.operators.dedup import keep_first, keep_last
 from fxtally.operators.keys import key_violations, with_surrogate_key
-from fxtally.operators.lookup import lookup
+from fxtally.operators.lookup import lookup, part_needed_by
 from fxtally.operators.sequence import Ordering, day_and_id_block, with_neighbours
+from fxtally.operators.sizing import fits_broadcast
 from fxtally.operators.skew import HEAVY_ROWS_SETTING, MOST_HEAVY_KEYS, heavy_keys
 from fxtally.schemas import CUSTOMERS
+from fxtally.workspace import Scratch
 from tests.support import LARGE_INPUT_SETTINGS, bag, frame, settings
 
 SIXTEEN_TASKS = LARGE_INPUT_SETTINGS | {
@@ -96,6 +98,21 @@ def test_lookup_spreads_a_heavy_key(spark):
         assert largest_partition(lookup(skewed_rows(spark), table, ["key"])) < 5_000
 
 
+def test_a_small_increment_needs_only_a_part_of_a_large_table(spark):
+    table = spark.range(50_000).selectExpr("xxhash64(id) AS key", "id AS value")
+    few, many = table.where("value < 3").select("key"), table.select("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}), Scratch(spark) as scratch:
+        part = part_needed_by(few.union(few), table, ["key"], scratch)
+        assert fits_broadcast(part) and bag(part.select("value")) == bag([(0,), (1,), (2,)])
+        assert part_needed_by(many, table, ["key"], scratch) is table
+        assert part_needed_by(many, part, ["key"], scratch) is part
+
+
+def test_heavy_keys_are_sized_closely(spark):
+    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, null, id % 20) AS key")
+    assert list(heavy_keys(rows, ["key"]).values()) == [pytest.approx(300_000, rel=0.1)]
+
+
 def test_the_list_of_heavy_keys_is_bounded(spark):
     with settings(spark, {HEAVY_ROWS_SETTING: "0"}):
         assert len(heavy_keys(spark.range(2 * MOST_HEAVY_KEYS), ["id"])) == MOST_HEAVY_KEYS

@@ -3,7 +3,7 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from fxtally import schemas
@@ -91,7 +91,9 @@ def test_any_text_survives_an_export(spark, folder, separator):
     letters = ['"', "\\", "|", ",", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", "🙂", "\0", "﻿", " "]
 
     def text() -> str | None:
-        return "".join(generator.choices(letters, k=generator.randrange(5))) if generator.random() < 0.9 else None
+        if generator.random() >= 0.9:
+            return None
+        return "".join(generator.choices(letters, k=generator.randrange(5)))
 
     schema = schemas.schema_of(PAIR, last=schemas.TEXT)
     rows = [(n, text(), text()) for n in range(5000)] + [(None, None, None), (1, "x" * 3_000_000, "null")]
@@ -111,6 +113,20 @@ def test_export_to_one_file_and_only_overwrite_on_request(spark, tmp_path):
     assert sorted(file.read_text().splitlines()) == ["0|2023-01-05", "1|2023-01-05", "id|day"]
 
 
+def test_overwriting_an_export_never_loses_the_earlier_one(spark, tmp_path):
+    path = f"{tmp_path}/out/"
+    export_csv(frame(spark, PAIR, [(1, "old")]), path)
+    exported = read_csv(spark, path, PAIR, "|")
+    with pytest.raises(PySparkException, match="disk full"):
+        export_csv(exported.withColumn("id", F.raise_error("disk full").cast("bigint")), path, overwrite=True)
+    assert bag(exported) == bag([(1, "old")])
+
+    export_csv(exported.withColumn("name", F.lit("new")), path, overwrite=True)
+    assert bag(read_csv(spark, path, PAIR, "|")) == bag([(1, "new")])
+    (earlier,) = tmp_path.glob("out.before-*")
+    assert bag(read_csv(spark, str(earlier), PAIR, "|")) == bag([(1, "old")])
+
+
 def test_landing_lines_keep_their_order_across_splits(spark, tmp_path):
     files = {"customer/a b+é.csv": ["head", "", "x"], "transaction/long.csv": [str(n) for n in range(30_000)]}
     for name, lines in files.items():

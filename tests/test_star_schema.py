@@ -30,7 +30,8 @@ def test_a_reload_keeps_keys_and_updates_attributes(spark, odd_dir, folder):
 
     star.load(inputs.transactions.where("currency = 'USD'"), inputs.customers.where("customer_id > 10"))
     customers, currencies = members("customer_key", "customer_id"), members("currency_key", "currency")
-    star.load(inputs.transactions, inputs.customers.where("customer_id < 20").withColumn("country", F.lit("New")))
+    moved = inputs.customers.where("customer_id < 20").withColumn("country", F.lit("New"))
+    star.load(inputs.transactions, moved)
     assert customers < members("customer_key", "customer_id")
     assert currencies < members("currency_key", "currency")
     assert set(bag(star.flat_view().where("customer_id < 20").select("country"))) == {("New",)}

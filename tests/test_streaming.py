@@ -12,13 +12,28 @@ from fxtally import schemas
 from fxtally.functions.money import with_doubles
 from fxtally.plans import streams_sql as sql
 from fxtally.plans.inputs import Inputs
+from fxtally.session import SETTINGS
 from fxtally.sources.topic import read_inbox
-from fxtally.streaming.enriched import DailyClose, LiveEnrichment, LiveHistory, LiveMonthlyReport, StaticTables
+from fxtally.streaming.enriched import (
+    DailyClose,
+    LiveEnrichment,
+    LiveHistory,
+    LiveMonthlyReport,
+    StaticTables,
+)
 from fxtally.streaming.ingest import FirstArrivals, TopicIngest, TopicMetrics
 from fxtally.streaming.ledger_match import LedgerMatch
 from fxtally.streaming.master_data import LiveCustomers, LiveRateChanges
 from fxtally.streaming.replay import in_any_order, in_order_of
-from tests.support import assert_matches_sql, bag, dying_at_commit, frame
+from tests.support import assert_matches_sql, bag, dying_at_commit, frame, settings
+
+
+@pytest.fixture(autouse=True)
+def as_on_a_cluster(spark, monkeypatch):
+    """The cluster's state store, and appended folders merged as they are in a long-running job."""
+    monkeypatch.setattr("fxtally.sinks.table.APPENDS_PER_MERGE", 2)
+    with settings(spark, {name: value for name, value in SETTINGS.items() if "stateStore" in name}):
+        yield
 
 
 @pytest.fixture(scope="module")

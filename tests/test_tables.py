@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fxtally.sinks.metastore import publish
 from fxtally.sinks.table import Table, by_hash, by_month
 from fxtally.sinks.upsert import sorts_earlier, upsert
 from fxtally.workspace import Scratch, run_together, shared_folder
@@ -66,6 +67,32 @@ def test_compaction_merges_appends(spark, table):
     assert bag(table.read()) == bag([*STORED, (4, MARCH)])
 
 
+def test_many_appends_leave_few_folders(spark, folder, monkeypatch):
+    monkeypatch.setattr("fxtally.sinks.table.APPENDS_PER_MERGE", 3)
+    log = Table(spark, folder)
+    folders = [len(log.append(dated(spark, [(n, MARCH)])).writes["all"]) for n in range(12)]
+    assert folders == [1, 2, 2, 3, 4, 3, 4, 5, 2, 3, 4, 3]
+    assert bag(log.read()) == bag([(n, MARCH) for n in range(12)])
+
+
+def test_other_sessions_see_the_published_version_by_name(spark, tmp_path):
+    def published():
+        return spark.newSession().table("default.`shared_rows`")
+
+    table = Table(spark, f"{tmp_path}/it's here", by_month("day"))
+    table.replace(dated(spark, STORED))
+    publish(table, "default", "shared_rows")
+    table.replace(dated(spark, [(7, JANUARY)]).withColumn("note", F.lit("new")), ["2023-01"])
+    assert bag(published().drop("period")) == bag(STORED)
+
+    publish(table, "default", "shared_rows")
+    assert bag(published().drop("period")) == bag(table.read())
+    assert bag(published().where("period = '2023-01'")) == bag([(7, JANUARY, "new", "2023-01")])
+    table.replace(dated(spark, []))
+    publish(table, "default", "shared_rows")
+    assert published().isEmpty()
+
+
 def test_the_view_has_the_partition_column(spark, table):
     table.expose("dated_rows")
     assert bag(spark.sql("SELECT id FROM dated_rows WHERE period = '2023-02'")) == bag([(2,)])
@@ -95,6 +122,13 @@ def test_upsert_moves_winners_and_rewrites_only_their_months(spark, table, eithe
     assert table.snapshot() == merged
 
 
+def test_new_keys_are_added_without_rewriting_stored_rows(spark, table):
+    files = set(table.read().inputFiles())
+    upsert(table, dated(spark, [(4, MARCH)]), ["id"], sorts_earlier("day"))
+    assert bag(table.read()) == bag([*STORED, (4, MARCH)])
+    assert files < set(table.read().inputFiles())
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
