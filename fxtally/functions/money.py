@@ -51,10 +51,14 @@ def is_outgoing() -> Column:
     return F.col("transaction_type").eqNullSafe(OUTGOING)
 
 
-def signed_amount_at(rate: Column) -> Column:
-    """A transaction's amount at ``rate``, negative if the money went out."""
+def signed_amount() -> Column:
+    """A transaction's amount, negated if the money went out."""
     amount = F.col("amount")
-    return converted(F.when(is_outgoing(), -amount).otherwise(amount), rate)
+    return F.when(is_outgoing(), -amount).otherwise(amount)
+
+
+def signed_amount_at(rate: Column) -> Column:
+    return converted(signed_amount(), rate)
 
 
 def ratio(top: Column, bottom: Column) -> Column:

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxtally.functions.money import REPORTING_CURRENCY
 from fxtally.model.cleaning import clean_customers, clean_rates, clean_transactions
 from fxtally.model.enrichment import same_day_rates, with_converted_amount, with_country
 from fxtally.model.history import final_table, heavy_customers
@@ -66,9 +67,12 @@ class Inputs:
     def daily_rates(self) -> DataFrame:
         return daily_rates(self.quotes)
 
+    def rates_to(self, target: str) -> DataFrame:
+        return materialize(same_day_rates(self.quotes, target))
+
     @cached_property
     def eur_rates(self) -> DataFrame:
-        return materialize(same_day_rates(self.quotes))
+        return self.rates_to(REPORTING_CURRENCY)
 
     @cached_property
     def located(self) -> DataFrame:

@@ -89,13 +89,18 @@ QUOTES_SQL = quotes_from("raw_exchange_rates")
 LOCATED_SQL = f"""
 SELECT t.*, c.country FROM ({TRANSACTIONS_SQL}) t LEFT JOIN ({CUSTOMERS_SQL}) c USING (customer_id)"""
 
-CROSS_RATES_SQL = f"""
-WITH quotes AS ({QUOTES_SQL})
-SELECT a.effective_date, a.to_currency AS from_currency, b.to_currency,
-    {quotient_of("b.rate", "a.rate")} AS rate
-FROM quotes a JOIN quotes b
-    ON a.effective_date = b.effective_date AND a.from_currency = b.from_currency
-WHERE b.to_currency = 'EUR'"""
+
+def cross_rates_to(target: str) -> str:
+    return f"""
+    WITH quotes AS ({QUOTES_SQL})
+    SELECT a.effective_date, a.to_currency AS from_currency, b.to_currency,
+        {quotient_of("b.rate", "a.rate")} AS rate
+    FROM quotes a JOIN quotes b
+        ON a.effective_date = b.effective_date AND a.from_currency = b.from_currency
+    WHERE b.to_currency = '{target}'"""
+
+
+CROSS_RATES_SQL = cross_rates_to("EUR")
 
 DAILY_RATES_SQL = f"""
 SELECT to_currency, effective_date, exchange_rate_id, rate,
@@ -113,12 +118,12 @@ def eur_factors_from(daily: str) -> str:
     FROM daily own JOIN daily eur USING (effective_date) WHERE eur.to_currency = 'EUR'"""
 
 
-def enriched_from(transactions: str) -> str:
+def enriched_from(transactions: str, target: str = "EUR") -> str:
     return f"""
     SELECT t.*, c.country, r.rate, {signed_amount_at("r.rate")} AS amount_in_eur
     FROM ({transactions}) t
     LEFT JOIN ({CUSTOMERS_SQL}) c USING (customer_id)
-    LEFT JOIN ({CROSS_RATES_SQL}) r
+    LEFT JOIN ({cross_rates_to(target)}) r
         ON r.from_currency = t.currency AND r.effective_date = t.transaction_date"""
 
 

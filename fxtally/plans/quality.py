@@ -10,8 +10,9 @@ from fxtally.operators.keys import repeated_keys
 from fxtally.operators.profile import profile
 from fxtally.operators.unions import union_labelled
 from fxtally.plans.inputs import Inputs, output_folder, output_table
+from fxtally.quality.deliveries import delivery_delays, discarded_versions
 from fxtally.quality.outliers import outlying_amounts
-from fxtally.quality.rates import conflicting_quotes, missing_rates, rate_spikes
+from fxtally.quality.rates import conflicting_quotes, inconsistent_quotes, missing_rates, rate_spikes
 from fxtally.quality.transactions import (
     currency_dependency,
     foreign_payments,
@@ -74,6 +75,16 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(repeats, "table_name")
 
 
+def discarded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the delivered versions that deduplication drops, and how each differs from the kept one."""
+    return with_doubles(discarded_versions(Inputs(spark, data_dir).for_parsing("raw_transactions")))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str, percent: int = 99) -> DataFrame:
+    """Show how many days each month's transactions took to arrive, to tell when a month is final."""
+    return delivery_delays(Inputs(spark, data_dir).for_parsing("raw_transactions"), percent)
+
+
 def rate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List currency pairs quoted twice on a day and the transactions exposed to them."""
     inputs = Inputs(spark, data_dir)
@@ -85,6 +96,11 @@ def rate_spike_check(spark: SparkSession, data_dir: str, factor: float = 1.2) ->
     return with_doubles(rate_spikes(Inputs(spark, data_dir).daily_rates, factor))
 
 
+def quote_consistency_check(spark: SparkSession, data_dir: str, percent: float = 1.0) -> DataFrame:
+    """List quotes between other currencies that contradict the same day's GBP rates."""
+    return with_doubles(inconsistent_quotes(Inputs(spark, data_dir).quotes, percent))
+
+
 def missing_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days and currencies that cannot be converted to EUR, and why."""
     inputs = Inputs(spark, data_dir)

@@ -4,12 +4,15 @@ from fxtally.plans.inputs_sql import (
     CROSS_RATES_SQL,
     DAILY_RATES_SQL,
     LOCATED_SQL,
+    MONTH,
     QUOTES_SQL,
     TRANSACTION_ORDER,
     TRANSACTIONS_SQL,
     date_of,
+    first_per,
     number_of,
     typed_quotes_from,
+    typed_transactions_from,
 )
 from fxtally.schemas import INPUT_TABLES
 
@@ -180,3 +183,32 @@ SELECT * REPLACE (amount::DOUBLE AS amount), min(transaction_id) OVER alike AS o
 FROM ({TRANSACTIONS_SQL}) t WHERE COLUMNS(*) IS NOT NULL
 WINDOW alike AS (PARTITION BY customer_id, transaction_date, transaction_type, currency, t.amount)
 QUALIFY transaction_id > original_id"""
+
+_DELIVERED = typed_transactions_from("raw_transactions")
+
+DISCARDED_TRANSACTIONS_SQL = f"""
+SELECT *, count(*) AS row_count FROM (
+    SELECT f.* EXCLUDE (load_date) REPLACE (f.amount::DOUBLE AS amount),
+        concat_ws(',', {_DIFFERENCES}) AS differing_columns
+    FROM ({_DELIVERED}) f JOIN ({TRANSACTIONS_SQL}) l
+        ON f.transaction_id IS NOT DISTINCT FROM l.transaction_id
+) WHERE differing_columns <> '' GROUP BY ALL"""
+
+DELIVERY_LATENESS_SQL = f"""
+WITH kept AS (
+    SELECT *, (load_date - transaction_date)::INT AS delay FROM ({_DELIVERED})
+    {first_per("transaction_id", *TRANSACTION_ORDER, "load_date")}
+)
+SELECT {MONTH} AS month, count(*) AS transaction_count, count(*) FILTER (delay > 1) AS late_count,
+    list_sort(list(delay))[(99 * count(*) + 99) // 100] AS settled_days,
+    max(delay) AS longest_delay_days, max(load_date) AS last_delivery
+FROM kept WHERE transaction_date IS NOT NULL GROUP BY 1"""
+
+QUOTE_CONSISTENCY_CHECK_SQL = f"""
+WITH daily AS ({DAILY_RATES_SQL})
+SELECT q.* REPLACE (q.rate::DOUBLE AS rate), bought.rate::DOUBLE / sold.rate::DOUBLE AS implied_rate,
+    (q.rate::DOUBLE / implied_rate - 1) * 100 AS deviation_percentage
+FROM ({QUOTES_SQL}) q
+JOIN daily sold ON sold.effective_date = q.effective_date AND sold.to_currency = q.from_currency
+JOIN daily bought ON bought.effective_date = q.effective_date AND bought.to_currency = q.to_currency
+WHERE q.from_currency <> 'GBP' AND q.rate > 0 AND abs(deviation_percentage) > 1"""

@@ -1,10 +1,12 @@
 """Reports on transactions, customers and currencies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxtally.functions.money import with_doubles
 from fxtally.functions.periods import Day
 from fxtally.jobs.warehouse import MONTHLY_REPORT
+from fxtally.model.enrichment import with_converted_amount
 from fxtally.plans.inputs import REPORT_START, Inputs, output_table
 from fxtally.reports import currencies, customers, monthly, users
 
@@ -19,6 +21,14 @@ def monthly_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def monthly_report_in_currency(spark: SparkSession, data_dir: str, target: str = "USD") -> DataFrame:
+    """Give the monthly report with every transaction converted to ``target`` instead of EUR."""
+    inputs = Inputs(spark, data_dir)
+    converted = with_converted_amount(inputs.transactions, inputs.rates_to(target))
+    report = with_doubles(monthly.monthly_report_of(converted, inputs.customers))
+    return report.withColumnRenamed("total_amount_eur", "total_amount").withColumn("currency", F.lit(target))
+
+
 def monthly_report_historic_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the monthly report by the country that each customer had when they paid."""
     inputs = Inputs(spark, data_dir)
@@ -114,3 +124,9 @@ def constant_currency_report(spark: SparkSession, data_dir: str, fixed_day: Day
     return currencies.constant_currency_turnover(
         inputs.transactions, inputs.customers, inputs.daily_rates, fixed_day
     )
+
+
+def currency_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value the net position in each currency at every month's closing rate, against what it cost."""
+    inputs = Inputs(spark, data_dir)
+    return with_doubles(currencies.revaluation(inputs.transactions, inputs.daily_rates))

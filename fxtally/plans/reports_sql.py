@@ -9,6 +9,7 @@ from fxtally.plans.inputs_sql import (
     QUARTER,
     REPORT_MEASURES,
     TRANSACTIONS_SQL,
+    enriched_from,
     monthly_report_from,
 )
 from fxtally.plans.modelling_sql import CUSTOMER_DIMENSION_HISTORY_SQL
@@ -18,6 +19,10 @@ _LAST_ID = "first(transaction_id ORDER BY transaction_date DESC, transaction_id
 
 MONTHLY_COUNTRY_REPORT_SQL = monthly_report_from(ENRICHED_SQL)
 
+MONTHLY_REPORT_IN_CURRENCY_SQL = f"""
+SELECT * RENAME (total_amount_eur AS total_amount), 'USD' AS currency
+FROM ({monthly_report_from(enriched_from(TRANSACTIONS_SQL, "USD"))})"""
+
 MONTHLY_REPORT_HISTORIC_COUNTRY_SQL = monthly_report_from(f"""
 SELECT t.* EXCLUDE (country), v.country
 FROM ({ENRICHED_SQL}) t LEFT JOIN ({CUSTOMER_DIMENSION_HISTORY_SQL}) v
@@ -141,3 +146,21 @@ FROM ({LOCATED_SQL}) t
 JOIN factors own ON own.currency = t.currency AND own.rate_date = transaction_date
 JOIN factors fixed ON fixed.currency = t.currency AND fixed.rate_date = DATE '2023-01-01'
 WHERE amount IS NOT NULL GROUP BY 1, 2"""
+
+CURRENCY_REVALUATION_SQL = f"""
+WITH factors AS ({EUR_FACTORS_SQL}), closings AS (
+    FROM factors
+    QUALIFY rate_date = max(rate_date) OVER (PARTITION BY currency, last_day(rate_date))
+), flows AS (
+    SELECT t.currency, transaction_date, factor,
+        sum(CASE WHEN transaction_type = 'out' THEN -amount ELSE amount END) AS flow
+    FROM ({TRANSACTIONS_SQL}) t JOIN factors f ON f.currency = t.currency AND rate_date = transaction_date
+    WHERE amount IS NOT NULL GROUP BY ALL
+)
+SELECT strftime(rate_date, '%Y-%m') AS month, c.currency, rate_date AS closing_date,
+    sum(flow)::DOUBLE AS net_position,
+    round(sum((flow * p.factor)::DECIMAL(38, 6)), 2)::DOUBLE AS book_value_eur,
+    round((net_position * c.factor)::DECIMAL(38, 6), 2)::DOUBLE AS market_value_eur,
+    round(market_value_eur - book_value_eur, 2) AS gain_eur
+FROM closings c JOIN flows p ON p.currency = c.currency AND transaction_date <= rate_date
+GROUP BY c.currency, rate_date, c.factor"""

@@ -1,15 +1,13 @@
 """Checks of the cleaned transactions against customers, the ledger and each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxtally.functions.money import is_outgoing, ratio
 from fxtally.functions.periods import Day, as_date
 from fxtally.model.cleaning import TRANSACTION_VALUES
 from fxtally.model.enrichment import totals_with_country, with_home_currency
-from fxtally.operators.lookup import lookup
-from fxtally.operators.sizing import fits_broadcast
-from fxtally.operators.skew import heavy_keys
+from fxtally.operators.lookup import members_of
 from fxtally.workspace import materialize
 
 
@@ -74,6 +72,12 @@ def currency_dependency(transactions: DataFrame, customers: DataFrame) -> DataFr
     )
 
 
+def differing_columns(one: Column, other: Column) -> Column:
+    """The names of the values in which two transactions, held as structs, disagree."""
+    unequal = [F.when(~one[name].eqNullSafe(other[name]), name) for name in TRANSACTION_VALUES]
+    return F.concat_ws(",", *unequal)
+
+
 def ledger_differences(transactions: DataFrame, ledger: DataFrame, ledger_start: Day) -> DataFrame:
     """Ids that only the files or only the ledger have, or on whose values the two disagree.
 
@@ -85,7 +89,6 @@ def ledger_differences(transactions: DataFrame, ledger: DataFrame, ledger_start:
         return identified.select("transaction_id", F.struct(*TRANSACTION_VALUES).alias(name))
 
     filed, booked = F.col("filed"), F.col("booked")
-    unequal = [F.when(~filed[name].eqNullSafe(booked[name]), name) for name in TRANSACTION_VALUES]
     finding = (
         F.when(filed.isNull(), "missing_in_files")
         .when(booked.isNull() & (filed["transaction_date"] >= as_date(ledger_start)), "missing_in_ledger")
@@ -95,7 +98,7 @@ def ledger_differences(transactions: DataFrame, ledger: DataFrame, ledger_start:
     return (
         side(transactions, "filed")
         .join(side(ledger, "booked"), "transaction_id", "full")
-        .withColumn("differing_columns", F.when(in_both, F.concat_ws(",", *unequal)))
+        .withColumn("differing_columns", F.when(in_both, differing_columns(filed, booked)))
         .select(
             "transaction_id",
             finding.alias("finding"),
@@ -119,6 +122,5 @@ def resubmissions(transactions: DataFrame) -> DataFrame:
         .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    heavy = {} if fits_broadcast(groups) else heavy_keys(groups, TRANSACTION_VALUES, weight="group_size")
-    members = lookup(complete, groups, TRANSACTION_VALUES, "inner", heavy)
+    members = members_of(groups, complete, TRANSACTION_VALUES, size="group_size")
     return members.where(F.col("transaction_id") != F.col("original_id"))

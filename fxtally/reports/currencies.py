@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxtally.functions.money import is_outgoing, ratio
+from fxtally.functions.money import is_outgoing, ratio, signed_amount
 from fxtally.functions.periods import Day, as_date, month_label, month_start
 from fxtally.model.enrichment import CURRENCY_DAY, totals_with_country
 from fxtally.model.rates import conversion_factors
@@ -94,3 +94,42 @@ def constant_currency_turnover(
         .agg(*[F.sum(name).alias(name) for name in measures])
         .withColumn("month", month_label("month"))
     )
+
+
+def revaluation(transactions: DataFrame, daily: DataFrame) -> DataFrame:
+    """The net position in each currency at every month's last rate, and the gain from holding it.
+
+    The book value counts each payment at its own day's rate, the market value the whole position at
+    the closing rate; both are rounded to cents. Payments on days without a rate are in neither.
+    """
+
+    def valued(amount: Column, factor: str) -> Column:
+        # Back in decimals before any sum, so that the order of rows cannot move a cent.
+        return (amount * F.col(factor)).cast("decimal(38,6)")
+
+    day, net = F.col("transaction_date"), F.col("net")
+    flows = transactions.groupBy(*CURRENCY_DAY).agg(F.sum(signed_amount()).alias("net"))
+    months = (
+        conversion_factors(daily)
+        .withColumnRenamed("rate_date", "transaction_date")
+        .join(flows, CURRENCY_DAY, "left")
+        .groupBy("currency", month_label(day).alias("month"))
+        .agg(
+            F.max(day).alias("closing_date"),
+            F.max_by("factor", day).alias("closing_factor"),
+            F.sum(net).alias("net"),
+            F.sum(valued(net, "factor")).alias("cost"),
+        )
+    )
+    so_far = Window.partitionBy("currency").orderBy("month")
+    position, book_value = F.sum(net).over(so_far), F.round(F.sum("cost").over(so_far), 2)
+    market_value = F.round(valued(position, "closing_factor"), 2)
+    return months.select(
+        "month",
+        "currency",
+        "closing_date",
+        position.alias("net_position"),
+        book_value.alias("book_value_eur"),
+        market_value.alias("market_value_eur"),
+        (market_value - book_value).alias("gain_eur"),
+    ).where(F.col("net_position").isNotNull())

@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from fxtally import schemas
@@ -12,7 +11,9 @@ from fxtally.model.enrichment import same_day_rates
 from fxtally.model.history import final_table
 from fxtally.model.rate_chains import chained_rates
 from fxtally.model.rates import cross_rates, daily_rates
-from fxtally.quality.rates import missing_rates, rate_spikes
+from fxtally.quality.deliveries import delivery_delays, discarded_versions
+from fxtally.quality.rates import inconsistent_quotes, missing_rates, rate_spikes
+from fxtally.reports.currencies import revaluation
 from fxtally.reports.rates import rate_change_report, trend_forecast
 from tests.support import bag, frame
 
@@ -35,7 +36,8 @@ def test_cross_rates_to_dollars(spark):
     levels = {"USD": "1.305168", "JPY": "143.300879", "GBP": "1.0", "EUR": "1.203874"}
     result = cross_rates(quotes(spark, *[(1, "GBP", code, rate) for code, rate in levels.items()]), "USD")
     expected = {"USD": 1.0, "JPY": 0.009, "GBP": 1.305, "EUR": 1.084}
-    assert bag(with_doubles(result)) == bag([(january(1), code, "USD", rate) for code, rate in expected.items()])
+    rows = [(january(1), code, "USD", rate) for code, rate in expected.items()]
+    assert bag(with_doubles(result)) == bag(rows)
 
 
 def test_cross_rates_need_a_common_base_and_survive_a_zero(spark):
@@ -44,9 +46,8 @@ def test_cross_rates_need_a_common_base_and_survive_a_zero(spark):
 
 
 def test_final_table_by_hand(spark, either_plan):
-    rates = quotes(
-        spark, (1, "GBP", "EUR", "1.2"), (1, "GBP", "USD", "1.5"), (1, "GBP", "USD", "2.4"), (3, "GBP", "EUR", "1")
-    )
+    quoted_twice = [(1, "GBP", "USD", "1.5"), (1, "GBP", "USD", "2.4")]
+    rates = quotes(spark, (1, "GBP", "EUR", "1.2"), *quoted_twice, (3, "GBP", "EUR", "1"))
     rows = transactions(
         spark,
         (1, "2023-01-01 10:00:00", 7, "out", "USD", "10"),
@@ -71,14 +72,16 @@ def test_final_table_by_hand(spark, either_plan):
 
 def test_rate_report_covers_sixteen_days_in_date_order(spark):
     rates = {17: "9", 16: "3", 2: "2", 1: "1", 0: "5"}
-    report = rate_change_report(quotes(spark, *[(day, "GBP", "EUR", r) for day, r in rates.items()]), "2023-01-01")
+    rows = quotes(spark, *[(day, "GBP", "EUR", rate) for day, rate in rates.items()])
+    report = rate_change_report(rows, "2023-01-01")
     assert [row[2:] for row in report.collect()] == [(january(1), 100), (january(2), 50), (january(16), None)]
 
 
 def test_a_spike_is_strictly_beyond_the_factor(spark):
     rates = ["3", "3.6", "3", "3.600001", "3", "3", "30", "30", "3", "30"]
     daily = daily_rates(quotes(spark, *[(day, "GBP", "EUR", rate) for day, rate in enumerate(rates)]))
-    assert bag(rate_spikes(daily).select("rate", "direction")) == bag([(Decimal("3.600001"), "up"), (3, "down")])
+    spikes = rate_spikes(daily).select("rate", "direction")
+    assert bag(spikes) == bag([(Decimal("3.600001"), "up"), (3, "down")])
 
 
 def test_each_cause_of_a_missing_rate(spark):
@@ -124,4 +127,30 @@ def test_customer_versions_skip_empty_changes_and_leave_gaps(spark, either_plan)
         frame(spark, schemas.CUSTOMERS, [(1, "Alba", None, None)]),
         frame(spark, schemas.CUSTOMER_UPDATES, updates * 2),
     ).select("version_no", "country", F.day("valid_from"), F.day("valid_to"), "is_current")
-    assert bag(versions) == bag([(1, "Alba", None, 2, False), (2, "Nord", 2, 3, False), (3, "Nord", 5, None, True)])
+    expected = [(1, "Alba", None, 2, False), (2, "Nord", 2, 3, False), (3, "Nord", 5, None, True)]
+    assert bag(versions) == bag(expected)
+
+
+def test_a_direct_quote_is_held_against_the_rates_of_both_its_currencies(spark):
+    through_pounds = [(1, "GBP", "EUR", "2"), (1, "GBP", "USD", "3")]
+    direct = [(1, "EUR", "USD", "1.51"), (1, "EUR", "USD", "3"), (2, "EUR", "USD", "9")]
+    found = inconsistent_quotes(quotes(spark, *through_pounds, *direct))
+    assert bag(found.select("rate", "implied_rate", "deviation_percentage")) == bag([(3, 1.5, 100)])
+
+
+def test_a_position_gains_when_its_currency_rises(spark):
+    euros = [(day, "GBP", "EUR", "1") for day in (1, 30, 40)]
+    dollars = [(1, "GBP", "USD", "4"), (30, "GBP", "USD", "2"), (40, "GBP", "USD", "1")]
+    payments = [(1, "2023-01-01", 1, "in", "USD", "100"), (2, "2023-01-30", 1, "out", "USD", "20")]
+    result = revaluation(transactions(spark, *payments), daily_rates(quotes(spark, *euros, *dollars)))
+    assert bag(result) == bag(
+        [("2023-01", "USD", january(30), 80, 15, 40, 25), ("2023-02", "USD", january(40), 80, 15, 80, 65)]
+    )
+
+
+def test_delays_and_discarded_versions_follow_the_row_that_is_kept(spark):
+    deliveries = [(1, "7.5", 2), (1, "7.50", 9), (2, "8", 2), (2, "8", 3), (2, "3", 6)]
+    rows = [(key, "2023-01-01", 1, "in", "EUR", amount, january(day)) for key, amount, day in deliveries]
+    raw = frame(spark, schemas.RAW_TRANSACTIONS, rows)
+    assert bag(delivery_delays(raw, percent=50)) == bag([("2023-01", 2, 1, 1, 5, january(6))])
+    assert bag(discarded_versions(raw)) == bag([(2, january(1), 1, "in", "EUR", 8, "amount", 2)])
