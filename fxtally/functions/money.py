@@ -2,9 +2,10 @@
 
 Money stays decimal from the moment it is parsed, so that neither rounding nor the order in which
 partitions are summed can change a result. It becomes ``double`` only on the way out.
-"""
 
-from decimal import Decimal
+The long formulas take column names and are written as SQL, which is built in one call to the JVM
+instead of hundreds. Streams build them anew for every batch.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ REPORTING_CURRENCY = "EUR"
 INCOMING, OUTGOING = "in", "out"
 RATE_DECIMALS = 3
 _MOST_RATE_DECIMALS = 12
+_SIGNED_AMOUNT = f"if(transaction_type <=> '{OUTGOING}', -amount, amount)"
 
 
-def rounded_quotient(top: Column, bottom: Column, decimals: int = RATE_DECIMALS) -> Column:
+def rounded_quotient(top: str, bottom: str, decimals: int = RATE_DECIMALS) -> Column:
     """``top / bottom`` of two delivered numbers, rounded half away from zero; null if ``bottom`` is 0.
 
     Decimal division rounds by itself, and rounding twice can push a value over a tie. So this is a
@@ -28,22 +30,22 @@ def rounded_quotient(top: Column, bottom: Column, decimals: int = RATE_DECIMALS)
     if not 0 <= decimals <= _MOST_RATE_DECIMALS:
         raise ValueError(f"decimals must be between 0 and {_MOST_RATE_DECIMALS}, not {decimals}")
     places = decimals + 1
-    dividend, divisor = _millionths(top), F.nullifzero(_millionths(bottom))
-    whole = F.call_function("div", dividend, divisor).cast(f"decimal({NUMBER.precision},0)")
-    digits = F.call_function("div", dividend % divisor * F.lit(Decimal(10**places)), divisor)
-    fraction = digits.cast(f"decimal({places},0)") * F.lit(Decimal(1).scaleb(-places))
-    return (whole + F.round(fraction, decimals)).cast(f"decimal({NUMBER.precision + decimals},{decimals})")
+    dividend, divisor = _millionths(top), f"nullif({_millionths(bottom)}, 0)"
+    whole = f"({dividend} DIV {divisor})::decimal({NUMBER.precision},0)"
+    digits = f"({dividend} % {divisor} * {10**places}BD DIV {divisor})::decimal({places},0)"
+    fraction = f"round({digits} * 1E-{places}BD, {decimals})"
+    return F.expr(f"({whole} + {fraction})::decimal({NUMBER.precision + decimals},{decimals})")
 
 
-def converted(amount: Column, rate: Column) -> Column:
+def converted(amount: str, rate: str) -> Column:
     """``amount * rate`` rounded half away from zero to the three decimals that ``rate`` has.
 
     The full product can have 39 digits, one more than Spark holds. The amount's whole part needs
     no rounding, so it is multiplied on its own.
     """
-    whole = amount.cast("bigint").cast(f"decimal({NUMBER.precision - NUMBER.scale},0)")
-    fraction = (amount - whole).cast(f"decimal({NUMBER.scale + 1},{NUMBER.scale})")
-    return (whole * rate + F.round(fraction * rate, MONEY.scale)).cast(MONEY.simpleString())
+    whole = f"bigint({amount})::decimal({NUMBER.precision - NUMBER.scale},0)"
+    fraction = f"({amount} - {whole})::decimal({NUMBER.scale + 1},{NUMBER.scale})"
+    return F.expr(f"({whole} * {rate} + round({fraction} * {rate}, {MONEY.scale}))::{MONEY.simpleString()}")
 
 
 def is_outgoing() -> Column:
@@ -53,12 +55,12 @@ def is_outgoing() -> Column:
 
 def signed_amount() -> Column:
     """A transaction's amount, negated if the money went out."""
-    amount = F.col("amount")
-    return F.when(is_outgoing(), -amount).otherwise(amount)
+    return F.expr(_SIGNED_AMOUNT)
 
 
-def signed_amount_at(rate: Column) -> Column:
-    return converted(signed_amount(), rate)
+def signed_amount_at(rate: str) -> Column:
+    """That amount, converted at the rate in the named column."""
+    return converted(_SIGNED_AMOUNT, rate)
 
 
 def ratio(top: Column, bottom: Column) -> Column:
@@ -76,5 +78,5 @@ def with_doubles(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"double({quoted(name)})") for name in decimals})
 
 
-def _millionths(number: Column) -> Column:
-    return (number.cast(NUMBER.simpleString()) * 10**NUMBER.scale).cast("bigint")
+def _millionths(number: str) -> str:
+    return f"bigint({number}::{NUMBER.simpleString()} * {10**NUMBER.scale})"

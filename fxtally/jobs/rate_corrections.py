@@ -77,8 +77,8 @@ def _restated(transactions: DataFrame, moved: DataFrame) -> DataFrame:
             "transaction_id",
             "transaction_date",
             "currency",
-            signed_amount_at(F.col("old_rate")).alias("old_amount_in_eur"),
-            signed_amount_at(F.col("new_rate")).alias("new_amount_in_eur"),
+            signed_amount_at("old_rate").alias("old_amount_in_eur"),
+            signed_amount_at("new_rate").alias("new_amount_in_eur"),
         )
         .where(~F.col("old_amount_in_eur").eqNullSafe(F.col("new_amount_in_eur")))
     )

@@ -45,7 +45,7 @@ def with_converted_amount(
     Without a rate both are null. A rate quoted twice repeats the transaction, once for each quote;
     ``quality.rates.conflicting_quotes`` lists those days.
     """
-    return lookup(transactions, rates, CURRENCY_DAY).withColumn(name, signed_amount_at(F.col("rate")))
+    return lookup(transactions, rates, CURRENCY_DAY).withColumn(name, signed_amount_at("rate"))
 
 
 def enrich(
@@ -73,7 +73,7 @@ def with_last_known_rate(transactions: DataFrame, daily: DataFrame) -> DataFrame
     )
     return (
         lookup(dated, calendar, ["currency", "calendar_date"])
-        .withColumn("amount_in_eur", signed_amount_at(F.col("rate")))
+        .withColumn("amount_in_eur", signed_amount_at("rate"))
         .drop("_last_day", "calendar_date")
     )
 
@@ -97,8 +97,8 @@ def with_home_amount(transactions: DataFrame, daily: DataFrame) -> DataFrame:
         )
         rows = lookup(rows, base_rates, [currency, "transaction_date"])
     rate = F.when(F.col("currency") == F.col("home_currency"), F.lit(1)).otherwise(
-        rounded_quotient(F.col("_home_currency_rate"), F.col("_currency_rate"))
+        rounded_quotient("_home_currency_rate", "_currency_rate")
     )
     return rows.select(*transactions.columns, rate.alias("rate")).withColumn(
-        "amount_in_home", signed_amount_at(F.col("rate"))
+        "amount_in_home", signed_amount_at("rate")
     )

@@ -34,7 +34,7 @@ def cross_rates(
         "effective_date",
         F.col("to_currency").alias("from_currency"),
         F.lit(target).alias("to_currency"),
-        rounded_quotient(F.col("target_rate"), F.col("rate"), decimals).alias("rate"),
+        rounded_quotient("target_rate", "rate", decimals).alias("rate"),
     )
 
 
@@ -64,7 +64,7 @@ def conversion_factors(daily: DataFrame, target: str = REPORTING_CURRENCY) -> Da
             F.col("to_currency").alias("currency"),
             F.col("effective_date").alias("rate_date"),
             ratio(target_rate, F.col("rate")).alias("factor"),
-            rounded_quotient(target_rate, F.col("rate")).alias("rate"),
+            rounded_quotient("target_rate", "rate").alias("rate"),
         )
     )
 
@@ -78,7 +78,7 @@ def rate_matrix(daily: DataFrame, decimals: int = RATE_DECIMALS) -> DataFrame:
         "effective_date",
         "from_currency",
         "to_currency",
-        rounded_quotient(F.col("rate"), F.col("paid"), decimals).alias("rate"),
+        rounded_quotient("rate", "paid", decimals).alias("rate"),
     )
 
 

@@ -101,9 +101,8 @@ def test_rates_and_amounts_are_exact_over_the_whole_range(spark):
         (Decimal("450000000"), Decimal("900000000000.000001"), largest),
     ]
     rows = frame(spark, "top decimal(18,6), bottom decimal(18,6), amount decimal(18,6)", cases)
-    rate = rounded_quotient(F.col("top"), F.col("bottom"))
-    fine_rate = rounded_quotient(F.col("top"), F.col("bottom"), 12)
-    results = rows.select("*", rate, fine_rate, converted(F.col("amount"), rate)).collect()
+    rates = {"rate": rounded_quotient("top", "bottom"), "fine_rate": rounded_quotient("top", "bottom", 12)}
+    results = rows.withColumns(rates).select("*", converted("amount", "rate")).collect()
     with localcontext(prec=80):
         for top, bottom, amount, *computed in results:
             quotient = top / bottom
