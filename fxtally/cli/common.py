@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ def add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
     parser.add_argument(flag, action="append", default=[], type=_pair, metavar="NAME=VALUE", help=meaning)
 
 
+def parameters(pairs: list[tuple[str, str]]) -> dict[str, object]:
+    """Keyword arguments, each read as JSON if it can be and as plain text otherwise."""
+    return {name: _value(text) for name, text in pairs}
+
+
 def session(arguments: argparse.Namespace) -> SparkSession:
     return (local_session_builder(arguments.local) if arguments.local else session_builder()).getOrCreate()
 
@@ -30,3 +36,10 @@ def _pair(text: str) -> tuple[str, str]:
     if not equals:
         raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
     return name, value
+
+
+def _value(text: str) -> object:
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text

@@ -1,10 +1,9 @@
 """Commands that list and run the ready-made plans."""
 
 import inspect
-import json
 from argparse import Namespace
 
-from fxtally.cli.common import add_command, add_pairs, session
+from fxtally.cli.common import add_command, add_pairs, parameters, session
 from fxtally.plans.catalog import PLANS
 
 
@@ -20,8 +19,7 @@ def add_commands(commands) -> None:
 
 def _plan(arguments: Namespace) -> None:
     """Run a plan on a folder of raw Parquet tables."""
-    parameters = {name: _value(text) for name, text in arguments.set}
-    result = PLANS[arguments.name](session(arguments), arguments.data, **parameters)
+    result = PLANS[arguments.name](session(arguments), arguments.data, **parameters(arguments.set))
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -31,13 +29,6 @@ def _plan(arguments: Namespace) -> None:
 def _list_plans(arguments: Namespace) -> None:
     """List the plans with their parameters."""
     for name, plan in PLANS.items():
-        parameters = list(inspect.signature(plan).parameters.values())[2:]
-        defaults = ", ".join(f"{each.name}={each.default}" for each in parameters)
+        optional = list(inspect.signature(plan).parameters.values())[2:]
+        defaults = ", ".join(f"{each.name}={each.default}" for each in optional)
         print(f"{name}({defaults})\n    {inspect.getdoc(plan).splitlines()[0]}")
-
-
-def _value(text: str) -> object:
-    try:
-        return json.loads(text)
-    except json.JSONDecodeError:
-        return text

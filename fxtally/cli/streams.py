@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxtally.cli.common import add_command, add_pairs, session
+from fxtally.cli.common import add_command, add_pairs, parameters, session
 from fxtally.jobs.warehouse import CUSTOMERS, EXCHANGE_RATES, Warehouse
 from fxtally.schemas import MESSAGES
 from fxtally.sources.topic import read_inbox, read_kafka
@@ -34,6 +34,7 @@ def add_commands(commands) -> None:
     stream.add_argument("--warehouse", help="the folder that etl wrote, for its customers and rates")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: catch up and stop")
     add_pairs(stream, "--option", "for the Kafka reader, such as maxOffsetsPerTrigger")
+    add_pairs(stream, "--set", "a parameter of the job, such as buckets or salts; keep it across restarts")
 
 
 def _stream(arguments: Namespace) -> None:
@@ -57,8 +58,8 @@ def _job(spark: SparkSession, job_type: type[StreamJob], arguments: Namespace) -
 
     if issubclass(job_type, enriched.EnrichingJob):
         static = enriched.StaticTables(stored(CUSTOMERS), stored(EXCHANGE_RATES))
-        return job_type(spark, arguments.output, static)
-    job = job_type(spark, arguments.output)
+        return job_type(spark, arguments.output, static, **parameters(arguments.set))
+    job = job_type(spark, arguments.output, **parameters(arguments.set))
     if isinstance(job, master_data.LiveCustomers) and arguments.warehouse and not job.has_started():
         job.customers.register(stored(CUSTOMERS))
     return job

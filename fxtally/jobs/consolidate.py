@@ -3,23 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtally.model.cleaning import clean_transactions
+from fxtally.model.cleaning import TRANSACTION_VALUES, type_transactions
 from fxtally.model.messages import ARRIVAL_ORDER, readable_messages
-from fxtally.operators.dedup import keep_first
 from fxtally.operators.unions import union_all
-from fxtally.schemas import LEDGER_ENTRIES, MESSAGES, RAW_TRANSACTIONS, TRANSACTIONS, conform
+from fxtally.schemas import LEDGER_ENTRIES, MESSAGES, RAW_TRANSACTIONS, conform
 from fxtally.sinks.table import Table
 
-
-def _first_messages(messages: DataFrame) -> DataFrame:
-    return keep_first(readable_messages(messages), ["transaction_id"], ARRIVAL_ORDER)
-
-
-# Most trusted first: each source's schema, and how it yields one typed row per id.
+# Most trusted first: each source's schema, and how it yields typed transactions.
 _SOURCES = {
     "ledger": (LEDGER_ENTRIES, lambda entries: entries),
-    "files": (RAW_TRANSACTIONS, clean_transactions),
-    "topic": (MESSAGES, _first_messages),
+    "files": (RAW_TRANSACTIONS, type_transactions),
+    "topic": (MESSAGES, readable_messages),
 }
 
 
@@ -38,14 +32,24 @@ class Consolidation:
         self.landed[source].replace(conform(rows, _SOURCES[source][0], source))
 
     def consolidate(self) -> DataFrame:
-        """Write and return one row per id, whole from the most trusted source that has it."""
+        """Write and return one row per id, whole from the most trusted source that has it.
+
+        One shuffle chooses both the source and its version. Messages rank by their arrival; rows of
+        the files have none, so they rank by their values, as in a load of the files alone.
+        """
         offers = union_all(
-            typed(self.landed[source].read()).select(
-                *TRANSACTIONS.names, F.lit(source).alias("source_name"), F.lit(rank).alias("rank")
-            )
+            typed(self.landed[source].read()).withColumn("rank", F.lit(rank))
             for rank, (source, (_, typed)) in enumerate(_SOURCES.items())
-        ).where(F.col("transaction_id").isNotNull())
-        chosen = keep_first(offers, ["transaction_id"], ["rank"], count_as="source_count")
-        return self.table.store(
-            chosen.drop("rank").withColumn("source_count", F.col("source_count").cast("int"))
         )
+        chosen = (
+            offers.where(F.col("transaction_id").isNotNull())
+            .groupBy("transaction_id")
+            .agg(
+                F.min(F.struct("rank", *ARRIVAL_ORDER, *TRANSACTION_VALUES)).alias("best"),
+                F.expr("bit_count(bit_or(shiftleft(1, rank))) AS source_count"),
+            )
+        )
+        best = F.col("best")
+        values = [best[name].alias(name) for name in TRANSACTION_VALUES]
+        source_name = F.lit(list(_SOURCES))[best["rank"]].alias("source_name")
+        return self.table.store(chosen.select("transaction_id", *values, source_name, "source_count"))

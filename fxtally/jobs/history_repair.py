@@ -69,17 +69,15 @@ def with_row_state(table: Table, earlier: Snapshot) -> DataFrame:
     before = table.read(earlier.writes.keys() - same, earlier).withColumn("_old", F.lit(True))
     after = table.read(now.writes.keys() - same, now).withColumn("_old", F.lit(False))
 
-    def existed(*columns: str) -> Column:
-        return F.max("_old").over(Window.partitionBy(*columns))
-
-    state = F.when(existed(*FINAL_TABLE.names), "unchanged").when(F.col("_known"), "updated")
-    compared = (
-        after.unionByName(before)
-        .withColumn("_known", existed("transaction_id"))
-        .withColumn("row_state", state.otherwise("inserted"))
-        .where(~F.col("_old"))
-        .drop("_old", "_known")
+    same_id = Window.partitionBy("transaction_id").orderBy(*FINAL_TABLE.names[1:])
+    equal_rows = same_id.rangeBetween(Window.currentRow, Window.currentRow)
+    all_rows = same_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = (
+        F.when(F.max("_old").over(equal_rows), "unchanged")
+        .when(F.max("_old").over(all_rows), "updated")
+        .otherwise("inserted")
     )
+    compared = after.unionByName(before).withColumn("row_state", state).where(~F.col("_old")).drop("_old")
     return compared.unionByName(table.read(same, now).withColumn("row_state", F.lit("unchanged")))
 
 

@@ -1,4 +1,4 @@
-"""Stacking tables of one shape."""
+"""Stacking tables."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    """Stack tables by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
 def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Stack tables of one shape under a first column ``label`` that names each row's table."""
+    """Stack tables under a first column ``label`` that names each row's table."""
     return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
