@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fxtally.model.enrichment import with_converted_amount
-from fxtally.operators.sequence import Ordering, day_and_id_block, with_neighbours
+from fxtally.operators.sequence import Ordering, block_bits, day_and_id_block, with_neighbours
 from fxtally.operators.skew import HeavyKeys, heavy_keys
 from fxtally.schemas import FINAL_TABLE
 from fxtally.workspace import Scratch
@@ -43,11 +43,7 @@ def historize(
     Undated rows come first, and the rows without a customer form one history. The columns of
     ``customers``, if given, are added on the way.
     """
-    ordering = _by_customer(*_HISTORY_ORDER)
-    chained = with_neighbours(
-        converted, ordering, "transaction_date", attributes=customers, heavy=heavy, scratch=scratch
-    )
-    return chained.selectExpr(
+    return _chained(converted, _HISTORY_ORDER, heavy, attributes=customers, scratch=scratch).selectExpr(
         "* EXCEPT (position, previous, following)",
         "CASE WHEN position > 1 THEN transaction_date END AS valid_from",
         "following AS valid_to",
@@ -61,9 +57,9 @@ def validity_intervals(transactions: DataFrame, heavy: HeavyKeys | None = None)
     Every day from a customer's first transaction on lies in exactly one interval, so their last
     transaction as of any day is a range lookup. Rows without a customer or a date have no interval.
     """
-    ordering = _by_customer("transaction_date", "transaction_id")
-    known = with_customer_and_date(transactions).select("customer_id", *ordering.columns)
-    return with_neighbours(known, ordering, "transaction_date", heavy=heavy).selectExpr(
+    order = ["transaction_date", "transaction_id"]
+    known = with_customer_and_date(transactions).select("customer_id", *order)
+    return _chained(known, order, heavy).selectExpr(
         "transaction_id",
         "customer_id",
         "position AS sequence_no",
@@ -78,5 +74,9 @@ def with_customer_and_date(transactions: DataFrame) -> DataFrame:
     return transactions.where("customer_id IS NOT NULL AND transaction_date IS NOT NULL")
 
 
-def _by_customer(*columns: str) -> Ordering:
-    return Ordering("customer_id", columns, day_and_id_block("transaction_date", "transaction_id"))
+def _chained(rows: DataFrame, order: list[str], heavy: HeavyKeys | None, **options) -> DataFrame:
+    """The rows with their position and their neighbours' dates in each customer's ``order``."""
+    heavy = heavy_customers(rows) if heavy is None else heavy
+    block = day_and_id_block("transaction_date", "transaction_id", block_bits(rows.sparkSession, heavy))
+    ordering = Ordering("customer_id", order, block)
+    return with_neighbours(rows, ordering, "transaction_date", heavy=heavy, **options)

@@ -10,15 +10,16 @@ go through one shuffle together.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxtally.functions.periods import epoch_seconds
 from fxtally.operators.skew import HeavyKeys, heavy_keys, heavy_rows, is_heavy
 from fxtally.workspace import Scratch
 
-# A block has at most 2^22 members, about four million.
+# The largest blocks span 2^22 values, about four million.
 _BLOCK_BITS = 22
+_ENOUGH_BLOCKS = 1024
 _FIRST_BLOCK = -(2**63)
 # None of these is ever null, so the window and the join after it share their shuffle and sort.
 _GROUP = ["_key", "_keyless", "_block"]
@@ -36,15 +37,25 @@ class Ordering:
     block: Column
 
 
-def day_and_id_block(day: str, row_id: str) -> Column:
+def block_bits(spark: SparkSession, heavy: HeavyKeys) -> int:
+    """The power of two for the size of blocks.
+
+    They are no heavier than a light key, until the input is so large that their summaries would be many.
+    """
+    rows = max(heavy_rows(spark), max(heavy.values(), default=0) // _ENOUGH_BLOCKS, 1)
+    return min(rows.bit_length() - 1, _BLOCK_BITS)
+
+
+def day_and_id_block(day: str, row_id: str, bits: int = _BLOCK_BITS) -> Column:
     """Blocks for an order by a date with a four-digit year, then by a 64-bit id.
 
-    The upper bits count days and the lower ones ranges of ids, so even one busy day is split.
+    The upper 22 bits count days and the lower 42 ranges of ``2**bits`` ids, so even one busy day is
+    split. Ids too far from zero for ranges that fine are still told apart by a coarser term.
     """
-    range_bits = 64 - _BLOCK_BITS
     days = f"bigint(coalesce(unix_date({day}), -1000000) - 1000000)"
-    id_range = f"coalesce(shiftright({row_id}, {_BLOCK_BITS}), {-(2 ** (range_bits - 1))})"
-    return F.expr(f"shiftleft({days}, {range_bits}) + {id_range}")
+    reach = 2 ** (39 + bits)
+    fine = f"shiftright(greatest(least({row_id}, {reach}), {-reach}), {bits})"
+    return F.expr(f"shiftleft({days}, 42) + coalesce({fine} + shiftright({row_id}, 23), {-(2**41)})")
 
 
 def second_block(moment: str) -> Column:

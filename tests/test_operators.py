@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fxtally.model.history import validity_intervals
 from fxtally.operators.conversion import convert_columns
 from fxtally.operators.dedup import keep_first, keep_last
 from fxtally.operators.keys import key_violations, with_surrogate_key
@@ -152,6 +153,23 @@ def test_neighbours_spread_a_heavy_key_even_within_one_day(spark):
         assert largest_partition(with_neighbours(rows, by_day_and_id(), "id")) < 3_000
 
 
+def test_one_customer_on_one_day_with_consecutive_ids_is_spread(spark):
+    rows = skewed_rows(spark).toDF("transaction_id", "customer_id")
+    dated = rows.withColumn("transaction_date", F.lit(dt.date(2023, 1, 1)))
+    with settings(spark, SIXTEEN_TASKS):
+        assert largest_partition(validity_intervals(dated)) < 3_000
+
+
+@pytest.mark.parametrize("bits", [0, 16, 22])
+def test_blocks_follow_the_order_at_the_edges_of_both_ranges(spark, bits):
+    edges = {sign * 2**power + step for sign in (1, -1) for power in range(63) for step in (-1, 0, 1)}
+    days = [None, dt.date.min, dt.date(1969, 12, 31), dt.date(1970, 1, 1), dt.date.max]
+    rows = frame(spark, "day date, id bigint", list(product(days, [None, -(2**63), *edges, 2**63 - 1])))
+    numbered = rows.withColumn("block", day_and_id_block("day", "id", bits)).orderBy("day", "id")
+    blocks = numbered.toArrow()["block"].to_pylist()
+    assert blocks == sorted(blocks)
+
+
 def test_repeated_and_dangling_keys_are_found_together(spark):
     facts = frame(spark, "id bigint, kind int", [(1, 7), (2, 7), (2, 8), (None, 9), (3, None)])
     kinds = frame(spark, "kind int", [(7,), (8,), (8,), (10,)])
