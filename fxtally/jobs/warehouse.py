@@ -7,8 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.model.cleaning import clean_customers, clean_rates, clean_transactions
 from fxtally.model.enrichment import same_day_rates
@@ -67,9 +66,9 @@ class Warehouse:
         """
         steps = [partial(self._stage, name, raw) for name, raw in raw_tables.items()]
         counts = {}
-        for name, (staged, rows_in) in zip(raw_tables, run_together(self.spark, *steps)):
+        for name, staged in zip(raw_tables, run_together(self.spark, *steps)):
             self[name].commit(staged)
-            counts[name] = RowCounts(rows_in, staged.written_rows)
+            counts[name] = RowCounts(staged.written_weight, staged.written_rows)
         return counts
 
     def eur_rates(self) -> DataFrame:
@@ -101,15 +100,9 @@ class Warehouse:
     def _written(self) -> dict[str, Table]:
         return {name: table for name, table in self._tables.items() if table.exists()}
 
-    def _stage(self, name: str, raw: DataFrame) -> tuple[Snapshot, int]:
+    def _stage(self, name: str, raw: DataFrame) -> Snapshot:
         started = time.monotonic()
-        # Counted after the shuffle: before it, a task repeated for a lost executor would count twice.
-        merged = Observation()
-        cleaned = _CLEANERS[name](raw, count_as="_raw_rows").observe(
-            merged, F.sum("_raw_rows").alias("rows")
-        )
-        staged = self[name].stage(cleaned.drop("_raw_rows"))
-        rows_in = merged.get.get("rows") or 0
-        seconds = time.monotonic() - started
-        log.info("%s: %d rows in, %d rows out, %.1f s", name, rows_in, staged.written_rows, seconds)
-        return staged, rows_in
+        staged = self[name].stage(_CLEANERS[name](raw, count_as="_raw_rows"), weight="_raw_rows")
+        sizes, seconds = (staged.written_weight, staged.written_rows), time.monotonic() - started
+        log.info("%s: %d rows in, %d rows out, %.1f s", name, *sizes, seconds)
+        return staged

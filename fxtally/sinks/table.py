@@ -67,6 +67,7 @@ class Snapshot:
     writes: Writes = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     written_rows: int = 0
+    written_weight: int = 0
 
 
 class Table:
@@ -127,11 +128,14 @@ class Table:
         rows.createOrReplaceTempView(name)
         return rows
 
-    def stage(self, rows: DataFrame, replacing: Iterable[str] | None = None, **notes) -> Snapshot:
+    def stage(
+        self, rows: DataFrame, replacing: Iterable[str] | None = None, weight: str | None = None, **notes
+    ) -> Snapshot:
         """Write ``rows`` without showing them to readers until the result is committed.
 
         The partitions in ``replacing``, by default all, lose their present rows. ``notes`` are
-        stored with the version, so they change exactly when the rows do.
+        stored with the version, so they change exactly when the rows do. A column named as
+        ``weight`` is not stored, but summed into the result's ``written_weight``.
         """
         current = self.snapshot()
         version, layout = current.version + 1, current.layout
@@ -143,9 +147,10 @@ class Table:
             writes |= {label: writes[label][: -len(ids)] for label, ids in due.items()}
 
         write_id = uuid.uuid4().hex
-        written = _write(rows, f"{self.path}/data/write={write_id}", layout)
+        written = _write(rows, f"{self.path}/data/write={write_id}", layout, weight)
         writes |= {label: [*writes.get(label, []), write_id] for label in written["partitions"]}
-        return Snapshot(version, rows.schema, layout, writes, current.notes | notes, written["rows"])
+        schema = StructType([each for each in rows.schema if each.name != weight])
+        return Snapshot(version, schema, layout, writes, current.notes | notes, *written["size"])
 
     def commit(self, staged: Snapshot) -> Snapshot:
         """Make a staged version current. Fails if the table has changed since it was staged."""
@@ -226,14 +231,16 @@ class Table:
         return [f"{parent}/{name}" for name in names if name.startswith(f"{column}=")]
 
 
-def _write(rows: DataFrame, folder: str, layout: Layout | None) -> dict:
-    """Write a new Parquet folder and return its number of ``rows`` and its ``partitions``."""
+def _write(rows: DataFrame, folder: str, layout: Layout | None, weight: str | None) -> dict:
+    """Write a new Parquet folder and return its ``partitions`` and its ``size`` in rows and in weight."""
     if layout:
         # Rebalancing gathers each partition into few files and splits the oversized ones.
         rows = rows.withColumn(layout.name, layout.label(layout.column)).hint("rebalance", layout.name)
     label = layout.name if layout else f"'{_WHOLE_TABLE}'"
-    # Observed in the writing stage, where Spark counts each task once however often it runs.
+    size = F.expr(f"struct(count(*), coalesce(sum({weight or 0}), 0)) AS size")
+    # Observed in the writing stage, where Spark counts each task once. Before any shuffle, a task
+    # that is repeated for a lost executor would count twice.
     written = Observation()
-    rows = rows.observe(written, F.expr("count(*) AS rows"), F.expr(f"collect_set({label}) AS partitions"))
-    rows.write.parquet(folder, partitionBy=layout and layout.name)
+    rows = rows.observe(written, size, F.expr(f"collect_set({label}) AS partitions"))
+    (rows.drop(weight) if weight else rows).write.parquet(folder, partitionBy=layout and layout.name)
     return written.get
