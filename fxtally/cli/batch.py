@@ -59,7 +59,10 @@ def add_commands(commands) -> None:
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20, help="how many to show")
 
-    for reading in (export, push, sql):
+    tidy = add_command(commands, "tidy", _tidy)
+    tidy.add_argument("--database", help="where the tables are published, so that the views follow")
+
+    for reading in (export, push, sql, tidy):
         reading.add_argument("--warehouse", required=True, help="the folder that etl wrote")
     for copying in (export, push):
         copying.add_argument("--table", default=FINAL_TABLE, choices=TABLE_NAMES, metavar="NAME")
@@ -118,5 +121,14 @@ def _sql(arguments: Namespace) -> None:
     warehouse.spark.sql(arguments.statement).show(arguments.rows, truncate=False)
 
 
+def _tidy(arguments: Namespace) -> None:
+    """Compact a warehouse between loads and list the folders that it no longer uses."""
+    warehouse = _warehouse(arguments)
+    unused = warehouse.tidy()
+    if arguments.database:
+        warehouse.publish(arguments.database)
+    print(*unused, sep="\n")
+
+
 def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(session(arguments), arguments.warehouse)

@@ -97,6 +97,13 @@ class Warehouse:
         for name, table in self._written().items():
             publish(table, database, name)
 
+    def tidy(self) -> list[str]:
+        """Compact the tables, and return the data folders that they no longer use."""
+        written = self._written().values()
+        for table in written:
+            table.compact()
+        return [folder for table in written for folder in table.unused_folders()]
+
     def _written(self) -> dict[str, Table]:
         return {name: table for name, table in self._tables.items() if table.exists()}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fxtally.model.enrichment import with_converted_amount
-from fxtally.operators.sequence import Ordering, block_bits, day_and_id_block, with_neighbours
+from fxtally.operators.sequence import by_day_and_id, with_neighbours
 from fxtally.operators.skew import HeavyKeys, heavy_keys
 from fxtally.schemas import FINAL_TABLE
 from fxtally.workspace import Scratch
@@ -77,6 +77,5 @@ def with_customer_and_date(transactions: DataFrame) -> DataFrame:
 def _chained(rows: DataFrame, order: list[str], heavy: HeavyKeys | None, **options) -> DataFrame:
     """The rows with their position and their neighbours' dates in each customer's ``order``."""
     heavy = heavy_customers(rows) if heavy is None else heavy
-    block = day_and_id_block("transaction_date", "transaction_id", block_bits(rows.sparkSession, heavy))
-    ordering = Ordering("customer_id", order, block)
+    ordering = by_day_and_id(rows.sparkSession, "customer_id", order, heavy)
     return with_neighbours(rows, ordering, "transaction_date", heavy=heavy, **options)

@@ -37,13 +37,14 @@ class Ordering:
     block: Column
 
 
-def block_bits(spark: SparkSession, heavy: HeavyKeys) -> int:
-    """The power of two for the size of blocks.
+def by_day_and_id(spark: SparkSession, key: str, columns: Sequence[str], heavy: HeavyKeys) -> Ordering:
+    """An ordering whose first two ``columns`` are a date and an id, with blocks to suit the ``heavy`` keys.
 
-    They are no heavier than a light key, until the input is so large that their summaries would be many.
+    A block is no heavier than a light key, until the input is so large that blocks would be too many.
     """
     rows = max(heavy_rows(spark), max(heavy.values(), default=0) // _ENOUGH_BLOCKS, 1)
-    return min(rows.bit_length() - 1, _BLOCK_BITS)
+    bits = min(rows.bit_length() - 1, _BLOCK_BITS)
+    return Ordering(key, columns, day_and_id_block(columns[0], columns[1], bits))
 
 
 def day_and_id_block(day: str, row_id: str, bits: int = _BLOCK_BITS) -> Column:

@@ -58,7 +58,7 @@ class LiveRateChanges(StreamJob):
             earlier = sorts_earlier(*RATE_VALUES)
             news = find_changes(self.quotes, clean_rates(batch), ["exchange_rate_id"], earlier, scratch)
             staged = stage_changes(self.quotes, news)
+            recomputed = quote_changes(self.quotes.read(news.partitions, staged), scratch=scratch)
+            self.changes.replace(recomputed.drop("from_currency"), news.partitions)
         # The quotes go last: until they are committed, a replayed batch finds the same news.
-        recomputed = quote_changes(self.quotes.read(news.partitions, staged)).drop("from_currency")
-        self.changes.replace(recomputed, news.partitions)
         self.quotes.commit(staged)

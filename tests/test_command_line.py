@@ -1,5 +1,7 @@
 import datetime as dt
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -41,6 +43,12 @@ def test_load_and_then_merge(spark, tmp_path, capsys):
     runs = spark.table("payments.transactions").select("transaction_id", "inserted_run", "changed_run")
     assert bag(runs) == bag([(1, None, None), (2, None, 2), (3, 2, 2)])
 
+    main(["tidy", "--warehouse", str(tmp_path / "out")])
+    unused = [Path(line) for line in capsys.readouterr().out.splitlines()]
+    rewritten = {tables.TRANSACTIONS, tables.FINAL_TABLE, tables.MONTHLY_REPORT}
+    assert {path.relative_to(tmp_path / "out").parts[0] for path in unused} == rewritten
+    assert all(path.is_dir() for path in unused)
+
 
 def test_query_export_and_push(spark, warehouse, folder, capsys):
     source, final = ["--warehouse", warehouse.path], bag(warehouse[tables.FINAL_TABLE].read())
@@ -106,6 +114,11 @@ def test_list_and_run_plans(spark, folder, capsys):
     assert bag(saved.selectExpr("to_currency", "abs(rate % 1)").distinct()) == bag([("USD", 0)])
 
 
+def test_the_guide_describes_every_plan():
+    guide = (Path(__file__).parent.parent / "docs" / "plans.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(PLANS)
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [
