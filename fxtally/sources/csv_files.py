@@ -1,5 +1,6 @@
 """CSV files with a header line."""
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from fxtally import schemas
 from fxtally.operators.sizing import estimated_bytes
 from fxtally.workspace import run_together
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 quoting, with the spaces around a value belonging to it.
 DIALECT = {
     "header": True,
@@ -104,7 +107,11 @@ def _may_span_lines(lines: DataFrame, quote: str) -> bool:
     if estimated_bytes(lines) <= _SMALL_FILE_BYTES * min(len(lines.inputFiles()), _FEW_FILES):
         return True
     quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
-    return not lines.where(F.contains("value", F.lit(quote)) & (quotes % 2 == 1)).isEmpty()
+    open_lines = lines.where(F.contains("value", F.lit(quote)) & (quotes % 2 == 1))
+    example = open_lines.select("_metadata.file_path").first()
+    if example:
+        log.warning("%s has a quote that spans lines, so each file is read by one task", example.file_path)
+    return example is not None
 
 
 def _reader(spark: SparkSession, separator: str, options: dict) -> DataFrameReader:

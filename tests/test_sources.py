@@ -60,7 +60,7 @@ def test_line_breaks_in_values_survive_windows_line_endings(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("last_name", "is_split"), [('say "x"', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last_name, is_split):
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, caplog, last_name, is_split):
     names = [f"{n:60d}," for n in range(100_000)] + [last_name]
     doubled = [name.replace('"', '""') for name in names]
     records = "".join(f'{n},"{name}"\n' for n, name in enumerate(doubled))
@@ -68,6 +68,7 @@ def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, l
     found = rows.withColumn("task", F.spark_partition_id()).toArrow().sort_by("id")
     assert found["name"].to_pylist() == names
     assert (len(found["task"].unique()) > 1) == is_split
+    assert ("read by one task" not in caplog.text) == is_split
 
 
 def test_one_small_file_is_dealt_evenly_to_all_cores(spark, folder):
