@@ -46,9 +46,12 @@ class Scratch:
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+    def new_path(self) -> str:
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        path = self.new_path()
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
