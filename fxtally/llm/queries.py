@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxtally.llm.columns import is_held_out
 from fxtally.llm.curriculum import plan_curriculum
+from fxtally.llm.embedding_dedup import find_similar_vectors
 from fxtally.llm.exact_dedup import find_exact_duplicates, normalised_text
+from fxtally.llm.language_model import train_language_model
+from fxtally.llm.line_dedup import drop_shared_lines
+from fxtally.llm.near_dedup import find_near_duplicates
 from fxtally.llm.packing import file_order, pack_documents
+from fxtally.llm.quality import train_quality_model
 from fxtally.llm.token_store import TokenStore, write_token_store
 from fxtally.llm.tokenizing import Vocabulary
+from fxtally.llm.toxicity import train_toxicity_model
 from fxtally.sources.parquet import read_table
 from fxtally.workspace import new_folder
 
@@ -19,11 +26,46 @@ def packing_vocabulary() -> Vocabulary:
     return Vocabulary.from_file("byte_bpe_50k.json", end_id=0)
 
 
+def with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of every fifth one are held out for evaluation."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = train_toxicity_model(docs, labels.where(~is_held_out(5))).score(docs)
+    return scored.select("doc_id", is_held_out(5).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a model that never saw every tenth one."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~is_held_out(10)))
+    train_tokens = F.lit(model.bigrams.tokens).cast("long").alias("train_tokens")
+    counts = is_held_out(10).alias("held_out"), "n_tokens", "n_known", train_tokens
+    return model.score(docs).select("doc_id", *counts, "base_score", "score", "perplexity")
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because ten or more documents have them, and a digest of the rest."""
+    cleaned = drop_shared_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), packing_vocabulary(), order=file_order())
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+    return with_checksum(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good prose. The labels of every fifth one are held out for evaluation."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = train_quality_model(docs, labels.where(~is_held_out(5))).score(docs)
+    verdict = "score", "predicted", (F.col("predicted") == 1).alias("kept")
+    return scored.select("doc_id", is_held_out(5).alias("held_out"), *verdict, "text_score", "metadata_score")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +76,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", *positions)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share three quarters of their five-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents")).drop("key")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a token store, then fetch every document through its index and sum up what came back."""
     path, vocabulary = new_folder(spark, "tokens"), Vocabulary.from_file("word_bpe_49k.json", end_id=1)
     write_token_store(read_table(spark, data_dir, "documents"), path, vocabulary)
     store = TokenStore.open(spark, path)
-    return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return with_checksum(store.fetch(store.keys(spark))).drop("ids")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +94,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(normalised_text(), 256).alias("text_sha256")
     groups = find_exact_duplicates(read_table(spark, data_dir, "documents"), digest)
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those with its label and a cosine of 0.98 or more."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings")).rows
