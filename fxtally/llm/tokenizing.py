@@ -72,6 +72,8 @@ class _Encoder:
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[blanks] = self._starts_word[data[blanks + 1]]
+        # What follows a text's last byte belongs to the next text.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pc.dictionary_encode(binary_slices(data, cuts))
