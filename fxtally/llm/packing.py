@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,8 +83,7 @@ def pack_documents(
         names = [row["source"] for row in largest.collect()] or [None]
     listed = F.array(*(F.struct(F.lit(name).cast("string").alias("source")) for name in names))
     queue = F.array_position(listed, F.struct(source)).cast("int").alias("queue")
-    segment = F.format_string("%s %010d", F.lit("") if order is None else order, F.spark_partition_id())
-    texts = docs.select(doc_id(), source, queue, segment.alias("segment"), whole_text())
+    texts = docs.select(doc_id(), source, queue, (F.lit("") if order is None else order).alias("order"), whole_text())
 
     id_type = vocabulary.id_type()
     tokenized = materialize(map_batches(texts, partial(_tokenize, vocabulary, id_type), _TOKENIZED))
@@ -110,8 +110,11 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 
 
 def _tokenize(vocabulary: Vocabulary, id_type: str, batches: Batches) -> Batches:
-    """Encode the texts, and count the tokens before each in its segment: of its own queue, and of all."""
-    so_far = {}
+    """Encode the texts, and count the tokens before each in its segment: of its own queue, and of all.
+
+    A segment is the rows of one task that have the same ``order``.
+    """
+    so_far, task = {}, TaskContext.get().partitionId()
 
     def advance(counter: tuple, tokens: int) -> int:
         before = so_far.get(counter, 0)
@@ -121,12 +124,13 @@ def _tokenize(vocabulary: Vocabulary, id_type: str, batches: Batches) -> Batches
     for chunk in chunks(batches):
         ids, bounds = vocabulary.encode(chunk["text"])
         sizes = np.diff(bounds).tolist()
-        segments, queues = chunk["segment"].to_pylist(), chunk["queue"].to_pylist()
+        segments = [f"{order} {task:010d}" for order in chunk["order"].to_pylist()]
         yield pa.record_batch(
             {
-                **{name: chunk[name] for name in ("doc_id", "source", "queue", "segment")},
+                **{name: chunk[name] for name in ("doc_id", "source", "queue")},
+                "segment": segments,
                 "doc_tokens": sizes,
-                "in_queue": list(map(advance, zip(segments, queues), sizes)),
+                "in_queue": list(map(advance, zip(segments, chunk["queue"].to_pylist()), sizes)),
                 "in_segment": list(map(advance, zip(segments), sizes)),
                 "ids": binary_slices(ids.astype(id_type), bounds),
             }
