@@ -106,4 +106,7 @@ class SortedRuns:
 
 
 def _merged(runs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, runs).groupBy(*HASH).agg(F.sum("documents").alias("documents"))
+    # Spark 4.1 plans a union of bare columnar scans as if it kept their buckets, but runs it without
+    # doing so. The filter turns them into rows, whose union does merge bucket by bucket.
+    rows = [run.where("documents > 0") for run in runs]
+    return reduce(DataFrame.union, rows).groupBy(*HASH).agg(F.sum("documents").alias("documents"))
