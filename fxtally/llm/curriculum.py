@@ -42,11 +42,10 @@ class Curriculum:
             rows = rows.dropDuplicates(["key"])
         drawn = rows.join(self.plan.where("taken > 0").select("key", "size", "draws"), "key")
         draws = drawn.select("key", "size", "row", F.inline("draws"))
-        text = first_words(F.col("row.text"), F.col("words"))
-        cut = F.col("row").withField("text", text)
+        is_cut, text = F.col("words") < F.col("size"), first_words(F.col("row.text"), F.col("words"))
+        row = F.col("row").withField("text", F.when(is_cut, text).otherwise(F.col("row.text")))
         if "n_chars" in self.docs.columns:
-            cut = cut.withField("n_chars", F.length(text))
-        row = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row"))
+            row = row.withField("n_chars", F.when(is_cut, F.length(text)).otherwise(F.col("row.n_chars")))
         if with_position:
             row = row.withField("position", F.col("position"))
         return draws.withColumn("row", row).orderBy("position", "key", "epoch").select("row.*")
