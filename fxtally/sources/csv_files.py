@@ -1,20 +1,17 @@
-"""CSV files with a header line."""
+"""UTF-8 CSV files with a header line and RFC 4180 quoting, read the same way at every size."""
 
-import logging
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from fxtally import schemas
-from fxtally.operators.sizing import estimated_bytes
+from fxtally.functions.csv_text import quoted_fields, unquote
+from fxtally.sources.csv_records import MalformedCsv, first_line, read_records
 from fxtally.workspace import run_together
 
-log = logging.getLogger(__name__)
-
-# RFC 4180 quoting, with the spaces around a value belonging to it.
+# The same format as options of Spark's CSV source. The spaces around a value belong to it.
 DIALECT = {
     "header": True,
     "quote": '"',
@@ -29,10 +26,6 @@ CUSTOMER_FILE = "customer.csv"
 TRANSACTION_FILE = "transaction.csv"
 EXCHANGE_RATE_FILE = "exchange_rate.csv"
 
-# A few files of this size gain nothing from being split.
-_SMALL_FILE_BYTES = 4 << 20
-_FEW_FILES = 32
-
 
 @dataclass(frozen=True)
 class RawTables:
@@ -44,34 +37,39 @@ class RawTables:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, separator: str = ",", **options
+    spark: SparkSession, path: str, schema: StructType, separator: str = ",", multi_line: bool = False
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, against a declared schema.
 
-    Columns are found by name and undeclared ones are ignored. A missing path or column fails at
-    once. A record with too few or too many fields fails the job, and so does a value of the wrong
-    type in a column that the job uses. An empty field is null and ``""`` is empty text.
+    Columns are found by name and undeclared ones are ignored. A missing path or column fails at once.
+    An empty field is null and ``""`` is empty text. Blank lines and repeats of the header are skipped.
+    Every other record either becomes a row or fails the job: for broken quoting, too few or too many
+    fields, being a different header, or a value of the wrong type in a column that the job uses.
 
-    Quoted values may span lines. Large files are first searched for such values, and are split
-    among many tasks if they have none. Passing ``multiLine`` saves that search; any other option of
-    Spark's CSV reader can be passed too.
+    Each line is a record, unless ``multi_line`` lets quoted values span lines at the price of a second pass.
     """
-    options = _with_line_mode(spark, path, options)
-    header = _reader(spark, separator, options).csv(path).columns
+    header = _header(spark, path, separator)
     schemas.require_columns(header, schema, path)
-    in_file_order = [
-        schema[name] if name in schema.names else StructField(name, schemas.TEXT) for name in header
-    ]
-    # By default Spark reads "" as null too. A marker that no file contains leaves it alone.
-    strict = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": uuid.uuid4().hex}
-    reader = _reader(spark, separator, strict | options).schema(StructType(in_file_order))
-    return reader.csv(path).select(*schema.names)
+    fields = _checked_fields(read_records(spark, path, multi_line), header, separator)
+    return fields.select(*(_value(header.index(column.name), column) for column in schema))
 
 
-def read_csv_inferred(spark: SparkSession, path: str, separator: str = ",", **options) -> DataFrame:
-    """Read unfamiliar files and let Spark guess the types, at the price of a second pass."""
-    options = _with_line_mode(spark, path, options)
-    return _reader(spark, separator, {"inferSchema": True} | options).csv(path)
+def read_csv_inferred(spark: SparkSession, path: str, separator: str = ",", multi_line: bool = False) -> DataFrame:
+    """Read the same records from unfamiliar files and let Spark guess the types, in one more pass.
+
+    Times are read as they are written, without a zone.
+    """
+    header = _header(spark, path, separator)
+    fields = _checked_fields(read_records(spark, path, multi_line), header, separator)
+    # One record of empty values gives files without any record their columns too.
+    records = spark.range(1, numPartitions=1).select(F.lit(separator.join(['""'] * len(header))))
+    records = records.union(fields.select(F.array_join("fields", separator)))
+    reader = spark.read.options(**DIALECT | {"header": False, "sep": separator, "inferSchema": True})
+    # PySpark has no form of this call that keeps the records out of Python.
+    texts = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    guessed = [column.dataType for column in DataFrame(reader._jreader.csv(texts), spark).schema]
+    types = [schemas.TIME if each == TimestampType() else each for each in guessed]
+    return fields.select(*(_value(place, StructField(*column)) for place, column in enumerate(zip(header, types))))
 
 
 def read_raw_tables(spark: SparkSession, folder: str, **options) -> RawTables:
@@ -90,29 +88,32 @@ def read_raw_tables(spark: SparkSession, folder: str, **options) -> RawTables:
     )
 
 
-def _with_line_mode(spark: SparkSession, path: str, options: dict) -> dict:
-    """Complete the options that say where a record ends."""
-    if "multiLine" not in options:
-        quote = options.get("quote", DIALECT["quote"])
-        options = options | {"multiLine": _may_span_lines(spark.read.text(path), quote)}
-    if str(options["multiLine"]).lower() == "true" and "lineSep" not in options:
-        # Left to guess the line ending, Spark would also rewrite the ones inside quoted values.
-        header = spark.read.text(path, lineSep="\n").select(F.endswith("value", F.lit("\r"))).first()
-        options = options | {"lineSep": "\r\n" if header and header[0] else "\n"}
-    return options
-
-
-def _may_span_lines(lines: DataFrame, quote: str) -> bool:
-    """Spark can split a file among tasks only if it is told that every line is a whole record."""
-    if estimated_bytes(lines) <= _SMALL_FILE_BYTES * min(len(lines.inputFiles()), _FEW_FILES):
-        return True
-    quotes = F.length("value") - F.length(F.replace("value", F.lit(quote)))
-    open_lines = lines.where(F.contains("value", F.lit(quote)) & (quotes % 2 == 1))
-    example = open_lines.select("_metadata.file_path").first()
-    if example:
-        log.warning("%s has a quote that spans lines, so each file is read by one task", example.file_path)
-    return example is not None
-
-
-def _reader(spark: SparkSession, separator: str, options: dict) -> DataFrameReader:
-    return spark.read.options(**(DIALECT | {"sep": separator} | options))
+def _header(spark: SparkSession, path: str, separator: str) -> list[str]:
+    found = first_line(spark, path).select(F.transform(quoted_fields(F.col("record"), separator), unquote)).first()
+    if found and found[0] is None:
+        raise MalformedCsv(f"the header of {path} is malformed")
+    return found[0] if found else []
+
+
+def _checked_fields(records: DataFrame, header: list[str], separator: str) -> DataFrame:
+    """The ``fields`` of each record but the headers, still in their quotes."""
+    record, names = F.col("record"), F.lit(header).cast("array<string>")
+    as_names = F.split(F.replace(record, F.lit('"')), f"\\Q{separator}\\E")
+    may_be_header = record.contains(max(header, key=len, default=""))
+    is_header = may_be_header & (F.replace(record, F.lit('"')) == separator.join(header).replace('"', ""))
+    is_other_header = may_be_header & (F.size(F.array_except(names, as_names)) == 0)
+    complaint = F.concat_ws(": ", F.lit("malformed CSV record in"), "file", F.substring(record, 1, 200))
+    is_sound = (F.array_size("fields") == len(header)) & ~is_other_header
+    split = records.where(~is_header).withColumn("fields", quoted_fields(record, separator))
+    # Spark never prunes a generator, so even a job that uses no column meets every broken record.
+    checked = F.when(is_sound, F.col("fields")).otherwise(F.raise_error(complaint))
+    return split.select(F.explode(F.array(checked)).alias("fields"))
+
+
+def _value(place: int, column: StructField) -> Column:
+    field = F.col("fields")[place]
+    text = F.when(field != "", unquote(field))
+    if column.dataType == schemas.TEXT:
+        return text.alias(column.name)
+    complaint = F.concat(F.lit(f"malformed {column.name}: "), field)
+    return F.when(text != "", F.coalesce(text.try_cast(column.dataType), F.raise_error(complaint))).alias(column.name)

@@ -47,28 +47,52 @@ def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
 
 
 # The broken records are made up for the test.
-@pytest.mark.parametrize(("record", "used"), [("one,a,x", "id"), ("1", "name"), ("1,a,b,x", "name")])
-def test_an_unreadable_csv_record_fails_the_job(spark, tmp_path, record, used):
-    rows = read_csv(spark, csv_file(tmp_path, f"id,name,note\n{record}\n"), PAIR)
-    with pytest.raises(Exception, match="(?i)malformed"):
-        rows.select(used).collect()
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("record", ["1", "1,a,b,x", '1,a,"x', '1,a"b,x"', '1,"a"b,x', "name,id,note"])
+def test_an_unreadable_csv_record_fails_even_a_count(spark, tmp_path, record, multi_line):
+    path = csv_file(tmp_path, f"id,name,note\n{record}\n2,b,y\n")
+    with pytest.raises(Exception, match="malformed"):
+        read_csv(spark, path, PAIR, multi_line=multi_line).count()
+
+
+def test_a_value_of_the_wrong_type_fails_the_job(spark, tmp_path):
+    with pytest.raises(Exception, match="malformed id: one"):
+        read_csv(spark, csv_file(tmp_path, "id,name\none,a\n"), PAIR).collect()
 
 
 def test_line_breaks_in_values_survive_windows_line_endings(spark, tmp_path):
     path = csv_file(tmp_path, 'id,"name"\r\n1,"a\r\nb\nc\r"\r\n2,d\r\n')
-    assert bag(read_csv(spark, path, PAIR)) == bag([(1, "a\r\nb\nc\r"), (2, "d")])
+    assert bag(read_csv(spark, path, PAIR, multi_line=True)) == bag([(1, "a\r\nb\nc\r"), (2, "d")])
+    with pytest.raises(Exception, match="malformed"):
+        read_csv(spark, path, PAIR).collect()
+
+
+def numbered_lines(count: int) -> list[str]:
+    return [f"{number},{number:030d}" for number in range(count)]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("count", [1000, 200_000])
+def test_any_mixture_of_line_ends_reads_alike_at_every_size(spark, tmp_path, count, multi_line):
+    shapes = [("\n", "\r\n"), ("\r\n", "\n"), ("\r", "\r"), ("\n   \n\n", "\n")]
+    for number, (after_header, after_row) in enumerate(shapes):
+        text = f"id,name{after_header}{after_row.join(numbered_lines(count))}{after_row}"
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    rows = read_csv(spark, str(tmp_path), PAIR, multi_line=multi_line)
+    totals = rows.selectExpr("count(*)", "sum(id)", "every(name <=> lpad(id, 30, '0'))").first()
+    assert totals == (4 * count, 4 * sum(range(count)), True)
 
 
-@pytest.mark.parametrize(("last_name", "is_split"), [('say "x"', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, caplog, last_name, is_split):
-    names = [f"{n:60d}," for n in range(100_000)] + [last_name]
+@pytest.mark.parametrize("last_name", ['say "x"', "two\nlines", "many\n\n" * 20_000], ids=len)
+def test_a_large_csv_file_is_split_even_if_values_span_lines(spark, either_plan, tmp_path, last_name):
+    names = [f"{n:60d}," for n in range(2000)] + [last_name, "", last_name]
     doubled = [name.replace('"', '""') for name in names]
-    records = "".join(f'{n},"{name}"\n' for n, name in enumerate(doubled))
-    rows = read_csv(spark, csv_file(tmp_path, f"id,name\n{records}"), PAIR)
-    found = rows.withColumn("task", F.spark_partition_id()).toArrow().sort_by("id")
+    path = csv_file(tmp_path, "id,name\n" + "".join(f'{n},"{name}"\n' for n, name in enumerate(doubled)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.adaptive.enabled": "false"}):
+        rows = read_csv(spark, path, PAIR, multi_line=True)
+        found = rows.withColumn("task", F.spark_partition_id()).toArrow().sort_by("id")
     assert found["name"].to_pylist() == names
-    assert (len(found["task"].unique()) > 1) == is_split
-    assert ("read by one task" not in caplog.text) == is_split
+    assert len(found["task"].unique()) > 1
 
 
 def test_one_small_file_is_dealt_evenly_to_all_cores(spark, folder):
@@ -82,8 +106,9 @@ def test_one_small_file_is_dealt_evenly_to_all_cores(spark, folder):
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
     path = csv_file(tmp_path, "a,b,c,d,e\n1,1.5,2023-01-05,2023-01-05 10:00:00,x\n")
-    inferred = [kind for _, kind in read_csv_inferred(spark, path).dtypes]
-    assert inferred == ["int", "double", "date", "timestamp", "string"]
+    rows = read_csv_inferred(spark, path)
+    assert [kind for _, kind in rows.dtypes] == ["int", "double", "date", "timestamp_ntz", "string"]
+    assert bag(rows) == bag([(1, 1.5, dt.date(2023, 1, 5), dt.datetime(2023, 1, 5, 10), "x")])
 
 
 @pytest.mark.parametrize("separator", ["|", ","])
@@ -99,7 +124,7 @@ def test_any_text_survives_an_export(spark, folder, separator):
     schema = schemas.schema_of(PAIR, last=schemas.TEXT)
     rows = [(n, text(), text()) for n in range(5000)] + [(None, None, None), (1, "x" * 3_000_000, "null")]
     export_csv(frame(spark, schema, rows), f"{folder}/out", separator)
-    assert bag(read_csv(spark, f"{folder}/out", schema, separator)) == bag(rows)
+    assert bag(read_csv(spark, f"{folder}/out", schema, separator, multi_line=True)) == bag(rows)
 
 
 def test_export_to_one_file_and_only_overwrite_on_request(spark, tmp_path):
