@@ -48,20 +48,20 @@ def discarded_versions(raw: DataFrame) -> DataFrame:
     """The typed rows that deduplication drops although they differ from the row it keeps.
 
     These may be corrections or, under a null id, unrelated payments. Plain copies are not listed.
-    The deliveries are read twice: to find the contested ids, and to pick out their rows.
+    Equal versions are counted first, so that a mass of copies is one row in the join.
     """
     # Inside a struct, a null id matches itself.
-    typed = type_transactions(raw).select(*TRANSACTIONS.names, F.struct("transaction_id").alias("id"))
+    versions = type_transactions(raw).groupBy(*TRANSACTIONS.names).agg(F.count("*").alias("row_count"))
+    versions = materialize(versions).withColumn("id", F.struct("transaction_id"))
     version, kept = F.struct(*TRANSACTION_VALUES), F.col("kept")
     contested = materialize(
-        typed.groupBy("transaction_id")
-        .agg(F.min(version).alias("kept"), F.max(version).alias("last"), F.count("*").alias("rows"))
-        .where(kept != F.col("last"))
+        versions.groupBy("transaction_id")
+        .agg(F.min(version).alias("kept"), F.count("*").alias("rows"))
+        .where("rows > 1")
         .select(F.struct("transaction_id").alias("id"), kept, "rows")
     )
     return (
-        members_of(contested, typed, ["id"], size="rows")
+        members_of(contested, versions, ["id"], size="rows")
         .where(version != kept)
-        .groupBy(*TRANSACTIONS.names, differing_columns(version, kept).alias("differing_columns"))
-        .agg(F.count("*").alias("row_count"))
+        .select(*TRANSACTIONS.names, differing_columns(version, kept).alias("differing_columns"), "row_count")
     )
