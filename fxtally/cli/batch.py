@@ -5,8 +5,10 @@ from argparse import Namespace
 from fxtally.cli.common import add_command, add_pairs, session
 from fxtally.functions.periods import as_date
 from fxtally.jobs.batch import run_etl
-from fxtally.jobs.deliveries import merge_delivery
+from fxtally.jobs.deliveries import merge_delivery, withdraw_deliveries
+from fxtally.jobs.landing import run_landing_etl
 from fxtally.jobs.ledger_extract import LedgerExtract
+from fxtally.jobs.master_data import apply_master_data
 from fxtally.jobs.quarantine import BRANCH_FILES, Intake
 from fxtally.jobs.warehouse import FINAL_TABLE, MONTHLY_REPORT, RATE_REPORT, TABLE_NAMES, Warehouse
 from fxtally.schemas import TRANSACTION_FILE
@@ -14,6 +16,7 @@ from fxtally.sinks.csv_export import export_csv
 from fxtally.sources.csv_files import read_csv
 from fxtally.sources.database import read_database_table
 from fxtally.sources.landing import read_landing_lines
+from fxtally.sources.parquet import read_table
 
 
 def add_commands(commands) -> None:
@@ -21,15 +24,27 @@ def add_commands(commands) -> None:
     etl.add_argument("--input", required=True, help="holds customer.csv, transaction.csv, exchange_rate.csv")
     etl.add_argument("--start-date", required=True, type=as_date, help="first day of the rate report")
     etl.add_argument("--resume", action="store_true", help="skip the stages that the last run finished")
+    etl.add_argument("--failure-limit", type=float, metavar="SHARE", help="of a table's rows that may break a rule")
+    etl.add_argument("--own-headers", action="store_true", help="read each file by its own header")
+    etl.add_argument("--allow-rejects", action="store_true", help="the same, and set malformed lines aside")
 
     merge = add_command(commands, "merge", _merge)
     merge.add_argument("--input", required=True, help="the delivered file or folder")
     merge.add_argument("--run", required=True, type=int, help="number recorded on the rows it changes")
 
-    for loading in (etl, merge):
+    withdraw = add_command(commands, "withdraw", _withdraw)
+    withdraw.add_argument("days", nargs="+", type=as_date, metavar="LOAD_DATE")
+    withdraw.add_argument("--data", required=True, help="holds all loaded rows as raw_transactions.parquet")
+
+    restate = add_command(commands, "restate", _restate)
+    restate.add_argument("--data", required=True, help="holds customer_updates and rate_corrections as Parquet")
+
+    for loading in (etl, merge, withdraw, restate):
         loading.add_argument("--output", required=True, help="the warehouse folder")
         loading.add_argument("--database", help="also publish the tables as views in this metastore database")
-        add_pairs(loading, "--option", "for the CSV reader; multiLine=false saves a pass over the input")
+    for parsing in (etl, merge):
+        parsing.add_argument("--separator", default=",", help="the character between fields")
+        parsing.add_argument("--multi-line", action="store_true", help="let quoted values span lines")
 
     intake = add_command(commands, "intake", _intake)
     intake.add_argument("kind", choices=BRANCH_FILES)
@@ -70,10 +85,14 @@ def add_commands(commands) -> None:
 
 def _etl(arguments: Namespace) -> None:
     """Run the batch job on a folder of CSV files."""
-    job = arguments.input, arguments.output, arguments.start_date, arguments.resume
-    warehouse = run_etl(session(arguments), *job, **dict(arguments.option))
-    if arguments.database:
-        warehouse.publish(arguments.database)
+    job = arguments.input, arguments.output, arguments.start_date, arguments.resume, arguments.failure_limit
+    if arguments.own_headers or arguments.allow_rejects:
+        if arguments.multi_line or arguments.separator != ",":
+            arguments.refuse("files with their own headers hold one comma-separated record per line")
+        warehouse = run_landing_etl(session(arguments), *job, arguments.allow_rejects)
+    else:
+        warehouse = run_etl(session(arguments), *job, separator=arguments.separator, multi_line=arguments.multi_line)
+    _publish(warehouse, arguments)
     for name in (FINAL_TABLE, MONTHLY_REPORT, RATE_REPORT):
         print(name)
         warehouse[name].read().show()
@@ -82,10 +101,24 @@ def _etl(arguments: Namespace) -> None:
 def _merge(arguments: Namespace) -> None:
     """Merge a CSV delivery of transactions into a warehouse."""
     warehouse = Warehouse(session(arguments), arguments.output)
-    delivery = read_csv(warehouse.spark, arguments.input, TRANSACTION_FILE, **dict(arguments.option))
+    delivery = read_csv(warehouse.spark, arguments.input, TRANSACTION_FILE, arguments.separator, arguments.multi_line)
     merge_delivery(warehouse, delivery, arguments.run)
-    if arguments.database:
-        warehouse.publish(arguments.database)
+    _publish(warehouse, arguments)
+
+
+def _withdraw(arguments: Namespace) -> None:
+    """Take the deliveries of some days back out of a warehouse."""
+    warehouse = Warehouse(session(arguments), arguments.output)
+    withdraw_deliveries(warehouse, read_table(warehouse.spark, arguments.data, "raw_transactions"), arguments.days)
+    _publish(warehouse, arguments)
+
+
+def _restate(arguments: Namespace) -> None:
+    """Carry changed customers and corrected rates into a warehouse."""
+    warehouse = Warehouse(session(arguments), arguments.output)
+    news = (read_table(warehouse.spark, arguments.data, name) for name in ("customer_updates", "rate_corrections"))
+    apply_master_data(warehouse, *news)
+    _publish(warehouse, arguments)
 
 
 def _intake(arguments: Namespace) -> None:
@@ -125,10 +158,14 @@ def _tidy(arguments: Namespace) -> None:
     """Compact a warehouse between loads and list the folders that it no longer uses."""
     warehouse = _warehouse(arguments)
     unused = warehouse.tidy()
-    if arguments.database:
-        warehouse.publish(arguments.database)
+    _publish(warehouse, arguments)
     print(*unused, sep="\n")
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(session(arguments), arguments.warehouse)
+
+
+def _publish(warehouse: Warehouse, arguments: Namespace) -> None:
+    if arguments.database:
+        warehouse.publish(arguments.database)

@@ -4,13 +4,15 @@ import inspect
 from argparse import Namespace
 
 from fxtally.cli.common import add_command, add_pairs, parameters, session
-from fxtally.plans.catalog import PLANS
+from fxtally.plans.catalog import PLANS, warehouse_report
 
 
 def add_commands(commands) -> None:
     plan = add_command(commands, "plan", _plan)
     plan.add_argument("name", choices=PLANS, metavar="NAME")
-    plan.add_argument("--data", required=True, help="holds the tables as <name>.parquet")
+    source = plan.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="holds the raw tables as <name>.parquet")
+    source.add_argument("--warehouse", help="the folder that etl wrote, to report from its cleaned tables")
     plan.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
     add_pairs(plan, "--set", "a parameter of the plan, as JSON or plain text")
 
@@ -18,8 +20,12 @@ def add_commands(commands) -> None:
 
 
 def _plan(arguments: Namespace) -> None:
-    """Run a plan on a folder of raw Parquet tables."""
-    result = PLANS[arguments.name](session(arguments), arguments.data, **parameters(arguments.set))
+    """Run a plan on a folder of raw Parquet tables, or on a loaded warehouse."""
+    spark, chosen = session(arguments), parameters(arguments.set)
+    if arguments.warehouse:
+        result = warehouse_report(spark, arguments.warehouse, arguments.name, **chosen)
+    else:
+        result = PLANS[arguments.name](spark, arguments.data, **chosen)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

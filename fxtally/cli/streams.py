@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxtally.cli.common import add_command, add_pairs, parameters, session
 from fxtally.jobs.warehouse import CUSTOMERS, EXCHANGE_RATES, Warehouse
 from fxtally.schemas import MESSAGES
-from fxtally.sources.topic import read_inbox, read_kafka
+from fxtally.sources.topic import BATCH_BYTES, read_inbox, read_kafka
 from fxtally.streaming import enriched, ingest, ledger_match, master_data
 from fxtally.streaming.job import StreamJob
 
@@ -33,8 +33,9 @@ def add_commands(commands) -> None:
     stream.add_argument("--inbox", action="append", default=[], help="Parquet folder, one per other input")
     stream.add_argument("--warehouse", help="the folder that etl wrote, for its customers and rates")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: catch up and stop")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the most per inbox and batch")
     add_pairs(stream, "--option", "for the Kafka reader, such as maxOffsetsPerTrigger")
-    add_pairs(stream, "--set", "a parameter of the job, such as buckets or salts; keep it across restarts")
+    add_pairs(stream, "--set", "a parameter of the job, such as hours or ids_per_range")
 
 
 def _stream(arguments: Namespace) -> None:
@@ -68,4 +69,4 @@ def _job(spark: SparkSession, job_type: type[StreamJob], arguments: Namespace) -
 def _inputs(job: StreamJob, arguments: Namespace) -> list[DataFrame]:
     topic = [read_kafka(job.spark, *arguments.kafka, **dict(arguments.option))] if arguments.kafka else []
     inboxes = zip(arguments.inbox, job.input_schemas[len(topic) :])
-    return [*topic, *[read_inbox(job.spark, folder, schema) for folder, schema in inboxes]]
+    return [*topic, *[read_inbox(job.spark, *inbox, arguments.batch_bytes) for inbox in inboxes]]

@@ -1,36 +1,57 @@
 """The current state of every customer, kept up to date from the change log."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxtally.model.customers import ATTRIBUTES, CHANGE_ORDER, changed_states, registered_states
 from fxtally.operators.dedup import keep_last
-from fxtally.sinks.table import Table, by_hash
-from fxtally.sinks.upsert import sorts_later, upsert
+from fxtally.sinks.table import Table
 
 
 class CustomerTable:
-    """Stores each customer's newest change.
+    """Stores states of customers, of which the newest counts.
 
     A deletion stays as a hidden row, so that an older change that arrives after it cannot bring the
     customer back. Changes can therefore be merged in any order and any number of times.
+
+    Changed customers are scattered over the whole table, so a merge only appends its own rows. Once
+    the appended rows exceed the share ``fold_at`` of the others, the outdated states are folded away.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.table = Table(spark, path, by_hash("customer_id", buckets))
+    def __init__(self, spark: SparkSession, path: str, fold_at: float = 0.25):
+        self.table, self._fold_at = Table(spark, path), fold_at
 
     def register(self, customers: DataFrame) -> None:
-        """Add cleaned rows of the customer file for the customers that are not stored yet."""
-        self._upsert(registered_states(customers))
+        """Add cleaned rows of the customer file, which every change outranks."""
+        self._add(registered_states(customers))
 
-    def merge(self, updates: DataFrame) -> None:
+    def merge(self, updates: DataFrame, **notes) -> None:
         """Apply inserts, updates and deletes that are newer than what is stored."""
-        self._upsert(keep_last(changed_states(updates), ["customer_id"], CHANGE_ORDER))
+        self._add(_newest(changed_states(updates)), **notes)
 
     def read(self) -> DataFrame:
         """The customers that exist now, each with the change that last set their values."""
-        present = self.table.read().where(~F.col("deleted"))
+        snapshot = self.table.snapshot()
+        states = self.table.read(snapshot=snapshot)
+        present = (_newest(states) if snapshot.notes["appended"] else states).where(~F.col("deleted"))
         return present.select("customer_id", *ATTRIBUTES, F.col("change_id").alias("last_change_id"))
 
-    def _upsert(self, states: DataFrame) -> None:
-        upsert(self.table, states, ["customer_id"], sorts_later(*CHANGE_ORDER))
+    def _add(self, states: DataFrame, **notes) -> None:
+        if not self.table.exists():
+            self._fold(states, **notes)
+            return
+        staged = self.table.stage(states, [], **notes)
+        appended = staged.notes["appended"] + staged.written_rows
+        self.table.commit(replace(staged, notes=staged.notes | {"appended": appended}))
+        if appended > self._fold_at * staged.notes["folded"]:
+            self._fold(_newest(self.table.read()))
+
+    def _fold(self, newest: DataFrame, **notes) -> None:
+        staged = self.table.stage(newest, appended=0, **notes)
+        self.table.commit(replace(staged, notes=staged.notes | {"folded": staged.written_rows}))
+
+
+def _newest(states: DataFrame) -> DataFrame:
+    return keep_last(states, ["customer_id"], CHANGE_ORDER)

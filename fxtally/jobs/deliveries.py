@@ -1,26 +1,30 @@
-"""Merging a delivery of transactions into the warehouse instead of reloading everything."""
+"""Merging a delivery of transactions into the warehouse, or taking one out, instead of reloading it all."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxtally.functions.periods import Day, as_date
 from fxtally.jobs import warehouse as tables
 from fxtally.jobs.history_repair import merge_into_history
 from fxtally.jobs.warehouse import Warehouse
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions
 from fxtally.model.enrichment import enrich, with_converted_amount
-from fxtally.operators.lookup import part_needed_by
+from fxtally.operators.lookup import join_null_safe, part_needed_by
 from fxtally.reports.monthly import monthly_report_of
 from fxtally.schemas import TRANSACTIONS
-from fxtally.sinks.table import UNDATED, Snapshot
-from fxtally.sinks.upsert import Changes, find_changes, sorts_earlier, stage_changes
+from fxtally.sinks.table import Snapshot
+from fxtally.sinks.upsert import Changes, differs, find_changes, sorts_earlier, stage_changes
 from fxtally.workspace import Scratch, run_together
 
 log = logging.getLogger(__name__)
 
+_KEY = ["transaction_id"]
+
 
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame, run: int) -> None:
     """Upsert raw transactions, with the outcome that a full load of all deliveries would have.
@@ -39,17 +43,43 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, run: int) -> None:
         return
 
     with Scratch(warehouse.spark) as scratch:
-        earlier = sorts_earlier(*TRANSACTION_VALUES)
-        changes = find_changes(lake, incoming, ["transaction_id"], earlier, scratch)
+        changes = find_changes(lake, incoming, _KEY, sorts_earlier(*TRANSACTION_VALUES), scratch)
         log.info("delivery run %d changes the months %s", run, changes.partitions)
-        if not changes.partitions:
-            return
-        staged, _ = run_together(
-            warehouse.spark,
-            partial(_stage_lake_and_restate_report, warehouse, changes),
-            partial(_repair_final_table, warehouse, changes, scratch),
-        )
-        lake.commit(staged)
+        if changes.partitions:
+            _apply(warehouse, _keeping_inserted_run(changes), scratch)
+
+
+def withdraw_deliveries(warehouse: Warehouse, archive: DataFrame, load_dates: Iterable[Day]) -> None:
+    """Undo the deliveries of ``load_dates``, with the outcome that a full load without them would have.
+
+    ``archive`` holds all raw rows loaded so far, with their ``load_date``; the versions that the faulty
+    rows had displaced are found there. The lake remembers the withdrawn days, so a later withdrawal does
+    not bring their rows back. As with ``merge_delivery``, a run can be repeated at any point.
+    """
+    lake = warehouse[tables.TRANSACTIONS]
+    earlier = lake.snapshot().notes.get("withdrawn_days", [])
+    days = sorted({as_date(day).isoformat() for day in load_dates} - set(earlier))
+    if not days:
+        return
+
+    with Scratch(warehouse.spark) as scratch:
+        faulty = archive.where(F.col("load_date").isin(list(map(as_date, days))))
+        ids = scratch.keep(faulty.select(*_KEY).distinct())
+        remaining = archive.where(~F.col("load_date").isin(list(map(as_date, earlier + days))))
+        winners = scratch.keep(clean_transactions(join_null_safe(remaining, ids, _KEY, "left_semi")))
+        changes = find_changes(lake, winners, _KEY, differs(*TRANSACTION_VALUES), scratch)
+        changes = changes.also_deleting(lake, join_null_safe(ids, winners, _KEY, "left_anti"), scratch)
+        log.info("withdrawing the deliveries of %s changes the months %s", days, changes.partitions)
+        _apply(warehouse, changes, scratch, withdrawn_days=sorted(earlier + days))
+
+
+def _apply(warehouse: Warehouse, changes: Changes, scratch: Scratch, **notes) -> None:
+    staged, _ = run_together(
+        warehouse.spark,
+        partial(_stage_lake_and_restate_report, warehouse, changes, notes),
+        partial(_repair_final_table, warehouse, changes, scratch),
+    )
+    warehouse[tables.TRANSACTIONS].commit(staged)
 
 
 def _repair_final_table(warehouse: Warehouse, changes: Changes, scratch: Scratch) -> None:
@@ -61,14 +91,12 @@ def _repair_final_table(warehouse: Warehouse, changes: Changes, scratch: Scratch
         merge_into_history(final, enriched, scratch, changes.replaced_rows())
 
 
-def _stage_lake_and_restate_report(warehouse: Warehouse, changes: Changes) -> Snapshot:
+def _stage_lake_and_restate_report(warehouse: Warehouse, changes: Changes, notes: dict) -> Snapshot:
     lake, report = warehouse[tables.TRANSACTIONS], warehouse[tables.MONTHLY_REPORT]
-    staged = stage_changes(lake, _keeping_inserted_run(changes))
+    staged = stage_changes(lake, changes, **notes)
     if report.exists():
         converted = with_converted_amount(lake.read(changes.partitions, staged), warehouse.eur_rates())
-        restated = monthly_report_of(converted, warehouse[tables.CUSTOMERS].read())
-        untouched = report.read().where(~F.coalesce("month", F.lit(UNDATED)).isin(changes.partitions))
-        report.replace(untouched.unionByName(restated))
+        report.replace(monthly_report_of(converted, warehouse[tables.CUSTOMERS].read()), changes.partitions)
     return staged
 
 

@@ -1,71 +1,86 @@
 """Merging transactions into the stored final table without rebuilding whole histories.
 
-A row's history columns depend only on the rows next to it. So a change on one of a customer's days
-can alter just that day and their active days directly before and after it. Those days are chained
-anew, with one more day on each side as context, and only the months they fall in are rewritten.
+A row is stored under the month in which the next one closed it. The rows that nothing has closed yet
+have a partition of their own, and so have those at the start of each history. A new payment therefore
+only moves its customer's open row to the current month. A late one is found its place among the months
+since its date, and only partitions in which a stored row really changes are rewritten.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxtally.functions.periods import month_label
 from fxtally.model.history import FACT_COLUMNS, HISTORY_COLUMNS, historize
 from fxtally.operators.lookup import join_null_safe, lookup
-from fxtally.operators.skew import heavy_keys, heavy_rows
+from fxtally.operators.unions import union_all
 from fxtally.schemas import FINAL_TABLE
-from fxtally.sinks.table import Snapshot, Table
+from fxtally.sinks.table import Layout, Snapshot, Table
 from fxtally.workspace import Scratch
 
-_CUSTOMER_DAY = ["customer_id", "transaction_date"]
+# Earlier dates are placeholders. They are kept with the undated rows at the start of a history, so that
+# one of them does not send the search through all months. The choice of day has no effect on any result.
+_FIRST_REAL_DAY = "DATE '2000-01-01'"
+_ENDS = ["first", "open"]
+# Among otherwise equal rows, a stand-in comes after the start of the history and before the rest.
+_STAND_IN = 1
+
+HISTORY_LAYOUT = Layout(
+    "closed_in",
+    f"""CASE WHEN {{row}}valid_to IS NULL THEN 'open'
+    WHEN {{row}}valid_from IS NULL OR {{row}}valid_from < {_FIRST_REAL_DAY} THEN 'first'
+    ELSE date_format({{row}}valid_to, 'yyyy-MM') END""",
+)
 
 
 def merge_into_history(
-    table: Table, enriched: DataFrame, scratch: Scratch, replaced: DataFrame | None = None
+    table: Table, enriched: DataFrame, scratch: Scratch, replaced: DataFrame | None = None, **notes
 ) -> None:
-    """Add ``enriched`` transactions to the final ``table`` and repair their neighbours.
+    """Add ``enriched`` transactions to the final ``table``, which has ``HISTORY_LAYOUT``, and mend the chain.
 
-    Without ``replaced`` their ids must be new. Otherwise it holds the customer and date under which
-    some of the ids are stored so far; those rows go, and merging the same rows again is harmless.
+    Without ``replaced`` their ids must be new. Otherwise it holds id, customer and date of the stored
+    transactions that give way or simply go, and merging the same rows again is harmless.
     """
     added = scratch.keep(enriched.select(*FACT_COLUMNS))
     if not table.exists():
-        table.replace(historize(added))
+        table.replace(historize(added, scratch=scratch), **notes)
         return
-
-    touched = added.select(*_CUSTOMER_DAY)
-    if replaced is not None:
-        touched = touched.unionByName(replaced.select(*_CUSTOMER_DAY))
-    repair = F.col("_repair")
-    days, months = scratch.keep_measured(
-        _surrounding_days(table.read(), touched),
-        read=F.collect_set(table.partition_of()),
-        rewritten=F.collect_set(F.when(repair, table.partition_of())),
-        rows=F.sum("rows"),
-    )
-    if not months["rewritten"]:
+    starts, earliest = scratch.keep_measured(_starts(added, replaced), month=month_label(F.min("_since")))
+    if earliest["month"] is None:
         return
-    is_large = months["rows"] > heavy_rows(table.spark)
-    heavy_customers = heavy_keys(days, ["customer_id"], weight="rows") if is_large else {}
-    heavy_days = heavy_keys(days, ["_day"], weight="rows") if heavy_customers else {}
 
-    stored = table.read(months["read"])
-    if replaced is not None:
-        stored = join_null_safe(stored, added.select("transaction_id"), ["transaction_id"], "left_anti")
-    rows = stored.unionByName(added, allowMissingColumns=True).withColumn("_day", _day())
-    rows = lookup(rows, days.select("_day", repair), ["_day"], heavy=heavy_days).drop("_day")
+    def stored(partitions: list[str], near: bool) -> DataFrame:
+        """Near are both ends of a touched customer's history, and its rows from the first change on."""
+        rows = table.read(partitions).withColumns({"_customer": _customer(), "_stored_in": table.partition_of()})
+        is_near = F.col("_stored_in").isin(_ENDS) | (F.col("valid_to") >= F.col("_since"))
+        return lookup(rows, starts, ["_customer"]).where((F.col("_since").isNotNull() & is_near) == near)
+
+    searched = [label for label in table.snapshot().writes if label in _ENDS or label >= earliest["month"]]
+    near, left = scratch.keep_measured(
+        _with_leaving(stored(searched, near=True), added, replaced),
+        partitions=F.collect_set(F.when(F.col("_leaves"), F.col("_stored_in"))),
+    )
+    history = F.struct(*HISTORY_COLUMNS)
+    staying = near.where("_leaves IS NULL").select(*FACT_COLUMNS, "_stored_in", history.alias("_was"))
+    tie = F.when(F.col("_stored_in") == "first", _STAND_IN - 1).otherwise(_STAND_IN + 1)
+    rows = union_all([union_all([staying, added]).withColumn("_tie", tie), _stand_ins(near)])
+    is_changed = ~history.eqNullSafe(F.col("_was"))
+    chained, changed = scratch.keep_measured(
+        historize(rows, scratch=scratch, tie_breakers=["_tie"]).where(F.col("_tie") != _STAND_IN),
+        partitions=F.collect_set(F.when(is_changed, F.col("_stored_in"))),
+    )
 
-    nearby = rows.where(repair.isNotNull()).drop(*HISTORY_COLUMNS)
-    repaired = historize(nearby, heavy_customers, scratch=scratch).where(repair)
-    others = rows.where(~repair.eqNullSafe(True))
-    table.replace(repaired.unionByName(others).select(*FINAL_TABLE.names), months["rewritten"])
+    losing = sorted({*left["partitions"], *changed["partitions"]})
+    written = union_all([chained.where(is_changed | F.col("_stored_in").isin(losing)), stored(losing, near=False)])
+    table.commit(table.stage(written.select(*FINAL_TABLE.names), losing, **notes))
 
 
 def with_row_state(table: Table, earlier: Snapshot) -> DataFrame:
     """The final table with each row ``inserted``, ``updated`` or ``unchanged`` since ``earlier``.
 
-    Only the months that have been rewritten in between are compared.
+    Only the partitions that have been written to in between are compared.
     """
     now = table.snapshot()
-    same = {month for month, writes in now.writes.items() if earlier.writes.get(month) == writes}
+    same = {label for label, writes in now.writes.items() if earlier.writes.get(label) == writes}
     before = table.read(earlier.writes.keys() - same, earlier).withColumn("_old", F.lit(True))
     after = table.read(now.writes.keys() - same, now).withColumn("_old", F.lit(False))
 
@@ -81,27 +96,41 @@ def with_row_state(table: Table, earlier: Snapshot) -> DataFrame:
     return compared.unionByName(table.read(same, now).withColumn("row_state", F.lit("unchanged")))
 
 
-def _day() -> Column:
-    # Inside a struct, a null customer or date matches itself.
-    return F.struct(*_CUSTOMER_DAY)
+def _customer() -> Column:
+    # Inside a struct, a null customer matches itself.
+    return F.struct("customer_id").alias("_customer")
 
 
-def _surrounding_days(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """The active days at most two steps from a touched one; ``_repair`` marks those within one."""
-    days = (
-        stored.select(*_CUSTOMER_DAY, F.lit(False).alias("touched"))
-        .unionByName(touched.withColumn("touched", F.lit(True)))
-        .groupBy(*_CUSTOMER_DAY)
-        .agg(F.count("*").alias("rows"), F.max("touched").alias("touched"))
-    )
-    timeline = Window.partitionBy("customer_id").orderBy("transaction_date")
+def _starts(added: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    """For each touched customer, the day ``_since`` which their stored rows can be affected.
+
+    An undated or placeholder row that comes changes only the start of the history. One that goes may
+    leave any later row as the first.
+    """
+
+    def days(rows: DataFrame, otherwise: str) -> DataFrame:
+        day = F.expr(f"if(transaction_date >= {_FIRST_REAL_DAY}, transaction_date, {otherwise}) AS day")
+        return rows.select(_customer(), day)
+
+    touched = days(added, "DATE '9999-12-31'")
+    if replaced is not None:
+        touched = touched.union(days(replaced, _FIRST_REAL_DAY))
+    return touched.groupBy("_customer").agg(F.min("day").alias("_since"))
+
+
+def _with_leaving(near: DataFrame, added: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    if replaced is None:
+        return near.withColumn("_leaves", F.lit(None).cast("boolean"))
+    ids = added.select("transaction_id").union(replaced.select("transaction_id")).distinct()
+    return join_null_safe(near, ids.withColumn("_leaves", F.lit(True)), ["transaction_id"], "left")
 
-    def touched_within(steps: int) -> Column:
-        return F.max("touched").over(timeline.rowsBetween(-steps, steps))
 
-    return (
-        join_null_safe(days, touched.select("customer_id").distinct(), ["customer_id"], "left_semi")
-        .withColumns({"_repair": touched_within(1), "_needed": touched_within(2), "_day": _day()})
-        .where(F.col("_needed"))
-        .select(*_CUSTOMER_DAY, "_day", "rows", "_repair")
+def _stand_ins(near: DataFrame) -> DataFrame:
+    """For each history whose middle is not read, a row that sorts where that middle begins."""
+    same_day = F.col("valid_to").eqNullSafe(F.col("transaction_date"))
+    return near.where(f"valid_to >= {_FIRST_REAL_DAY} AND valid_to < _since").select(
+        "customer_id",
+        F.col("valid_to").alias("transaction_date"),
+        *(F.when(same_day, F.col(name)).alias(name) for name in ("transaction_id", "amount_in_eur")),
+        F.lit(_STAND_IN).alias("_tie"),
     )

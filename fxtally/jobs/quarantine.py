@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,8 +12,8 @@ from fxtally import schemas
 from fxtally.model.branch_files import classify_lines, malformed_lines, records
 from fxtally.model.cleaning import clean_customers, clean_rates, clean_transactions, type_transactions
 from fxtally.quality.validation import check_transactions
-from fxtally.sinks.table import Table
-from fxtally.workspace import run_together
+from fxtally.sinks.table import Layout, Table
+from fxtally.workspace import releasing_scratch, run_together
 
 log = logging.getLogger(__name__)
 
@@ -33,26 +33,47 @@ class Intake:
         self.accepted = Table(spark, f"{path}/accepted")
         self.quarantine = Table(spark, f"{path}/quarantine")
 
-    def screen_transactions(self, raw: DataFrame, raw_rates: DataFrame) -> None:
-        """Accept, typed, the rows that break no rule; quarantine the others as they came."""
-        checked = check_transactions(raw, raw_rates).with_reasons()
-        is_clean = F.col("reasons") == ""
-        accepted = type_transactions(checked.where(is_clean).drop("reasons"))
-        self._publish(accepted, checked.where(~is_clean), expected_rows=raw.count())
-
+    @releasing_scratch()
     def parse_branch_files(self, lines: DataFrame, folder: str) -> None:
         """Accept the cleaned records of the files in ``folder``; quarantine their malformed lines."""
         schema, clean = BRANCH_FILES[folder]
         classified = classify_lines(lines.where(F.col("file_name").startswith(f"{folder}/")))
-        self._publish(clean(records(classified, schema)), malformed_lines(classified))
-
-    def _publish(self, accepted: DataFrame, refused: DataFrame, expected_rows: int | None = None) -> None:
         good, bad = run_together(
-            self.spark, partial(self.accepted.stage, accepted), partial(self.quarantine.stage, refused)
+            self.spark,
+            partial(self.accepted.stage, clean(records(classified, schema))),
+            partial(self.quarantine.stage, malformed_lines(classified)),
         )
-        written = good.written_rows + bad.written_rows
-        if expected_rows not in (None, written):
-            raise RuntimeError(f"{expected_rows} rows came in but {written} were written")
         self.quarantine.commit(bad)
         self.accepted.commit(good)
-        log.info("%d rows accepted, %d quarantined", good.written_rows, bad.written_rows)
+        log.info("%d rows accepted, %d lines quarantined", good.written_rows, bad.written_rows)
+
+
+class ScreenedTransactions:
+    """Raw transactions in two partitions, which one pass writes: accepted and quarantined."""
+
+    _TYPED = ["transaction_date", "amount"]
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, Layout("verdict", "if({row}reasons = '', 'accepted', 'quarantined')"))
+
+    def screen(self, raw: DataFrame, raw_rates: DataFrame) -> None:
+        """Accept, typed, the rows that break no rule; quarantine the others with their original text."""
+        arrived, is_refused = Observation(), F.col("reasons") != ""
+        counted = raw.observe(arrived, F.count("*").alias("rows"))
+        checked = check_transactions(counted, raw_rates, heavy=raw).with_reasons()
+        originals = {f"raw_{name}": F.when(is_refused, F.col(name)) for name in self._TYPED}
+        rows = type_transactions(checked.withColumns(originals | {"refused": is_refused.cast("int")}))
+        staged = self.table.stage(rows, totals=["refused"])
+        # A task that was repeated for a lost executor is observed twice, so count before giving up.
+        if staged.written_rows != arrived.get.get("rows", 0) and staged.written_rows != (expected := raw.count()):
+            raise RuntimeError(f"{expected} rows came in but {staged.written_rows} were written")
+        self.table.commit(staged)
+        refused = staged.written_totals["refused"]
+        log.info("%d rows accepted, %d quarantined", staged.written_rows - refused, refused)
+
+    def accepted(self) -> DataFrame:
+        return self.table.read(["accepted"]).drop("reasons", *(f"raw_{name}" for name in self._TYPED))
+
+    def quarantined(self) -> DataFrame:
+        originals = {name: F.col(f"raw_{name}") for name in self._TYPED}
+        return self.table.read(["quarantined"]).withColumns(originals).drop(*(f"raw_{name}" for name in originals))

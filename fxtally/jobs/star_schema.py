@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from fxtally.functions.periods import month_label, quarter_label
 from fxtally.operators.keys import key_violations, with_surrogate_key
 from fxtally.operators.lookup import lookup
-from fxtally.sinks.table import Snapshot, Table
-from fxtally.workspace import run_together
+from fxtally.sinks.table import UNDATED, Layout, Snapshot, Table
+from fxtally.workspace import materialize, releasing_scratch, run_together
 
 # The member that stands for a null or unmatched reference. All its attributes are null.
 UNKNOWN_KEY = -1
+_BY_MONTH = Layout("period", f"if({{row}}date_key < 0, '{UNDATED}', string({{row}}date_key DIV 100))", "date_key")
 
 
 class IntegrityError(RuntimeError):
@@ -24,16 +25,18 @@ class StarSchema:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.facts = Table(spark, f"{path}/fact_transaction")
+        self.facts = Table(spark, f"{path}/fact_transaction", _BY_MONTH)
         self.dimensions = {
             f"{name}_key": Table(spark, f"{path}/dim_{name}") for name in ("date", "customer", "currency")
         }
 
+    @releasing_scratch()
     def load(self, transactions: DataFrame, customers: DataFrame) -> None:
         """Write all four tables from stored, cleaned rows. None is published unless all keys hold."""
-        currencies = transactions.select("currency").distinct()
+        currency_days = materialize(transactions.select("currency", "transaction_date").distinct())
+        currencies = currency_days.select("currency").distinct()
         steps = {
-            "date_key": partial(self._stage_dates, transactions),
+            "date_key": partial(self._stage_dates, currency_days),
             "customer_key": partial(self._stage_members, "customer_key", customers, "customer_id"),
             "currency_key": partial(self._stage_members, "currency_key", currencies, "currency"),
         }
@@ -69,10 +72,10 @@ class StarSchema:
         absent = stored.join(members, natural_key, "left_anti")
         return table.stage(absent.unionByName(known).unionByName(new).select(*stored.columns))
 
-    def _stage_dates(self, transactions: DataFrame) -> Snapshot:
+    def _stage_dates(self, dated: DataFrame) -> Snapshot:
         table = self.dimensions["date_key"]
         day = F.col("transaction_date")
-        days = transactions.select(day)
+        days = dated.select(day)
         if table.exists():
             days = days.unionByName(table.read().select(day))
         dates = (
@@ -110,7 +113,7 @@ def _fact_rows(transactions: DataFrame, members: dict[str, DataFrame]) -> DataFr
 
 
 def _check_keys(facts: DataFrame, members: dict[str, DataFrame]) -> None:
-    violations = key_violations(members | {"transaction_id": facts}, dict.fromkeys(members, facts))
+    violations = key_violations(facts, "transaction_id", members)
     findings = violations.groupBy("problem", "key").count().collect()
     if findings:
         listed = ", ".join(f"{count} {problem} {key}" for problem, key, count in findings)

@@ -3,17 +3,20 @@
 import logging
 import threading
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fxtally.jobs.history_repair import HISTORY_LAYOUT
 from fxtally.model.cleaning import clean_customers, clean_rates, clean_transactions
 from fxtally.model.enrichment import same_day_rates
 from fxtally.model.history import final_table, heavy_customers
+from fxtally.quality.validation import Checked
 from fxtally.sinks.metastore import publish
-from fxtally.sinks.table import Snapshot, Table, by_month
+from fxtally.sinks.table import Snapshot, Table, by_month, by_value
 from fxtally.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -26,17 +29,19 @@ FINAL_TABLE = "customer_transactions"
 MONTHLY_REPORT = "monthly_country_report"
 RATE_REPORT = "exchange_rate_change_report"
 RATE_CONFLICTS = "rate_key_conflicts"
+REJECTED_LINES = "rejected_lines"
 
 _CLEANERS = {CUSTOMERS: clean_customers, EXCHANGE_RATES: clean_rates, TRANSACTIONS: clean_transactions}
 _LAYOUTS = {
     CUSTOMERS: None,
     EXCHANGE_RATES: None,
-    TRANSACTIONS: by_month("transaction_date"),
+    TRANSACTIONS: by_month("transaction_date", sorted_by="transaction_id"),
     EUR_RATES: None,
-    FINAL_TABLE: by_month("transaction_date"),
-    MONTHLY_REPORT: None,
+    FINAL_TABLE: HISTORY_LAYOUT,
+    MONTHLY_REPORT: by_value("month", "period"),
     RATE_REPORT: None,
     RATE_CONFLICTS: None,
+    REJECTED_LINES: None,
 }
 TABLE_NAMES = list(_LAYOUTS)
 
@@ -47,6 +52,14 @@ class RowCounts:
     rows_out: int
 
 
+@dataclass(frozen=True)
+class RuleCount:
+    table_name: str
+    rule_name: str
+    checked_rows: int
+    failed_rows: int
+
+
 class Warehouse:
     """The lake tables, the final table and the reports, each in its own folder below ``path``."""
 
@@ -59,17 +72,34 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return self._tables[name]
 
-    def load(self, raw_tables: Mapping[str, DataFrame]) -> dict[str, RowCounts]:
+    def load(
+        self,
+        raw_tables: Mapping[str, DataFrame | Checked],
+        approve: Callable[[list[RuleCount]], None] | None = None,
+    ) -> dict[str, RowCounts]:
         """Clean raw tables and replace the lake tables of those names.
 
-        None is published until all have been written, so an unreadable input changes nothing.
+        The rules of a ``Checked`` table are counted in the same pass and handed to ``approve``, which
+        may raise. No table is published before that, so an unreadable or refused input changes nothing.
         """
-        steps = [partial(self._stage, name, raw) for name, raw in raw_tables.items()]
-        counts = {}
-        for name, staged in zip(raw_tables, run_together(self.spark, *steps)):
-            self[name].commit(staged)
-            counts[name] = RowCounts(staged.written_weight, staged.written_rows)
-        return counts
+        checked = {
+            name: raw if isinstance(raw, Checked) else Checked(raw, raw.columns, {})
+            for name, raw in raw_tables.items()
+        }
+        steps = [partial(self._stage, *each) for each in checked.items()]
+        staged = dict(zip(checked, run_together(self.spark, *steps)))
+        totals = {name: snapshot.written_totals for name, snapshot in staged.items()}
+        if approve:
+            approve(
+                [
+                    RuleCount(f"raw_{name}", rule, totals[name]["raw_rows"], totals[name][rule])
+                    for name in checked
+                    for rule in checked[name].rules
+                ]
+            )
+        for name, snapshot in staged.items():
+            self[name].commit(snapshot)
+        return {name: RowCounts(totals[name]["raw_rows"], staged[name].written_rows) for name in staged}
 
     def eur_rates(self) -> DataFrame:
         """The stored cross rates to EUR, derived anew if the quotes have changed since."""
@@ -107,9 +137,11 @@ class Warehouse:
     def _written(self) -> dict[str, Table]:
         return {name: table for name, table in self._tables.items() if table.exists()}
 
-    def _stage(self, name: str, raw: DataFrame) -> Snapshot:
+    def _stage(self, name: str, raw: Checked) -> Snapshot:
         started = time.monotonic()
-        staged = self[name].stage(_CLEANERS[name](raw, count_as="_raw_rows"), weight="_raw_rows")
-        sizes, seconds = (staged.written_weight, staged.written_rows), time.monotonic() - started
+        counters = {"raw_rows": F.lit(1)} | {rule: broken.cast("int") for rule, broken in raw.rules.items()}
+        cleaned = _CLEANERS[name](raw.rows.withColumns(counters), summed=list(counters))
+        staged = self[name].stage(cleaned, totals=list(counters), withdrawn_days=[])
+        sizes, seconds = (staged.written_totals["raw_rows"], staged.written_rows), time.monotonic() - started
         log.info("%s: %d rows in, %d rows out, %.1f s", name, *sizes, seconds)
         return staged

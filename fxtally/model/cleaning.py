@@ -5,6 +5,8 @@ and names are never trimmed or case-folded. Of the rows that share an id, the ea
 and the other columns break ties, so the choice does not depend on the order of delivery.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fxtally import schemas
@@ -23,15 +25,15 @@ def type_rates(raw: DataFrame) -> DataFrame:
     return convert_columns(raw, {"effective_date": "date", "rate": EXACT_NUMBER})
 
 
-def clean_customers(raw: DataFrame, count_as: str | None = None) -> DataFrame:
-    return keep_first(raw.select(*schemas.CUSTOMERS.names), ["customer_id"], count_as=count_as)
+def clean_customers(raw: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    return keep_first(raw.select(*schemas.CUSTOMERS.names, *summed), ["customer_id"], summed=summed)
 
 
-def clean_transactions(raw: DataFrame, count_as: str | None = None) -> DataFrame:
-    typed = type_transactions(raw).select(*schemas.TRANSACTIONS.names)
-    return keep_first(typed, ["transaction_id"], TRANSACTION_VALUES, count_as)
+def clean_transactions(raw: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    typed = type_transactions(raw).select(*schemas.TRANSACTIONS.names, *summed)
+    return keep_first(typed, ["transaction_id"], TRANSACTION_VALUES, summed=summed)
 
 
-def clean_rates(raw: DataFrame, count_as: str | None = None) -> DataFrame:
-    typed = type_rates(raw).select(*schemas.RATES.names)
-    return keep_first(typed, ["exchange_rate_id"], RATE_VALUES, count_as)
+def clean_rates(raw: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    typed = type_rates(raw).select(*schemas.RATES.names, *summed)
+    return keep_first(typed, ["exchange_rate_id"], RATE_VALUES, summed=summed)

@@ -1,5 +1,7 @@
 """Each customer's transactions as a chain of validity periods."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fxtally.model.enrichment import with_converted_amount
@@ -35,6 +37,7 @@ def historize(
     heavy: HeavyKeys | None = None,
     customers: DataFrame | None = None,
     scratch: Scratch | None = None,
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """Chain each customer's rows by date, id and EUR amount, and add the three history columns.
 
@@ -43,7 +46,8 @@ def historize(
     Undated rows come first, and the rows without a customer form one history. The columns of
     ``customers``, if given, are added on the way.
     """
-    return _chained(converted, _HISTORY_ORDER, heavy, attributes=customers, scratch=scratch).selectExpr(
+    order = [*_HISTORY_ORDER, *tie_breakers]
+    return _chained(converted, order, heavy, attributes=customers, scratch=scratch).selectExpr(
         "* EXCEPT (position, previous, following)",
         "CASE WHEN position > 1 THEN transaction_date END AS valid_from",
         "following AS valid_to",

@@ -9,36 +9,49 @@ from fxtally.schemas import quoted
 
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), count_as: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] = (),
+    count_as: str | None = None,
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """Keep each key's first row by ``order_by``, then by the other columns in table order.
 
     Every column sorts ascending with nulls first, and null is a key like any other. With
-    ``count_as``, a column of that name tells how many rows the key had.
+    ``count_as``, a column of that name tells how many rows the key had. The ``summed`` columns take
+    no part in the choice, and are added up over all rows of the key.
 
     This is an aggregate, so each input partition is reduced before the shuffle: a key that holds a
     third of the table sends one row per partition.
     """
-    return _keep("min", rows, keys, order_by, count_as)
+    return _keep("min", rows, keys, order_by, count_as, summed)
 
 
 def keep_last(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), count_as: str | None = None
 ) -> DataFrame:
     """Keep each key's last row in the order that ``keep_first`` uses."""
-    return _keep("max", rows, keys, order_by, count_as)
+    return _keep("max", rows, keys, order_by, count_as, ())
 
 
 def _keep(
-    pick: str, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str | None
+    pick: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    count_as: str | None,
+    summed: Sequence[str],
 ) -> DataFrame:
     if not keys or isinstance(keys, str) or isinstance(order_by, str):
         raise ValueError("keys and order_by are lists of column names, with at least one key")
-    ranking = [quoted(name) for name in dict.fromkeys([*order_by, *rows.columns]) if name not in keys]
+    shared = [*keys, *summed]
+    ranking = [quoted(name) for name in dict.fromkeys([*order_by, *rows.columns]) if name not in shared]
     winners = rows.groupBy(*map(quoted, keys)).agg(
-        F.expr(f"{pick}(struct({', '.join(ranking)})) AS _winner"), F.expr("count(*) AS _rows")
+        F.expr(f"{pick}(struct({', '.join(ranking)})) AS _winner"),
+        F.expr("count(*) AS _rows"),
+        *(F.expr(f"sum({name}) AS {name}") for name in map(quoted, summed)),
     )
     return winners.selectExpr(
-        *[quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns],
+        *[quoted(name) if name in shared else f"_winner.{quoted(name)}" for name in rows.columns],
         *([f"_rows AS {quoted(count_as)}"] if count_as else []),
     )

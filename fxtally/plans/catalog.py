@@ -3,13 +3,22 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fxtally.plans import incremental, loading, modelling, quality, rates, reports, streams
+from fxtally.jobs.warehouse import Warehouse
+from fxtally.plans import incremental, loading, modelling, operations, quality, rates, reports, streams
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan
-    for module in (loading, quality, rates, modelling, reports, incremental, streams)
+    for module in (loading, quality, rates, modelling, reports, incremental, operations, streams)
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def warehouse_report(spark: SparkSession, path: str, name: str, **parameters) -> DataFrame:
+    """Run a plan on the stored tables of the warehouse at ``path``, which any session may have loaded.
+
+    Nothing is cleaned again. A plan that needs a table which is not there raises ``FileNotFoundError``.
+    """
+    return PLANS[name](spark, Warehouse(spark, path), **parameters)

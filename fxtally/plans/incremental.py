@@ -14,10 +14,12 @@ from fxtally.jobs.warehouse import Warehouse
 from fxtally.model.enrichment import with_converted_amount
 from fxtally.plans.inputs import Inputs, output_folder
 from fxtally.reports.monthly import beside_earlier, monthly_report_of
+from fxtally.workspace import releasing_scratch
 
 LATER_DELIVERIES_FROM = "2023-06-01"
 
 
+@releasing_scratch()
 def merge_late_history(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: Day = LATER_DELIVERIES_FROM
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def merge_late_history(
     return with_doubles(with_row_state(final, before))
 
 
+@releasing_scratch()
 def refresh_monthly_report(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: Day = LATER_DELIVERIES_FROM
 ) -> DataFrame:
@@ -41,6 +44,7 @@ def refresh_monthly_report(
     return with_doubles(beside_earlier(report.read(), old))
 
 
+@releasing_scratch()
 def merge_customer_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: Moment = "2023-01-01"
 ) -> DataFrame:
@@ -54,6 +58,7 @@ def merge_customer_updates(
     return table.read()
 
 
+@releasing_scratch()
 def restate_corrected_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the published rate corrections and list the EUR amounts that they change."""
     inputs, book = Inputs(spark, data_dir), RateBook(spark, output_folder(spark, output))

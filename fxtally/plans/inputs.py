@@ -5,11 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.functions.money import REPORTING_CURRENCY
+from fxtally.jobs import warehouse as tables
+from fxtally.jobs.warehouse import Warehouse
 from fxtally.model.cleaning import clean_customers, clean_rates, clean_transactions
 from fxtally.model.enrichment import same_day_rates, with_converted_amount, with_country
 from fxtally.model.history import final_table, heavy_customers
 from fxtally.model.rates import daily_rates
 from fxtally.operators.skew import HeavyKeys
+from fxtally.schemas import TRANSACTIONS
 from fxtally.sinks.table import Table
 from fxtally.sources.csv_files import RawTables
 from fxtally.sources.parquet import read_table, spread
@@ -19,16 +22,22 @@ REPORT_START = "2023-01-01"
 
 
 class Inputs:
-    """Each table is opened, and each derived one planned, when it is first asked for."""
+    """Each table is opened, and each derived one planned, when it is first asked for.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Given a ``Warehouse`` in place of a folder, the cleaned tables are its stored ones and there are no raw ones.
+    """
+
+    def __init__(self, spark: SparkSession, source: str | Warehouse):
         self.spark = spark
-        self._data_dir = data_dir
+        self._source = source
+        self._lake = source if isinstance(source, Warehouse) else None
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self._lake:
+            raise FileNotFoundError(f"this plan needs {name}, which a warehouse does not hold")
         if name not in self._opened:
-            self._opened[name] = read_table(self.spark, self._data_dir, name)
+            self._opened[name] = read_table(self.spark, self._source, name)
         return self._opened[name]
 
     def for_parsing(self, name: str) -> DataFrame:
@@ -48,20 +57,22 @@ class Inputs:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return clean_customers(self["raw_customers"])
+        return self._lake[tables.CUSTOMERS].read() if self._lake else clean_customers(self["raw_customers"])
 
     @cached_property
     def transactions(self) -> DataFrame:
+        if self._lake:
+            return self._lake[tables.TRANSACTIONS].read().select(*TRANSACTIONS.names)
         return clean_transactions(self.for_parsing("raw_transactions"))
 
     @cached_property
     def stored_transactions(self) -> DataFrame:
         """The transactions cleaned once, for plans that read them several times."""
-        return materialize(self.transactions)
+        return self.transactions if self._lake else materialize(self.transactions)
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return clean_rates(self["raw_exchange_rates"])
+        return self._lake[tables.EXCHANGE_RATES].read() if self._lake else clean_rates(self["raw_exchange_rates"])
 
     @cached_property
     def daily_rates(self) -> DataFrame:
@@ -77,7 +88,7 @@ class Inputs:
     @cached_property
     def located(self) -> DataFrame:
         """Transactions with their country."""
-        return with_country(self.transactions, self.customers, heavy=self["raw_transactions"])
+        return with_country(self.transactions, self.customers, heavy=self._transaction_keys)
 
     @cached_property
     def converted(self) -> DataFrame:
@@ -94,16 +105,23 @@ class Inputs:
     @cached_property
     def histories(self) -> tuple[DataFrame, HeavyKeys]:
         """The transactions ready to be ordered per customer, and the heavy customers among them."""
-        heavy = heavy_customers(self["raw_transactions"])
+        heavy = heavy_customers(self._transaction_keys)
         return (self.stored_transactions if heavy else self.transactions), heavy
 
     @cached_property
     def final_table(self) -> DataFrame:
+        if self._lake:
+            return self._lake[tables.FINAL_TABLE].read()
         (transactions, heavy), customers, rates = run_together(
             self.spark, lambda: self.histories, lambda: self.customers, lambda: self.eur_rates
         )
         return final_table(transactions, customers, rates, heavy)
 
+    @property
+    def _transaction_keys(self) -> DataFrame:
+        """The cheapest table to read in which the transactions' heavy keys show."""
+        return self.transactions if self._lake else self["raw_transactions"]
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a plan keeps its tables: ``output``, or else a new place in the shared folder."""

@@ -112,10 +112,10 @@ def _records(folder: str, **types: str) -> str:
         WHERE kind = 'good' AND starts_with(file_name, '{folder}/'))"""
 
 
-_CUSTOMER_RECORDS = _records(
+CUSTOMER_RECORDS = _records(
     "customer", customer_id="BIGINT", country="TEXT", customer_age="INT", customer_gender="TEXT"
 )
-_TRANSACTION_RECORDS = _records(
+TRANSACTION_RECORDS = _records(
     "transaction",
     transaction_id="BIGINT",
     transaction_date="TEXT",
@@ -124,7 +124,7 @@ _TRANSACTION_RECORDS = _records(
     currency="TEXT",
     amount="TEXT",
 )
-_RATE_RECORDS = _records(
+RATE_RECORDS = _records(
     "exchange_rate",
     exchange_rate_id="BIGINT",
     from_currency="TEXT",
@@ -132,6 +132,6 @@ _RATE_RECORDS = _records(
     effective_date="TEXT",
     rate="TEXT",
 )
-CSV_INGEST_CUSTOMERS_SQL = customers_from(_CUSTOMER_RECORDS)
-CSV_INGEST_TRANSACTIONS_SQL = with_doubles(transactions_from(_TRANSACTION_RECORDS), "amount")
-CSV_INGEST_EXCHANGE_RATES_SQL = with_doubles(quotes_from(_RATE_RECORDS), "rate")
+CSV_INGEST_CUSTOMERS_SQL = customers_from(CUSTOMER_RECORDS)
+CSV_INGEST_TRANSACTIONS_SQL = with_doubles(transactions_from(TRANSACTION_RECORDS), "amount")
+CSV_INGEST_EXCHANGE_RATES_SQL = with_doubles(quotes_from(RATE_RECORDS), "rate")

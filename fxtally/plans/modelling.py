@@ -10,6 +10,7 @@ from fxtally.model.country_model import held_out_accuracy, predict_countries
 from fxtally.model.customers import customer_versions, standard_countries
 from fxtally.model.history import validity_intervals
 from fxtally.plans.inputs import Inputs, output_folder, output_table
+from fxtally.workspace import releasing_scratch
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +20,7 @@ def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(Inputs(spark, data_dir).located)
 
 
+@releasing_scratch()
 def star_schema_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the fact table and its three dimensions, and return the facts with their attributes."""
     inputs, star = Inputs(spark, data_dir), StarSchema(spark, output_folder(spark, output))
@@ -31,6 +33,7 @@ def transaction_validity_intervals(spark: SparkSession, data_dir: str) -> DataFr
     return validity_intervals(*Inputs(spark, data_dir).histories)
 
 
+@releasing_scratch()
 def customer_dimension_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one version of each customer per period in which their attributes stayed the same."""
     inputs = Inputs(spark, data_dir)
@@ -44,6 +47,7 @@ def standardize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_countries(inputs.customers, inputs["country_currencies"])
 
 
+@releasing_scratch()
 def infer_missing_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a suggested country for each paying customer, and its accuracy on unseen labels."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)

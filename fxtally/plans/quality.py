@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.functions.money import with_doubles
 from fxtally.functions.periods import Day
-from fxtally.jobs.quarantine import Intake
+from fxtally.jobs.quarantine import ScreenedTransactions
 from fxtally.operators.conversion import conversion_failures
 from fxtally.operators.keys import repeated_keys
 from fxtally.operators.profile import profile
@@ -21,6 +21,7 @@ from fxtally.quality.transactions import (
     unlisted_customers,
 )
 from fxtally.quality.validation import validation_report
+from fxtally.workspace import releasing_scratch
 
 PRIMARY_KEYS = {
     "raw_customers": "customer_id",
@@ -39,6 +40,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled({name: profile(inputs[name]) for name in PRIMARY_KEYS}, "table_name")
 
 
+@releasing_scratch()
 def validate_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a report of how many raw rows break each validation rule."""
     raw = Inputs(spark, data_dir).raw
@@ -46,12 +48,13 @@ def validate_tables(spark: SparkSession, data_dir: str, output: str | None = Non
     return output_table(spark, output, "validation_report").store(report)
 
 
+@releasing_scratch()
 def quarantine_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split raw transactions into accepted and quarantined ones; return the latter with reasons."""
     inputs = Inputs(spark, data_dir)
-    intake = Intake(spark, f"{output_folder(spark, output)}/screened_transactions")
-    intake.screen_transactions(inputs.for_parsing("raw_transactions"), inputs["raw_exchange_rates"])
-    return intake.quarantine.read()
+    screened = ScreenedTransactions(spark, f"{output_folder(spark, output)}/screened_transactions")
+    screened.screen(inputs.for_parsing("raw_transactions"), inputs["raw_exchange_rates"])
+    return screened.quarantined()
 
 
 def type_conversion_failures(

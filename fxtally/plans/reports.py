@@ -9,6 +9,7 @@ from fxtally.jobs.warehouse import MONTHLY_REPORT
 from fxtally.model.enrichment import with_converted_amount
 from fxtally.plans.inputs import REPORT_START, Inputs, output_table
 from fxtally.reports import currencies, customers, monthly, users
+from fxtally.workspace import releasing_scratch
 
 FIRST_BUSINESS_DAY, LAST_BUSINESS_DAY = "2021-01-01", "2023-06-30"
 
@@ -42,6 +43,7 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(monthly.growth(monthly.monthly_report_of(inputs.converted, inputs.customers)))
 
 
+@releasing_scratch()
 def dashboard_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the report's measures per month, quarter, year and overall, by country and in total."""
     inputs = Inputs(spark, data_dir)
@@ -71,6 +73,7 @@ def approx_monthly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.estimated_monthly_users(Inputs(spark, data_dir).located)
 
 
+@releasing_scratch()
 def mergeable_user_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store daily sketches of the active customers and estimate quarterly users from them alone."""
     sketches = users.daily_user_sketches(Inputs(spark, data_dir).located)

@@ -1,13 +1,14 @@
 """The streaming jobs, backfilled from the archived topic and change logs in the data folder.
 
-Each plan replays its archive in ``deliveries`` parts and restarts the job from its checkpoint for
-every part. The result does not depend on their number.
+Each plan replays its archive in parts of ``batch_rows`` rows at most, and restarts the job from its
+checkpoint for every part. The result does not depend on their size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.functions.money import with_doubles
 from fxtally.plans.inputs import Inputs, output_folder
+from fxtally.sources.topic import BATCH_ROWS
 from fxtally.streaming.enriched import (
     DailyClose,
     LiveEnrichment,
@@ -20,95 +21,107 @@ from fxtally.streaming.job import StreamJob
 from fxtally.streaming.ledger_match import LedgerMatch
 from fxtally.streaming.master_data import LiveCustomers, LiveRateChanges
 from fxtally.streaming.replay import Archive, in_any_order, in_order_of, replay
+from fxtally.workspace import releasing_scratch
 
 
+@releasing_scratch()
 def stream_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Consume the topic into a typed table, setting unreadable messages aside."""
-    return _replay_topic(TopicIngest(spark, output_folder(spark, output)), data_dir, deliveries)
+    return _replay_topic(TopicIngest(spark, output_folder(spark, output)), data_dir, batch_rows)
 
 
+@releasing_scratch()
 def stream_dead_letters(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Consume the topic and list the messages that could not be read, with their original text."""
     job = TopicIngest(spark, output_folder(spark, output))
-    _replay_topic(job, data_dir, deliveries)
+    _replay_topic(job, data_dir, batch_rows)
     return job.dead_letters.read()
 
 
+@releasing_scratch()
 def stream_dedup(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Keep the first message of each transaction on the topic."""
-    return _replay_topic(FirstArrivals(spark, output_folder(spark, output)), data_dir, deliveries)
+    return _replay_topic(FirstArrivals(spark, output_folder(spark, output)), data_dir, batch_rows)
 
 
+@releasing_scratch()
 def stream_ingestion_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Monitor the topic's volume, unreadable and late messages and offsets per day and partition."""
-    return _replay_topic(TopicMetrics(spark, output_folder(spark, output)), data_dir, deliveries)
+    return _replay_topic(TopicMetrics(spark, output_folder(spark, output)), data_dir, batch_rows)
 
 
+@releasing_scratch()
 def stream_enrich(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Add country and signed EUR amount to messages as they arrive."""
     job = LiveEnrichment(spark, output_folder(spark, output), _static_tables(spark, data_dir))
-    return _replay_topic(job, data_dir, deliveries)
+    return _replay_topic(job, data_dir, batch_rows)
 
 
+@releasing_scratch()
 def stream_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Maintain the final table, history columns included, from the topic."""
     job = LiveHistory(spark, output_folder(spark, output), _static_tables(spark, data_dir))
-    return _replay_topic(job, data_dir, deliveries)
+    return _replay_topic(job, data_dir, batch_rows)
 
 
+@releasing_scratch()
 def stream_monthly_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Maintain the monthly report per country from the topic."""
     job = LiveMonthlyReport(spark, output_folder(spark, output), _static_tables(spark, data_dir))
-    return _replay_topic(job, data_dir, deliveries)
+    return _replay_topic(job, data_dir, batch_rows)
 
 
+@releasing_scratch()
 def stream_daily_totals(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Emit each day's final totals per country, waiting one day for late messages."""
     job = DailyClose(spark, output_folder(spark, output), _static_tables(spark, data_dir))
-    return _replay_topic(job, data_dir, deliveries)
+    return _replay_topic(job, data_dir, batch_rows)
 
 
+@releasing_scratch()
 def stream_ledger_match(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2, hours: int = 24
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS, hours: int = 24
 ) -> DataFrame:
     """Confirm each message against the ledger entry written within ``hours`` of its arrival."""
     job = LedgerMatch(spark, output_folder(spark, output), hours)
     ledger = in_order_of(Inputs(spark, data_dir)["ledger_entries"], "updated_at")
-    return _replay_topic(job, data_dir, deliveries, ledger)
+    return _replay_topic(job, data_dir, batch_rows, ledger)
 
 
+@releasing_scratch()
 def stream_customer_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Maintain the customer table from a change stream that is late, repeated and out of order."""
     inputs, job = Inputs(spark, data_dir), LiveCustomers(spark, output_folder(spark, output))
     job.customers.register(inputs.customers)
-    return replay(job, [in_order_of(inputs["customer_updates"], "captured_at")], deliveries)
+    return replay(job, [in_order_of(inputs["customer_updates"], "captured_at")], batch_rows)
 
 
+@releasing_scratch()
 def stream_rate_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Maintain each GBP rate's change from quote to quote while quotes arrive in any order."""
     job = LiveRateChanges(spark, output_folder(spark, output))
     quotes = in_any_order(Inputs(spark, data_dir)["raw_exchange_rates"])
-    return with_doubles(replay(job, [quotes], deliveries))
+    return with_doubles(replay(job, [quotes], batch_rows))
 
 
 def _static_tables(spark: SparkSession, data_dir: str) -> StaticTables:
@@ -116,6 +129,6 @@ def _static_tables(spark: SparkSession, data_dir: str) -> StaticTables:
     return StaticTables(inputs.customers, inputs.quotes)
 
 
-def _replay_topic(job: StreamJob, data_dir: str, deliveries: int, *others: Archive) -> DataFrame:
+def _replay_topic(job: StreamJob, data_dir: str, batch_rows: int, *others: Archive) -> DataFrame:
     topic = in_order_of(Inputs(job.spark, data_dir).for_parsing("transaction_messages"), "received_at")
-    return with_doubles(replay(job, [topic, *others], deliveries))
+    return with_doubles(replay(job, [topic, *others], batch_rows))

@@ -44,7 +44,8 @@ def check_customers(raw: DataFrame) -> Checked:
     return Checked(raw, raw.columns, rules)
 
 
-def check_transactions(raw: DataFrame, raw_rates: DataFrame) -> Checked:
+def check_transactions(raw: DataFrame, raw_rates: DataFrame, heavy: DataFrame | None = None) -> Checked:
+    """``heavy`` is the table in which to look for heavy currencies, if not ``raw`` itself."""
     quoted = raw_rates.select(F.col("to_currency").alias("currency")).distinct()
     direction = F.col("transaction_type")
     rules = {
@@ -55,7 +56,7 @@ def check_transactions(raw: DataFrame, raw_rates: DataFrame) -> Checked:
         "unknown_type": direction.isNull() | ~direction.isin(INCOMING, OUTGOING),
         "unknown_currency": F.col("_quoted").isNull(),
     }
-    rows = lookup(raw, quoted.withColumn("_quoted", F.lit(True)), ["currency"])
+    rows = lookup(raw, quoted.withColumn("_quoted", F.lit(True)), ["currency"], heavy=heavy)
     return Checked(rows, raw.columns, rules)
 
 
@@ -78,11 +79,15 @@ def check_rates(raw: DataFrame, base: str = BASE_CURRENCY) -> Checked:
     return Checked(lookup(dated, base_days, ["_day"]), raw.columns, rules)
 
 
-def validation_report(customers: DataFrame, transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """How many rows of the three raw tables break each rule."""
-    checks = {
+def check_inputs(customers: DataFrame, transactions: DataFrame, rates: DataFrame) -> dict[str, Checked]:
+    return {
         "raw_customers": check_customers(customers),
         "raw_transactions": check_transactions(transactions, rates),
         "raw_exchange_rates": check_rates(rates),
     }
+
+
+def validation_report(customers: DataFrame, transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """How many rows of the three raw tables break each rule."""
+    checks = check_inputs(customers, transactions, rates)
     return union_labelled({name: each.failure_counts() for name, each in checks.items()}, "table_name")

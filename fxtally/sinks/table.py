@@ -11,8 +11,9 @@ Nothing is ever deleted, and a table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,33 +29,47 @@ _WHOLE_TABLE = "all"
 
 # By partition, the ids of the writes that hold its rows, oldest first.
 Writes = dict[str, list[str]]
+# By session, the path of the table behind each view.
+_VIEWS: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is partitioned: by the month of ``column``, or by its hash into ``buckets``."""
+    """How a table is partitioned: into folders ``<name>=<label>``, whose files are ``sorted_by`` a column.
 
-    column: str
-    buckets: int | None = None
+    ``formula`` is the label in SQL, with ``{row}`` before each column; ``column`` is set if it reads only one.
+    """
 
-    @property
-    def name(self) -> str:
-        return "bucket" if self.buckets else "period"
+    name: str
+    formula: str
+    column: str | None = None
+    sorted_by: str | None = None
 
-    def label(self, value: str) -> Column:
-        if self.buckets:
-            return F.expr(f"string(pmod(xxhash64({value}), {self.buckets:d}))")
-        return F.expr(f"coalesce(date_format({value}, 'yyyy-MM'), '{UNDATED}')")
+    def label(self, struct: str | None = None) -> Column:
+        return F.expr(self.formula.format(row=f"{struct}." if struct else ""))
 
 
-def by_month(column: str) -> Layout:
+def by_month(column: str, sorted_by: str | None = None) -> Layout:
     """One partition per calendar month, and one for rows without a date."""
-    return Layout(column)
+    return Layout("period", f"coalesce(date_format({{row}}{column}, 'yyyy-MM'), '{UNDATED}')", column, sorted_by)
+
+
+def by_value(column: str, name: str) -> Layout:
+    """One partition for each of a column's few plain values."""
+    return Layout(name, f"coalesce({{row}}{column}, '{UNDATED}')", column)
 
 
 def by_hash(column: str, buckets: int) -> Layout:
     """A fixed number of partitions, each key always in the same one."""
-    return Layout(column, buckets)
+    return Layout("bucket", f"string(pmod(xxhash64({{row}}{column}), {buckets:d}))", column)
+
+
+def by_range(column: str, width: int) -> Layout:
+    """Ranges of ``width`` integer keys, so that the recent ids of a batch lie in few partitions.
+
+    The ranges take turns among 256 partitions, which keeps scattered ids from making countless folders.
+    """
+    return Layout("bucket", f"string(pmod(coalesce({{row}}{column}, 0) DIV {width:d}, 256))", column, column)
 
 
 @dataclass(frozen=True)
@@ -67,7 +82,7 @@ class Snapshot:
     writes: Writes = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
     written_rows: int = 0
-    written_weight: int = 0
+    written_totals: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -109,10 +124,7 @@ class Table:
 
     def partition_of(self, struct: str | None = None) -> Column:
         """The label of the partition for the current row, or for the row held in column ``struct``."""
-        layout = self.layout
-        if not layout:
-            return F.lit(_WHOLE_TABLE)
-        return layout.label(f"{struct}.{layout.column}" if struct else layout.column)
+        return self.layout.label(struct) if self.layout else F.lit(_WHOLE_TABLE)
 
     def read(
         self, partitions: Iterable[str] | None = None, snapshot: Snapshot | None = None
@@ -123,19 +135,20 @@ class Table:
         return rows.drop(snapshot.layout.name) if snapshot.layout else rows
 
     def expose(self, name: str) -> DataFrame:
-        """Register the current version as a view. Filters on its partition column skip folders."""
+        """Register a view that follows this session's commits. Filters on its partition column skip folders."""
         rows = self._scan(self.snapshot(), None)
         rows.createOrReplaceTempView(name)
+        _VIEWS.setdefault(self.spark, {})[name] = self._uri()
         return rows
 
     def stage(
-        self, rows: DataFrame, replacing: Iterable[str] | None = None, weight: str | None = None, **notes
+        self, rows: DataFrame, replacing: Iterable[str] | None = None, totals: Sequence[str] = (), **notes
     ) -> Snapshot:
         """Write ``rows`` without showing them to readers until the result is committed.
 
         The partitions in ``replacing``, by default all, lose their present rows. ``notes`` are
-        stored with the version, so they change exactly when the rows do. A column named as
-        ``weight`` is not stored, but summed into the result's ``written_weight``.
+        stored with the version, so they change exactly when the rows do. The columns named in
+        ``totals`` are not stored, but summed into the result's ``written_totals``.
         """
         current = self.snapshot()
         version, layout = current.version + 1, current.layout
@@ -147,10 +160,11 @@ class Table:
             writes |= {label: writes[label][: -len(ids)] for label, ids in due.items()}
 
         write_id = uuid.uuid4().hex
-        written = _write(rows, f"{self.path}/data/write={write_id}", layout, weight)
+        written = _write(rows, f"{self.path}/data/write={write_id}", layout, totals)
         writes |= {label: [*writes.get(label, []), write_id] for label in written["partitions"]}
-        schema = StructType([each for each in rows.schema if each.name != weight])
-        return Snapshot(version, schema, layout, writes, current.notes | notes, *written["size"])
+        schema = StructType([each for each in rows.schema if each.name not in totals])
+        sums = dict(zip(totals, written["totals"]))
+        return Snapshot(version, schema, layout, writes, current.notes | notes, written["rows"], sums)
 
     def commit(self, staged: Snapshot) -> Snapshot:
         """Make a staged version current. Fails if the table has changed since it was staged."""
@@ -161,6 +175,10 @@ class Table:
             "notes": staged.notes,
         }
         self._journal.write(entry, staged.version)
+        uri = self._uri()
+        for name, path in list(_VIEWS.get(self.spark, {}).items()):
+            if path == uri:
+                self.expose(name)
         return staged
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes) -> Snapshot:
@@ -191,6 +209,9 @@ class Table:
             stored = [each for write in stored for each in self._subfolders(write, current.layout.name)]
         return sorted(set(stored) - set(self._folders(current, None)))
 
+    def _uri(self) -> str:
+        return Folder(self.spark, self.path).uri()
+
     def _appends_to_merge(self, writes: Writes, version: int) -> Writes:
         """The latest appended folders of each partition that ``version`` takes into its own.
 
@@ -231,16 +252,19 @@ class Table:
         return [f"{parent}/{name}" for name in names if name.startswith(f"{column}=")]
 
 
-def _write(rows: DataFrame, folder: str, layout: Layout | None, weight: str | None) -> dict:
-    """Write a new Parquet folder and return its ``partitions`` and its ``size`` in rows and in weight."""
+def _write(rows: DataFrame, folder: str, layout: Layout | None, totals: Sequence[str]) -> dict:
+    """Write a new Parquet folder and return its ``partitions``, its number of ``rows`` and the ``totals``."""
     if layout:
         # Rebalancing gathers each partition into few files and splits the oversized ones.
-        rows = rows.withColumn(layout.name, layout.label(layout.column)).hint("rebalance", layout.name)
+        rows = rows.withColumn(layout.name, layout.label()).hint("rebalance", layout.name)
+        if layout.sorted_by:
+            rows = rows.sortWithinPartitions(layout.name, layout.sorted_by)
     label = layout.name if layout else f"'{_WHOLE_TABLE}'"
-    size = F.expr(f"struct(count(*), coalesce(sum({weight or 0}), 0)) AS size")
+    sums = ", ".join(f"coalesce(sum({name}), 0)" for name in totals)
+    measures = "count(*) AS rows", f"array({sums}) AS totals", f"collect_set({label}) AS partitions"
     # Observed in the writing stage, where Spark counts each task once. Before any shuffle, a task
     # that is repeated for a lost executor would count twice.
     written = Observation()
-    rows = rows.observe(written, size, F.expr(f"collect_set({label}) AS partitions"))
-    (rows.drop(weight) if weight else rows).write.parquet(folder, partitionBy=layout and layout.name)
+    rows = rows.observe(written, *map(F.expr, measures)).drop(*totals)
+    rows.write.parquet(folder, partitionBy=layout and layout.name)
     return written.get

@@ -1,7 +1,9 @@
 """Inserting and replacing rows by key, rewriting only the partitions that lose a row."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from fxtally.workspace import Scratch
 
 # Given an incoming and a stored row as structs: whether the incoming one takes the other's place.
 Rule = Callable[[Column, Column], Column]
+# The keys of a batch are described to the Parquet scan by up to two to the power of this many ranges.
+_RANGE_BITS = 6
 
 
 def sorts_earlier(*columns: str) -> Rule:
@@ -31,15 +35,25 @@ class Changes:
     """Incoming rows that alter a table, the partitions they touch, and those that lose a row.
 
     The extra column ``replaced`` holds the stored row that gives way, null for a new key.
+    ``deleted`` are stored rows that go without a successor.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     partitions: list[str]
     losing: list[str]
+    deleted: DataFrame | None = None
 
     def replaced_rows(self) -> DataFrame:
-        return self.rows.where("replaced IS NOT NULL").select("replaced.*")
+        replaced = self.rows.where("replaced IS NOT NULL").select("replaced.*")
+        return replaced if self.deleted is None else replaced.unionByName(self.deleted)
+
+    def also_deleting(self, table: Table, keys: DataFrame, scratch: Scratch) -> "Changes":
+        """These changes, and the removal of the stored rows that have one of ``keys``."""
+        _, stored = with_stored_matches(table, keys, self.keys, scratch)
+        deleted, seen = scratch.keep_measured(stored, left=F.collect_set(table.partition_of()))
+        partitions, losing = (sorted({*each, *seen["left"]}) for each in (self.partitions, self.losing))
+        return replace(self, partitions=partitions, losing=losing, deleted=deleted)
 
 
 def upsert(table: Table, incoming: DataFrame, keys: Sequence[str], wins: Rule) -> None:
@@ -74,12 +88,12 @@ def find_changes(
     return Changes(rows, keys, sorted({*touched["entered"], *touched["left"]}), touched["left"])
 
 
-def stage_changes(table: Table, changes: Changes) -> Snapshot:
+def stage_changes(table: Table, changes: Changes, **notes) -> Snapshot:
     """Rewrite the partitions that lose a row and append to the others. The caller commits."""
     outdated = changes.replaced_rows().select(*changes.keys)
     kept = join_null_safe(table.read(changes.losing), outdated, changes.keys, "left_anti")
     merged = changes.rows.drop("replaced").unionByName(kept, allowMissingColumns=True)
-    return table.stage(merged, changes.losing)
+    return table.stage(merged, changes.losing, **notes)
 
 
 def with_stored_matches(
@@ -87,24 +101,39 @@ def with_stored_matches(
 ) -> tuple[DataFrame, DataFrame]:
     """Materialize ``incoming``, and return it together with the stored rows that share its keys.
 
-    The range of the first key is pushed into the Parquet scan. Ids mostly grow with time, so that
-    skips the older files; a table partitioned by its key is not even listed beyond the partitions
-    concerned.
+    The ranges in which the first key has values are pushed into the Parquet scan, so one old id opens
+    only its own stretch of the history. A table partitioned by its key is not even listed beyond the
+    partitions concerned.
     """
-    leading = F.col(keys[0])
+    leading, placed_by_key = F.col(keys[0]), table.layout and table.layout.column in keys
     incoming, seen = scratch.keep_measured(
         incoming,
         lowest=F.min(leading),
         highest=F.max(leading),
         nulls=F.count_if(leading.isNull()),
-        partitions=F.collect_set(table.partition_of()),
+        partitions=F.collect_set(table.partition_of() if placed_by_key else F.lit("")),
     )
-    in_range = leading.between(F.lit(seen["lowest"]), F.lit(seen["highest"]))
-    placed_by_key = table.layout and table.layout.column in keys
+    ranges = _occupied_ranges(incoming, keys[0], seen["lowest"], seen["highest"])
+    in_range = reduce(or_, (leading.between(F.lit(low), F.lit(high)) for low, high in ranges))
     stored = table.read(seen["partitions"] if placed_by_key else None)
     candidates = stored.where(in_range | leading.isNull() if seen["nulls"] else in_range)
     return incoming, join_null_safe(candidates, incoming.select(*keys), keys, "left_semi")
 
 
+def _occupied_ranges(rows: DataFrame, key: str, lowest, highest) -> list[list]:
+    """A few ranges that cover all values of an integer ``key``; for any other key, a single one."""
+    if not isinstance(lowest, int):
+        return [[lowest, highest]]
+    cell = F.shiftright(key, max((highest - lowest).bit_length() - _RANGE_BITS, 0))
+    ranges, previous = [], None
+    for number, low, high in sorted(rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()):
+        if previous == number - 1:
+            ranges[-1][1] = high
+        else:
+            ranges.append([low, high])
+        previous = number
+    return ranges
+
+
 def _values(row: Column, columns: Sequence[str]) -> Column:
     return F.struct(*[row[name].alias(name) for name in columns])

@@ -7,6 +7,10 @@ from pyspark.sql.types import StructType
 from fxtally.functions.periods import time_literal
 from fxtally.schemas import MESSAGES
 
+# The most that one batch takes on, however large the backlog is.
+BATCH_ROWS = 50_000_000
+BATCH_BYTES = 2 << 30
+
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:
     """Subscribe to a Kafka topic from its beginning. Needs Spark's Kafka connector package."""
@@ -14,6 +18,7 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, **options) -> Data
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BATCH_ROWS,
     }
     return from_kafka_records(spark.readStream.load(format="kafka", **(subscription | options)))
 
@@ -30,6 +35,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType = MESSAGES) -> DataFrame:
-    """Follow a folder into which Parquet files are delivered."""
-    return spark.readStream.schema(schema).parquet(folder)
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType = MESSAGES, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """Follow a folder into which Parquet files are delivered in order, the oldest ``batch_bytes`` at a time."""
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxtally import schemas
 from fxtally.functions.periods import event_time, month_label
-from fxtally.jobs.history_repair import merge_into_history
+from fxtally.jobs.history_repair import HISTORY_LAYOUT, merge_into_history
 from fxtally.model.enrichment import enrich, same_day_rates, with_converted_amount
 from fxtally.model.history import FACT_COLUMNS
 from fxtally.model.messages import (
@@ -22,9 +22,9 @@ from fxtally.model.messages import (
 from fxtally.operators.lookup import join_null_safe, part_needed_by
 from fxtally.operators.sizing import fits_broadcast
 from fxtally.reports.monthly import customer_months, daily_report, summed_totals
-from fxtally.sinks.table import Table, by_month
+from fxtally.sinks.table import Table, by_month, by_range
 from fxtally.streaming.ingest import unseen_transactions
-from fxtally.streaming.job import Flow, StreamJob, append_once, has_batch
+from fxtally.streaming.job import IDS_PER_RANGE, Flow, StreamJob, append_once, has_batch
 from fxtally.workspace import Scratch, materialize, run_together
 
 
@@ -81,9 +81,10 @@ class LiveEnrichment(EnrichingJob):
 class LiveHistory(EnrichingJob):
     """Keeps the final table current: a late transaction takes its place and mends its neighbours."""
 
-    def __init__(self, spark: SparkSession, path: str, static: StaticTables):
+    def __init__(self, spark: SparkSession, path: str, static: StaticTables, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(spark, path, static)
-        self.table = Table(spark, f"{path}/customer_transactions", by_month("transaction_date"))
+        self.table = Table(spark, f"{path}/customer_transactions", HISTORY_LAYOUT)
+        self.merged_ids = Table(spark, f"{path}/merged_ids", by_range("transaction_id", ids_per_range))
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         return [Flow("history", readable_messages(messages), self._store)]
@@ -93,8 +94,10 @@ class LiveHistory(EnrichingJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            fresh = unseen_transactions(batch, self.table, scratch)
-            merge_into_history(self.table, self.static.enrich(fresh, scratch), scratch)
+            fresh = unseen_transactions(batch, self.merged_ids, scratch)
+            if not has_batch(self.table, batch_id):
+                merge_into_history(self.table, self.static.enrich(fresh, scratch), scratch, batch=batch_id)
+            self.merged_ids.append(fresh.select("transaction_id"))
 
 
 class LiveMonthlyReport(EnrichingJob):
@@ -107,10 +110,10 @@ class LiveMonthlyReport(EnrichingJob):
 
     _MEMBER = ["month_start", "customer_id"]
 
-    def __init__(self, spark: SparkSession, path: str, static: StaticTables):
+    def __init__(self, spark: SparkSession, path: str, static: StaticTables, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(spark, path, static)
         self.report = Table(spark, f"{path}/monthly_country_report", schema=schemas.MONTHLY_REPORT)
-        self.counted_ids = Table(spark, f"{path}/counted_ids")
+        self.counted_ids = Table(spark, f"{path}/counted_ids", by_range("transaction_id", ids_per_range))
         self.counted_users = Table(
             spark,
             f"{path}/counted_users",

@@ -1,5 +1,7 @@
 """From the topic to typed lake tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from fxtally.model.messages import (
     readable_messages,
 )
 from fxtally.operators.dedup import keep_first
-from fxtally.sinks.table import Table
+from fxtally.sinks.table import Table, by_range
 from fxtally.sinks.upsert import with_stored_matches
-from fxtally.streaming.job import Flow, StreamJob, append_once
-from fxtally.workspace import Scratch
+from fxtally.streaming.job import IDS_PER_RANGE, Flow, StreamJob, append_once
+from fxtally.workspace import Scratch, run_together
 
 
 class TopicIngest(StreamJob):
@@ -37,22 +39,23 @@ class TopicIngest(StreamJob):
         return self.table.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            typed = batch.where(is_readable()).select(*ENVELOPE, *schemas.TRANSACTIONS.names)
-            append_once(self.table, typed, batch_id)
-            dead = batch.where(~is_readable()).select(*ENVELOPE, "msg_key", "msg_value")
-            append_once(self.dead_letters, dead, batch_id)
-        finally:
-            batch.unpersist()
+        with Scratch(self.spark) as scratch:
+            parsed = scratch.keep(batch)
+            typed = parsed.where(is_readable()).select(*ENVELOPE, *schemas.TRANSACTIONS.names)
+            dead = parsed.where(~is_readable()).select(*ENVELOPE, "msg_key", "msg_value")
+            run_together(
+                self.spark,
+                partial(append_once, self.table, typed, batch_id),
+                partial(append_once, self.dead_letters, dead, batch_id),
+            )
 
 
 class FirstArrivals(StreamJob):
     """Appends the first message of each transaction and drops the later ones, however late."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(spark, path)
-        self.table = Table(spark, f"{path}/transactions")
+        self.table = Table(spark, f"{path}/transactions", by_range("transaction_id", ids_per_range))
 
     def flows(self, messages: DataFrame) -> list[Flow]:
         rows = readable_messages(messages).select(*schemas.TRANSACTIONS.names, *ENVELOPE)

@@ -16,6 +16,9 @@ from fxtally.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
+# Stored ids are partitioned into ranges of this many. About a day's worth suits best.
+IDS_PER_RANGE = 1 << 24
+
 _REPORT_EVERY_SECONDS = 5
 # PySpark prepares a process for its first ``foreachBatch`` in a way that two threads cannot share.
 _STARTING = threading.Lock()

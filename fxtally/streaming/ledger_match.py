@@ -1,103 +1,114 @@
 """Confirming topic messages against the ledger while both are arriving."""
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtally.files import Folder
-from fxtally.functions.periods import event_time, time_literal
-from fxtally.model.messages import readable_messages
-from fxtally.schemas import LEDGER_ENTRIES, MESSAGES
-from fxtally.sinks.table import Table
-from fxtally.streaming.job import Flow, StreamJob, append_once
-
-_END_FILE = "ended.json"
-_END_MARK = {"transaction_id": 0, "salt": -1}
+from fxtally import schemas
+from fxtally.functions.periods import epoch_seconds
+from fxtally.model.messages import ENVELOPE, readable_messages
+from fxtally.operators.lookup import lookup
+from fxtally.sinks.table import Table, by_range, by_value
+from fxtally.sinks.upsert import with_stored_matches
+from fxtally.streaming.job import IDS_PER_RANGE, Flow, StreamJob, append_once, has_batch
+from fxtally.workspace import Scratch
+
+CONFIRMED, AMOUNT_DIFFERS, UNCONFIRMED, WAITING = "confirmed", "amount_differs", "unconfirmed", "waiting"
+
+_MESSAGE = [*ENVELOPE, "transaction_id", "message_amount"]
+_OUTCOMES = schemas.schema_of(
+    msg_partition=schemas.INT,
+    msg_offset=schemas.BIGINT,
+    received_at=schemas.TIME,
+    transaction_id=schemas.BIGINT,
+    outcome=schemas.TEXT,
+    message_amount=schemas.NUMBER,
+    ledger_amount=schemas.LEDGER_ENTRIES["amount"].dataType,
+)
 
 
 class LedgerMatch(StreamJob):
-    """A left outer stream-to-stream join that gives every readable message an outcome.
+    """Gives every readable message exactly one outcome, however far out of order either stream is.
 
     A message matches the entry with its id that was written at most ``hours`` before or after it
-    arrived. Matches are appended at once. A message is ``unconfirmed`` when both streams have moved
-    past its time range, so the state holds little more than that range. Spark saves only the lower
-    of the two watermarks, so after a restart both streams must deliver before it moves again.
+    arrived. Until then it is ``waiting``, and it becomes ``unconfirmed`` once the ledger has moved
+    ``disorder_hours`` past its time range. An entry that is later still corrects that outcome.
 
-    Rows may be out of order by ``disorder_hours`` within a stream. The messages of one id are spread
-    over ``salts`` state partitions, at the cost of holding each entry that many times.
+    A watermarked join would discard such late rows, so both sides are kept in tables instead: the
+    entries by ranges of ids, of which a batch reads only those it needs, and the messages by outcome.
     """
 
-    input_schemas = (MESSAGES, LEDGER_ENTRIES)
+    input_schemas = (schemas.MESSAGES, schemas.LEDGER_ENTRIES)
 
     def __init__(
-        self, spark: SparkSession, path: str, hours: int = 24, disorder_hours: int = 1, salts: int = 4
+        self,
+        spark: SparkSession,
+        path: str,
+        hours: int = 24,
+        disorder_hours: int = 1,
+        ids_per_range: int = IDS_PER_RANGE,
     ):
         super().__init__(spark, path)
-        self.hours, self.disorder_hours, self.salts = hours, disorder_hours, salts
-        self.table = Table(spark, f"{path}/ledger_outcomes")
-        self._end_marks = Folder(spark, f"{path}/end_of_input")
+        self.hours, self.disorder_hours = hours, disorder_hours
+        self.table = Table(spark, f"{path}/ledger_outcomes", by_value("outcome", "state"), _OUTCOMES)
+        self.entries = Table(spark, f"{path}/ledger_entries", by_range("transaction_id", ids_per_range))
 
     def flows(self, messages: DataFrame, ledger: DataFrame) -> list[Flow]:
-        sent = readable_messages(messages).select(
-            "msg_partition",
-            "msg_offset",
-            "transaction_id",
-            F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(self.salts)).alias("salt"),
-            F.col("amount").alias("message_amount"),
-            event_time(F.col("received_at")).alias("time"),
-        )
-        booked = ledger.select(
-            "transaction_id",
-            F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))).alias("salt"),
-            F.col("amount").alias("ledger_amount"),
-            event_time(F.col("updated_at")).alias("time"),
-        )
-        matches = F.expr(
-            f"""sent.transaction_id = booked.transaction_id AND sent.salt = booked.salt
-            AND booked.time >= sent.time - INTERVAL {self.hours:d} HOURS
-            AND booked.time <= sent.time + INTERVAL {self.hours:d} HOURS"""
-        )
-        outcome = (
-            F.when(F.col("booked.transaction_id").isNull(), "unconfirmed")
-            .when(F.col("message_amount").eqNullSafe(F.col("ledger_amount")), "confirmed")
-            .otherwise("amount_differs")
-        )
-        outcomes = (
-            self._timed(sent, "sent")
-            .join(self._timed(booked, "booked"), matches, "left")
-            .select(
-                "msg_partition",
-                "msg_offset",
-                "sent.transaction_id",
-                outcome.alias("outcome"),
-                "message_amount",
-                "ledger_amount",
-            )
-        )
-        return [Flow("ledger_match", outcomes, self._store)]
+        sent = readable_messages(messages).withColumnRenamed("amount", "message_amount").select(*_MESSAGE)
+        booked = ledger.select("transaction_id", "updated_at", F.col("amount").alias("ledger_amount"))
+        return [Flow("ledger_match", sent.unionByName(booked, allowMissingColumns=True), self._store)]
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The messages that have an outcome."""
+        return self.table.read([CONFIRMED, AMOUNT_DIFFERS, UNCONFIRMED]).drop("received_at")
 
-    def finish(self, messages: DataFrame, ledger: DataFrame) -> None:
-        """Process what is left and give up on the messages that are still waiting.
+    def waiting(self) -> DataFrame:
+        return self.table.read([WAITING])
 
-        An end mark joins both streams and carries their watermarks beyond every real time. The
-        sources must offer their rest in a single batch; if they are rate-limited, ``run`` first.
-        """
-        if not self._end_marks.has(_END_FILE):
-            self._end_marks.add_text(_END_FILE, json.dumps(_END_MARK))
+    def finish(self, messages: DataFrame, ledger: DataFrame) -> None:
+        """Process what is left and give up on the messages that are still waiting."""
         self.run(messages, ledger)
+        given_up = self.waiting().withColumn("outcome", F.lit(UNCONFIRMED))
+        self.table.commit(self.table.stage(given_up, [WAITING], has_ended=True))
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        if has_batch(self.table, batch_id):
+            return
+        notes, written = self.table.snapshot().notes, F.floor(epoch_seconds(F.col("updated_at"))).cast("long")
+        with Scratch(self.spark) as scratch:
+            batch, booked = scratch.keep_measured(batch, oldest=F.min(written), newest=F.max(written))
+            entries = batch.where("updated_at IS NOT NULL").select("transaction_id", "updated_at", "ledger_amount")
+            append_once(self.entries, entries, batch_id)
+
+            # In seconds since 1970, the time up to which the ledger is taken to be complete.
+            clock, reopened = notes.get("clock"), [WAITING]
+            if booked["newest"] is not None:
+                if notes.get("has_ended") or (clock is not None and booked["oldest"] < clock):
+                    reopened.append(UNCONFIRMED)
+                reached = booked["newest"] - 3600 * self.disorder_hours
+                clock = reached if clock is None else max(clock, reached)
+            messages = batch.where("updated_at IS NULL").select(*_MESSAGE)
+            outcomes = self._judged(messages.union(self.table.read(reopened).select(*_MESSAGE)), clock, scratch)
+            self.table.commit(self.table.stage(outcomes, reopened, batch=batch_id, clock=clock))
+
+    def _judged(self, messages: DataFrame, clock: int | None, scratch: Scratch) -> DataFrame:
+        ids, reach = messages.select("transaction_id").distinct(), 3600 * self.hours
+        _, entries = with_stored_matches(self.entries, ids, ["transaction_id"], scratch)
+        # An amended entry comes again; a message then matches its earliest version within reach.
+        versions = F.sort_array(F.collect_set(F.struct("updated_at", "ledger_amount"))).alias("versions")
+        known = scratch.keep(entries.groupBy("transaction_id").agg(versions))
+        arrived, entry = epoch_seconds(F.col("received_at")), F.col("entry")
+
+        def is_in_reach(version: Column) -> Column:
+            return F.abs(epoch_seconds(version["updated_at"]) - arrived) <= reach
 
-    def _timed(self, rows: DataFrame, name: str) -> DataFrame:
-        self._end_marks.create()
-        marks = self.spark.readStream.schema("transaction_id bigint, salt int").json(self._end_marks.path)
-        end_of_time = event_time(time_literal("9999-12-31")) + F.expr("INTERVAL 1000 DAYS")
-        # The stored state's schema must not become more nullable on the day the mark arrives.
-        rows = rows.withColumn("salt", F.nullif("salt", F.lit(_END_MARK["salt"])))
-        marked = rows.unionByName(marks.withColumn("time", end_of_time), allowMissingColumns=True)
-        return marked.withWatermark("time", f"{self.disorder_hours:d} hours").alias(name)
-
-    def _store(self, outcomes: DataFrame, batch_id: int) -> None:
-        append_once(self.table, outcomes.where(F.col("msg_offset").isNotNull()), batch_id)
+        outcome = (
+            F.when(entry.isNull(), F.when(arrived + reach < F.lit(clock), UNCONFIRMED).otherwise(WAITING))
+            .when(F.col("message_amount").eqNullSafe(entry["ledger_amount"]), CONFIRMED)
+            .otherwise(AMOUNT_DIFFERS)
+        )
+        return (
+            lookup(messages, known, ["transaction_id"])
+            .withColumn("entry", F.get(F.filter("versions", is_in_reach), 0))
+            .withColumns({"outcome": outcome, "ledger_amount": entry["ledger_amount"]})
+            .select(*_OUTCOMES.names)
+        )

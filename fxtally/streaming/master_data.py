@@ -8,7 +8,7 @@ from fxtally.reports.rates import quote_changes
 from fxtally.schemas import CUSTOMER_UPDATES, RATES, RAW_RATES
 from fxtally.sinks.table import Table, by_hash
 from fxtally.sinks.upsert import find_changes, sorts_earlier, stage_changes
-from fxtally.streaming.job import Flow, StreamJob
+from fxtally.streaming.job import Flow, StreamJob, has_batch
 from fxtally.workspace import Scratch
 
 
@@ -17,9 +17,9 @@ class LiveCustomers(StreamJob):
 
     input_schemas = (CUSTOMER_UPDATES,)
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, fold_at: float = 0.25):
         super().__init__(spark, path)
-        self.customers = CustomerTable(spark, f"{path}/customers", buckets)
+        self.customers = CustomerTable(spark, f"{path}/customers", fold_at)
 
     def flows(self, updates: DataFrame) -> list[Flow]:
         return [Flow("customers", updates, self._store)]
@@ -28,7 +28,8 @@ class LiveCustomers(StreamJob):
         return self.customers.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.customers.merge(batch)
+        if not has_batch(self.customers.table, batch_id):
+            self.customers.merge(batch, batch=batch_id)
 
 
 class LiveRateChanges(StreamJob):

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxtally.sources.topic import read_inbox
+from fxtally.operators.unions import union_all
+from fxtally.sources.topic import BATCH_ROWS, read_inbox
 from fxtally.streaming.job import StreamJob
 from fxtally.workspace import run_together
 
@@ -29,15 +31,16 @@ def in_any_order(rows: DataFrame) -> Archive:
     return Archive(rows, F.hash(*rows.columns))
 
 
-def replay(job: StreamJob, archives: Sequence[Archive], deliveries: int = 2) -> DataFrame:
+def replay(job: StreamJob, archives: Sequence[Archive], batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Feed whole archives to a new job in order of arrival, and return its table afterwards.
 
-    They are cut into ``deliveries`` of about equal size. The job is started for each one and stops
-    when it has caught up, which bounds the size of a batch and of the state it builds.
+    They are cut into deliveries of equal size, at least two and with about ``batch_rows`` rows at most.
+    The job is started for each one and stops when it has caught up, so neither a batch nor the state
+    that it builds grows with the archive. Rows that arrived at the same moment stay together.
     """
     if job.has_started():
         raise ValueError(f"the job in {job.path} has consumed input already; replay into a new folder")
-    for start, end in pairwise([None, *_cuts(archives[0], deliveries), None]):
+    for start, end in pairwise([None, *_cuts(archives, batch_rows), None]):
         steps = [
             partial(_deliver, archive, start, end, f"{job.path}/inbox/{index}")
             for index, archive in enumerate(archives)
@@ -55,15 +58,16 @@ def _deliver(archive: Archive, start: Column | None, end: Column | None, inbox:
     rows = rows if start is None else rows.where(archive.arrival >= start)
     rows = rows if end is None else rows.where(archive.arrival < end)
     rows.write.mode("append").parquet(inbox)
-    return read_inbox(rows.sparkSession, inbox, rows.schema)
+    # The files of a delivery are in no order among themselves, so they must go into one batch.
+    return read_inbox(rows.sparkSession, inbox, rows.schema, batch_bytes=None)
 
 
-def _cuts(archive: Archive, deliveries: int) -> list[Column]:
-    """The arrivals at which a new delivery begins, as literals that reach the archive's scan."""
-    if deliveries < 2:
-        return []
+def _cuts(archives: Sequence[Archive], batch_rows: int) -> list[Column]:
+    """The arrivals at which a new delivery begins, as literals that reach the archives' scans."""
+    arrivals = union_all(archive.rows.select(archive.arrival.alias("arrival")) for archive in archives)
+    deliveries = max(ceil(arrivals.count() / batch_rows), 2)
     shares = [part / deliveries for part in range(1, deliveries)]
-    found = archive.rows.agg(F.percentile_approx(archive.arrival, shares, 100 * deliveries).alias("cuts"))
+    found = arrivals.agg(F.percentile_approx("arrival", shares, 100 * deliveries).alias("cuts"))
     # As text, times pass through Python without meeting a time zone.
     texts = found.selectExpr("CAST(array_distinct(cuts) AS array<string>)").first()[0]
     return [F.lit(text).cast(found.schema["cuts"].dataType.elementType) for text in texts or []]

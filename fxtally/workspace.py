@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from fxtally.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TO_RELEASE: ContextVar[list[OwnFolder]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -45,6 +49,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+        _TO_RELEASE.get([]).append(self._folder)
 
     def new_path(self) -> str:
         return f"{self._folder.path}/{uuid.uuid4().hex}"
@@ -72,11 +77,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """When the block or decorated function ends, remove all intermediate results that were made in it.
+
+    That includes those behind DataFrames, so it is for jobs that store their result.
+    """
+    folders = []
+    outer = _TO_RELEASE.set(folders)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once, so that small ones do not wait for large ones.
 
     Returns their results in order. All of them have ended by the time an error is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

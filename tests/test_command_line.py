@@ -17,6 +17,7 @@ from fxtally.sources.csv_files import read_csv
 from fxtally.sources.parquet import read_table
 from fxtally.streaming.master_data import LiveCustomers
 from tests.csv_input import REPORT, TRANSACTION_HEADER, input_folder
+from tests.odd_data import write_tables
 from tests.support import bag, frame, sample_data
 
 START = ["--start-date", "2023-01-01"]
@@ -31,15 +32,15 @@ def warehouse(spark, tmp_path_factory) -> Warehouse:
 
 def test_load_and_then_merge(spark, tmp_path, capsys):
     spark.sql("CREATE DATABASE payments")
-    target = ["--output", str(tmp_path / "out"), "--database", "payments", "--option", "multiLine=false"]
+    target = ["--output", str(tmp_path / "out"), "--database", "payments", "--multi-line"]
     main(["etl", "--input", input_folder(tmp_path), *target, *START])
     assert "Alba" in capsys.readouterr().out
-    assert bag(spark.table("payments.monthly_country_report")) == bag(REPORT)
+    assert bag(spark.table("payments.monthly_country_report").drop("period")) == bag(REPORT)
 
     late = tmp_path / "late.csv"
     late.write_text(TRANSACTION_HEADER + "2,1,2023-01-01,out,EUR,1\n3,1,2023-01-02,in,EUR,2\n")
     main(["merge", "--input", str(late), *target, "--run", "2"])
-    assert bag(spark.table("payments.monthly_country_report")) == bag([("2023-01", "Alba", 1, 3, 13)])
+    assert bag(spark.table("payments.monthly_country_report").drop("period")) == bag([("2023-01", "Alba", 1, 3, 13)])
     runs = spark.table("payments.transactions").select("transaction_id", "inserted_run", "changed_run")
     assert bag(runs) == bag([(1, None, None), (2, None, 2), (3, 2, 2)])
 
@@ -114,6 +115,26 @@ def test_list_and_run_plans(spark, folder, capsys):
     assert bag(saved.selectExpr("to_currency", "abs(rate % 1)").distinct()) == bag([("USD", 0)])
 
 
+def test_a_plan_runs_on_a_warehouse(spark, warehouse, folder):
+    main(["plan", "monthly_country_report", "--warehouse", warehouse.path, "--save", f"{folder}/out"])
+    assert bag(spark.read.parquet(f"{folder}/out")) == bag(REPORT)
+
+
+def test_withdraw_and_restate(spark, tmp_path):
+    output, new_year, later = ["--output", f"{tmp_path}/out"], dt.datetime(2023, 1, 1), dt.date(2023, 1, 3)
+    main(["etl", "--input", input_folder(tmp_path), *output, *START, "--allow-rejects"])
+    data = write_tables(
+        tmp_path,
+        raw_transactions=[(1, "2023-01-01", 1, "in", "GBP", "10", new_year.date()), (2, *[None] * 5, later)],
+        customer_updates=[(1, 1, "update", new_year, new_year, "Nord", None, None)],
+        rate_corrections=[(9, "GBP", "EUR", "2023-01-01", "2", new_year)],
+    )
+    main(["withdraw", str(later), "--data", data, *output])
+    assert bag(spark.table(tables.MONTHLY_REPORT).drop("period")) == bag([("2023-01", "Alba", 1, 1, 12)])
+    main(["restate", "--data", data, *output])
+    assert bag(spark.table(tables.MONTHLY_REPORT).drop("period")) == bag([("2023-01", "Nord", 1, 1, 20)])
+
+
 def test_the_guide_describes_every_plan():
     guide = (Path(__file__).parent.parent / "docs" / "plans.md").read_text()
     assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(PLANS)

@@ -1,7 +1,9 @@
 import datetime as dt
 from decimal import Decimal
+from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxtally import schemas
@@ -10,15 +12,20 @@ from fxtally.jobs import warehouse as tables
 from fxtally.jobs.batch import BatchJob
 from fxtally.jobs.consolidate import Consolidation
 from fxtally.jobs.customer_table import CustomerTable
-from fxtally.jobs.deliveries import merge_delivery
-from fxtally.jobs.history_repair import merge_into_history
+from fxtally.jobs.deliveries import merge_delivery, withdraw_deliveries
+from fxtally.jobs.history_repair import HISTORY_LAYOUT, merge_into_history
 from fxtally.jobs.ledger_extract import LedgerExtract
+from fxtally.jobs.master_data import apply_master_data
 from fxtally.jobs.rate_corrections import RateBook
+from fxtally.model.history import historize
 from fxtally.plans.incremental_sql import MERGE_CUSTOMER_UPDATES_SQL, RESTATE_CORRECTED_RATES_SQL
 from fxtally.plans.inputs import Inputs
 from fxtally.plans.loading_sql import CUSTOMER_TRANSACTIONS_SQL, LOAD_TRANSACTIONS_SQL, MULTI_SOURCE_LOAD_SQL
+from fxtally.plans.operations_sql import PROPAGATE_MASTER_DATA_SQL
 from fxtally.plans.reports_sql import MONTHLY_COUNTRY_REPORT_SQL
-from fxtally.sinks.table import Table, by_month
+from fxtally.reports.monthly import monthly_report
+from fxtally.reports.rates import rate_change_report
+from fxtally.sinks.table import Table
 from fxtally.sources.csv_files import RawTables
 from fxtally.workspace import Scratch
 from tests.support import assert_matches_sql, bag, dying_at_commit, frame
@@ -52,22 +59,44 @@ def test_deliveries_add_up_to_a_full_load_despite_failures_and_repeats(spark, od
         assert_matches_sql(with_doubles(stored), sql, odd_dir)
 
 
-def test_a_late_transaction_rewrites_only_the_months_of_its_neighbours(spark, folder):
-    def merge(*months: int):
-        rows = [(month, dt.date(2022, month, 1), 1, "Alba", Decimal(1)) for month in months]
+def test_a_transaction_rewrites_only_the_partition_of_the_row_that_it_closes(spark, folder):
+    def merge(*days: dt.date | None) -> set[str]:
+        before = table.snapshot().writes
+        rows = [(day and day.month, day, 1, "Alba", Decimal(1)) for day in days]
         with Scratch(spark) as scratch:
             merge_into_history(table, frame(spark, schemas.FINAL_TABLE[:5], rows), scratch)
-        return table.snapshot().writes
-
-    table = Table(spark, folder, by_month("transaction_date"))
-    before, after = merge(1, 2, 3, 7, 8, 9), merge(5)
-    rewritten = {month for month in after if after[month] != before.get(month)}
-    assert rewritten == {"2022-03", "2022-05", "2022-07"}
+        after = table.snapshot().writes
+        return {label for label, writes in before.items() if not set(writes) <= set(after.get(label, []))}
+
+    table = Table(spark, folder, HISTORY_LAYOUT)
+    merge(*(dt.date(2022, month, 1) for month in (1, 2, 3, 7, 8)))
+    assert merge(dt.date(2022, 9, 1)) == {"open"}
+    assert merge(dt.date(2022, 5, 1)) == {"2022-07"}
+    assert merge(None) == {"first"}
     links = table.read().select("transaction_id", F.month("valid_from"), F.month("valid_to"))
-    chain = [(1, None, 2), (2, 2, 3), (3, 3, 5), (5, 5, 7), (7, 7, 8), (8, 8, 9), (9, 9, None)]
+    chain = [(None, None, 1), (1, 1, 2), (2, 2, 3), (3, 3, 5), (5, 5, 7), (7, 7, 8), (8, 8, 9), (9, 9, None)]
     assert bag(links) == bag(chain)
 
 
+def test_random_changes_keep_the_history_equal_to_a_rebuild(spark, folder, either_plan):
+    random, table, current = Random(1), Table(spark, folder, HISTORY_LAYOUT), {}
+    days = [None, dt.date(1970, 1, 1), dt.date(1999, 12, 31), dt.date(2000, 1, 1), dt.date(9999, 12, 31)]
+    days += [dt.date(2022, month, 1) for month in range(1, 7)] * 3
+
+    def facts(transactions) -> DataFrame:
+        return frame(spark, schemas.FINAL_TABLE[:5], [row for rows in transactions for row in rows])
+
+    for size in (900, 150, 150, 150):
+        keys = random.sample([None, *range(1500)], size)
+        gone = [current.pop(key) for key in keys if key in current]
+        for key in keys[size // 4 :]:
+            place = key, random.choice(days), random.choice([None, *range(200)]), "Alba"
+            current[key] = [(*place, random.choice([None, Decimal(1)])) for _ in range(random.choice([1, 1, 3]))]
+        with Scratch(spark) as scratch:
+            merge_into_history(table, facts(current[key] for key in keys[size // 4 :]), scratch, facts(gone))
+        assert bag(table.read()) == bag(historize(facts(current.values()), heavy={}))
+
+
 def test_ledger_extract_follows_cutoffs_and_amendments(spark, folder):
     def ledger(*entries: tuple):
         rows = [
@@ -90,7 +119,7 @@ def test_ledger_extract_follows_cutoffs_and_amendments(spark, folder):
 
 
 def test_customer_changes_can_be_merged_in_any_order(spark, odd_dir, folder):
-    inputs, customers = Inputs(spark, odd_dir), CustomerTable(spark, folder, buckets=3)
+    inputs, customers = Inputs(spark, odd_dir), CustomerTable(spark, folder)
     updates = inputs["customer_updates"]
     customers.merge(updates.where("changed_at >= '2022-12-01'"))
     customers.register(inputs.customers)
@@ -123,3 +152,33 @@ def test_sources_can_be_landed_in_any_order_and_twice(spark, odd_dir, folder):
         job.land("ledger", inputs["ledger_entries"])
     assert bag(job.landed["files"].read()) == bag(inputs["raw_transactions"])
     assert_matches_sql(with_doubles(job.consolidate()), MULTI_SOURCE_LOAD_SQL, odd_dir)
+
+
+def test_withdrawals_add_up_to_a_load_without_those_days_despite_a_failure(spark, odd_dir, folder):
+    raw, days = Inputs(spark, odd_dir).raw, ["2023-05-31", "2022-12-31"]
+    whole, rest = (BatchJob(spark, f"{folder}/{name}", "2023-01-01") for name in ("whole", "rest"))
+    whole.run(raw)
+    rest.run(RawTables(raw.customers, raw.transactions.where(~F.col("load_date").isin(days)), raw.exchange_rates))
+    with dying_at_commit(tables.TRANSACTIONS):
+        withdraw_deliveries(whole.warehouse, raw.transactions, days[:1])
+    for day in days:
+        withdraw_deliveries(whole.warehouse, raw.transactions, [day])
+    for name in (tables.TRANSACTIONS, tables.FINAL_TABLE, tables.MONTHLY_REPORT):
+        assert bag(whole.warehouse[name].read()) == bag(rest.warehouse[name].read())
+
+
+def test_master_data_can_come_in_any_order_and_both_reports_follow(spark, odd_dir, folder):
+    inputs, job = Inputs(spark, odd_dir), BatchJob(spark, folder, "2022-11-25")
+    job.run(inputs.raw)
+    warehouse, updates, corrections = job.warehouse, inputs["customer_updates"], inputs["rate_corrections"]
+    newer = updates.where("changed_at >= '2022-12-01'"), corrections.where("published_at >= '2022-11-21'")
+    with dying_at_commit(tables.CUSTOMERS, after=True):
+        apply_master_data(warehouse, *newer)
+    apply_master_data(warehouse, *newer)
+    apply_master_data(warehouse, updates.exceptAll(newer[0]), corrections.exceptAll(newer[1]))
+
+    final, quotes = warehouse[tables.FINAL_TABLE].read(), warehouse[tables.EXCHANGE_RATES].read()
+    assert_matches_sql(with_doubles(final), PROPAGATE_MASTER_DATA_SQL, odd_dir)
+    assert bag(warehouse.final_rows()) == bag(final)
+    assert bag(warehouse[tables.MONTHLY_REPORT].read()) == bag(monthly_report(final))
+    assert bag(warehouse[tables.RATE_REPORT].read()) == bag(rate_change_report(quotes, "2022-11-25"))

@@ -173,7 +173,7 @@ def test_blocks_follow_the_order_at_the_edges_of_both_ranges(spark, bits):
 def test_repeated_and_dangling_keys_are_found_together(spark):
     facts = frame(spark, "id bigint, kind int", [(1, 7), (2, 7), (2, 8), (None, 9), (3, None)])
     kinds = frame(spark, "kind int", [(7,), (8,), (8,), (10,)])
-    assert bag(key_violations({"id": facts, "kind": kinds}, {"kind": facts})) == bag(
+    assert bag(key_violations(facts, "id", {"kind": kinds})) == bag(
         [("id", 2, "repeated"), ("kind", 8, "repeated"), ("kind", 9, "dangling"), ("kind", None, "dangling")]
     )
 

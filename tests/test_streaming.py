@@ -24,7 +24,7 @@ from fxtally.streaming.enriched import (
 from fxtally.streaming.ingest import FirstArrivals, TopicIngest, TopicMetrics
 from fxtally.streaming.ledger_match import LedgerMatch
 from fxtally.streaming.master_data import LiveCustomers, LiveRateChanges
-from fxtally.streaming.replay import in_any_order, in_order_of
+from fxtally.streaming.replay import in_any_order, in_order_of, replay
 from tests.support import assert_matches_sql, bag, dying_at_commit, frame, settings
 
 
@@ -110,7 +110,7 @@ def test_ledger_match(spark, folder, odd_dir, inputs, topic):
 
 
 def test_customers(spark, folder, odd_dir, inputs):
-    job = LiveCustomers(spark, folder, buckets=2)
+    job = LiveCustomers(spark, folder)
     job.customers.register(inputs.customers)
     result = run_with_a_crash(job, [in_order_of(inputs["customer_updates"], "captured_at")], "customers")
     assert_matches_sql(result, sql.STREAM_CUSTOMER_UPSERT_SQL, odd_dir)
@@ -144,17 +144,54 @@ def test_a_day_closes_once_and_leaves_the_state(spark, folder, static):
     assert bag(job.set_aside.read().select("msg_offset", "reason")) == bag([(3, "early"), (5, "late")])
 
 
-def test_messages_wait_for_a_ledger_that_lags_behind(spark, folder):
-    def entries(*rows: tuple):
-        records = [(key, None, None, None, None, Decimal(5), dt.datetime(2023, 1, day)) for key, day in rows]
-        return frame(spark, schemas.LEDGER_ENTRIES, records)
+def entries(spark, *rows: tuple):
+    """Made-up ledger entries from (id, day of writing) in January 2023."""
+    records = [(key, None, None, None, None, Decimal(5), dt.datetime(2023, 1, day)) for key, day in rows]
+    return frame(spark, schemas.LEDGER_ENTRIES, records)
+
 
+def test_messages_wait_for_a_ledger_that_lags_behind(spark, folder):
     job = LedgerMatch(spark, folder)
-    job.run(*deliver(job, messages(spark, (1, 1, 1), (2, 1, 1), (3, 20, 20)), entries()))
+    job.run(*deliver(job, messages(spark, (1, 1, 1), (2, 1, 1), (3, 20, 20)), entries(spark)))
     assert job.read().isEmpty()
 
-    streams = deliver(job, messages(spark, (4, 21, 21)), entries((1, 2), (9, 10)))
+    streams = deliver(job, messages(spark, (4, 21, 21)), entries(spark, (1, 2), (9, 10)))
     job.run(*streams)
     assert bag(job.read().select("transaction_id", "outcome")) == bag([(1, "confirmed"), (2, "unconfirmed")])
     job.finish(*streams)
     assert bag(job.read().where("transaction_id = 3").select("outcome")) == bag([("unconfirmed",)])
+
+
+def test_rows_far_out_of_order_get_the_right_outcome_and_none_is_lost(spark, folder):
+    def outcomes() -> list[str]:
+        return [row.outcome for row in job.table.read().orderBy("transaction_id").collect()]
+
+    job = LedgerMatch(spark, folder)
+    job.run(*deliver(job, messages(spark, (1, 1, 1), (2, 1, 1), (9, 20, 20)), entries(spark, (3, 2), (8, 20))))
+    assert outcomes() == ["unconfirmed", "unconfirmed", "waiting"]
+
+    # A message and an entry come weeks late, and the entry twice.
+    job.run(*deliver(job, messages(spark, (3, 1, 1), (4, 1, 1)), entries(spark, (1, 1), (1, 2), (2, 5))))
+    assert outcomes() == ["confirmed", "unconfirmed", "confirmed", "unconfirmed", "waiting"]
+
+
+def test_batches_and_state_stay_level_when_the_archive_grows_fourfold(spark, folder, static):
+    class Watched(DailyClose):
+        def _log_batches(self, query, reported):
+            self.batches += [batch for batch in query.recentProgress if batch.stateOperators]
+            return reported
+
+    def peaks(days: int) -> tuple[int, int]:
+        job = Watched(spark, f"{folder}/{days}", static)
+        job.batches = []
+        archive = messages(spark, *((20 * day + n, day, day) for day in range(1, days + 1) for n in range(20)))
+        totals = replay(job, [in_order_of(archive, "received_at")], batch_rows=80)
+        assert bag(totals.select("transaction_count")) == bag([(20,)] * (days - 2))
+        states = [batch.stateOperators[0] for batch in job.batches]
+        held = max(state.numRowsTotal + state.numRowsRemoved for state in states)
+        return max(batch.numInputRows for batch in job.batches), held
+
+    for days in (5, 20):
+        largest_batch, most_state = peaks(days)
+        # One day's messages arrive together, and two days are always open.
+        assert largest_batch <= 80 + 20 and most_state <= largest_batch + 40
