@@ -1,3 +1,3 @@
 """Customer-transaction and exchange-rate analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -54,8 +54,8 @@ def _open(spark: SparkSession, folder: str, rejects: Table, allow_rejects: bool)
 
     staged = rejects.stage(malformed_lines(classified))
     if staged.written_rows and not allow_rejects:
-        example = rejects.read(snapshot=staged).first()
-        raise MalformedCsv(f"{staged.written_rows} lines are malformed, such as in {example.file_name}: {example.line_text:.200}")
+        file_name, _, text = rejects.read(snapshot=staged).first()
+        raise MalformedCsv(f"{staged.written_rows} lines are malformed, such as in {file_name}: {text:.200}")
     _account_for(lines, classified, rejects.read(snapshot=staged))
     rejects.commit(staged)
 

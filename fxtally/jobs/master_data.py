@@ -46,8 +46,9 @@ def apply_master_data(warehouse: Warehouse, updates: DataFrame, corrections: Dat
     rates, lake = scratch.keep(same_day_rates(quotes)), warehouse[tables.TRANSACTIONS]
 
     countries = (rows.select("customer_id", "country") for rows in (customer_table.read(), customers))
-    marked = lookup(lake.read(), scratch.keep(_differing(*countries, ["customer_id"], "moved")), ["customer_id"])
-    marked = lookup(marked, scratch.keep(_differing(warehouse.eur_rates(), rates, CURRENCY_DAY, "rerated")), CURRENCY_DAY)
+    moved = scratch.keep(_differing(*countries, ["customer_id"], "moved"))
+    rerated = scratch.keep(_differing(warehouse.eur_rates(), rates, CURRENCY_DAY, "rerated"))
+    marked = lookup(lookup(lake.read(), moved, ["customer_id"]), rerated, CURRENCY_DAY)
     affected, seen = scratch.keep_measured(
         marked.where("moved OR rerated").select(*schemas.TRANSACTIONS.names), months=F.collect_set(lake.partition_of())
     )

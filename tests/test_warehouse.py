@@ -77,8 +77,8 @@ def test_one_old_id_opens_only_its_own_range(spark, folder):
 
 def test_customer_changes_are_appended_and_folded_in_later(spark, folder):
     def change(number: int, customers: int) -> int:
-        now = dt.datetime(2023, 1, number)
-        before, rows = parquet_files(folder), [(number, key, "update", now, now, "Nord", 1, None) for key in range(customers)]
+        now, before = dt.datetime(2023, 1, number), parquet_files(folder)
+        rows = [(number, key, "update", now, now, "Nord", 1, None) for key in range(customers)]
         table.merge(frame(spark, schemas.CUSTOMER_UPDATES, rows))
         return sum(rows for file, rows in parquet_files(folder).items() if file not in before)
 
@@ -93,7 +93,8 @@ def test_customer_changes_are_appended_and_folded_in_later(spark, folder):
 
 def test_views_and_reports_follow_a_merge(spark, odd_dir, folder):
     raw, is_early = Inputs(spark, odd_dir).raw, F.col("load_date") < "2023-06-01"
-    BatchJob(spark, folder, "2023-01-01").run(RawTables(raw.customers, raw.transactions.where(is_early), raw.exchange_rates))
+    first_load = RawTables(raw.customers, raw.transactions.where(is_early), raw.exchange_rates)
+    BatchJob(spark, folder, "2023-01-01").run(first_load)
     reopened = tables.Warehouse(spark, f"{folder}/")
     merge_delivery(reopened, raw.transactions.where(~is_early), run=2)
     assert bag(spark.table(tables.FINAL_TABLE).drop("closed_in")) == bag(Inputs(spark, odd_dir).final_table)

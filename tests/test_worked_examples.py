@@ -42,12 +42,18 @@ def test_validation_counts_each_rule_by_itself(run):
     found = run(
         "validate_tables",
         raw_customers=[customer(1), customer(None, "  "), customer(2, None), customer(3, "\t")],
-        raw_transactions=[payment(1), payment(None, "2023-02-30", None, "OUT", "eur", "1e3"), *[payment(2, kind=None)] * 2],
+        raw_transactions=[
+            payment(1),
+            payment(None, "2023-02-30", None, "OUT", "eur", "1e3"),
+            *[payment(2, kind=None)] * 2,
+        ],
         raw_exchange_rates=quotes(("GBP", "2023-01-01", "1"), ("EUR", "2023-01-02", "0"), ("USD", "soon", None)),
     )
     failed = {
         ("raw_customers", 4): {"null_key": 1, "missing_country": 2},
-        ("raw_transactions", 4): dict(null_key=1, bad_date=1, bad_number=1, null_customer=1, unknown_type=3, unknown_currency=1),
+        ("raw_transactions", 4): dict(
+            null_key=1, bad_date=1, bad_number=1, null_customer=1, unknown_type=3, unknown_currency=1
+        ),
         ("raw_exchange_rates", 3): dict(null_key=0, bad_date=1, bad_number=1, nonpositive_rate=1, missing_base_rate=1),
     }
     assert found == bag([(name, rule, size, n) for (name, size), rules in failed.items() for rule, n in rules.items()])
@@ -55,7 +61,11 @@ def test_validation_counts_each_rule_by_itself(run):
 
 def test_quarantine_keeps_the_original_text_and_names_all_reasons(run):
     twice, hopeless = payment(2, " 2023-01-01 ", amount="1,5"), payment(None, "", None, "In", None, None)
-    found = run("quarantine_transactions", raw_transactions=[payment(1), twice, twice, hopeless], raw_exchange_rates=euro_on("x"))
+    found = run(
+        "quarantine_transactions",
+        raw_transactions=[payment(1), twice, twice, hopeless],
+        raw_exchange_rates=euro_on("x"),
+    )
     everything = "null_key,bad_date,bad_number,null_customer,unknown_type,unknown_currency"
     assert found == bag([(*twice, "bad_number"), (*twice, "bad_number"), (*hopeless, everything)])
 
@@ -67,10 +77,20 @@ def test_duplicate_keys_compare_untyped_values_and_ignore_the_load_date(run):
 
 
 def test_only_outgoing_payments_from_listed_countries_can_be_violations(run):
-    rows = [payment(1, kind="out", currency="GBP"), payment(2, kind="out", currency="gbp"), payment(3, kind="out", currency=None)]
-    rows += [payment(4), payment(5, kind="OUT"), *(payment(6 + n, customer=who, kind="out") for n, who in enumerate([2, 9, None]))]
+    rows = [
+        payment(1, kind="out", currency="GBP"),
+        payment(2, kind="out", currency="gbp"),
+        payment(3, kind="out", currency=None),
+    ]
+    rows += [
+        payment(4),
+        payment(5, kind="OUT"),
+        *(payment(6 + n, customer=who, kind="out") for n, who in enumerate([2, 9, None])),
+    ]
     listed = [customer(1), customer(2, "alba"), customer(None)]
-    found = run("country_currency_violations", raw_transactions=rows, raw_customers=listed, country_currencies=[("Alba", "GBP")])
+    found = run(
+        "country_currency_violations", raw_transactions=rows, raw_customers=listed, country_currencies=[("Alba", "GBP")]
+    )
     assert found == bag([(key, day("2023-01-01"), 1, "Alba", code, "GBP", 10) for key, code in ((2, "gbp"), (3, None))])
 
 
@@ -82,8 +102,18 @@ def test_validity_intervals_are_gapless_and_may_be_empty(run):
 
 
 def test_evolution_includes_both_ends_and_starts_at_the_first_usable_quote(run):
-    dollars = [("USD", "2022-12-31", "9"), ("USD", "2023-01-01", "2"), ("USD", "2023-01-16", "2.5"), ("USD", "2023-01-17", "9")]
-    yen = [("JPY", "2023-01-01", "0"), ("JPY", "2023-01-03", "200"), ("JPY", "2023-01-03", "7"), ("JPY", "2023-01-09", "150")]
+    dollars = [
+        ("USD", "2022-12-31", "9"),
+        ("USD", "2023-01-01", "2"),
+        ("USD", "2023-01-16", "2.5"),
+        ("USD", "2023-01-17", "9"),
+    ]
+    yen = [
+        ("JPY", "2023-01-01", "0"),
+        ("JPY", "2023-01-03", "200"),
+        ("JPY", "2023-01-03", "7"),
+        ("JPY", "2023-01-09", "150"),
+    ]
     assert run("exchange_rate_evolution", raw_exchange_rates=quotes(*dollars, *yen)) == bag(
         [
             ("USD", day("2023-01-01"), 2, day("2023-01-01"), 2, 0),
@@ -110,17 +140,41 @@ def test_reconciliation_starts_with_the_ledger_and_compares_numbers_exactly(run)
     def entry(key, who=1, amount="10.00"):
         return key, day("2023-01-01"), who, "in", "EUR", Decimal(amount), moment("2023-01-02")
 
-    files = [payment(1), payment(2, amount="10.001"), payment(3), payment(4, "2022-12-31"), payment(5, None), payment(None)]
-    assert run("reconcile_ledger", raw_transactions=files, ledger_entries=[entry(1), entry(2, None), entry(6, amount="7")]) == bag(
-        [(2, "different", "customer_id,amount", 10.001, 10), (3, "missing_in_ledger", None, 10, None), (6, "missing_in_files", None, None, 7)]
+    files = [
+        payment(1),
+        payment(2, amount="10.001"),
+        payment(3),
+        payment(4, "2022-12-31"),
+        payment(5, None),
+        payment(None),
+    ]
+    ledger = [entry(1), entry(2, None), entry(6, amount="7")]
+    assert run("reconcile_ledger", raw_transactions=files, ledger_entries=ledger) == bag(
+        [
+            (2, "different", "customer_id,amount", 10.001, 10),
+            (3, "missing_in_ledger", None, 10, None),
+            (6, "missing_in_files", None, None, 7),
+        ]
     )
 
 
 def test_one_misfit_widens_an_inferred_type_and_malformed_lines_do_not(run):
     # The last line is corrupted for the test.
-    lines = ['a,"b,c",d,e,f,g', " +1 ,1,2023-01-01,2023-01-01,2023-02-30,", f'"",{2**63},,2023-01-01T23:59:59,1,""', "x,x,x"]
+    lines = [
+        'a,"b,c",d,e,f,g',
+        " +1 ,1,2023-01-01,2023-01-01,2023-02-30,",
+        f'"",{2**63},,2023-01-01T23:59:59,1,""',
+        "x,x,x",
+    ]
     found = run("csv_schema_inference", landing_lines=[("f", number, line) for number, line in enumerate(lines)])
-    columns = [("a", "bigint", 1), ("b,c", "double", 2), ("d", "date", 1), ("e", "timestamp", 2), ("f", "string", 2), ("g", "string", 0)]
+    columns = [
+        ("a", "bigint", 1),
+        ("b,c", "double", 2),
+        ("d", "date", 1),
+        ("e", "timestamp", 2),
+        ("f", "string", 2),
+        ("g", "string", 0),
+    ]
     assert found == bag([("f", number, *column) for number, column in enumerate(columns, 1)])
 
 
@@ -142,19 +196,33 @@ def test_the_ten_largest_customers_share_the_turnover_of_all(run):
     rows = [payment(who, customer=who, amount="5") for who in range(1, 13)]
     rows += [payment(20, customer=12, kind="out", amount="40"), payment(21, customer=None), payment(22, amount=None)]
     found = run("largest_customers", raw_transactions=rows, raw_exchange_rates=euro_on("2023-01-01"))
-    assert found == bag([("2023-01", None, 1, 12, 2, 45, 0.45), *(("2023-01", None, who + 1, who, 1, 5, 0.05) for who in range(1, 10))])
+    assert found == bag(
+        [("2023-01", None, 1, 12, 2, 45, 0.45), *(("2023-01", None, who + 1, who, 1, 5, 0.05) for who in range(1, 10))]
+    )
 
 
 def test_a_balance_counts_unconverted_amounts_as_nothing(run):
-    rows = [payment(1), payment(2, currency="XXX"), payment(3, "2023-01-02"), payment(4, "2023-01-03", kind="out", amount="25")]
-    found = run("running_balance", raw_transactions=[*rows, payment(5, None)], raw_exchange_rates=euro_on("2023-01-01", "2023-01-03"))
-    assert found == bag([(1, day("2023-01-01"), 10, 1, 10), (1, day("2023-01-02"), 0, 1, 10), (1, day("2023-01-03"), -25, 0, -15)])
+    rows = [
+        payment(1),
+        payment(2, currency="XXX"),
+        payment(3, "2023-01-02"),
+        payment(4, "2023-01-03", kind="out", amount="25"),
+    ]
+    found = run(
+        "running_balance",
+        raw_transactions=[*rows, payment(5, None)],
+        raw_exchange_rates=euro_on("2023-01-01", "2023-01-03"),
+    )
+    assert found == bag(
+        [(1, day("2023-01-01"), 10, 1, 10), (1, day("2023-01-02"), 0, 1, 10), (1, day("2023-01-03"), -25, 0, -15)]
+    )
 
 
 def test_last_activity_lists_customers_who_never_paid(run):
     rows = [payment(1, "2023-06-01"), payment(9, "2023-06-21"), payment(3, "2023-07-02"), payment(2, "2023-07-02")]
     rows += [payment(4, "2023-06-20", 2), payment(5, None, 3), payment(6, customer=99)]
-    assert run("customer_last_activity", raw_transactions=rows, raw_customers=[customer(who) for who in (1, 2, 3, None)]) == bag(
+    listed = [customer(who) for who in (1, 2, 3, None)]
+    assert run("customer_last_activity", raw_transactions=rows, raw_customers=listed) == bag(
         [
             (1, "Alba", 4, day("2023-06-01"), day("2023-07-02"), 3, 20, -2),
             (2, "Alba", 1, day("2023-06-20"), day("2023-06-20"), 4, None, 10),
@@ -176,12 +244,23 @@ def test_the_historic_country_is_the_one_at_the_end_of_the_day(run):
         raw_exchange_rates=euro_on(*days),
         customer_updates=[*changes, change(3, "delete", "2023-01-04", None)],
     )
-    assert found == bag([("2023-01", "Alba", 1, 1, 10), ("2023-01", "Nord", 1, 2, 20), ("2023-01", None, 1, 1, 10), (None, None, 1, 1, None)])
+    assert found == bag(
+        [
+            ("2023-01", "Alba", 1, 1, 10),
+            ("2023-01", "Nord", 1, 2, 20),
+            ("2023-01", None, 1, 1, 10),
+            (None, None, 1, 1, None),
+        ]
+    )
 
 
 def test_rounding_loses_a_weak_currency_altogether(run):
     rates = quotes(("EUR", "2023-01-01", "1.2"), ("JPY", "2023-01-01", "160"), ("WEAK", "2023-01-01", "30000"))
-    rows = [payment(1), payment(2, kind="out", currency="JPY", amount="1000"), payment(3, currency="WEAK", amount="-50000")]
+    rows = [
+        payment(1),
+        payment(2, kind="out", currency="JPY", amount="1000"),
+        payment(3, currency="WEAK", amount="-50000"),
+    ]
     rows += [payment(4, currency="WEAK", amount="0"), payment(5, amount=None), payment(6, "2023-01-02")]
     assert run("rate_rounding_loss", raw_transactions=rows, raw_exchange_rates=rates) == bag(
         [("2023-01", "EUR", 1, 10, 10, 0), ("2023-01", "JPY", 1, 7.5, 8, 0), ("2023-01", "WEAK", 2, 2, 0, 1)]
@@ -191,15 +270,23 @@ def test_rounding_loses_a_weak_currency_altogether(run):
 def test_constant_currency_needs_a_rate_on_both_days(run):
     fixed = [("EUR", "2023-01-01", "1.2"), ("USD", "2023-01-01", "1.5")]
     actual = [("EUR", "2023-02-01", "1.1"), ("USD", "2023-02-01", "1"), ("JPY", "2023-02-01", "100")]
-    rows = [payment(number, "2023-02-01", kind="out", currency=code) for number, code in enumerate(["EUR", "USD", "JPY"])]
-    found = run("constant_currency_report", raw_transactions=rows, raw_customers=[customer(1)], raw_exchange_rates=quotes(*fixed, *actual))
+    rows = [
+        payment(number, "2023-02-01", kind="out", currency=code) for number, code in enumerate(["EUR", "USD", "JPY"])
+    ]
+    found = run(
+        "constant_currency_report",
+        raw_transactions=rows,
+        raw_customers=[customer(1)],
+        raw_exchange_rates=quotes(*fixed, *actual),
+    )
     assert found == bag([("2023-02", "Alba", 2, 21, 18)])
 
 
 def test_country_spellings_are_repaired_but_accents_matter(run):
     spellings = ["São Verro", "  SÃO   verro ", "Sao Verro", "Alba", " ", None]
     listed = [("São Verro", "EUR"), ("Alba", "GBP"), ("ALBA", "USD")]
-    assert run("standardize_countries", raw_customers=[customer(*each) for each in enumerate(spellings)], country_currencies=listed) == bag(
+    rows = [customer(*each) for each in enumerate(spellings)]
+    assert run("standardize_countries", raw_customers=rows, country_currencies=listed) == bag(
         [
             (0, spellings[0], "São Verro", "EUR", "exact"),
             (1, spellings[1], "São Verro", "EUR", "repaired"),
