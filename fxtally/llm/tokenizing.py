@@ -23,7 +23,7 @@ _CACHE_BYTES = 32 << 20
 _PIECES_PER_CALL = 4096
 # The first UTF-8 bytes of all white space characters beyond ASCII.
 _WIDE_BLANK_STARTS = b"\xc2\xe1\xe2\xe3"
-_PROBE = "It's one of the  12,345 tests.\nNext\n\nline \n of 'text'; é  ß\t x !\n? e ́ end \n"
+_PROBE = "It's one of the  12,345 tests.\nNext\n\nline \n of 'text'; é\u00a0 ß\t x !\n? e \u0301 end \n"
 
 
 @dataclass(frozen=True)

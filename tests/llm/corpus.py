@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "ONE",
     "Émile ÉMILE İstanbul straße",
     "émile ÉMILE İstanbul straße",
-    "no break wide\x1cseparator\x85next\x00nul",
+    "no\u00a0break\u2003wide\x1cseparator\x85next\x00nul",
     "  two  spaces \n and\n\n\nlines\r\n ",
-    "漢字 🙂 é ΟΔΟΣ",
+    "漢字 🙂 e\u0301 ΟΔΟΣ",
     "it's a  <|endoftext|> b<|endoftext|>\n <|startoftext|>",
 ]
 # Names that the operators use for their own columns and results.

@@ -81,7 +81,9 @@ def test_the_labelled_sample_is_bounded_and_repeatable(spark):
     sample = labelled_sample(docs, labels, "toxic", 25).collect()
     assert bag(labelled_sample(docs.repartition(7), labels, "toxic", 25)) == bag(sample)
     assert len(sample) == 25
-    assert all((row.text, row.label) == (min(f"text {n}" for n in range(row.doc_id, 90, 60)), row.doc_id < 50) for row in sample)
+    for row in sample:
+        assert row.text == min(f"text {number}" for number in range(row.doc_id, 90, 60))
+        assert row.label == (row.doc_id < 50)
 
 
 def junk(random: Random) -> str:
@@ -124,7 +126,8 @@ def test_quality_of_odd_rows(spark, quality):
     docs = with_clashing_columns(documents(spark, [*good, good[2], *bad]))
     assert quality.score(docs).columns == [*docs.columns, "text_score", "metadata_score"]
     assert bag(quality.keep_good(docs).select("doc_id", "score")) == bag([(each, "own") for each in (None, 1, 2, 2)])
-    assert quality.score(documents(spark, list(enumerate(ODD_TEXTS)))).where("score BETWEEN 0 AND 1").count() == len(ODD_TEXTS)
+    odd = quality.score(documents(spark, list(enumerate(ODD_TEXTS))))
+    assert odd.where("score BETWEEN 0 AND 1").count() == len(ODD_TEXTS)
     assert train_quality_model(docs.limit(0), frame(spark, LABELS, [(1, 1, 0)])).score(docs.limit(0)).count() == 0
 
 

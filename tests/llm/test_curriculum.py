@@ -52,7 +52,8 @@ def test_cutting_the_last_document_meets_the_target_with_odd_rows(spark, either_
     docs = with_clashing_columns(documents(spark, [*rows, rows[-1]]))
     mix = plan_curriculum(docs, FIVE_TWO_ONE, 1.5, 2, whole_documents=False)
     assert bag(mix.plan.select("doc_id", "size")) == bag([(row[0], len(words_of(row[1]))) for row in rows])
-    assert all(round(target) == taken for _, target, taken in mix.plan.groupBy("source", "target").sum("taken").collect())
+    sources = mix.plan.groupBy("source", "target").sum("taken").collect()
+    assert all(round(target) == taken for _, target, taken in sources)
 
     ordered, taken, texts = mix.in_training_order(), Counter(), {row[0]: row[1] for row in rows}
     assert ordered.columns == docs.columns
@@ -67,10 +68,11 @@ def test_reruns_agree_under_any_partitioning_and_the_seed_matters(spark):
     docs = documents(spark, [(number, prose(random, number % 17), f"s{number % 40}") for number in range(400)])
 
     def order(rows, **options) -> list[int]:
-        return [row.doc_id for row in plan_curriculum(rows, FIVE_TWO_ONE, 1.5, 2, **options).in_training_order().collect()]
+        mix = plan_curriculum(rows, FIVE_TWO_ONE, 1.5, 2, **options)
+        return [row.doc_id for row in mix.in_training_order().collect()]
 
     first = order(docs)
-    with settings(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.enabled": "false"}):
         assert order(docs.repartition(5)) == first
     assert order(docs, seed=1) != first
 

@@ -21,7 +21,8 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     smallest = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(each, int(links), smallest[each], each == smallest[each]) for each, links in zip(ids.tolist(), linked.sum(1))]
+    counted = zip(ids.tolist(), linked.sum(axis=1).tolist())
+    return [(each, links, smallest[each], each == smallest[each]) for each, links in counted]
 
 
 def test_reaches_its_recall_with_few_cells_and_links_nothing_below_the_threshold(spark):

@@ -42,7 +42,8 @@ def test_exchange_finds_the_parts_of_speech(spark):
     assert sorted(sorted(set(classes_of(model, part))) for part in GRAMMAR) == [[1], [2], [3], [4]]
 
     text = sentences(random, 8)
-    fluent, backwards = model.score(documents(spark, [(1, text), (2, " ".join(text.split()[::-1]))])).sort("doc_id").collect()
+    both_ways = documents(spark, [(1, text), (2, " ".join(text.split()[::-1]))])
+    fluent, backwards = model.score(both_ways).sort("doc_id").collect()
     assert fluent.base_score == pytest.approx(backwards.base_score)
     assert backwards.score < fluent.base_score < fluent.score
     assert fluent.perplexity < 3.5

@@ -28,7 +28,7 @@ def pages(count: int, seed: int = 1) -> list[tuple]:
 
     def line() -> str:
         core = f"{random.choice(['Line', 'LINE', 'É', 'é'])} {int(random.paretovariate(0.6))}"
-        return random.choice([core, core, f" \t{core}\r", f" {core}", "", " "])
+        return random.choice([core, core, f" \t{core}\r", f"\u00a0{core}", "", " "])
 
     return [(number, "\n".join(line() for _ in range(random.randrange(1, 12)))) for number in range(count)]
 

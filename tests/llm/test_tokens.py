@@ -19,7 +19,7 @@ from tests import support
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose, with_clashing_columns
 
 WORD_BPE = "word_bpe_49k.json"
-AWKWARD = [*" \n\t\r\x0b\x1c\x85   　aZ9.'<éΣ́漢", "  ", "'s", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2028\u3000aZ9.'<éΣ\u0301漢", "  ", "'s", "the", "<|endoftext|>"]
 
 
 def encoded(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
