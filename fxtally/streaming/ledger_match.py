@@ -86,7 +86,7 @@ class LedgerMatch(StreamJob):
                     reopened.append(UNCONFIRMED)
                 reached = booked["newest"] - 3600 * self.disorder_hours
                 clock = reached if clock is None else max(clock, reached)
-            messages = batch.where("updated_at IS NULL").select(*_MESSAGE)
+            messages = batch.where("msg_offset IS NOT NULL").select(*_MESSAGE)
             outcomes = self._judged(messages.union(self.table.read(reopened).select(*_MESSAGE)), clock, scratch)
             self.table.commit(self.table.stage(outcomes, reopened, batch=batch_id, clock=clock))
 
