@@ -48,11 +48,11 @@ def components_within_groups(members: DataFrame, test: Test, scratch: Scratch) -
     if not seen["n"]:
         return components
 
-    split = with_component(members.join(large.select("group"), "group"), components)
-    mixed, seen = scratch.keep_measured(_groups_with_strays(split), n=F.count("*"))
+    mixed, seen = scratch.keep_measured(_groups_with_strays(with_component(members, components)), n=F.count("*"))
     if not seen["n"]:
         return components
-    more, seen = scratch.keep_measured(_links(split.join(mixed, "group"), _stray_tiles(), test), n=F.count("*"))
+    rest = with_component(members.join(mixed, "group"), components)
+    more, seen = scratch.keep_measured(_links(rest, _stray_tiles(), test), n=F.count("*"))
     if not seen["n"]:
         return components
     return connected_components(components.toDF("node", "parent").union(more), scratch)
@@ -62,15 +62,16 @@ def _blocks(rows: Column, size: Column, block_rows: int) -> Column:
     return F.ceil(F.greatest(rows / block_rows, size / _BLOCK_BYTES))
 
 
-def _groups_with_strays(split: DataFrame) -> DataFrame:
-    parts = split.groupBy("group", "component").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+def _groups_with_strays(members: DataFrame) -> DataFrame:
+    """The groups that were cut into blocks and still hold several components."""
+    parts = members.groupBy("group", "component").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
     groups = parts.groupBy("group").agg(
         F.max(F.struct("rows", "bytes", "component")).alias("core"),
         F.sum("rows").alias("rows"),
         F.sum("bytes").alias("bytes"),
     )
     strays = F.col("rows") - F.col("core.rows"), F.col("bytes") - F.col("core.bytes")
-    return groups.where(strays[0] > 0).select(
+    return groups.where((strays[0] > 0) & (_blocks(F.col("rows"), F.col("bytes"), _BLOCK_ROWS) > 1)).select(
         "group",
         F.col("core.component").alias("core"),
         _blocks(F.col("core.rows"), F.col("core.bytes"), _STRAY_BLOCK_ROWS).alias("core_blocks"),
