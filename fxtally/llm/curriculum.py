@@ -88,12 +88,11 @@ def plan_curriculum(
         weighted = scratch.keep(_with_schedule(totals, schedules, scratch))
         sources = _with_target(weighted, budget * (seen["words"] or 0), max_epochs)
         queued = members_of(sources, _shuffled(sized.drop("count"), seed), ["origin"], "rows")
-        draws = _draws(_total_demand(sources, len(shapes[0])), max_epochs, whole_documents)
-        taken = F.aggregate("draws", F.lit(0).cast("long"), lambda words, draw: words + draw["words"])
-        plan = queued.select(
-            "key", "key.doc_id", "origin.source", "size", "source_size", "target", draws.alias("draws")
-        )
-        return Curriculum(docs, materialize(plan.withColumn("taken", taken)), (seen["copies"] or 0) > 1)
+        takes = [_take(epoch, whole_documents) for epoch in range(max_epochs)]
+        taken = sum(F.greatest(words, F.lit(0)) for _, words in takes).alias("taken")
+        draws = _draws(takes, _total_demand(sources, len(shapes[0])), len(shapes[0])).alias("draws")
+        plan = queued.select("key", "key.doc_id", "origin.source", "size", "source_size", "target", draws, taken)
+        return Curriculum(docs, materialize(plan), (seen["copies"] or 0) > 1)
 
 
 def _curve(weights: Schedule) -> Column:
@@ -145,27 +144,30 @@ def _shuffled(sized: DataFrame, seed: int) -> DataFrame:
     return with_sum_before(blocks, "size", ["origin"], ["lot", "key"], "before")
 
 
-def _draws(total: Column, max_epochs: int, whole_documents: bool) -> Column:
-    size = F.col("size")
+def _take(epoch: int, whole_documents: bool) -> tuple[Column, Column]:
+    """How many words its source has given when a document's turn comes, and how many it takes, if any."""
+    size, start = F.col("size"), epoch * F.col("source_size") + F.col("before")
+    words = F.least(size, F.round("target").cast("long") - start)
+    return start, F.when(2 * words >= size, size).otherwise(0) if whole_documents else words
+
+
+def _draws(takes: list[tuple[Column, Column]], total: Column, moments: int) -> Column:
+    """Epochs and moments are spelled out, because Spark would interpret a lambda instead of compiling it."""
 
-    def draw(epoch: Column) -> Column:
-        start = epoch * F.col("source_size") + F.col("before")
-        words = F.least(size, F.round("target").cast("long") - start)
-        if whole_documents:
-            words = F.when(2 * words >= size, size)
+    def draw(epoch: int, start: Column, words: Column) -> Column:
         share = F.least(F.try_divide(start + words / 2, "target"), F.lit(1.0))
-        position = _demand_until(total, *_moment_of(F.col("curve"), share))
-        return F.struct(epoch.alias("epoch"), words.alias("words"), position.alias("position"))
+        position = _demand_until(total, *_moment_of(F.col("curve"), moments, share))
+        return F.struct(F.lit(epoch).alias("epoch"), words.alias("words"), position.alias("position"))
 
-    epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
-    return F.filter(F.transform(epochs, draw), lambda drawn: drawn["words"] > 0)
+    epochs_in_use = sum((words > 0).cast("int") for _, words in takes)
+    return F.slice(F.array(*(draw(epoch, *take) for epoch, take in enumerate(takes))), 1, epochs_in_use)
 
 
-def _moment_of(curve: Column, share: Column) -> tuple[Column, Column]:
+def _moment_of(curve: Column, moments: int, share: Column) -> tuple[Column, Column]:
     """When ``share`` of the area is reached: a stretch of the schedule, and how far into it."""
     areas, weights = curve["areas"], curve["weights"]
-    area = share * F.element_at(areas, -1)
-    stretch = F.greatest(F.size(F.filter(areas, lambda passed: passed < area)) - 1, F.lit(0))
+    area = share * areas[moments - 1]
+    stretch = sum(((areas[passed] < area).cast("int") for passed in range(1, moments - 1)), F.lit(0))
     rest, weight = area - areas[stretch], weights[stretch]
     # The root of weight * x + slope * x^2 / 2 = rest, in the form that also holds for a slope of zero.
     square = weight * weight + 2 * (weights[stretch + 1] - weight) * rest
