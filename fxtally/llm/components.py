@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from fxtally.workspace import Scratch
 
+_LINKS_PER_TASK = 1 << 18
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node that has a smaller one.
@@ -15,16 +17,20 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     them and then replaces every parent by its own smallest one (the small-star and large-star steps
     of Kiveris et al., 2014), so paths halve until only stars are left. Each pass is written out.
     """
-    changed = F.lit(True)
+    changed, tasks, cores = F.lit(True), None, links.sparkSession.sparkContext.defaultParallelism
     while True:
         parents = F.sort_array(F.collect_set("parent")).alias("parents")
+        grouped = links.groupBy("node").agg(parents, F.max(changed).alias("changed"))
         nodes, seen = scratch.keep_measured(
-            links.groupBy("node").agg(parents, F.max(changed).alias("changed")),
+            grouped.coalesce(tasks) if tasks else grouped,
+            links=F.sum(F.size("parents")),
             unsettled=F.count_if(F.col("changed") | (F.size("parents") > 1)),
         )
         smallest = F.col("parents")[0]
         if not seen["unsettled"]:
             return nodes.select("node", smallest.alias("component"))
+        # Links never become more, and they are far fewer than the rows that the session is sized for.
+        tasks = max(seen["links"] // _LINKS_PER_TASK + 1, cores)
         others = F.array_append(F.slice("parents", 2, F.size("parents")), F.col("node"))
         tied = nodes.select(
             F.explode(others).alias("node"), smallest.alias("parent"), (F.size("parents") > 1).alias("retied")
