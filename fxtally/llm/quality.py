@@ -6,8 +6,9 @@ calibrated on real labels that they were not fitted on, and so is the rule that
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from math import ceil, log
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxtally.llm.batches import Batches, as_matrix, chunks, map_batches, map_chunks, matrix_rows, ship_library
+from fxtally.llm.batches import as_matrix, chunks, map_chunks, matrix_rows, ship_library
 from fxtally.llm.columns import doc_id, whole_text
 from fxtally.llm.labelled import labelled_sample
 from fxtally.llm.logistic import Linear, fit_dense, sigmoid
@@ -27,6 +28,8 @@ _SCORES = ("text_score", "metadata_score", "score")
 _DESCRIBED = "doc_id long, lot long, n_words long, text_view array<float>, metadata_view array<float>"
 _FOLDS = 3
 _PSEUDO_LABEL_IMPORTANCE = 0.25
+# Drawn on top of twice a quota, so that chance does not leave a small quota unfilled.
+_SPARE_LOTS = 50
 
 
 @dataclass(frozen=True)
@@ -98,9 +101,8 @@ def train_quality_model(
         good_share = (pc.sum(known["label"]).as_py() + 1) / (len(known) + 2)
         fits, taught = [_fit_view(view, known, known[:0]) for view in _VIEWS], []
         for number in range(1, rounds + 1):
-            judge = partial(_judge, [model for model, _ in fits], known["lot"].to_numpy(), confidence)
-            verdicts = scratch.keep(map_batches(described, judge, "lot long, pupil int, label int").distinct())
-            lessons = _lessons(described, verdicts, number * pseudo_labels_per_round, good_share)
+            offers = _offers(described, [model for model, _ in fits], known["lot"].to_numpy(), confidence)
+            lessons = _lessons(offers, number * pseudo_labels_per_round, good_share)
             fits = [_fit_view(view, known, lesson) for view, lesson in zip(_VIEWS, lessons)]
             taught.append(tuple(map(len, lessons)))
 
@@ -138,26 +140,35 @@ def _fit_view(view: str, known: pa.Table, lesson: pa.Table) -> tuple[Linear, np.
     return calibrated, scale.logits(unseen[fold >= 0])
 
 
-def _judge(models: list[Linear], labelled_lots: np.ndarray, confidence: float, batches: Batches) -> Batches:
-    """The label that one view can offer to the other, the ``pupil``, for each document that has one."""
+def _offers(described: DataFrame, models: list[Linear], labelled_lots: np.ndarray, confidence: float) -> DataFrame:
+    """The ``label`` that one view can offer to the other, the ``pupil``, for each document that has one."""
     sure = log(confidence / (1 - confidence))
-    for batch in batches:
-        lots = batch["lot"].to_numpy()
-        is_unlabelled = ~np.isin(lots, labelled_lots)
-        logits = [model.logits(as_matrix(batch[view])) for model, view in zip(models, _VIEWS)]
-        for pupil, (own, teachers) in enumerate(zip(logits, reversed(logits))):
-            offered = is_unlabelled & (np.abs(teachers) >= sure) & (own * np.sign(teachers) > -sure)
-            labels = (teachers[offered] > 0).astype(np.int32)
-            yield pa.record_batch({"lot": lots[offered], "pupil": np.full_like(labels, pupil), "label": labels})
-
-
-def _lessons(described: DataFrame, verdicts: DataFrame, size: int, good_share: float) -> list[pa.Table]:
-    """For each view, about ``size`` pseudo-labelled examples at most, drawn by lot from those offered."""
-    quotas = [
-        verdicts.where(f"pupil = {pupil} AND label = {label}").orderBy("lot").limit(ceil(size * share))
-        for pupil in range(len(_VIEWS))
-        for label, share in enumerate((1 - good_share, good_share))
-    ]
-    chosen = described.select("lot", *_VIEWS).join(F.broadcast(reduce(DataFrame.union, quotas)), "lot")
-    examples = chosen.distinct().toArrow().sort_by("lot")
-    return [examples.filter(pc.field("pupil") == pupil) for pupil in range(len(_VIEWS))]
+
+    @F.arrow_udf("array<int>")
+    def offered_labels(lots: pa.Array, text: pa.Array, metadata: pa.Array) -> pa.Array:
+        own = np.column_stack([model.logits(as_matrix(view)) for model, view in zip(models, (text, metadata))])
+        teachers, is_unlabelled = own[:, ::-1], ~np.isin(lots.to_numpy(), labelled_lots)
+        is_offered = is_unlabelled[:, None] & (np.abs(teachers) >= sure) & (own * np.sign(teachers) > -sure)
+        return matrix_rows(np.where(is_offered, teachers > 0, -1).astype(np.int32))
+
+    offered = F.posexplode(offered_labels("lot", *_VIEWS)).alias("pupil", "label")
+    return described.select("lot", *_VIEWS, offered).where("label >= 0")
+
+
+def _lessons(offers: DataFrame, size: int, good_share: float) -> list[pa.Table]:
+    """For each view, about ``size`` pseudo-labelled examples at most: the offers with the lowest lots.
+
+    Lots are spread evenly, so the number of offers tells below which lot about twice a quota of them lie.
+    Only those leave their task, however many tasks there are.
+    """
+    quotas, pupils = [ceil(size * (1 - good_share)), ceil(size * good_share)], range(len(_VIEWS))
+    kinds = [(F.expr(f"pupil = {pupil} AND label = {label}"), quotas[label]) for pupil in pupils for label in (0, 1)]
+    counts = offers.agg(*(F.approx_count_distinct(F.when(kind, F.col("lot"))) for kind, _ in kinds)).first()
+    share_below = F.col("lot") / 2.0**64 + 0.5
+    are_low = (kind & (share_below * count <= 2 * quota + _SPARE_LOTS) for (kind, quota), count in zip(kinds, counts))
+    drawn = offers.where(reduce(or_, are_low)).dropDuplicates(["lot", "pupil"]).toArrow().sort_by("lot")
+
+    def lowest(pupil: int, label: int) -> pa.Table:
+        return drawn.filter((pc.field("pupil") == pupil) & (pc.field("label") == label))[: quotas[label]]
+
+    return [pa.concat_tables([lowest(pupil, 0), lowest(pupil, 1)]) for pupil in pupils]
