@@ -19,6 +19,7 @@ from fxtally.llm.batches import Batches, as_matrix, map_batches, matrix_rows, su
 from fxtally.llm.components import connected_components, local_components, with_component
 from fxtally.llm.multi_index import MultiIndex, fitted_to, in_parts, unit_rows
 from fxtally.llm.prefix_sums import shuffle_partitions
+from fxtally.llm.sampling import draw
 from fxtally.operators.lookup import members_of
 from fxtally.workspace import Scratch, materialize
 
@@ -76,10 +77,11 @@ def find_similar_vectors(
     with Scratch(embeddings.sparkSession) as scratch:
         distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("rows"))
         vectors = scratch.keep(distinct.withColumn("width", F.size("embedding")))
-        largest = vectors.groupBy("label", "width").count().agg(F.max(F.struct("count", "width"))).first()[0]
+        kinds = vectors.groupBy("label", "width").count()
+        total, largest = kinds.agg(F.sum("count"), F.max(F.struct("count", "width"))).first()
         measures = ()
         if largest:
-            index, probes, recall = _fit(vectors, largest["count"], largest["width"], min_cosine, settings)
+            index, probes, recall = _fit(vectors, total, largest["count"], largest["width"], min_cosine, settings)
             found = scratch.keep(_search(vectors, index, probes, min_cosine, settings.tile_rows, scratch))
             result = result.union(_per_row(usable, vectors, found, scratch))
             measures = index.cells, probes, recall
@@ -99,7 +101,7 @@ def _fingerprint() -> list[Column]:
 
 
 def _fit(
-    vectors: DataFrame, largest_label: int, width: int, min_cosine: float, settings: IndexSettings
+    vectors: DataFrame, total: int, largest_label: int, width: int, min_cosine: float, settings: IndexSettings
 ) -> tuple[MultiIndex, int, float | None]:
     """Fit the codebooks and find the number of cells to visit.
 
@@ -108,7 +110,8 @@ def _fit(
     """
     random = np.random.default_rng(settings.seed)
     described = vectors.select("node", F.xxhash64("label", "width").alias("kind"), "embedding")
-    sample = described.orderBy(F.xxhash64(F.lit(settings.seed), "node")).limit(settings.sample_rows).toArrow()
+    lot = F.xxhash64(F.lit(settings.seed), "kind", "embedding")
+    sample = draw(described, lot, total, settings.sample_rows).toArrow()
     points = fitted_to(width, sample["embedding"])
     code_words = max(min(ceil(sqrt(largest_label / settings.cell_rows)), len(points) // 8), 1)
     index = MultiIndex.fit(points, code_words, random)

@@ -21,6 +21,7 @@ from fxtally.llm.columns import doc_id, whole_text
 from fxtally.llm.labelled import labelled_sample
 from fxtally.llm.logistic import Linear, fit_dense, sigmoid
 from fxtally.llm.quality_views import metadata_view, text_view
+from fxtally.llm.sampling import is_low
 from fxtally.workspace import Scratch
 
 _VIEWS = ("text_view", "metadata_view")
@@ -28,8 +29,6 @@ _SCORES = ("text_score", "metadata_score", "score")
 _DESCRIBED = "doc_id long, lot long, n_words long, text_view array<float>, metadata_view array<float>"
 _FOLDS = 3
 _PSEUDO_LABEL_IMPORTANCE = 0.25
-# Drawn on top of twice a quota, so that chance does not leave a small quota unfilled.
-_SPARE_LOTS = 50
 
 
 @dataclass(frozen=True)
@@ -156,16 +155,11 @@ def _offers(described: DataFrame, models: list[Linear], labelled_lots: np.ndarra
 
 
 def _lessons(offers: DataFrame, size: int, good_share: float) -> list[pa.Table]:
-    """For each view, about ``size`` pseudo-labelled examples at most: the offers with the lowest lots.
-
-    Lots are spread evenly, so the number of offers tells below which lot about twice a quota of them lie.
-    Only those leave their task, however many tasks there are.
-    """
+    """For each view, about ``size`` pseudo-labelled examples at most: the offers with the lowest lots."""
     quotas, pupils = [ceil(size * (1 - good_share)), ceil(size * good_share)], range(len(_VIEWS))
     kinds = [(F.expr(f"pupil = {pupil} AND label = {label}"), quotas[label]) for pupil in pupils for label in (0, 1)]
     counts = offers.agg(*(F.approx_count_distinct(F.when(kind, F.col("lot"))) for kind, _ in kinds)).first()
-    share_below = F.col("lot") / 2.0**64 + 0.5
-    are_low = (kind & (share_below * count <= 2 * quota + _SPARE_LOTS) for (kind, quota), count in zip(kinds, counts))
+    are_low = (kind & is_low(F.col("lot"), count, quota) for (kind, quota), count in zip(kinds, counts))
     drawn = offers.where(reduce(or_, are_low)).dropDuplicates(["lot", "pupil"]).toArrow().sort_by("lot")
 
     def lowest(pupil: int, label: int) -> pa.Table:
