@@ -119,6 +119,17 @@ def test_both_views_teach_each_other_and_classify_unlabelled_pages(spark, crawl,
     assert scored.score.mean() == pytest.approx(0.75, abs=0.02)
 
 
+def test_masses_of_copies_change_no_pseudo_label(spark, crawl):
+    labels = frame(spark, LABELS, [(number, int(number % 4 > 0), None) for number in range(80)])
+    copies = [(1000 + number, *crawl[400 + number % 2][1:]) for number in range(20_000)]
+    plain, flooded = (
+        train_quality_model(documents(spark, rows), labels, rounds=1, pseudo_labels_per_round=40)
+        for rows in (crawl, crawl + copies)
+    )
+    assert flooded.taught == plain.taught and min(plain.taught[0]) >= 40
+    assert flooded.views[0].weights == pytest.approx(plain.views[0].weights)
+
+
 def test_quality_of_odd_rows(spark, quality):
     random = Random(4)
     good = [(None, prose(random, 80), None), (1, prose(random, 200_000), "new"), (2, "Ba de fi go.", "news")]
