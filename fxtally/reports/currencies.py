@@ -8,6 +8,8 @@ from fxtally.functions.periods import Day, as_date, month_label, month_start
 from fxtally.model.enrichment import CURRENCY_DAY, totals_with_country
 from fxtally.model.rates import conversion_factors
 from fxtally.operators.lookup import lookup
+from fxtally.operators.ranking import with_rank
+from fxtally.workspace import Scratch
 
 
 def usage_by_currency(transactions: DataFrame) -> DataFrame:
@@ -22,15 +24,16 @@ def usage_by_currency(transactions: DataFrame) -> DataFrame:
         flow(~is_outgoing()).alias("amount_in"),
         flow(is_outgoing()).alias("amount_out"),
     )
-    # The ranking sees one row per currency code, whatever the number of transactions.
-    ranking = Window.orderBy(F.desc("transaction_count"), "currency")
-    everything = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     count = F.col("transaction_count")
-    return usage.select(
+    # Currencies are free text, so a damaged delivery can bring as many of them as it has rows.
+    with Scratch(transactions.sparkSession) as scratch:
+        usage, seen = scratch.keep_measured(usage, transactions=F.sum(count))
+        ranked = with_rank(usage, [count.desc(), "currency"], "usage_rank")
+    return ranked.select(
         "currency",
-        F.row_number().over(ranking).alias("usage_rank"),
+        F.col("usage_rank").cast("int"),
         count,
-        ratio(count, F.sum(count).over(everything)).alias("transaction_share"),
+        ratio(count, F.lit(seen["transactions"])).alias("transaction_share"),
         "unique_users",
         "amount_in",
         "amount_out",

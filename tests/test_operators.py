@@ -12,6 +12,7 @@ from fxtally.operators.conversion import convert_columns
 from fxtally.operators.dedup import keep_first, keep_last
 from fxtally.operators.keys import key_violations, with_surrogate_key
 from fxtally.operators.lookup import lookup, part_needed_by
+from fxtally.operators.ranking import with_rank
 from fxtally.operators.sequence import Ordering, day_and_id_block, with_neighbours
 from fxtally.operators.sizing import fits_broadcast
 from fxtally.operators.skew import HEAVY_ROWS_SETTING, MOST_HEAVY_KEYS, heavy_keys
@@ -178,6 +179,15 @@ def test_repeated_and_dangling_keys_are_found_together(spark):
     )
 
 
+def test_ranks_follow_a_full_sort_although_no_task_sees_all_rows(spark):
+    rows = skewed_rows(spark)
+    in_order = sorted(rows.collect(), key=lambda row: (-row.key, row.id))
+    with settings(spark, SIXTEEN_TASKS):
+        ranked = with_rank(rows, [F.desc("key"), "id"], "rank")
+        assert bag(ranked) == bag([(*row, rank) for rank, row in enumerate(in_order, 1)])
+        assert largest_partition(ranked) < 10_000
+
+
 def test_surrogate_keys_are_unique_and_repeatable(spark):
     keyed = dict(with_surrogate_key(spark.range(-1, 20_000), "id", "key", above=7).collect())
     assert len(set(keyed.values())) == 20_001 and min(keyed.values()) > 7
