@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxtally.llm.columns import doc_id
+from fxtally.llm.sampling import draw
 
 
 def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -15,7 +16,7 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, max_rows: in
     known = labels.where(F.col(label).isNotNull()).select(doc_id(), (F.col(label).cast("int") > 0).alias("is_set"))
     present = known.groupBy("doc_id").agg(F.max("is_set").cast("int").alias("label"))
     present = present.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    chosen = draw(present, F.xxhash64("doc_id"), present.count(), max_rows)
     # Should an id occur twice, the same one of its rows is taken on every run.
     first = F.min(F.struct(*rows.columns)).alias("row")
     return rows.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(first).select("row.*", "label")
