@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fxtally import schemas
 from fxtally.jobs import warehouse as tables
+from fxtally.jobs.batch import BatchJob, InputRefused
 from fxtally.jobs.peak_load import run_at_peak
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions, type_transactions
 from fxtally.operators.dedup import keep_first
@@ -83,3 +84,11 @@ def test_cleaning_takes_as_many_tasks_as_its_input_needs(spark, raw):
         cleaned = clean_transactions(rows, summed=["copies"])
         assert largest_task(cleaned) <= 500
         assert bag(cleaned) == bag(expected)
+
+
+def test_a_refused_run_stores_its_report_and_no_rows(spark, raw, folder):
+    job = BatchJob(spark, folder, "2023-01-01", failure_limit=0.5)
+    with pytest.raises(InputRefused, match="missing_base_rate"):
+        job.run(raw)
+    assert not file_rows(folder)
+    assert bag(job.validation_reports().select("over_limit", "published")) == {(False, False): 12, (True, False): 1}
