@@ -16,7 +16,7 @@ from fxtally.model.customers import CHANGE_ORDER, changed_states
 from fxtally.model.enrichment import CURRENCY_DAY, enrich, same_day_rates, with_converted_amount
 from fxtally.model.rates import is_usable_quote
 from fxtally.operators.dedup import keep_last
-from fxtally.operators.lookup import lookup
+from fxtally.operators.lookup import lookup, sparse_lookup
 from fxtally.quality.rates import conflicting_quotes
 from fxtally.reports.monthly import monthly_report_of
 from fxtally.reports.rates import rate_change_report
@@ -48,7 +48,7 @@ def apply_master_data(warehouse: Warehouse, updates: DataFrame, corrections: Dat
     countries = (rows.select("customer_id", "country") for rows in (customer_table.read(), customers))
     moved = scratch.keep(_differing(*countries, ["customer_id"], "moved"))
     rerated = scratch.keep(_differing(warehouse.eur_rates(), rates, CURRENCY_DAY, "rerated"))
-    marked = lookup(lookup(lake.read(), moved, ["customer_id"]), rerated, CURRENCY_DAY)
+    marked = lookup(sparse_lookup(lake.read(), moved, ["customer_id"], scratch), rerated, CURRENCY_DAY)
     affected, seen = scratch.keep_measured(
         marked.where("moved OR rerated").select(*schemas.TRANSACTIONS.names), months=F.collect_set(lake.partition_of())
     )
@@ -59,7 +59,7 @@ def apply_master_data(warehouse: Warehouse, updates: DataFrame, corrections: Dat
         warehouse[tables.MONTHLY_REPORT].replace(monthly_report_of(converted, customers), seen["months"])
 
     def restate_final_table() -> None:
-        merge_into_history(warehouse[tables.FINAL_TABLE], enrich(affected, customers, rates), scratch, affected)
+        merge_into_history(warehouse[tables.FINAL_TABLE], enrich(affected, customers, rates), scratch, in_place=True)
 
     restatements = [restate_months, restate_final_table] if seen["months"] else []
     run_together(spark, partial(_restate_rate_reports, warehouse, quotes), *restatements)

@@ -1,5 +1,6 @@
 """How much the loads and merges shuffle and write, and how much of it falls to one task."""
 
+import datetime as dt
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from fxtally import schemas
 from fxtally.jobs import warehouse as tables
 from fxtally.jobs.batch import BatchJob, InputRefused
+from fxtally.jobs.master_data import apply_master_data
 from fxtally.jobs.peak_load import run_at_peak
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions, type_transactions
 from fxtally.operators.dedup import keep_first
@@ -56,6 +58,25 @@ def file_rows(folder: str) -> list[int]:
     return [pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")]
 
 
+@contextmanager
+def rows_written():
+    """Collect the number of rows in each Parquet folder that is written, before it can be released."""
+    sizes, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        write(writer, path, **options)
+        sizes[path] = sum(file_rows(path.removeprefix("file:")))
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield sizes
+
+
+def loaded(raw: RawTables, folder: str) -> tables.Warehouse:
+    job = BatchJob(raw.transactions.sparkSession, folder, "2023-01-01")
+    job.run(raw)
+    return job.warehouse
+
+
 def largest_task(rows: DataFrame) -> int:
     return max(bag(rows.select(F.spark_partition_id())).values())
 
@@ -92,3 +113,15 @@ def test_a_refused_run_stores_its_report_and_no_rows(spark, raw, folder):
         job.run(raw)
     assert not file_rows(folder)
     assert bag(job.validation_reports().select("over_limit", "published")) == {(False, False): 12, (True, False): 1}
+
+
+@pytest.mark.parametrize("summary_rows", [1, 2**20])
+def test_an_early_rate_correction_does_not_chain_the_later_rows_again(spark, raw, folder, monkeypatch, summary_rows):
+    monkeypatch.setattr("fxtally.operators.lookup.SUMMARY_ROWS", summary_rows)
+    warehouse, now = loaded(raw, folder), dt.datetime(2023, 4, 1)
+    updates = frame(spark, schemas.CUSTOMER_UPDATES, [(1, 7, "update", now, now, "Nord", 30, None)])
+    corrections = frame(spark, schemas.RATE_CORRECTIONS, [(3, "GBP", "EUR", "2023-01-01", "1.3", now)])
+    with settings(spark, SMALL_TASKS), rows_written() as sizes:
+        apply_master_data(warehouse, updates, corrections)
+    assert 0 < max(rows for path, rows in sizes.items() if "/scratch-" in path) < 100
+    assert bag(warehouse[tables.FINAL_TABLE].read()) == bag(warehouse.final_rows())
