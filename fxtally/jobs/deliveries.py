@@ -14,7 +14,7 @@ from fxtally.jobs.history_repair import merge_into_history
 from fxtally.jobs.warehouse import Warehouse
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions
 from fxtally.model.enrichment import enrich, with_converted_amount
-from fxtally.operators.lookup import join_null_safe, part_needed_by
+from fxtally.operators.lookup import join_null_safe, part_needed_by, with_keys_of
 from fxtally.reports.monthly import monthly_report_of
 from fxtally.schemas import TRANSACTIONS
 from fxtally.sinks.table import Snapshot
@@ -66,7 +66,7 @@ def withdraw_deliveries(warehouse: Warehouse, archive: DataFrame, load_dates: It
         faulty = archive.where(F.col("load_date").isin(list(map(as_date, days))))
         ids = scratch.keep(faulty.select(*_KEY).distinct())
         remaining = archive.where(~F.col("load_date").isin(list(map(as_date, earlier + days))))
-        winners = scratch.keep(clean_transactions(join_null_safe(remaining, ids, _KEY, "left_semi")))
+        winners = scratch.keep(clean_transactions(with_keys_of(remaining, ids, _KEY)))
         changes = find_changes(lake, winners, _KEY, differs(*TRANSACTION_VALUES), scratch)
         changes = changes.also_deleting(lake, join_null_safe(ids, winners, _KEY, "left_anti"), scratch)
         log.info("withdrawing the deliveries of %s changes the months %s", days, changes.partitions)

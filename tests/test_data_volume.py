@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from fxtally import schemas
 from fxtally.jobs import warehouse as tables
 from fxtally.jobs.batch import BatchJob, InputRefused
+from fxtally.jobs.deliveries import withdraw_deliveries
+from fxtally.jobs.history_repair import with_row_state
 from fxtally.jobs.master_data import apply_master_data
 from fxtally.jobs.peak_load import run_at_peak
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions, type_transactions
@@ -71,6 +73,10 @@ def rows_written():
         yield sizes
 
 
+def rebalanced_rows(plans: dict[str, str], table: str) -> int:
+    return sum(sum(file_rows(path)) for path, plan in plans.items() if f"/{table}/" in path and "REBALANCE" in plan)
+
+
 def loaded(raw: RawTables, folder: str) -> tables.Warehouse:
     job = BatchJob(raw.transactions.sparkSession, folder, "2023-01-01")
     job.run(raw)
@@ -125,3 +131,14 @@ def test_an_early_rate_correction_does_not_chain_the_later_rows_again(spark, raw
         apply_master_data(warehouse, updates, corrections)
     assert 0 < max(rows for path, rows in sizes.items() if "/scratch-" in path) < 100
     assert bag(warehouse[tables.FINAL_TABLE].read()) == bag(warehouse.final_rows())
+
+
+def test_a_withdrawal_copies_the_rows_that_it_leaves_alone(spark, raw, folder):
+    warehouse = loaded(raw, folder)
+    final = warehouse[tables.FINAL_TABLE]
+    before, old = final.snapshot(), bag(final.read())
+    with settings(spark, SMALL_TASKS), plans_written() as plans:
+        withdraw_deliveries(warehouse, raw.transactions, ["2023-01-31"])
+    assert 0 < rebalanced_rows(plans, tables.FINAL_TABLE) <= 50
+    expected = [(*row, "unchanged" if row in old else "updated") for row in bag(warehouse.final_rows()).elements()]
+    assert bag(with_row_state(final, before)) == bag(expected)
