@@ -25,10 +25,9 @@ def merge_late_history(
 ) -> DataFrame:
     """Store the final table as of ``cutoff``, merge the later deliveries, and mark what changed."""
     warehouse, later = _first_load(spark, data_dir, output, cutoff)
-    final = warehouse[tables.FINAL_TABLE]
-    before = final.replace(warehouse.final_rows())
+    before = warehouse.write_final_table()
     merge_delivery(warehouse, later, run=2)
-    return with_doubles(with_row_state(final, before))
+    return with_doubles(with_row_state(warehouse[tables.FINAL_TABLE], before))
 
 
 @releasing_scratch()

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxtally.operators.lookup import join_null_safe
+from fxtally.operators.lookup import join_null_safe, with_keys_of
 from fxtally.sinks.table import Snapshot, Table
 from fxtally.workspace import Scratch
 
@@ -117,7 +117,7 @@ def with_stored_matches(
     in_range = reduce(or_, (leading.between(F.lit(low), F.lit(high)) for low, high in ranges))
     stored = table.read(seen["partitions"] if placed_by_key else None)
     candidates = stored.where(in_range | leading.isNull() if seen["nulls"] else in_range)
-    return incoming, join_null_safe(candidates, incoming.select(*keys), keys, "left_semi")
+    return incoming, with_keys_of(candidates, incoming, keys)
 
 
 def _occupied_ranges(rows: DataFrame, key: str, lowest, highest) -> list[list]:

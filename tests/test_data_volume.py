@@ -19,6 +19,7 @@ from fxtally.jobs.master_data import apply_master_data
 from fxtally.jobs.peak_load import run_at_peak
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions, type_transactions
 from fxtally.operators.dedup import keep_first
+from fxtally.plans.incremental import merge_late_history
 from fxtally.sources.csv_files import RawTables
 from fxtally.workspace import materialize
 from tests.support import bag, frame, settings
@@ -142,3 +143,12 @@ def test_a_withdrawal_copies_the_rows_that_it_leaves_alone(spark, raw, folder):
     assert 0 < rebalanced_rows(plans, tables.FINAL_TABLE) <= 50
     expected = [(*row, "unchanged" if row in old else "updated") for row in bag(warehouse.final_rows()).elements()]
     assert bag(with_row_state(final, before)) == bag(expected)
+
+
+def test_a_late_merge_gathers_only_new_and_changed_rows_by_month(spark, raw, folder):
+    for name, rows in vars(raw).items():
+        rows.write.parquet(f"{folder}/raw_{name}.parquet")
+    with settings(spark, SMALL_TASKS), plans_written() as plans:
+        states = bag(merge_late_history(spark, folder, f"{folder}/out", "2023-03-01").select("row_state"))
+    assert (states["inserted",], states["updated",]) == (50, 46)
+    assert rebalanced_rows(plans, tables.FINAL_TABLE) == 50 + 46
