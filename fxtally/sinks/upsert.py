@@ -8,7 +8,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxtally.operators.lookup import join_null_safe, with_keys_of
+from fxtally.operators.lookup import join_null_safe, sift, with_keys_of
+from fxtally.operators.sizing import fits_broadcast
+from fxtally.operators.unions import union_all
 from fxtally.sinks.table import Snapshot, Table
 from fxtally.workspace import Scratch
 
@@ -91,9 +93,11 @@ def find_changes(
 def stage_changes(table: Table, changes: Changes, **notes) -> Snapshot:
     """Rewrite the partitions that lose a row and append to the others. The caller commits."""
     outdated = changes.replaced_rows().select(*changes.keys)
-    kept = join_null_safe(table.read(changes.losing), outdated, changes.keys, "left_anti")
-    merged = changes.rows.drop("replaced").unionByName(kept, allowMissingColumns=True)
-    return table.stage(merged, changes.losing, **notes)
+    stored, others = table.read(changes.losing), []
+    if changes.losing and not fits_broadcast(outdated):
+        stored, *others = sift(stored, outdated, changes.keys)
+    kept = union_all([join_null_safe(stored, outdated, changes.keys, "left_anti"), *others])
+    return table.stage(changes.rows.drop("replaced"), changes.losing, kept=kept, **notes)
 
 
 def with_stored_matches(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fxtally import schemas
 from fxtally.jobs import warehouse as tables
 from fxtally.jobs.batch import BatchJob, InputRefused
-from fxtally.jobs.deliveries import withdraw_deliveries
+from fxtally.jobs.deliveries import merge_delivery, withdraw_deliveries
 from fxtally.jobs.history_repair import with_row_state
 from fxtally.jobs.master_data import apply_master_data
 from fxtally.jobs.peak_load import run_at_peak
@@ -152,3 +152,13 @@ def test_a_late_merge_gathers_only_new_and_changed_rows_by_month(spark, raw, fol
         states = bag(merge_late_history(spark, folder, f"{folder}/out", "2023-03-01").select("row_state"))
     assert (states["inserted",], states["updated",]) == (50, 46)
     assert rebalanced_rows(plans, tables.FINAL_TABLE) == 50 + 46
+
+
+def test_replacing_one_transaction_does_not_shuffle_its_month(spark, raw, folder):
+    warehouse = tables.Warehouse(spark, folder)
+    warehouse.load({tables.TRANSACTIONS: raw.transactions})
+    amended = raw.transactions.where("transaction_id = 700").withColumn("amount", F.lit("1"))
+    with settings(spark, SMALL_TASKS), plans_written() as plans:
+        merge_delivery(warehouse, amended, run=2)
+    assert rebalanced_rows(plans, tables.TRANSACTIONS) == 1
+    assert bag(warehouse[tables.TRANSACTIONS].read().select("amount", "changed_run")) == {(1.5, None): 2999, (1, 2): 1}
