@@ -22,7 +22,7 @@ from fxtally.operators.dedup import keep_first
 from fxtally.plans.incremental import merge_late_history
 from fxtally.sources.csv_files import RawTables
 from fxtally.workspace import materialize
-from tests.support import bag, frame, settings
+from tests.support import bag, dying_at_commit, frame, settings
 from tests.test_plan_shapes import explained
 
 SMALL_TASKS = {
@@ -162,3 +162,13 @@ def test_replacing_one_transaction_does_not_shuffle_its_month(spark, raw, folder
         merge_delivery(warehouse, amended, run=2)
     assert rebalanced_rows(plans, tables.TRANSACTIONS) == 1
     assert bag(warehouse[tables.TRANSACTIONS].read().select("amount", "changed_run")) == {(1.5, None): 2999, (1, 2): 1}
+
+
+def test_a_failed_and_a_resumed_run_give_no_task_a_whole_month(spark, raw, folder):
+    job = BatchJob(spark, folder, "2023-01-01")
+    with settings(spark, SMALL_TASKS):
+        with dying_at_commit(tables.FINAL_TABLE):
+            job.run(raw)
+        job.run(raw, resume=True, with_reports=False)
+    assert job.finished_stages() == {"lake": 1, "final": 2}
+    assert max(file_rows(folder)) <= 500
