@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fxtally.functions.periods import month_label, month_start
 from fxtally.model.cleaning import TRANSACTION_VALUES, type_transactions
 from fxtally.operators.dedup import keep_first
+from fxtally.operators.id_ranges import RANGE, id_ranges
 from fxtally.operators.lookup import members_of
 from fxtally.quality.transactions import differing_columns
 from fxtally.schemas import TRANSACTIONS
@@ -50,8 +51,9 @@ def discarded_versions(raw: DataFrame) -> DataFrame:
     These may be corrections or, under a null id, unrelated payments. Plain copies are not listed.
     Equal versions are counted first, so that a mass of copies is one row in the join.
     """
+    typed = _without_undisputed(type_transactions(raw).select(*TRANSACTIONS.names))
     # Inside a struct, a null id matches itself.
-    versions = type_transactions(raw).groupBy(*TRANSACTIONS.names).agg(F.count("*").alias("row_count"))
+    versions = typed.groupBy(*TRANSACTIONS.names).agg(F.count("*").alias("row_count"))
     versions = materialize(versions).withColumn("id", F.struct("transaction_id"))
     version, kept = F.struct(*TRANSACTION_VALUES), F.col("kept")
     contested = materialize(
@@ -65,3 +67,14 @@ def discarded_versions(raw: DataFrame) -> DataFrame:
         .where(version != kept)
         .select(*TRANSACTIONS.names, differing_columns(version, kept).alias("differing_columns"), "row_count")
     )
+
+
+def _without_undisputed(typed: DataFrame) -> DataFrame:
+    """Thin out a large table by dropping ids whose rows are all equal. Crowded ranges of ids stay whole."""
+    ranges = id_ranges(typed, "transaction_id")
+    if ranges is None:
+        return typed
+    ordinary, crowded = ranges.split(typed)
+    version, same_id = F.struct(*TRANSACTION_VALUES), Window.partitionBy(RANGE, "transaction_id")
+    marked = ranges.deal(ordinary).withColumn("disputed", F.min(version).over(same_id) != F.max(version).over(same_id))
+    return marked.where("disputed").select(*typed.columns).unionByName(crowded)

@@ -20,6 +20,7 @@ from fxtally.jobs.peak_load import run_at_peak
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions, type_transactions
 from fxtally.operators.dedup import keep_first
 from fxtally.plans.incremental import merge_late_history
+from fxtally.quality.deliveries import discarded_versions
 from fxtally.sources.csv_files import RawTables
 from fxtally.workspace import materialize
 from tests.support import bag, dying_at_commit, frame, settings
@@ -172,3 +173,13 @@ def test_a_failed_and_a_resumed_run_give_no_task_a_whole_month(spark, raw, folde
         job.run(raw, resume=True, with_reports=False)
     assert job.finished_stages() == {"lake": 1, "final": 2}
     assert max(file_rows(folder)) <= 500
+
+
+def test_only_disputed_ids_are_counted_for_their_discarded_versions(spark, raw):
+    rows = with_rivals(raw.transactions)
+    nameless = rows.where("transaction_id IS NULL").distinct().count()
+    with settings(spark, SMALL_TASKS), rows_written() as sizes:
+        discarded = bag(discarded_versions(rows))
+    assert max(sizes.values()) == 2 * 30 + nameless
+    assert len(discarded) == 30 + nameless - 1
+    assert discarded == bag(discarded_versions(rows))
