@@ -21,6 +21,7 @@ from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions, type_
 from fxtally.operators.dedup import keep_first
 from fxtally.plans.incremental import merge_late_history
 from fxtally.quality.deliveries import discarded_versions
+from fxtally.quality.validation import check_transactions
 from fxtally.sources.csv_files import RawTables
 from fxtally.workspace import materialize
 from tests.support import bag, dying_at_commit, frame, settings
@@ -183,3 +184,9 @@ def test_only_disputed_ids_are_counted_for_their_discarded_versions(spark, raw):
     assert max(sizes.values()) == 2 * 30 + nameless
     assert len(discarded) == 30 + nameless - 1
     assert discarded == bag(discarded_versions(rows))
+
+
+def test_a_long_rate_file_does_not_make_validation_shuffle_the_transactions(spark, raw):
+    quotes = spark.range(100_000).selectExpr("string(id % 30) AS to_currency")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert "hashpartitioning" not in explained(check_transactions(raw.transactions, quotes).with_reasons())
