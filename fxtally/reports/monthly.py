@@ -12,6 +12,7 @@ from fxtally.functions.money import ratio
 from fxtally.functions.periods import month_label, month_number, month_start, quarter_label, year_label
 from fxtally.model.customers import with_country_as_of
 from fxtally.model.enrichment import totals_with_country
+from fxtally.operators.dedup import distinct_rows
 from fxtally.operators.lookup import join_null_safe
 
 QUANTILES = {"p50_eur": 0.5, "p90_eur": 0.9, "p99_eur": 0.99}
@@ -21,11 +22,11 @@ def monthly_report(enriched: DataFrame, *more: Column) -> DataFrame:
     """The report, and ``more`` aggregates, from stored rows that have their country, such as the final table.
 
     Undated rows and rows without a country form groups of their own. Users are counted in a scan of
-    their own, so that no sums are shuffled per customer.
+    their own and in tasks of bounded size, so that no sums are shuffled or held per customer.
     """
     groups = ["month_start", "country"]
     rows = enriched.select("*", _month())
-    users = rows.select(*groups, "customer_id").distinct().groupBy(*groups).agg(_users())
+    users = distinct_rows(rows.select(*groups, "customer_id"), "customer_id").groupBy(*groups).agg(_users())
     report = join_null_safe(users, rows.groupBy(*groups).agg(*_totals(), *more), groups, "inner")
     return _labelled(report)
 

@@ -1,6 +1,7 @@
 """How much the loads and merges shuffle and write, and how much of it falls to one task."""
 
 import datetime as dt
+import re
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -18,10 +19,11 @@ from fxtally.jobs.history_repair import with_row_state
 from fxtally.jobs.master_data import apply_master_data
 from fxtally.jobs.peak_load import run_at_peak
 from fxtally.model.cleaning import TRANSACTION_VALUES, clean_transactions, type_transactions
-from fxtally.operators.dedup import keep_first
+from fxtally.operators.dedup import distinct_rows, keep_first
 from fxtally.plans.incremental import merge_late_history
 from fxtally.quality.deliveries import discarded_versions
 from fxtally.quality.validation import check_transactions
+from fxtally.reports.monthly import monthly_report
 from fxtally.sources.csv_files import RawTables
 from fxtally.workspace import materialize
 from tests.support import bag, dying_at_commit, frame, settings
@@ -176,6 +178,29 @@ def test_a_failed_and_a_resumed_run_give_no_task_a_whole_month(spark, raw, folde
     assert max(file_rows(folder)) <= 500
 
 
+@pytest.mark.parametrize("users", [1500, 15_000])
+def test_the_monthly_report_counts_users_in_as_many_tasks_as_they_need(spark, users):
+    day = "add_months(DATE '2023-01-01', int(id % 2)) AS transaction_date"
+    values = "id AS transaction_id", "id DIV 4 AS customer_id", "'Alba' AS country", day, "2 AS amount_in_eur"
+    payments = materialize(spark.range(4 * users).selectExpr(*values))
+    with settings(spark, SMALL_TASKS):
+        report = monthly_report(payments)
+        (tasks,) = re.findall(r"hashpartitioning\(.*customer_id#\d+L, (\d+)\)", explained(report))
+        assert 4 * users / int(tasks) <= 500
+        assert bag(report) == bag([(month, "Alba", users, 2 * users, 4 * users) for month in ("2023-01", "2023-02")])
+
+
+def test_distinct_rows_reduce_heavy_and_null_keys_before_sharing_them_out(spark):
+    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id DIV 6 END AS key"
+    once = spark.range(6000).selectExpr(key, "nullif(id % 5, 0) AS value")
+    rows = materialize(once.union(once))
+    with settings(spark, SMALL_TASKS):
+        found = distinct_rows(rows, "key")
+        assert re.search(r"REPARTITION_BY_NUM.*Union.*HashAggregate", explained(found), re.DOTALL)
+        assert largest_task(found) <= 500
+        assert bag(found) == bag(rows.distinct())
+
+
 def test_only_disputed_ids_are_counted_for_their_discarded_versions(spark, raw):
     rows = with_rivals(raw.transactions)
     nameless = rows.where("transaction_id IS NULL").distinct().count()
